@@ -1,0 +1,117 @@
+"""Parquet tables that are written one numbered part at a time.
+
+Every write goes to a new folder, `part=<number>/attempt=<label>~<random>`, and counts once Spark
+has put its `_SUCCESS` marker there. So a failed write is invisible, a repeated one is skipped, and
+nothing is renamed or deleted, which also holds on object stores.
+"""
+
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hailgrid.sources import hadoop, stores
+from hailgrid.sources.stores import Part
+
+
+class PartTable:
+    """Use `read` if parts add to each other, and `latest` if each replaces the one before.
+
+    A table takes one writer at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.partition_by = tuple(partition_by)
+
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The finished parts in order, or those with a number below `before`."""
+        parts = stores.finished_parts(self.spark, self.path)
+        return [part for part in parts if before is None or part.number < before]
+
+    def last_number(self) -> int:
+        """The number of the last part, or -1."""
+        return max((part.number for part in self.parts()), default=-1)
+
+    def number_of(self, label: str) -> int | None:
+        """The number of the part that was written under `label`, if there is one."""
+        return next((part.number for part in self.parts() if part.label == label), None)
+
+    def has(self, number: int, label: str = "") -> bool:
+        return bool(self._paths_of(number, label))
+
+    def write(self, number: int, rows: DataFrame, label: str = "") -> None:
+        """Store `rows` as the part with this number and label, unless it is already there."""
+        if not re.fullmatch(stores.LABEL_PATTERN, label):
+            raise ValueError(f"a label takes letters, digits, _ and - only, not {label!r}")
+        if self.has(number, label):
+            return
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            # Gathers small partitions into one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        attempt = f"{self.path}/part={number}/attempt={label}~{uuid.uuid4().hex}"
+        writer.partitionBy(*self.partition_by).parquet(attempt)
+
+    def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Store `rows` as the next part and return them as stored."""
+        number = self.last_number() + 1
+        self.write(number, rows, label)
+        return self.read_part(number, label)
+
+    def read(self, before: int | None = None, with_part: bool = False) -> DataFrame:
+        """The rows of all parts, or of those below `before`, optionally with their `part`."""
+        return self._load([part.path for part in self.parts(before)], with_part)
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read` for a table that is split by date, but only the dates that `wanted` has."""
+        date, rows = self.partition_by[0], self.read(before)
+        if not self.parts(before):
+            return rows
+        dates = [row[date] for row in wanted.select(date).distinct().collect()]
+        return rows.where(rows[date].isin(dates))
+
+    def read_part(self, number: int, label: str = "") -> DataFrame:
+        return self._load(self._paths_of(number, label))
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the last part."""
+        return self._load([part.path for part in self.parts(before)[-1:]])
+
+    def latest_partitions(self, before: int | None = None) -> DataFrame:
+        """Each partition as the last part that holds it has it."""
+        newest = {}
+        for part in self.parts(before):
+            for path in hadoop.glob(self.spark, f"{part.path}/{self.partition_by[0]}=*"):
+                newest[path.rpartition("/")[2]] = path
+        return self._load(list(newest.values()))
+
+    def _paths_of(self, number: int, label: str) -> list[str]:
+        parts = stores.finished_parts(self.spark, self.path, number)
+        return [part.path for part in parts if part.label == label]
+
+    def _load(self, paths: list[str], with_part: bool = False) -> DataFrame:
+        schema = f"{self.schema}, part bigint"
+        if paths:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        else:
+            rows = stores.empty(self.spark, schema)
+        return rows.selectExpr(*self.columns, *(["part"] if with_part else []))
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make `rows` the content of the table at `path`, and return them as stored.
+
+    Running again replaces the content; `stores.read_table` gives the old one until the new one
+    is whole.
+    """
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return PartTable(rows.sparkSession, path, schema, partition_by).publish(rows)
