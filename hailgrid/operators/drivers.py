@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions import clock, s2
 from hailgrid.functions.columns import sum_if, sums
 from hailgrid.operators import decode
-from hailgrid.operators.skew import with_sequence
+from hailgrid.operators.skew import join_skewed, with_sequence
 from hailgrid.schemas import FREE, KEY
 from hailgrid.session import cut_lineage
 
@@ -77,6 +77,7 @@ def utilisation(events: DataFrame) -> DataFrame:
     ]
     return (
         steps.selectExpr("sender_id", entries)
+        .where("event_time IS NOT NULL")
         .groupBy("sender_id", F.to_date("event_time").alias("event_date"))
         .agg(*sums("reports"), *durations)
         .withColumn("utilisation", F.expr("try_divide(busy_seconds, free_seconds + busy_seconds)"))

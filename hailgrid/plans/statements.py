@@ -1,7 +1,8 @@
 """The queries restated in plain DuckDB SQL, which the tests compare the Spark results with.
 
-`sql/<query>.sql` states one query as simply as possible, with no regard for scale. A first line of
-`-- uses: a, b` names the shared definitions from `sql/views` that a file builds on.
+`sql/<name>.sql` states one result as simply as possible, with no regard for scale. A first line
+like `-- uses: ratios, messages as payloads` names the shared definitions in `sql/views` that a
+file builds on.
 """
 
 from pathlib import Path
@@ -10,30 +11,32 @@ _FOLDER = Path(__file__).with_name("sql")
 _USES = "-- uses: "
 
 
-def names() -> list[str]:
-    """The queries that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
-
-
 def statement(name: str) -> str:
     """One self-contained statement over the tables, which must be visible under their names."""
     return with_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def with_views(sql: str) -> str:
-    """`sql` behind the shared definitions that it uses, directly or through one another."""
-    views = {}
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the query `name`."""
+    return (_FOLDER / f"{name}.sql").is_file()
 
-    def add_views_of(text: str) -> None:
-        first_line = text.partition("\n")[0]
-        if first_line.startswith(_USES):
-            for name in first_line.removeprefix(_USES).split(", "):
-                definition = (_FOLDER / "views" / f"{name}.sql").read_text(encoding="utf-8")
-                add_views_of(definition)
-                views[name] = definition
 
-    add_views_of(sql)
+def with_views(sql: str) -> str:
+    """`sql` behind the shared definitions that it uses, directly or through one another."""
+    views = _views_of(sql)
     if not views:
         return sql
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in views.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)"
+
+
+def _views_of(sql: str) -> dict[str, str]:
+    first_line = sql.lstrip().partition("\n")[0]
+    if not first_line.startswith(_USES):
+        return {}
+    views = {}
+    for use in first_line.removeprefix(_USES).split(", "):
+        name, _, alias = use.partition(" as ")
+        definition = (_FOLDER / "views" / f"{name}.sql").read_text(encoding="utf-8")
+        views |= _views_of(definition) | {alias or name: definition}
+    return views
