@@ -1,0 +1,280 @@
+"""Keep ride-hailing demand and supply per map cell, time bucket and vehicle model."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hailgrid import plans
+from hailgrid.functions.clock import BUCKET_SECONDS
+from hailgrid.jobs import archive, ratios, totals
+from hailgrid.options import Feed, JobOptions, Pacing, Stores
+from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS, VERSION_COLUMNS
+from hailgrid.session import build_session
+from hailgrid.sinks.table import Table
+from hailgrid.sinks.version_table import VersionTable
+from hailgrid.sources.archive_tree import read_archive_tree
+from hailgrid.sources.stores import read_ratios, read_versions
+from hailgrid.streaming import alerts, closing, counting, live_ratios, monitors, people, ride_events
+
+STREAMING_JOBS = {
+    "ride-events": ride_events.RideEventsJob,
+    "totals": ride_events.TotalsJob,
+    "archive": ride_events.ArchiveJob,
+    "live-ratios": live_ratios.LiveRatioJob,
+    "shortage-alerts": alerts.ShortageAlertJob,
+    "closed-buckets": closing.ClosedBucketJob,
+    "window-increments": closing.WindowIncrementJob,
+    "deduplicated": counting.DeduplicatedCountJob,
+    "sliding": counting.SlidingDemandJob,
+    "driver-state": people.DriverStateJob,
+    "driver-sessions": people.DriverSessionJob,
+    "open-to-trip": people.OpenToTripJob,
+    "outcomes": monitors.OutcomeJob,
+    "silences": monitors.SilenceJob,
+    "busiest-cells": monitors.BusiestCellJob,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show the first rows of its result."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hailgrid").setLevel(logging.INFO)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        result = args.command(args)
+    except ValueError as error:
+        parser.exit(2, f"hailgrid: {error}\n")
+    if result is not None and args.show:
+        result.show(args.show, truncate=60)
+
+
+def stream(args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on the feeds. Running it again on the same folder resumes it."""
+    pacing = Pacing(args.files_per_batch, args.trigger_seconds, args.disorder_seconds)
+    options = _job_options(args, pacing)
+    stores = Stores(args.ratios, args.history, args.totals, args.archive_root, args.events_per_file)
+    return STREAMING_JOBS[args.job](_session(args), options, args.folder, stores).run().result()
+
+
+def rebuild(args: argparse.Namespace) -> DataFrame:
+    """Count all messages of the feeds into a table with one version per key."""
+    return totals.write_totals(_decoded(args), _ratio_store(args), args.output)
+
+
+def backfill(args: argparse.Namespace) -> DataFrame:
+    """Count all messages of the feeds into a new table with a version per publish window."""
+    return totals.backfill(_decoded(args), _ratio_store(args), args.output)
+
+
+def merge_load(args: argparse.Namespace) -> DataFrame:
+    """Add the feeds' messages, once, to a table that compact-totals has written or a new one."""
+    decoded = _decoded(args)
+    table = totals.KeyedTotals(_session(args), args.output)
+    return table.merge(args.load_id, decoded, _ratio_store(args))
+
+
+def compact_totals(args: argparse.Namespace) -> DataFrame:
+    """Write the current row of every key to a table that is split by date."""
+    return totals.compact(_stored_versions(args), args.output)
+
+
+def restate(args: argparse.Namespace) -> DataFrame:
+    """Append corrected versions after the ratios have changed. Stop the stream first."""
+    spark = _session(args)
+    history = read_versions(spark, args.history) if args.history else None
+    return totals.restate(VersionTable(spark, args.totals, history), _ratio_store(args))
+
+
+def update_ratios(args: argparse.Namespace) -> DataFrame:
+    """Update a copy of the ratio store, once, from the stored totals."""
+    stored = _stored_versions(args)
+    return ratios.update_store(stored, _ratio_store(args), args.output, args.update_id)
+
+
+def replay_archive(args: argparse.Namespace) -> DataFrame:
+    """Rebuild the totals from an archive."""
+    return archive.replay(_archive_files(args), _ratio_store(args), args.output)
+
+
+def migrate_archive(args: argparse.Namespace) -> DataFrame:
+    """Copy an archive with all its files in the current layout. Running it again resumes it."""
+    return archive.migrate(_archive_files(args), args.output)
+
+
+def pack_archive(args: argparse.Namespace) -> DataFrame:
+    """Pack an archive's small files into one table."""
+    return archive.compact(_archive_files(args), args.output)
+
+
+def salvage_archive(args: argparse.Namespace) -> DataFrame:
+    """Save the whole events of an archive's cut-off files."""
+    return archive.salvage(_archive_files(args), args.output)
+
+
+def query(args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    spark = _session(args)
+    result = plans.catalogue()[args.name](spark, args.tables)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def list_queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in plans.catalogue().items():
+        print(f"{name:30} {_summary(function)}")
+
+
+def list_superseded(args: argparse.Namespace) -> None:
+    """List the folders of a table that later writes have replaced, and that may be expired."""
+    for path in Table(_session(args), args.table).superseded():
+        print(path)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hailgrid", description=__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print, or 0")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=_summary(command),
+            description=_summary(command),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    add(stream, _add_feeds, _add_ratios, _add_streaming)
+    add(rebuild, _add_feeds, _add_ratios, _add_output)
+    add(backfill, _add_feeds, _add_ratios, _add_output)
+    merging = add(merge_load, _add_feeds, _add_ratios, _add_output)
+    merging.add_argument("--load-id", required=True, help="a load with a known id is skipped")
+    add(compact_totals, _add_versions, _add_output)
+    restating = add(restate)
+    restating.add_argument("--ratios", required=True, help="the ratio store")
+    restating.add_argument("--history", help="totals of earlier runs, which are only read")
+    restating.add_argument("--totals", required=True, help="the table that gets the corrections")
+    updating = add(update_ratios, _add_versions, _add_ratios, _add_output)
+    updating.add_argument("--update-id", required=True, help="an update with a known id is skipped")
+    add(replay_archive, _add_archive, _add_ratios, _add_output)
+    for command in (migrate_archive, pack_archive, salvage_archive):
+        add(command, _add_archive, _add_output)
+    querying = add(query)
+    querying.add_argument("name", choices=plans.catalogue(), metavar="NAME")
+    querying.add_argument("--tables", required=True, help="folder with the feeds and the stores")
+    querying.add_argument("--output", help="a new path for the result, as plain Parquet")
+    add(list_queries)
+    add(list_superseded).add_argument("table")
+    return parser
+
+
+def _add_feeds(parser: argparse.ArgumentParser) -> None:
+    feeds = parser.add_argument_group("feeds")
+    for name in STREAMS:
+        feeds.add_argument(f"--{name}-source", metavar="SOURCE", help="a path or a Kafka topic")
+        feeds.add_argument(f"--{name}-type", metavar="TYPE", help=f"default: {EVENT_TYPES[name]}")
+    feeds.add_argument("--format", default="parquet", help="parquet (default), orc, json or kafka")
+    feeds.add_argument(
+        "--reader-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="passed to Spark's reader; may be repeated",
+    )
+    feeds.add_argument(
+        "--window-seconds",
+        type=int,
+        default=BUCKET_SECONDS,
+        help="length of buckets and publish windows (default: %(default)s)",
+    )
+    feeds.add_argument(
+        "--epoch-zone", default="UTC", help="zone of the passenger and trip clocks (default: UTC)"
+    )
+
+
+def _add_streaming(parser: argparse.ArgumentParser) -> None:
+    jobs = "".join(f"\n  {name:18} {_summary(job)}" for name, job in STREAMING_JOBS.items())
+    parser.epilog = f"jobs, of which the first is the default:{jobs}"
+    parser.add_argument("--job", choices=STREAMING_JOBS, default="ride-events", metavar="JOB")
+    parser.add_argument("--folder", required=True, help="where the job keeps progress and tables")
+    parser.add_argument("--history", help="totals of earlier runs, which are only read")
+    parser.add_argument("--totals", help="where new versions go (default: FOLDER/totals)")
+    archiving = parser.add_argument_group("archive")
+    archiving.add_argument("--archive-root", help="a folder or URI (default: FOLDER/archive)")
+    for name, folder in ARCHIVE_FOLDERS.items():
+        archiving.add_argument(f"--{name}-folder", metavar="NAME", help=f"default: {folder}")
+    archiving.add_argument("--events-per-file", type=int, help="split larger files")
+    pacing = parser.add_argument_group("pacing")
+    pacing.add_argument("--trigger-seconds", type=int, help="keep running, a batch this often")
+    pacing.add_argument("--files-per-batch", type=int, help="take a backlog in several batches")
+    pacing.add_argument(
+        "--disorder-seconds",
+        type=int,
+        default=Pacing.disorder_seconds,
+        help="how long a publish window waits for stragglers (default: %(default)s)",
+    )
+
+
+def _add_ratios(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--ratios", help="the ratio store; without it every ratio is 1")
+
+
+def _add_versions(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--totals", nargs="+", required=True, help="totals tables, read as one")
+
+
+def _add_archive(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--archive-root", required=True, help="a folder or URI, which is only read")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="where the job writes")
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master)
+
+
+def _job_options(args: argparse.Namespace, pacing: Pacing = Pacing()) -> JobOptions:
+    given, reading = vars(args), (args.format, dict(args.reader_option))
+    feeds = tuple(
+        Feed(name, source, *reading, given[f"{name}_type"], given.get(f"{name}_folder"))
+        for name in STREAMS
+        if (source := given[f"{name}_source"])
+    )
+    return JobOptions(feeds, args.window_seconds, args.epoch_zone, pacing)
+
+
+def _decoded(args: argparse.Namespace) -> DataFrame:
+    options = _job_options(args).reading(*STREAMS)
+    return totals.read_decoded(_session(args), options)
+
+
+def _ratio_store(args: argparse.Namespace) -> DataFrame:
+    return read_ratios(_session(args), args.ratios)
+
+
+def _stored_versions(args: argparse.Namespace) -> DataFrame:
+    tables = (read_versions(_session(args), path).select(*VERSION_COLUMNS) for path in args.totals)
+    return reduce(DataFrame.union, tables)
+
+
+def _archive_files(args: argparse.Namespace) -> DataFrame:
+    return read_archive_tree(_session(args), args.archive_root)
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

@@ -16,6 +16,7 @@ LABEL_PATTERN = r"\d\d-\d\d-(?!0000)\d{4} \d\d:\d\d:\d\d"
 PATH_FORMAT = "yyyy/MM/dd/HH-mm-ss"
 PATH_PATTERN = r"(?!0000)\d{4}/\d\d/\d\d/\d\d-\d\d-\d\d"
 
+_YEAR_FIRST_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _WRITTEN_CLOCK_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
 
 
@@ -70,6 +71,11 @@ def parse_label(text: Column) -> Column:
     return F.try_to_timestamp(_exactly(text, LABEL_PATTERN), F.lit(LABEL_FORMAT))
 
 
+def parse_year_first_label(text: Column) -> Column:
+    """The time of a text exactly like 2025-03-04 10:15:00, else null."""
+    return _exactly(text, _YEAR_FIRST_PATTERN).try_cast("timestamp")
+
+
 def parse_path_time(text: Column) -> Column:
     """The time of a bucket's folder; null unless the text is exactly a real one."""
     return F.try_to_timestamp(_exactly(text, PATH_PATTERN), F.lit(PATH_FORMAT))
@@ -86,20 +92,19 @@ def parse_epoch_clock(number_text: Column, ticks_per_second: int) -> Column:
     A double cannot hold nanoseconds, so it only screens the range and a decimal does the work.
     """
     rough = number_text.cast("double")
-    ticks = number_text.try_cast("decimal(38,18)")
-    seconds = (
-        F.when(rough.between(0, 1), 0)
-        .when(
-            rough.between(1, 1e10 * ticks_per_second),
-            F.call_function("div", ticks, F.lit(ticks_per_second)),
-        )
-    )
-    return F.timestamp_seconds(seconds)
+    exact = F.call_function("div", number_text.try_cast("decimal(38,18)"), F.lit(ticks_per_second))
+    is_in_range = rough.between(1, 1e10 * ticks_per_second)
+    return F.timestamp_seconds(F.when(rough.between(0, 1), 0).when(is_in_range, exact))
 
 
 def is_event_time(time: Column | str) -> Column:
     return F.unix_seconds(time).between(0, LAST_EVENT_SECOND)
 
 
+def is_bucket_start(time: Column | str) -> Column:
+    """Whether a bucket of the usual length can start at `time`."""
+    return is_event_time(time) & (F.unix_seconds(time) % BUCKET_SECONDS == 0)
+
+
 def _exactly(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"^{pattern}\z"), text)

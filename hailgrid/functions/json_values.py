@@ -31,9 +31,9 @@ def with_members(rows: DataFrame, text: str, fields: str) -> DataFrame:
     syntax from a member of another shape, so the texts that it rejects are read again as variants.
     """
     element = f"struct<{fields}, end_mark: bigint>"
-    wrapped = F.concat(F.lit('{"list":'), _marked_list(text), F.lit("}"))
-    quick = F.from_json(wrapped, f"list array<{element}>, misfit string", _STANDARD_JSON)
-    careful = F.try_variant_get(F.try_parse_json(_marked_list(text)), "$", f"array<{element}>")
+    mark = f'{{"end_mark":{_END_MARK}}}'
+    quick = _parse_marked(text, element, mark)
+    careful = F.try_parse_json(_marked_list(text, mark)).try_cast(f"array<{element}>")
     listed = F.when(F.isnull("_quick.misfit"), F.col("_quick.list")).otherwise(careful)
     is_json = f"get(_list, 1).end_mark <=> {_END_MARK}"
     return (
@@ -47,10 +47,10 @@ def with_members(rows: DataFrame, text: str, fields: str) -> DataFrame:
 
 def with_elements(rows: DataFrame, text: str) -> DataFrame:
     """Add `elements`: the JSON array in the column `text` as variants, or null if it is none."""
-    is_json = F.try_variant_get("_list", "$[1].end_mark", "bigint") == _END_MARK
-    elements = F.when(is_json, F.try_variant_get("_list", "$[0]", "array<variant>"))
-    listed = rows.withColumn("_list", F.try_parse_json(_marked_list(text)))
-    return with_computed(listed, {"elements": elements}).drop("_list")
+    parsed = rows.withColumn("_parsed", _parse_marked(text, "array<variant>", f"[{_END_MARK}]"))
+    mark = F.expr("try_cast(get(get(_parsed.list, 1), 0) AS bigint)")
+    elements = F.when(F.isnull("_parsed.misfit") & (mark == _END_MARK), F.expr("_parsed.list[0]"))
+    return with_computed(parsed, {"elements": elements}).drop("_parsed")
 
 
 def member(value: Column, path: str) -> Column:
@@ -58,6 +58,11 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def has_value(text: Column | str, path: Column) -> Column:
+    """Whether JSON text has anything but null at `path`. It parses the text, so use it rarely."""
+    return F.try_variant_get(F.try_parse_json(text), path, "string").isNotNull()
+
+
 def is_true(value: Column) -> Column:
     """Whether a variant is the JSON literal true."""
     return F.to_json(value).eqNullSafe("true")
@@ -96,5 +101,11 @@ def number(value: Column) -> Column:
     return finite(number_text(value).cast("double"))
 
 
-def _marked_list(text: str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"end_mark":{_END_MARK}}}]'))
+def _marked_list(text: str, mark: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{mark}]"))
+
+
+def _parse_marked(text: str, element: str, mark: str) -> Column:
+    """A struct of the marked `list`, and a `misfit` that is null if all of it had that type."""
+    wrapped = F.concat(F.lit('{"list":'), _marked_list(text, mark), F.lit("}"))
+    return F.from_json(wrapped, f"list array<{element}>, misfit string", _STANDARD_JSON)

@@ -6,7 +6,7 @@ bigint, sorts in id order and gives its parents by shifting. `cell_id` makes the
 """
 
 import json
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +95,13 @@ def parse_cell_id(text: Column) -> Column:
     return F.when(has_marker, F.shiftrightunsigned(bits, marker.bit_length()))
 
 
+def parse_any_cell_form(text: Column) -> Column:
+    """Like `parse_cell_id`, but also for a token and for an id padded with blanks or zeros."""
+    bare = F.trim(text)
+    from_token = F.when(bare.rlike(r"^\p{XDigit}{9}\z"), F.conv(F.rpad(bare, 16, "0"), 16, 10))
+    return parse_cell_id(from_token.otherwise(F.ltrim(bare, F.lit("0"))))
+
+
 def _hex_id(cell: Column | str, level: Column | int) -> Column:
     marked = F.shiftleft(cell, 1).bitwiseOR(1)
     return F.hex(F.call_function("shiftleft", marked, F.lit(2 * (MAX_LEVEL - level))))
@@ -112,25 +119,40 @@ def _with_cell_of_point(points: DataFrame, level: int, name: str) -> DataFrame:
     )
     squares = _define(squares, _u=_by_face(_UV_ON_FACE, 0), _v=_by_face(_UV_ON_FACE, 1))
     squares = _define(squares, _i=_grid_index("_u", side), _j=_grid_index("_v", side))
-    number, entry = "bigint(_face)", "_face"
-    for shift in range(3 * steps - 3, -1, -3):
-        block = f"((_i >> {shift}) & 7) * 8 + ((_j >> {shift}) & 7)"
-        entry = f"get({_curve_table(inverse=False)}, ({block}) * 4 + {_orientation(entry)})"
-        number = f"({number}) * 64 + ({entry} >> 2)"
-    return with_computed(squares, {name: F.expr(f"({number}) >> {2 * (3 * steps - level)}")})
+    blocks = [f"((_i >> {3 * n}) & 7) * 8 + ((_j >> {3 * n}) & 7)" for n in reversed(range(steps))]
+    walked, positions = _follow_curve(squares, blocks, inverse=False)
+    number = _joined_bits(["bigint(_face)", *positions], width=6)
+    return with_computed(walked, {name: F.expr(f"{number} >> {2 * (3 * steps - level)}")})
 
 
 def _with_square(rows: DataFrame, level: int) -> DataFrame:
     """From `cell` to its face and its square (_i, _j) there."""
     steps = _steps(level)
     padding = 3 * steps - level
-    i, j, entry = "0", "0", "_face"
-    for shift in range(6 * steps - 6, -1, -6):
-        position = f"int(((cell << {2 * padding}) >> {shift}) & 63)"
-        entry = f"get({_curve_table(inverse=True)}, {position} * 4 + {_orientation(entry)})"
-        i, j = f"({i}) * 8 + ({entry} >> 5)", f"({j}) * 8 + (({entry} >> 2) & 7)"
+    positions = [f"int(((cell << {2 * padding}) >> {6 * n}) & 63)" for n in reversed(range(steps))]
     faces = _define(rows, _face=f"int(cell >> {2 * level})")
-    return _define(faces, _i=f"({i}) >> {padding}", _j=f"({j}) >> {padding}")
+    walked, blocks = _follow_curve(faces, positions, inverse=True)
+    i = _joined_bits([f"({block} >> 3)" for block in blocks], width=3)
+    j = _joined_bits([f"({block} & 7)" for block in blocks], width=3)
+    return _define(walked, _i=f"{i} >> {padding}", _j=f"{j} >> {padding}")
+
+
+def _follow_curve(rows: DataFrame, inputs: list[str], inverse: bool) -> tuple[DataFrame, list[str]]:
+    """Look up six-bit `inputs` in turn, each in the orientation that the one before has left.
+
+    Returns the rows with a column per step, and the six-bit output of each step.
+    """
+    outputs, before = [], "_face % 2"
+    for number, bits in enumerate(inputs):
+        step = f"_step{number}"
+        rows = _define(rows, **{step: f"get({_curve_table(inverse)}, ({bits}) * 4 + {before} % 4)"})
+        outputs.append(f"({step} >> 2)")
+        before = step
+    return rows, outputs
+
+
+def _joined_bits(parts: list[str], width: int) -> str:
+    return reduce(lambda high, low: f"(({high} << {width}) + {low})", parts)
 
 
 def _with_point_of_square(squares: DataFrame, level: int) -> DataFrame:
@@ -178,13 +200,10 @@ def _curve_table(inverse: bool) -> str:
 
 
 def _steps(level: int) -> int:
+    """How many lookups of three levels each it takes to reach `level`."""
     return -(-level // 3)
 
 
-def _orientation(entry: str) -> str:
-    return "(_face & 1)" if entry == "_face" else f"({entry} & 3)"
-
-
 def _by_face(formulas: tuple[tuple[str, ...], ...], part: int) -> str:
     cases = " ".join(f"WHEN {face} THEN {formulas[face][part]}" for face in range(FACES))
     return f"CASE _face {cases} END"

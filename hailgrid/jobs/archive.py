@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.jobs.totals import write_totals
-from hailgrid.operators import archive, archive_upkeep
+from hailgrid.operators import archive, archive_upkeep, repairs
 from hailgrid.session import cut_lineage
 from hailgrid.sinks.archive import write_tree
-from hailgrid.sinks.parts import PartTable, publish
+from hailgrid.sinks.table import Table, publish
 
 _MOVE_SCHEMA = "old_path string, new_path string, total_bytes bigint"
 
@@ -34,10 +34,13 @@ def migrate(files: DataFrame, output: str) -> DataFrame:
     The moves are fixed in `output`/moves first, and returned. Running again on the same folder
     follows that list and only writes the files that are still missing.
     """
-    table = PartTable(files.sparkSession, f"{output}/moves", _MOVE_SCHEMA)
-    moves = table.latest() if table.parts() else table.publish(archive_upkeep.migration_moves(files))
+    table = Table(files.sparkSession, f"{output}/moves", _MOVE_SCHEMA)
+    if not table.writes():
+        table.replace(archive_upkeep.migration_moves(files))
+    moves = table.read()
     placed = files.join(moves, F.col("file_path") == F.col("old_path"), "left")
-    write_tree(placed.withColumn("file_path", F.coalesce("new_path", "file_path")), f"{output}/tree")
+    moved = placed.withColumn("file_path", F.coalesce("new_path", "file_path"))
+    write_tree(moved, f"{output}/tree")
     return moves
 
 
@@ -56,3 +59,22 @@ def compact(files: DataFrame, output: str) -> DataFrame:
     elements = archive_upkeep.packed_elements(files, packing).withColumn("model", model_folder)
     packed = publish(elements, f"{output}/elements", ["stream", "model", "bucket_date"])
     return archive_upkeep.packing_report(packing, packed)
+
+
+def salvage(files: DataFrame, output: str) -> DataFrame:
+    """Write what is left of each unreadable file to `output`/tree, under the file's own path.
+
+    Returns one row per such file with the elements and events saved. A file that has no whole
+    element is listed but not written.
+    """
+    mended = cut_lineage(repairs.mended_files(archive.open_files(files)))
+    reopened = archive.open_files(mended)
+    write_tree(reopened.where("array_size(elements) > 0"), f"{output}/tree")
+    return (
+        archive.described_elements(reopened)
+        .groupBy("file_path", "lost_bytes")
+        .agg(
+            F.count("position").alias("saved_elements"),
+            F.count("event_time").alias("saved_events"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hailgrid.operators import ratios, versions
 from hailgrid.schemas import RATIO_SCHEMA
 from hailgrid.session import cut_lineage
-from hailgrid.sinks.parts import PartTable
+from hailgrid.sinks.table import Table
 
 
 def update_store(
@@ -18,11 +18,11 @@ def update_store(
     """
     if not update_id:
         raise ValueError("an update needs an id")
-    table = PartTable(stored_versions.sparkSession, output, RATIO_SCHEMA)
+    table = Table(stored_versions.sparkSession, output, RATIO_SCHEMA)
     applied_as = table.number_of(update_id)
-    store = table.latest(before=applied_as) if table.parts(before=applied_as) else first_ratios
+    store = table.read(before=applied_as) if table.writes(before=applied_as) else first_ratios
     changes = cut_lineage(ratios.ratio_update(versions.current_rows(stored_versions), store))
     if applied_as is None:
         new_ratios = changes.selectExpr("cell_id", "new_ratio AS ratio")
-        table.publish(ratios.upserted(store, new_ratios), update_id)
+        table.replace(ratios.upserted(store, new_ratios), label=update_id)
     return changes

@@ -1,33 +1,42 @@
-"""Batch jobs on the totals: rebuilding, merging a load, compacting and restating."""
+"""Batch jobs on the totals: rebuilding, backfilling, merging a load, compacting and restating."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
 from hailgrid.operators import counts, decode, versions
+from hailgrid.operators.ratios import with_ratio
 from hailgrid.options import JobOptions
 from hailgrid.schemas import COUNTS, MEASURES, STORED_KEY, STREAMS, VERSION_COLUMNS, VERSION_SCHEMA
 from hailgrid.session import configure, cut_lineage
-from hailgrid.sinks.parts import PartTable, publish
+from hailgrid.sinks.incremental import Touched
+from hailgrid.sinks.table import Table, publish
 from hailgrid.sinks.version_table import VersionTable
 from hailgrid.sources.feeds import read_messages
 
 
-def rebuild(
-    spark: SparkSession, options: JobOptions, ratio_store: DataFrame, output: str
-) -> DataFrame:
-    """Count all messages of the three feeds into a new totals table at `output`."""
+def read_decoded(spark: SparkSession, options: JobOptions) -> DataFrame:
+    """All messages that the three feeds hold now, decoded as the options say."""
     messages = read_messages(configure(spark), options.reading(*STREAMS).feeds)
-    return write_totals(decode.decode(messages, options), ratio_store, output)
+    return decode.decode(messages, options)
 
 
 def write_totals(described: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
-    """Publish one version per key of the given events, and return the stored table."""
+    """Replace the table at `output` with one version per key of these events, and return it."""
     totals = counts.demand_supply(counts.count_events(decode.counted(described)), ratio_store)
     stamped = totals.withColumn("insertion_time", versions.insertion_time_after())
     return publish(stamped.selectExpr(*VERSION_COLUMNS), output)
 
 
+def backfill(decoded: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
+    """Write the versions that streaming these messages into a new table would have appended."""
+    table = VersionTable(decoded.sparkSession, output)
+    if table.appended.writes():
+        raise ValueError(f"{output} already holds versions")
+    table.append(with_ratio(counts.count_windows(decoded), ratio_store), number=0)
+    return table.appended.read()
+
+
 class KeyedTotals:
     """A totals table with one row per key, split by bucket date.
 
@@ -35,15 +44,15 @@ class KeyedTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartTable(spark, path, f"{VERSION_SCHEMA}, bucket_date date", ["bucket_date"])
+        self._table = Table(spark, path, f"{VERSION_SCHEMA}, bucket_date date", ["bucket_date"])
 
     def read(self) -> DataFrame:
-        return self._table.latest_partitions()
+        return self._table.read()
 
-    def fill_from(self, stored_versions: DataFrame) -> DataFrame:
-        """Write the current rows of an append-only table, which itself stays as it is."""
+    def fill_from(self, stored_versions: DataFrame) -> None:
+        """Replace all rows with the current rows of an append-only table."""
         current = versions.current_rows(stored_versions)
-        return self._table.publish(current.withColumn("bucket_date", versions.label_date()))
+        self._table.replace(current.withColumn("bucket_date", versions.label_date()))
 
     def merge(self, load_id: str, decoded: DataFrame, ratio_store: DataFrame) -> DataFrame:
         """Add a load of decoded messages, unless this `load_id` has been added before.
@@ -52,26 +61,30 @@ class KeyedTotals:
         """
         if not load_id:
             raise ValueError("a load needs an id")
-        added = counts.demand_supply(counts.count_events(decode.counted(decoded)), ratio_store)
-        added = cut_lineage(added.withColumn("added_events", F.expr(" + ".join(COUNTS))))
-        dates = [row[0] for row in added.select(F.to_date("bucket_start")).distinct().collect()]
+        added = cut_lineage(
+            counts.demand_supply(counts.count_events(decode.counted(decoded)), ratio_store)
+            .withColumn("added_events", counts.all_counts())
+            .withColumn("bucket_date", F.to_date("bucket_start"))
+        )
         applied_as = self._table.number_of(load_id)
-        stored = versions.on_dates(self._table.latest_partitions(before=applied_as), dates)
-        touched = cut_lineage(versions.added_to(added, stored))
+        stored = self._table.read(applied_as, Touched(added, "bucket_date", STORED_KEY).dates)
+        merged = cut_lineage(versions.added_to(added, stored))
         if applied_as is None:
-            untouched = stored.join(touched, list(STORED_KEY), "left_anti")
-            self._table.publish(untouched.unionByName(touched.select(*stored.columns)), load_id)
+            untouched = stored.join(merged, list(STORED_KEY), "left_anti")
+            rows = untouched.unionByName(merged.select(*stored.columns))
+            self._table.replace_partitions(rows, label=load_id)
         action = "if(was_stored, 'update', 'insert') AS action"
-        return touched.selectExpr(*STORED_KEY, action, "added_events", *MEASURES)
+        return merged.selectExpr(*STORED_KEY, action, "added_events", *MEASURES)
 
 
 def compact(stored_versions: DataFrame, output: str) -> DataFrame:
     """Write one row per key to `output`, and report per bucket date what there was and is."""
-    written = KeyedTotals(stored_versions.sparkSession, output).fill_from(stored_versions)
+    table = KeyedTotals(stored_versions.sparkSession, output)
+    table.fill_from(stored_versions)
     before = stored_versions.groupBy("bucket_label").count()
     return (
         before.withColumn("bucket_date", versions.label_date())
-        .unionByName(written, allowMissingColumns=True)
+        .unionByName(table.read(), allowMissingColumns=True)
         .groupBy("bucket_date")
         .agg(
             F.sum("count").alias("rows_before"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, s2
+from hailgrid.operators import decode
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.schemas import COUNT_OF_KIND, COUNTS, FREE, KEY, TRIPS, ZERO
 
@@ -15,11 +16,21 @@ def kind_counts() -> list[Column]:
     return [F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in COUNT_OF_KIND.items()]
 
 
-def count_events(counted: DataFrame, *more_keys: str) -> DataFrame:
+def all_counts() -> Column:
+    """The sum of a row's four counts."""
+    return F.expr(" + ".join(COUNTS))
+
+
+def count_events(counted: DataFrame, *more_keys: Column | str) -> DataFrame:
     """The four counts per key in a single shuffle, with hot keys combined on the map side."""
     return counted.groupBy(*KEY, *more_keys).agg(*kind_counts())
 
 
+def count_windows(decoded: DataFrame) -> DataFrame:
+    """What each publish window of the decoded messages adds to each key, with the key's text."""
+    return with_key_text(count_events(decode.counted(decoded), "publish_window"))
+
+
 def count_kind(counted: DataFrame, kind: str) -> DataFrame:
     """One of the four counts, for the keys where it is above 0."""
     events = counted.where(F.col("kind") == kind)

@@ -26,11 +26,19 @@ MEMBER_FIELDS = f"""
         location: {_POSITION}, passengerLocation: {_POSITION},
         pickup: struct<location: array<{_POSITION}>>>"""
 
+_LOCATION_PATHS = {
+    DRIVER: "$.body.location",
+    PASSENGER: "$.body.passengerLocation",
+    TRIP: "$.body.pickup.location[0]",
+}
+
 
 def decode(messages: DataFrame, options: JobOptions | None = None) -> DataFrame:
     """`describe` each message, and add its `publish_window` and `outcome`. No row is dropped.
 
-    The outcome is "counted", or else the first reason why the message adds to no count.
+    The outcome is "counted", or else the first reason why the message adds to no count: bad_json,
+    not_object, other_type, bad_time, no_vehicle, no_location, bad_location, bad_drivers (an app
+    open whose vehicles are no list) or not_free (a driver who is busy or off shift).
     """
     if options is None:
         seconds, described = clock.BUCKET_SECONDS, describe(parse(messages))
@@ -110,20 +118,16 @@ def _picked_members() -> dict[str, Column]:
         PASSENGER: F.col("members.body.vehicleModel"),
         TRIP: F.col("members.body.vehicle_type"),
     }
-    return {
-        "_clock": choose("stream", clocks),
-        "_location": _location(),
-        "_model": choose("stream", models),
-    }
-
-
-def _location() -> Column:
     locations = {
         DRIVER: F.col("members.body.location"),
         PASSENGER: F.col("members.body.passengerLocation"),
         TRIP: F.get("members.body.pickup.location", 0),
     }
-    return choose("stream", locations)
+    return {
+        "_clock": choose("stream", clocks),
+        "_location": choose("stream", locations),
+        "_model": choose("stream", models),
+    }
 
 
 @cache
@@ -175,14 +179,14 @@ def _details() -> dict[str, Column]:
 
 @cache
 def _outcome() -> Column:
+    has_location = json_values.has_value("payload", choose("stream", _LOCATION_PATHS))
     return (
         F.when(~F.col("is_json"), "bad_json")
         .when(F.isnull("members"), "not_object")
         .when(~F.col("has_type"), "other_type")
         .when(F.isnull("event_time"), "bad_time")
         .when(F.isnull("vehicle_model"), "no_vehicle")
-        .when(_location().isNull(), "no_location")
-        .when(F.isnull("lat"), "bad_location")
+        .when(F.isnull("lat"), F.when(has_location, "bad_location").otherwise("no_location"))
         .when(F.isnull("kind"), choose("stream", {DRIVER: "not_free", PASSENGER: "bad_drivers"}))
         .otherwise("counted")
     )

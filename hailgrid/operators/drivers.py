@@ -3,7 +3,7 @@
 A driver's events are ordered by event time and then message id. Redeliveries count once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, s2
@@ -16,7 +16,6 @@ from hailgrid.session import cut_lineage
 # Two reports further apart than this say nothing about the time between them.
 SILENCE_SECONDS = 600
 
-SLOT_KEY = ("sender_id", "slot", "cell")
 SLOT_SCHEMA = (
     "sender_id bigint, slot bigint, cell bigint, first timestamp, last timestamp, "
     "reports bigint, free_reports bigint"
@@ -30,8 +29,25 @@ _ORDER = ("event_time", "message_id")
 _IS_FREE = "kind <=> 'free'"
 
 
+def state() -> Column:
+    """What a driver event reports: "free", "busy" (on shift but not free) or "off"."""
+    return F.when(F.expr(_IS_FREE), "free").when(F.col("on_shift"), "busy").otherwise("off")
+
+
+def with_previous_report(reports: DataFrame) -> DataFrame:
+    """Each known driver's reports once, with the `previous` one and the `gap` to it in seconds."""
+    carried = [name for name in reports.columns if name not in ("sender_id", *_ORDER)]
+    distinct = reports.where("sender_id IS NOT NULL").distinct()
+    linked = with_sequence(distinct, ["sender_id"], _ORDER, carried)
+    return linked.withColumn("gap", clock.seconds_between("previous.event_time", "event_time"))
+
+
 def free_head_counts(events: DataFrame) -> DataFrame:
-    """Per key: free reports, the different drivers behind them, and those free at its end."""
+    """Per key: free reports, the different drivers behind them, and those free at its end.
+
+    A driver's *visit* is all their reports of one bucket from one place, where reports that are
+    not counted share a null place. The visit with the last report says where they are still free.
+    """
     place = F.when(decode.is_counted(), F.struct("cell", "vehicle_model")).alias("place")
     visits = cut_lineage(
         s2.with_cell(events)
@@ -64,8 +80,7 @@ def utilisation(events: DataFrame) -> DataFrame:
 
     A report lasts until the driver's next one, and all that time goes to its own date and state.
     """
-    state = f"CASE WHEN {_IS_FREE} THEN 'free' WHEN on_shift THEN 'busy' ELSE 'off' END AS state"
-    steps = _steps(events.selectExpr("sender_id", *_ORDER, state))
+    steps = with_previous_report(events.select("sender_id", *_ORDER, state().alias("state")))
     # Each row is a report of its own date, and ends the span that the previous report began.
     entries = f"""inline(array(
         struct(event_time, state, 1 AS reports, 0L AS seconds),
@@ -86,7 +101,8 @@ def utilisation(events: DataFrame) -> DataFrame:
 
 def moves(located: DataFrame) -> DataFrame:
     """One row per pair of a driver's consecutive located reports that lie in different cells."""
-    steps = _steps(located.selectExpr("sender_id", *_ORDER, "cell", f"{_IS_FREE} AS is_free"))
+    reports = located.selectExpr("sender_id", *_ORDER, "cell", f"{_IS_FREE} AS is_free")
+    steps = with_previous_report(reports)
     return steps.where(f"cell != previous.cell AND gap <= {SILENCE_SECONDS}").selectExpr(
         "sender_id",
         "previous.cell AS from_cell",
@@ -134,23 +150,23 @@ def latest_state(events: DataFrame) -> DataFrame:
     )
 
 
-def shift_slots(events: DataFrame) -> DataFrame:
-    """On-shift reports summed per driver, time slot and cell, on a batch or a stream.
+def shift_reports(events: DataFrame) -> DataFrame:
+    """The on-shift reports of known drivers, each once, with its `cell` if it has one."""
+    on_shift = s2.with_cell(events.where("sender_id IS NOT NULL AND on_shift"))
+    return on_shift.select("message_id", "sender_id", "event_time", "kind", "cell").distinct()
+
+
+def shift_slots(reports: DataFrame) -> DataFrame:
+    """`shift_reports` summed per driver, time slot and cell.
 
     A slot is as long as the silence that ends a session, so it never spans two sessions.
     """
-    on_shift = s2.with_cell(events.where("sender_id IS NOT NULL AND on_shift"))
     slot = clock.time_slot("event_time", SILENCE_SECONDS).alias("slot")
-    reports = on_shift.select("message_id", "sender_id", slot, "cell", "event_time", "kind")
-    return (
-        reports.distinct()
-        .groupBy(*SLOT_KEY)
-        .agg(
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count("*").alias("reports"),
-            F.count("kind").alias("free_reports"),
-        )
+    return reports.groupBy("sender_id", slot, "cell").agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("reports"),
+        F.count("kind").alias("free_reports"),
     )
 
 
@@ -172,11 +188,3 @@ def sessions(slots: DataFrame) -> DataFrame:
             F.count_distinct("cell").alias("cells_visited"),
         )
     )
-
-
-def _steps(reports: DataFrame) -> DataFrame:
-    """Each report once, with the driver's `previous` one and the `gap` to it in seconds."""
-    carried = [name for name in reports.columns if name not in ("sender_id", *_ORDER)]
-    distinct = reports.where("sender_id IS NOT NULL").distinct()
-    linked = with_sequence(distinct, ["sender_id"], _ORDER, carried)
-    return linked.withColumn("gap", clock.seconds_between("previous.event_time", "event_time"))

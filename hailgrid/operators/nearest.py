@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailgrid.functions.sphere import EARTH_RADIUS_METRES
 from hailgrid.operators.skew import join_skewed
 from hailgrid.session import cut_lineage
 
-EARTH_RADIUS_METRES = 6_371_008.8
+# A box with more reports than this is split rather than searched.
 BOX_REPORTS = 64
 
 _AXES = ("x", "y", "z")

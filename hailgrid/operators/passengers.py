@@ -1,11 +1,14 @@
-"""From app opens to trip requests."""
+"""What passengers were shown when they opened the app, and what they did next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions import clock, s2
+from hailgrid.functions import clock, json_values, s2
+from hailgrid.operators import counts, drivers
+from hailgrid.operators.as_of import with_closest
 from hailgrid.operators.ratios import with_ratio
-from hailgrid.operators.skew import join_skewed
+from hailgrid.schemas import DRIVER, KEY, REPORT_KEY
+from hailgrid.session import cut_lineage
 
 # A trip request follows an app open if it comes within this time.
 DECISION_SECONDS = 600
@@ -13,43 +16,96 @@ DECISION_SECONDS = 600
 
 def daily_conversion(counted: DataFrame, ratio_store: DataFrame) -> DataFrame:
     """Per cell, model and date: how often no vehicle was found, and how many trips followed."""
-    days = counted.groupBy("cell", "vehicle_model", F.to_date("event_time").alias("event_date")).agg(
+    event_date = F.to_date("event_time").alias("event_date")
+    days = counted.groupBy("cell", "vehicle_model", event_date).agg(
         F.expr("count_if(kind = 'zero') AS zero_opens"),
         F.expr("count_if(kind = 'nonzero') AS nonzero_opens"),
         F.expr("count_if(kind = 'trip') AS trips"),
     )
     return with_ratio(days.withColumn("cell_id", s2.cell_id("cell")), ratio_store).selectExpr(
-        *("cell_id", "vehicle_model", "event_date", "zero_opens", "nonzero_opens", "trips"),
+        "cell_id",
+        "vehicle_model",
+        "event_date",
+        "zero_opens",
+        "nonzero_opens",
+        "trips",
         "try_divide(zero_opens, zero_opens + nonzero_opens) AS no_vehicle_share",
         "try_divide(trips, nonzero_opens) AS conversion",
         "ratio * zero_opens AS lost_demand",
     )
 
 
+def head_count_demand(counted: DataFrame, ratio_store: DataFrame) -> DataFrame:
+    """Each key's demand by rows, and by people, where each passenger counts once per kind.
+
+    A message without a sender stands for a person of its own.
+    """
+    anonymous = F.when(F.isnull("sender_id"), F.col("message_id"))
+    keys = (
+        counted.where("kind IN ('zero', 'trip')")
+        .groupBy(*KEY, "kind", "sender_id", anonymous)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*KEY)
+        .agg(
+            F.expr("sum(if(kind = 'zero', rows, 0)) AS zero_opens"),
+            F.expr("count_if(kind = 'zero') AS unserved_people"),
+            F.expr("sum(if(kind = 'trip', rows, 0)) AS trips"),
+            F.expr("count_if(kind = 'trip') AS riding_people"),
+        )
+    )
+    return with_ratio(keys.withColumn("cell_id", s2.cell_id("cell")), ratio_store).select(
+        *REPORT_KEY,
+        "zero_opens",
+        "unserved_people",
+        "trips",
+        "riding_people",
+        counts.demand(F.col("trips"), F.col("zero_opens")).alias("demand"),
+        counts.demand(F.col("riding_people"), F.col("unserved_people")).alias("people_demand"),
+    )
+
+
 def with_next_trip(opens: DataFrame, trips: DataFrame) -> DataFrame:
     """Add `wait_seconds` and `trip_message_id` of the sender's first trip in the decision time.
 
-    Both are null without such a trip, and the lowest message id wins a tie. Trips are reduced to
-    one per sender and second and listed per time slot, so each app open meets a single row with
-    at most two slots' seconds in it, however busy its sender is.
+    Both are null without such a trip, and the lowest message id wins a tie.
     """
-    slot = clock.time_slot("event_time", DECISION_SECONDS)
-    upcoming = (
-        trips.where("sender_id IS NOT NULL")
-        .groupBy("sender_id", "event_time")
-        .agg(F.min("message_id").alias("message_id"))
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .groupBy("sender_id", "slot")
-        .agg(F.collect_list(F.struct("event_time", "message_id")).alias("trips"))
+    requests = trips.select("sender_id", "event_time", "message_id")
+    return with_closest(opens, requests, "sender_id", DECISION_SECONDS).select(
+        *opens.columns,
+        F.col("closest.message_id").alias("trip_message_id"),
+        clock.seconds_between("event_time", "closest.event_time").alias("wait_seconds"),
     )
 
-    def wait_for(trip: Column) -> Column:
-        return clock.seconds_between("event_time", trip["event_time"])
 
-    first = F.array_min(F.filter("trips", lambda trip: wait_for(trip).between(0, DECISION_SECONDS)))
-    joined = join_skewed(opens.withColumn("slot", slot), upcoming, ["sender_id", "slot"], "left")
-    return joined.withColumn("trip", first).select(
-        *opens.columns,
-        F.col("trip.message_id").alias("trip_message_id"),
-        wait_for(F.col("trip")).alias("wait_seconds"),
+def offer_freshness(events: DataFrame) -> DataFrame:
+    """Per date and model: the vehicles that app opens listed, by their driver's last report.
+
+    `events` are those of both drivers and passengers. A driver who has not reported in the ten
+    minutes before is silent. Redeliveries count once, and list entries without an id not at all.
+    """
+    is_report = F.col("stream") == DRIVER
+    is_open = F.expr("kind = 'nonzero' AND vehicle_model IS NOT NULL")
+    listed = F.try_variant_get("members.body.availableDrivers", "$", "array<variant>")
+    ids = F.transform(listed, lambda offer: json_values.integer(json_values.member(offer, "$.id")))
+    details = {"state": F.when(is_report, drivers.state()), "offered": F.when(is_open, ids)}
+    both = cut_lineage(
+        events.where(is_report | is_open)
+        .withColumns(details)
+        .select("stream", "message_id", "sender_id", "event_time", "vehicle_model", *details)
+    )
+    reports = both.where(is_report).select("sender_id", "event_time", "message_id", "state")
+    driver_id = F.explode(F.array_compact("offered")).alias("sender_id")
+    offers = both.where(~is_report).distinct().select("event_time", "vehicle_model", driver_id)
+    state = F.coalesce("closest.state", F.lit("silent"))
+    return (
+        with_closest(offers, reports, "sender_id", -drivers.SILENCE_SECONDS)
+        .withColumn("state", state)
+        .groupBy(F.to_date("event_time").alias("event_date"), "vehicle_model")
+        .agg(
+            F.count("*").alias("offers"),
+            *(
+                F.count_if(F.col("state") == name).alias(f"{name}_offers")
+                for name in ("free", "busy", "off", "silent")
+            ),
+        )
     )

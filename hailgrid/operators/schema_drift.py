@@ -1,9 +1,14 @@
-"""The schema that a schemaless feed actually has."""
+"""The schema that a schemaless feed actually has.
+
+No built-in function walks JSON to any depth, and walking every payload in Python would be slow.
+But payloads differ mostly in their values. With those blanked out, billions of them share a few
+thousand *skeletons*, and only the skeletons are walked.
+"""
 
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.session import cut_lineage
@@ -13,54 +18,60 @@ _JSON_TYPES = {
     list: "array",
     str: "string",
     int: "number",
-    float: "number",
     bool: "boolean",
     type(None): "null",
 }
 
+# Each match starts where the last one ended and passes over whole strings, so nothing inside a
+# string is mistaken for a value.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[0-9.eE+-]++'
 
-def observed_schema(events: DataFrame) -> DataFrame:
-    """Every member path and JSON type per stream, with how often and when it was seen.
 
-    Most payloads share a few shapes, so events are counted per shape first and only the distinct
-    shapes are split into paths.
-    """
-    shape = F.arrow_udf(_shapes, "string")("payload").alias("shape")
-    shapes = cut_lineage(
-        events.select("stream", "publish_time", shape)
-        .groupBy("stream", "shape")
-        .agg(
+def observed_schema(events: DataFrame) -> DataFrame:
+    """Every member path and JSON type per stream, with how often and when it was seen."""
+    skeletons = cut_lineage(
+        events.groupBy("stream", _skeleton("payload").alias("skeleton")).agg(
             F.count("*").alias("events"),
             F.min("publish_time").alias("first_seen"),
             F.max("publish_time").alias("last_seen"),
         )
     )
-    per_stream = shapes.groupBy("stream").agg(F.sum("events").alias("stream_events"))
-    members = shapes.withColumn("member", F.explode(F.from_json("shape", "array<array<string>>")))
+    three_streams = skeletons.groupBy("stream").agg(F.sum("events").alias("stream_events"))
+    members = F.arrow_udf(_members_of_all, "array<array<string>>")("skeleton")
     return (
-        members.join(per_stream, "stream")
+        skeletons.withColumn("member", F.explode_outer(members))
         .groupBy("stream", F.expr("member[0] AS json_path"), F.expr("member[1] AS json_type"))
         .agg(
             F.sum("events").alias("event_count"),
-            (F.sum("events") / F.max("stream_events")).alias("share"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
+        .join(F.broadcast(three_streams), "stream")
+        .withColumn("share", F.col("event_count") / F.col("stream_events"))
+        .select("stream", "json_path", "json_type", "event_count", "share", "first_seen", "last_seen")
     )
 
 
-def _shapes(payloads: pa.Array) -> pa.Array:
-    """Each payload's distinct (path, type) pairs as JSON. No built-in walks to any depth."""
-    found = [_members(json.loads(payload)) for payload in payloads.to_pylist()]
-    texts = {members: json.dumps(sorted(members)) for members in set(found)}
-    return pa.array([texts[members] for members in found], pa.string())
+def _skeleton(payload: str) -> Column:
+    """Valid JSON with every text value as "" and every number as 0."""
+    without_texts = F.regexp_replace(payload, _NEXT_TEXT_VALUE, '$1""')
+    return F.regexp_replace(without_texts, _NEXT_NUMBER, r"$1\0")
+
+
+def _members_of_all(skeletons: pa.Array) -> pa.Array:
+    found = [_members(json.loads(skeleton)) for skeleton in skeletons.to_pylist()]
+    return pa.array(found, pa.list_(pa.list_(pa.string())))
 
 
-def _members(payload: dict) -> frozenset[tuple[str, str]]:
+def _members(payload: dict) -> list[tuple[bytes, str]]:
+    """The distinct pairs of a path and a JSON type in a payload."""
     values = list(payload.items())
     for path, value in values:
         if isinstance(value, dict):
             values.extend([(f"{path}.{name}", inner) for name, inner in value.items()])
         elif isinstance(value, list):
             values.extend([(f"{path}[]", inner) for inner in value])
-    return frozenset([(path, _JSON_TYPES[type(value)]) for path, value in values])
+    # A name may hold half of a surrogate pair, which UTF-8 cannot.
+    return list({(path.encode(errors="replace"), _JSON_TYPES[type(v)]) for path, v in values})

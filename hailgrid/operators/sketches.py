@@ -18,10 +18,7 @@ QUANTILE_ACCURACY = 2000
 # A cell's count is off by less than one in this many events of its stream.
 TRACKED_CELLS = 4000
 
-CELL_SUMMARY_SCHEMA = (
-    "stream string, stream_events bigint, summary struct<sketch: binary, maxItemsTracked: int, "
-    "itemDataType: bigint, itemDataTypeDDL: string>"
-)
+BUSIEST_CELL_SCHEMA = "stream string, cell_id string, stream_events bigint, estimated_events bigint"
 
 
 def daily_sender_summaries(located: DataFrame) -> DataFrame:
@@ -55,27 +52,18 @@ def lag_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def cell_summaries(located: DataFrame) -> DataFrame:
-    """A frequent-items `summary` of each stream's cells."""
-    summary = F.expr(f"approx_top_k_accumulate(cell, {TRACKED_CELLS}) AS summary")
-    return located.groupBy("stream").agg(F.count("*").alias("stream_events"), summary)
-
-
-def merged_cell_summaries(summaries: DataFrame) -> DataFrame:
-    """Several `cell_summaries` of a stream as one."""
-    merged = F.expr(f"approx_top_k_combine(summary, {TRACKED_CELLS}) AS summary")
-    return summaries.groupBy("stream").agg(*sums("stream_events"), merged)
-
-
-def busiest_cells(summaries: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every cell with at least `share` of its stream's events, from one summary per stream.
+def busiest_cells(located: DataFrame, share: float = 0.005) -> DataFrame:
+    """Every cell with at least `share` of its stream's events, on a batch or a stream.
 
     To allow for the estimates' error, cells are listed from three quarters of that share on.
     """
     if share < 4 / TRACKED_CELLS:
         raise ValueError(f"the summaries cannot resolve a share of {share}")
+    frequent = F.expr(f"approx_top_k(cell, {TRACKED_CELLS}, {TRACKED_CELLS}) AS frequent")
     return (
-        summaries.selectExpr("*", f"inline(approx_top_k_estimate(summary, {TRACKED_CELLS}))")
+        located.groupBy("stream")
+        .agg(F.count("*").alias("stream_events"), frequent)
+        .select("stream", "stream_events", F.inline("frequent"))
         .where(F.col("count") >= 0.75 * share * F.col("stream_events"))
         .select(
             "stream",

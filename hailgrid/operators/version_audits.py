@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.functions.columns import sum_if, sums
-from hailgrid.operators.counts import demand, with_demand_supply
+from hailgrid.operators.counts import all_counts, demand, with_demand_supply
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.operators.skew import exact_percentiles, with_sequence
 from hailgrid.operators.versions import VERSION_ORDER, increments_of
@@ -77,7 +77,7 @@ def late_corrections(appended: DataFrame, ratio_store: DataFrame) -> DataFrame:
     keys = (
         added.groupBy(*STORED_KEY, "bucket_start")
         .agg(
-            sum_if(is_late, F.expr(" + ".join(COUNTS))).alias("late_events"),
+            sum_if(is_late, all_counts()).alias("late_events"),
             F.count_distinct(late_window).alias("corrections"),
             F.max(late_window).alias("last_correction"),
             F.struct(*(sum_if(~is_late, name).alias(name) for name in COUNTS)).alias("on_time"),

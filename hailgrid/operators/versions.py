@@ -41,8 +41,7 @@ def usable_rows(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*VERSION_ORDER)).alias("newest")
     current = versions.groupBy(*STORED_KEY).agg(newest, F.min("insertion_time").alias("first"))
     typed = with_computed(current, _typed_key())
-    is_bucket = F.unix_seconds("bucket_start") % clock.BUCKET_SECONDS == 0
-    usable = typed.where(F.isnotnull("cell") & is_bucket & clock.is_event_time("bucket_start"))
+    usable = typed.where(F.isnotnull("cell") & clock.is_bucket_start("bucket_start"))
     return usable.select(*KEY, *_usable_values())
 
 
@@ -53,7 +52,7 @@ def label_date() -> Column:
 
 def on_dates(versions: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
     """The rows of these bucket dates. A table that is split by `bucket_date` is pruned."""
-    if "bucket_date" in versions.columns:
+    if dict(versions.dtypes).get("bucket_date") == "date":
         return versions.where(F.col("bucket_date").isin(list(dates)))
     labels = [date.strftime("%d-%m-%Y") for date in dates]
     return versions.where(F.substring("bucket_label", 1, 10).isin(labels))

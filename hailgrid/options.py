@@ -1,4 +1,4 @@
-"""Launch options of the jobs that read the feeds."""
+"""Launch options of the jobs that read the feeds. Each is checked when it is made."""
 
 import re
 import zoneinfo
@@ -13,7 +13,10 @@ _FIXED_ZONE = re.compile(r"UTC|[+-](0\d|1[0-7]):[0-5]\d")
 
 @dataclass(frozen=True)
 class Feed:
-    """One stream's source: a path for a file format, a topic for `kafka`."""
+    """One stream's source: a path for a file format, a topic for `kafka`.
+
+    `event_type` and `archive_folder` take the place of the stream's usual ones.
+    """
 
     stream: str
     source: str
@@ -74,7 +77,7 @@ class JobOptions:
     def __post_init__(self):
         streams = [feed.stream for feed in self.feeds]
         if not streams or len(set(streams)) < len(streams):
-            raise ValueError("a job needs at least one feed and takes at most one per stream")
+            raise ValueError("a job needs at least one source and takes at most one per stream")
         _require_positive("window_seconds", self.window_seconds)
         zone = self.epoch_zone
         if not _FIXED_ZONE.fullmatch(zone) and zone not in zoneinfo.available_timezones():
@@ -104,12 +107,22 @@ class Stores:
     `ratios` is the ratio store and `history` a totals table from earlier runs; both are only read,
     and empty if not given. New versions go to `totals` and archive files below `archive_root`,
     by default inside the job's own folder.
+
+    The archive gets one file per folder and publish window, and one task writes a file. Where a
+    single window can be huge, `events_per_file` splits it into files of about that many events.
     """
 
     ratios: str | None = None
     history: str | None = None
     totals: str | None = None
     archive_root: str | None = None
+    events_per_file: int | None = None
+
+    def __post_init__(self):
+        if self.events_per_file is not None:
+            _require_positive("events_per_file", self.events_per_file)
+        if self.totals is not None and self.totals == self.history:
+            raise ValueError("totals and history must be different tables")
 
 
 def _require_positive(name: str, value: object) -> None:

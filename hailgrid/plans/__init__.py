@@ -1 +1,23 @@
-"""Ready-made queries: each takes a session and a folder of tables and returns a DataFrame."""
+"""Ready-made queries: each takes a session and a folder of tables and returns a DataFrame.
+
+`hailgrid.sources.dataset` names the tables. A query that writes does so into a new path in the
+shared folder; to choose the path, use the job that it calls.
+"""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hailgrid.plans import archive, feeds, fleet, learning, live, reports, totals
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in (live, totals, archive, feeds, fleet, reports, learning)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__
+        if not name.startswith("_")
+    }

@@ -4,56 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.jobs import archive as archive_jobs
 from hailgrid.operators import archive, archive_upkeep
+from hailgrid.schemas import ARCHIVE_FOLDERS, DRIVER
 from hailgrid.session import scratch_path
-from hailgrid.sinks.archive import write_tree
 from hailgrid.sources.archive_tree import read_archive_tree
 from hailgrid.sources.dataset import Dataset
 
 
-def restored_tree(data: Dataset) -> str:
-    """Restore the dataset's archive table, unchanged, as a folder tree and return its root."""
-    root = scratch_path(data.spark, "archive")
-    write_tree(data.archive_files(), root)
-    return root
-
-
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild demand and supply from the archive's folder tree, without the feeds."""
+    """Rebuild demand and supply from the archive's folder tree, when the feeds are long gone.
+
+    Both layouts are read. Only the stream comes from a path, so misfiled events count rightly.
+    """
     data = Dataset(spark, data_dir)
-    files = read_archive_tree(spark, restored_tree(data))
+    files = read_archive_tree(spark, data.archive_tree())
     totals = archive_jobs.replay(files, data.ratios(), scratch_path(spark, "replay"))
     return totals.drop("insertion_time")
 
 
 def archive_driver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driver events in the archive's folder tree as a flat, typed table."""
-    return archive.driver_events(read_archive_tree(spark, restored_tree(Dataset(spark, data_dir))))
+    """Read the driver events in the archive's folder tree as a flat, typed table.
+
+    It has the members that counting ignores, such as speed, current trip and profile checks.
+    """
+    root = Dataset(spark, data_dir).archive_tree()
+    return archive.driver_events(read_archive_tree(spark, root, ARCHIVE_FOLDERS[DRIVER]))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's folders with their contents and next free file name."""
+    """List the archive's folders with their files, events, size and next free file name."""
     return archive.inventory(archive.open_files(Dataset(spark, data_dir).archive_files()))
 
 
 def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive with all files in the current layout, and return the moves."""
+    """Write the archive with all files in the current layout, and return the moves.
+
+    A moved file is numbered after those that its new folder has, so none is overwritten.
+    """
     files = Dataset(spark, data_dir).archive_files()
     return archive_jobs.migrate(files, scratch_path(spark, "migration"))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the archive's small files into one table, and report what went into it."""
+    """Pack the archive's many small files into one table, which is cheaper to keep and to scan.
+
+    Returns the files that went in and the elements that came out per stream, model and date.
+    """
     files = Dataset(spark, data_dir).archive_files()
     return archive_jobs.compact(files, scratch_path(spark, "packed-archive"))
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive files that have something wrong with them."""
+    """Find the archive files that are stray, unreadable, empty, stored twice or misfiled."""
     files = Dataset(spark, data_dir).archive_files()
     return archive_upkeep.integrity_problems(archive.open_files(files))
 
 
+def archive_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the whole events at the start of cut-off archive files into a tree of their own.
+
+    Replaying that tree gives the counts that the broken files keep from every other reader.
+    """
+    files = Dataset(spark, data_dir).archive_files()
+    return archive_jobs.salvage(files, scratch_path(spark, "salvage"))
+
+
 def archive_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals beside a recount of the archive, which shows lost and doubled writes."""
+    """Compare the stored totals with a recount of the archive, to find lost or doubled writes."""
     data = Dataset(spark, data_dir)
     return archive_upkeep.reconciliation(data.archive_files(), data.usable_totals())

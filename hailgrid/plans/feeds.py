@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.operators import decode, event_tables, quality, schema_drift, sketches
-from hailgrid.schemas import DRIVER
 from hailgrid.session import scratch_path
-from hailgrid.sinks.parts import publish
+from hailgrid.sinks.table import publish
 from hailgrid.sources.dataset import Dataset
 
 
 def typed_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all events as one typed table, split by stream and date, and return it."""
+    """Decode the three feeds into one typed event table, split by stream and date.
+
+    Analysts get a common time, place, model and kind without having to parse any JSON.
+    """
     events = event_tables.typed_events(decode.events(Dataset(spark, data_dir).decoded()))
     dated = events.withColumn("event_date", F.to_date("event_time"))
     stored = publish(dated, scratch_path(spark, "events"), ["stream", "event_date"])
@@ -19,60 +21,79 @@ def typed_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the messages that cannot be counted aside, by stream and reason, and return them."""
+    """Set aside the messages that cannot be counted, by stream and reason.
+
+    Payloads stay untouched, so they can be fed in again once their sender is fixed.
+    """
     rejects = quality.rejects(Dataset(spark, data_dir).decoded())
     return publish(rejects, scratch_path(spark, "quarantine"), ["stream", "reason"])
 
 
 def bucket_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per bucket under every rounding mode, also for a size that does not divide a day."""
+    """Count events per bucket under every rounding mode and three window sizes.
+
+    Buckets are counted from midnight, which shows with a size that does not divide a day.
+    """
     events = decode.events(Dataset(spark, data_dir).decoded())
     return event_tables.events_per_bucket(events, window_sizes=(10, 300, 420))
 
 
 def s2_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that events fall in, with what a map needs to draw them."""
+    """List the cells that events fall in, with the token, face and centre that a map needs."""
     return event_tables.cell_index(decode.located(Dataset(spark, data_dir).decoded()))
 
 
 def canonical_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event that the archive takes, as JSON with sorted names, and its folder."""
+    """Render every event that the archive takes as JSON with sorted names, with its folder.
+
+    Equal events get equal text, however their senders ordered or spaced them.
+    """
     return event_tables.canonical_events(decode.archivable(Dataset(spark, data_dir).decoded()))
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events are published, per stream and day."""
+    """Show how late events are published per stream and day, and how many miss their window."""
     return quality.lateness(decode.events(Dataset(spark, data_dir).decoded()))
 
 
-def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that arrive more than once, and whether the broker or the sender repeats them."""
-    return quality.duplicate_deliveries(decode.events(Dataset(spark, data_dir).decoded()))
+def closing_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events and keys would be lost for each choice of when buckets close."""
+    delays = (300, 600, 900, 1800, 3600, 21_600, 86_400, 172_800)
+    return quality.closing_losses(decode.counted(Dataset(spark, data_dir).decoded()), delays)
 
 
-def driver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's clock error, which would put their supply into the wrong buckets."""
-    return quality.clock_offsets(decode.events(Dataset(spark, data_dir).decoded(DRIVER)))
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events that arrive more than once, and whether broker or sender repeats them."""
+    return quality.duplicate_deliveries(decode.events(Dataset(spark, data_dir).decoded()))
 
 
 def misrouted_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write messages from the wrong feed out as input for the right one, and describe them."""
+    """Write messages from the wrong feed out as input for the right one, and describe them.
+
+    The type check would otherwise drop them without a trace.
+    """
     strays = quality.misrouted(Dataset(spark, data_dir).messages())
     stored = publish(strays, scratch_path(spark, "misrouted"), ["belongs_to"])
     return quality.recovered_events(stored)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member that the payloads hold, with its JSON types and when each was seen."""
+    """Discover every member that the payloads hold, with its JSON types and when each was seen.
+
+    A new app version shows as a path or a type that starts at some time.
+    """
     return schema_drift.observed_schema(decode.events(Dataset(spark, data_dir).decoded()))
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily summaries of each area's senders, and estimate their number by day and overall."""
+    """Estimate the distinct senders per area, by day and overall.
+
+    The daily summaries are stored, and any range of dates can be estimated from them.
+    """
     summaries = sketches.daily_sender_summaries(decode.located(Dataset(spark, data_dir).decoded()))
     return sketches.active_senders(publish(summaries, scratch_path(spark, "sender-summaries")))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of delivery lag, which say how long buckets must stay open."""
+    """Estimate the median and tail of delivery lag per stream and hour."""
     return sketches.lag_quantiles(decode.events(Dataset(spark, data_dir).decoded()))

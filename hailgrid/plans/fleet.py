@@ -1,44 +1,79 @@
-"""Queries on how drivers and passengers behave."""
+"""Queries on how drivers, passengers and their devices behave."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.operators import decode, drivers, nearest, passengers
+from hailgrid.operators import decode, devices, drivers, nearest, passengers
 from hailgrid.operators.steady_state import steady_state
 from hailgrid.schemas import DRIVER, PASSENGER, TRIP
 from hailgrid.sources.dataset import Dataset
 
 
 def app_open_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often app opens found no vehicle or led to a trip, per cell, model and day."""
+    """Report how often app opens found no vehicle or led to a trip, per cell, model and day."""
     data = Dataset(spark, data_dir)
-    return passengers.daily_conversion(decode.counted(data.decoded(PASSENGER, TRIP)), data.ratios())
+    counted = decode.counted(data.decoded(PASSENGER, TRIP))
+    return passengers.daily_conversion(counted, data.ratios())
+
+
+def distinct_passenger_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure demand by head count, since a passenger who finds no vehicle tends to try again."""
+    data = Dataset(spark, data_dir)
+    counted = decode.counted(data.decoded(PASSENGER, TRIP))
+    return passengers.head_count_demand(counted, data.ratios())
+
+
+def stale_vehicle_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the vehicles that app opens listed against their drivers' last reports.
+
+    An app open that was shown only busy or silent drivers is unmet demand that no count sees.
+    """
+    decoded = Dataset(spark, data_dir).decoded(DRIVER, PASSENGER)
+    return passengers.offer_freshness(decode.events(decoded))
 
 
 def distinct_free_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply by head count, since one driver may report many times in a bucket."""
-    return drivers.free_head_counts(decode.events(Dataset(spark, data_dir).decoded(DRIVER)))
+    """Measure supply by head count, since one driver may report many times in a bucket."""
+    return drivers.free_head_counts(_driver_events(spark, data_dir))
 
 
 def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's time free, busy and off shift per day."""
-    return drivers.utilisation(decode.events(Dataset(spark, data_dir).decoded(DRIVER)))
+    """Turn status reports into each driver's time free, busy and off shift per day."""
+    return drivers.utilisation(_driver_events(spark, data_dir))
+
+
+def driver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each driver's clock error, which puts their supply into the wrong buckets."""
+    return devices.clock_offsets(_driver_events(spark, data_dir))
+
+
+def clock_corrected_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount supply with the devices that write local time set right, where that changes it."""
+    return devices.zone_corrected_supply(_driver_events(spark, data_dir))
+
+
+def driver_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports with an impossible position, which put supply into the wrong cells."""
+    return devices.position_faults(_driver_events(spark, data_dir))
 
 
 def driver_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How drivers move from cell to cell, and how much of that is without a passenger."""
-    return drivers.cell_flows(_moves(spark, data_dir))
+    """Count how drivers move from cell to cell, and how much of that is without a passenger."""
+    return drivers.cell_flows(drivers.moves(decode.located(_driver_events(spark, data_dir))))
 
 
 def driver_flow_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the fleet that its observed moves would leave in each cell in the long run."""
-    return steady_state(_moves(spark, data_dir))
+    """Find the share of the fleet that its observed moves would leave in each cell in the end."""
+    return steady_state(drivers.moves(decode.located(_driver_events(spark, data_dir))))
 
 
 def nearest_free_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each app open without a vehicle, the nearest driver who had just reported free."""
+    """Find the nearest driver who had just reported free, for each app open without a vehicle.
+
+    A close match means that dispatch searched too narrowly, and none a real shortage.
+    """
     decoded = Dataset(spark, data_dir).decoded(DRIVER, PASSENGER)
     return nearest.nearest_free_driver(decode.counted(decoded))
 
 
-def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drivers.moves(decode.located(Dataset(spark, data_dir).decoded(DRIVER)))
+def _driver_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.events(Dataset(spark, data_dir).decoded(DRIVER))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailgrid.models import conversion, forecast, profiles, ratio_fit
 from hailgrid.schemas import PASSENGER, TRIP
 from hailgrid.session import cut_lineage, scratch_path
-from hailgrid.sinks.parts import publish
+from hailgrid.sinks.table import publish
 from hailgrid.sources.dataset import Dataset
 
 

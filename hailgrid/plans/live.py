@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators.version_audits import late_corrections
 from hailgrid.options import Stores
-from hailgrid.plans.archive import restored_tree
 from hailgrid.schemas import MEASURES, STORED_KEY
 from hailgrid.session import scratch_path
 from hailgrid.sources.dataset import Dataset
 from hailgrid.streaming import recovery
 from hailgrid.streaming.alerts import ShortageAlertJob
 from hailgrid.streaming.base import FeedJob
-from hailgrid.streaming.counting import ClosedBucketJob, DeduplicatedCountJob, SlidingDemandJob
+from hailgrid.streaming.closing import ClosedBucketJob, WindowIncrementJob
+from hailgrid.streaming.counting import DeduplicatedCountJob, SlidingDemandJob
 from hailgrid.streaming.live_ratios import LiveRatioJob
 from hailgrid.streaming.monitors import BusiestCellJob, OutcomeJob, SilenceJob
 from hailgrid.streaming.people import DriverSessionJob, DriverStateJob, OpenToTripJob
@@ -19,105 +19,151 @@ from hailgrid.streaming.ride_events import ArchiveJob, RideEventsJob, TotalsJob
 
 
 def ride_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job on top of the stored totals and archive; return the current totals."""
+    """Run the main job on top of the stored totals and archive, and return the current totals.
+
+    Every event with a model is archived, counted events add to their key however late they are,
+    and flawed messages are set aside. `updated` marks the keys that got a new version.
+    """
     data = Dataset(spark, data_dir)
-    stores = _stores(data, history=data.path("count_versions"), archive_root=restored_tree(data))
-    job = _run(RideEventsJob, data, stores)
-    return job.totals.current().select(*STORED_KEY, *MEASURES, "updated")
+    history, archive_root = data.path("count_versions"), data.archive_tree()
+    return _run(RideEventsJob, data, history=history, archive_root=archive_root).result()
 
 
 def demand_supply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feeds onto the stored totals, and return the versions that this appends."""
+    """Stream the feeds onto the stored totals, and return the versions that this appends.
+
+    There is one per key and publish window, with the key's running counts, demand and supply.
+    """
     data = Dataset(spark, data_dir)
-    job = _run(TotalsJob, data, _stores(data, history=data.path("count_versions")))
-    appended = job.totals.appended.read()
+    appended = _run(TotalsJob, data, history=data.path("count_versions")).totals.appended.read()
     return appended.select(*STORED_KEY, "publish_window", "insertion_time", *MEASURES)
 
 
 def event_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feeds into the existing archive, and list the files that this adds."""
+    """Stream the feeds into the existing archive, and list the files that this adds.
+
+    There is one per stream, model, bucket and publish window, numbered after its folder's files.
+    """
     data = Dataset(spark, data_dir)
-    return _run(ArchiveJob, data, Stores(archive_root=restored_tree(data))).archive.manifest.read()
+    return _run(ArchiveJob, data, archive_root=data.archive_tree()).result()
 
 
 def job_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the main job in the middle of a write, restart it, and account for its output."""
+    """Stop the main job in the middle of a write, restart it, and account for its output.
+
+    Per publish window it counts the versions, files and events that are stored at the end. Any
+    lost or doubled write would show as a difference from an uninterrupted run.
+    """
     data = Dataset(spark, data_dir)
-    folder = scratch_path(spark, "restart-drill")
-    return recovery.ledger(recovery.run_with_restart(spark, data.options(), folder, _stores(data)))
+    folder, stores = scratch_path(spark, "restart-drill"), Stores(ratios=data.path("cell_ratios"))
+    return recovery.ledger(recovery.run_with_restart(spark, data.options(), folder, stores))
 
 
 def late_bucket_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feeds into new totals, and show how far late events moved old buckets."""
+    """Stream the feeds into new totals, and show how far late events moved old buckets.
+
+    Each key with a late event has its demand and supply on time beside the final ones.
+    """
     data = Dataset(spark, data_dir)
-    job = _run(TotalsJob, data, _stores(data))
-    return late_corrections(job.totals.appended.read(), data.ratios())
+    return late_corrections(_run(TotalsJob, data).totals.appended.read(), data.ratios())
 
 
 def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the messages of each stream and publish window."""
-    return _run(OutcomeJob, Dataset(spark, data_dir)).outcomes()
+    """Count each stream's messages per publish window by what became of them.
+
+    Every message has exactly one outcome, so the counts also account for the whole feed.
+    """
+    return _run(OutcomeJob, Dataset(spark, data_dir)).result()
 
 
 def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's final demand and supply, for consumers that cannot take revisions."""
-    data = Dataset(spark, data_dir)
-    return _run(ClosedBucketJob, data, _stores(data)).closed.read()
+    """Emit each key's demand and supply once, for consumers that cannot take revisions.
+
+    A bucket closes fifteen minutes after its start; later events and open buckets are left out.
+    """
+    return _run(ClosedBucketJob, Dataset(spark, data_dir)).result()
+
+
+def stream_window_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit what each publish window adds to each key, for consumers that keep their own totals.
+
+    A window comes out once the feeds are a minute past its end, so the last ones are still open.
+    """
+    return _run(WindowIncrementJob, Dataset(spark, data_dir)).result()
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and supply in which an event that arrives several times counts once."""
-    data = Dataset(spark, data_dir)
-    return _run(DeduplicatedCountJob, data, _stores(data)).totals()
+    """Keep demand and supply in which an event that arrives several times counts once.
+
+    `duplicates` tells by how many events the main job overstates each key.
+    """
+    return _run(DeduplicatedCountJob, Dataset(spark, data_dir)).result()
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and supply over fifteen minutes, every five minutes."""
-    data = Dataset(spark, data_dir)
-    return _run(SlidingDemandJob, data, _stores(data)).spans()
+    """Keep demand and supply over fifteen minutes, every five minutes.
+
+    Single buckets are too sparse to act on; each event adds to the three spans that hold it.
+    """
+    return _run(SlidingDemandJob, Dataset(spark, data_dir)).result()
 
 
 def stream_live_ratio_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and supply when each day's conversions set the next day's ratios."""
-    data = Dataset(spark, data_dir)
-    return _run(LiveRatioJob, data, _stores(data)).current()
+    """Keep demand and supply while each day's conversions set the next day's ratios.
+
+    Each key shows the ratio that was in force when its last event was published.
+    """
+    return _run(LiveRatioJob, Dataset(spark, data_dir)).result()
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per key that fell two drivers short, and whether it has cleared."""
-    data = Dataset(spark, data_dir)
-    return _run(ShortageAlertJob, data, _stores(data)).alerts()
+    """Raise one alert per key as soon as its demand is two above its supply.
+
+    An alert has the window and the values at which it was raised, and tells whether it has cleared.
+    """
+    return _run(ShortageAlertJob, Dataset(spark, data_dir)).result()
 
 
 def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's latest status and last known cell."""
-    return _run(DriverStateJob, Dataset(spark, data_dir)).fleet()
+    """Keep each driver's latest status and last known cell, for a live map of the fleet.
+
+    Latest is by event time, so a report that arrives late cannot set a driver back.
+    """
+    return _run(DriverStateJob, Dataset(spark, data_dir)).result()
 
 
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's working sessions, which ten minutes without an on-shift report end."""
-    return _run(DriverSessionJob, Dataset(spark, data_dir)).sessions()
+    """Group each driver's on-shift reports into working sessions.
+
+    More than ten minutes without such a report end a session, and a late report may fuse two.
+    """
+    return _run(DriverSessionJob, Dataset(spark, data_dir)).result()
 
 
 def stream_open_to_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app open with the trip that its passenger requested within ten minutes, if any."""
-    return _run(OpenToTripJob, Dataset(spark, data_dir)).matches()
+    """Match each app open with the trip that its passenger requested within ten minutes.
+
+    An app open without such a trip keeps its row, so the result also gives the conversion rate.
+    """
+    return _run(OpenToTripJob, Dataset(spark, data_dir)).result()
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a feed was silent, and its counts are therefore missing."""
-    return _run(SilenceJob, Dataset(spark, data_dir)).silences()
+    """Find the stretches of over ten minutes in which one feed delivered nothing.
 
+    If the other feeds were busy meanwhile, the feed was stalled and demand or supply is too low.
+    """
+    return _run(SilenceJob, Dataset(spark, data_dir)).result()
 
-def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that carry at least half a percent of a feed, with estimated counts."""
-    return _run(BusiestCellJob, Dataset(spark, data_dir)).busiest()
 
+def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the cells that carry at least half a percent of a feed, with estimated counts.
 
-def _stores(data: Dataset, **others: str) -> Stores:
-    return Stores(ratios=data.path("cell_ratios"), **others)
+    These are the terminals and stations, or else a device that floods the feed.
+    """
+    return _run(BusiestCellJob, Dataset(spark, data_dir)).result()
 
 
-def _run[Job: FeedJob](job: type[Job], data: Dataset, *arguments) -> Job:
-    folder = scratch_path(data.spark, job.__name__)
-    return job(data.spark, data.options(), folder, *arguments).run()
+def _run(job: type[FeedJob], data: Dataset, **other_stores: str) -> FeedJob:
+    stores = Stores(ratios=data.path("cell_ratios"), **other_stores)
+    return job(data.spark, data.options(), scratch_path(data.spark, job.__name__), stores).run()

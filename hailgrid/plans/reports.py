@@ -1,76 +1,88 @@
-"""Reports on the stored totals for dashboards and for planning."""
+"""Reports on the stored totals for dashboards and for planning.
+
+They read the *usable* rows: the current row of each well-formed key, with nulls as 0.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators import dashboards, rebalancing, regions, shortages
 from hailgrid.session import cut_lineage, scratch_path
-from hailgrid.sinks.parts import publish
+from hailgrid.sinks.table import publish
 from hailgrid.sources.dataset import Dataset
 
 
 def demand_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals by model, day and hour, with subtotals."""
+    """Total the counts, demand and supply by model, day and hour, with subtotals."""
     return dashboards.rollup(Dataset(spark, data_dir).usable_totals())
 
 
 def cell_level_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand and supply at three zoom levels of a map."""
+    """Roll daily demand and supply up to three coarser S2 levels, for a zoomable map."""
     return dashboards.heatmap(Dataset(spark, data_dir).usable_totals())
 
 
 def adaptive_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service area in zones that are fine where demand is high and coarse elsewhere."""
+    """Divide the service area into zones, fine where demand is high and coarse elsewhere."""
     return dashboards.adaptive_zones(Dataset(spark, data_dir).usable_totals())
 
 
 def hourly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each cell's hourly series without gaps, split by date, and return them."""
+    """Write each cell's hourly series without gaps, split by date.
+
+    The totals have no row for a quiet bucket, but charts and forecasts need its zero.
+    """
     grid = dashboards.hourly_grid(Dataset(spark, data_dir).usable_totals())
     return publish(grid, scratch_path(spark, "hourly-grid"), ["bucket_date"]).drop("bucket_date")
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's typical week, hour by hour, for planning shifts."""
+    """Give each cell's typical demand and supply by weekday and hour, for planning shifts."""
     return dashboards.weekly_profile(Dataset(spark, data_dir).usable_totals())
 
 
 def rolling_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and supply over the trailing half hour, beside the day before."""
+    """Smooth demand and supply over the trailing half hour, beside the day before."""
     return dashboards.trailing_half_hour(Dataset(spark, data_dir).usable_totals())
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a cell's demand was far above its own last week."""
+    """Flag the days on which a cell's demand was three deviations above its own last week."""
     return dashboards.demand_spikes(Dataset(spark, data_dir).usable_totals())
 
 
 def shortage_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cells with the most unmet demand per day and model."""
+    """Rank the ten cells with the most unmet demand per day and model."""
     return shortages.hotspots(Dataset(spark, data_dir).usable_totals())
 
 
 def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a cell stayed short of one model."""
+    """Find the stretches of two or more buckets in which a cell stayed short of one model."""
     return shortages.episodes(Dataset(spark, data_dir).usable_totals())
 
 
 def neighbour_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the cells next to a shortage had the drivers to cover it."""
+    """Show whether the four cells next to each shortage had the drivers to cover it."""
     return shortages.neighbour_supply(Dataset(spark, data_dir).usable_totals())
 
 
 def model_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which other models were free where passengers found none of theirs."""
+    """Show which other models were free where passengers found none of theirs."""
     return shortages.model_substitution(Dataset(spark, data_dir).usable_totals())
 
 
 def shortage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's short cells, joined into connected regions."""
+    """Join each day's short cells into connected regions.
+
+    A lone cell can be served from next door, while a large region needs drivers from afar.
+    """
     return regions.shortage_regions(Dataset(spark, data_dir).usable_totals())
 
 
 def driver_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the best moves of spare drivers into adjoining cells, and report what they cover."""
+    """Write the moves of spare drivers into adjoining cells that cover the most unmet demand.
+
+    Returns the need, the spare drivers and what the plan moves per bucket and model.
+    """
     cells = cut_lineage(rebalancing.balances(Dataset(spark, data_dir).usable_totals()))
     plan = publish(rebalancing.best_plan(cells), scratch_path(spark, "rebalancing-plan"))
     return rebalancing.coverage(cells, plan)

@@ -1,5 +1,3 @@
+-- uses: ratio_entries
 -- The entry that answers for each cell.
-SELECT cell_id, arg_min(ratio, entity_id) AS ratio
-FROM cell_ratios
-WHERE isfinite(ratio) AND cell_id IS NOT NULL
-GROUP BY cell_id
+SELECT cell_id, arg_min(ratio, entity_id) AS ratio FROM ratio_entries GROUP BY cell_id

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hailgrid.functions import clock
 from hailgrid.jobs import totals
 from hailgrid.jobs.ratios import update_store
-from hailgrid.operators import ratios, version_audits, versions
-from hailgrid.schemas import STORED_KEY
-from hailgrid.session import scratch_path
+from hailgrid.operators import counts, decode, ratios, repairs, version_audits, versions
+from hailgrid.schemas import COUNT_OF_KIND, COUNTS, KEY, MEASURES, STORED_KEY
+from hailgrid.session import cut_lineage, scratch_path
+from hailgrid.sinks.table import publish
 from hailgrid.sinks.version_table import VersionTable
 from hailgrid.sources.dataset import Dataset
 
@@ -17,19 +18,50 @@ DEFAULT_MOMENT = 1_740_729_600_000_000
 
 
 def demand_supply_batch(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
-    """Count all messages into a new totals table. `choices` are fields of `JobOptions`."""
+    """Count all messages into a new totals table, with one row per cell, bucket and model.
+
+    Supply is the number of free reports. Demand is the trip requests plus the app opens without a
+    vehicle, weighted by the cell's ratio. `choices` are fields of `JobOptions`.
+    """
     data = Dataset(spark, data_dir)
-    output = scratch_path(spark, "totals")
-    return totals.rebuild(spark, data.options(**choices), data.ratios(), output).drop("insertion_time")
+    decoded = totals.read_decoded(spark, data.options(**choices))
+    stored = totals.write_totals(decoded, data.ratios(), scratch_path(spark, "totals"))
+    return stored.drop("insertion_time")
 
 
 def demand_supply_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch totals with ten-second buckets, and epoch clocks read as local time at +05:30."""
+    """Count all messages with ten-second buckets, and epoch clocks read as local time at +05:30.
+
+    The zone lines the feeds up where the drivers' devices write local time.
+    """
     return demand_supply_batch(spark, data_dir, window_seconds=10, epoch_zone="+05:30")
 
 
+def joined_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each of the four kinds of event on its own, and line the counts up by key.
+
+    This gives the batch totals' counts by another route, and so serves to check them.
+    """
+    counted = cut_lineage(decode.counted(Dataset(spark, data_dir).decoded()).select(*KEY, "kind"))
+    joined = counts.cogroup_counts(*(counts.count_kind(counted, kind) for kind in COUNT_OF_KIND))
+    return counts.with_key_text(joined).select(*STORED_KEY, *COUNTS)
+
+
+def version_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole history of versions from retained feeds in one batch run.
+
+    It has the rows that the streaming job would have appended to an empty table.
+    """
+    data = Dataset(spark, data_dir)
+    stored = totals.backfill(data.decoded(), data.ratios(), scratch_path(spark, "backfill"))
+    return stored.select(*STORED_KEY, "publish_window", *MEASURES)
+
+
 def totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the messages, as one load, into a table of the current rows; return those touched."""
+    """Merge the messages, as one load, into a table with one row per key.
+
+    The table starts as the stored current rows. Returns the rows that were updated or inserted.
+    """
     data = Dataset(spark, data_dir)
     table = totals.KeyedTotals(spark, scratch_path(spark, "keyed-totals"))
     table.fill_from(data.versions())
@@ -37,57 +69,95 @@ def totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every stored key."""
+    """Serve the newest version of every stored key, unchanged.
+
+    Summing the table itself would count every superseded version as well.
+    """
     current = versions.current_rows(Dataset(spark, data_dir).versions())
     bucket_start = clock.parse_label(F.col("bucket_label")).alias("bucket_start")
     return current.select(*STORED_KEY, bucket_start, *versions.VERSION_ORDER, "stored_rows")
 
 
 def totals_as_of(spark: SparkSession, data_dir: str, moment: int = DEFAULT_MOMENT) -> DataFrame:
-    """The totals as readers saw them at a past moment, and how often each was revised since."""
+    """Show the totals as readers saw them at a past moment, to explain a decision made then.
+
+    `later_versions` tells how often each key has been revised since.
+    """
     return versions.as_of(Dataset(spark, data_dir).versions(), moment)
 
 
 def version_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the totals to one row per key, and report per day what went and what remains."""
+    """Rewrite the totals to one row per key, split by date, so that lookups stay cheap.
+
+    Returns each date's rows before and after, and the counts that remain.
+    """
     return totals.compact(Dataset(spark, data_dir).versions(), scratch_path(spark, "compacted"))
 
 
 def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each write added to its key, for consumers that want increments."""
+    """Turn the stored running totals back into what each write added.
+
+    A consumer that sums a key's changes arrives at its current row.
+    """
     return version_audits.change_feed(Dataset(spark, data_dir).versions())
 
 
 def version_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys whose stored versions show signs of faulty writes."""
+    """Find the keys whose versions show retries, racing writers, lost updates or broken values."""
     return version_audits.chain_audit(Dataset(spark, data_dir).versions())
 
 
+def malformed_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored keys in a form that no report reads, and say how to repair each."""
+    return repairs.malformed_keys(Dataset(spark, data_dir).versions())
+
+
 def bucket_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after a bucket's end its totals stop changing."""
+    """Measure how long after a bucket's end its totals stop changing, per date and model.
+
+    That is how long a reader must wait before trusting a bucket.
+    """
     return version_audits.settling_times(Dataset(spark, data_dir).usable_totals())
 
 
 def demand_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a corrected version wherever today's ratios give other values than those stored."""
+    """Append a corrected version wherever today's ratios give other values than those stored.
+
+    Returns the restated keys with their old and new demand and supply.
+    """
     data = Dataset(spark, data_dir)
     table = VersionTable(spark, scratch_path(spark, "restated"), data.versions())
     return totals.restate(table, data.ratios())
 
 
 def effective_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratio that each cell gets, with defaults, conflicts and unused entries marked."""
+    """Show the ratio that each cell gets, with defaults, conflicts and unused entries marked."""
     data = Dataset(spark, data_dir)
     return ratios.effective_ratios(data.ratios(), data.versions())
 
 
+def ratio_store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a ratio store with one entry per real cell, recovering ids in other forms.
+
+    No cell that has a ratio today gets another one.
+    """
+    tidied = repairs.tidied_ratios(Dataset(spark, data_dir).ratios())
+    return publish(tidied, scratch_path(spark, "tidied-ratios"))
+
+
 def ratio_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update a copy of the ratio store from the stored totals, and return the changes."""
+    """Scale each cell's ratio by its trips per app open with vehicles, in a copy of the store.
+
+    Returns each cell's counts with its old and new ratio.
+    """
     data = Dataset(spark, data_dir)
     return update_store(data.versions(), data.ratios(), scratch_path(spark, "ratios"), "stored")
 
 
 def ratio_daily_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's ratio and demand day by day, had the ratio been updated every night."""
+    """Follow each cell's ratio and demand day by day, had the ratio been updated every night.
+
+    This shows where the update rule leads before it is switched on.
+    """
     data = Dataset(spark, data_dir)
     return ratios.daily_feedback(data.usable_totals(), data.ratios())

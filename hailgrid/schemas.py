@@ -1,11 +1,15 @@
 """Names and schemas that the feeds, the stores and the jobs share."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 DRIVER, PASSENGER, TRIP = STREAMS = ("driver", "passenger", "trip")
 
-# The `type` member that marks a payload as an event of each stream.
+# The `type` member that marks a payload as an event of each stream, and its archive folder.
 EVENT_TYPES = {DRIVER: "DriverStatusChanged", PASSENGER: "driver_requested", TRIP: "trip_created"}
-ARCHIVE_FOLDERS = {stream: f"{stream}-events" for stream in STREAMS}
+ARCHIVE_FOLDERS = {DRIVER: "driver-events", PASSENGER: "passenger-events", TRIP: "trip-events"}
 
+# The four counts, and the kind of event that adds to each.
 FREE = "free_driver_count"
 ZERO = "app_open_count_zero_vehicles"
 NONZERO = "app_open_count_nonzero_vehicles"
@@ -20,18 +24,39 @@ KEY = ("cell", "bucket_start", "vehicle_model")
 STORED_KEY = ("bucket_label", "cell_id", "vehicle_model")
 REPORT_KEY = ("cell_id", "bucket_start", "vehicle_model")
 
-MESSAGE_COLUMNS = ("message_id", "publish_time", "sender_id", "payload")
-MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, sender_id bigint, payload string"
-
 KEY_SCHEMA = "cell bigint, bucket_start timestamp, vehicle_model string"
+STORED_KEY_SCHEMA = "bucket_label string, cell_id string, vehicle_model string"
+REPORT_KEY_SCHEMA = "cell_id string, bucket_start timestamp, vehicle_model string"
 COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in COUNTS)
 MEASURES_SCHEMA = f"{COUNTS_SCHEMA}, demand double, supply bigint"
 
+MESSAGE_COLUMNS = ("message_id", "publish_time", "sender_id", "payload")
+MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, sender_id bigint, payload string"
+
 VERSION_COLUMNS = ("insertion_time", *STORED_KEY, *MEASURES)
-VERSION_SCHEMA = (
-    "insertion_time bigint, bucket_label string, cell_id string, vehicle_model string, "
-    + MEASURES_SCHEMA
-)
+VERSION_SCHEMA = f"insertion_time bigint, {STORED_KEY_SCHEMA}, {MEASURES_SCHEMA}"
 
 RATIO_SCHEMA = "entity_id bigint, cell_id string, ratio double"
 ARCHIVE_SCHEMA = "file_path string, written_at timestamp, file_text string"
+
+
+class SchemaMismatch(ValueError):
+    """A stored table lacks a column, or holds it with another type."""
+
+
+def checked(table: DataFrame, schema: str) -> DataFrame:
+    """`table`, provided that it has every column of the DDL `schema` with the declared type."""
+    found = dict(table.dtypes)
+    faults = [
+        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in StructType.fromDDL(schema)
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if faults:
+        raise SchemaMismatch("; ".join(faults))
+    return table
+
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop any join or union with them."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,23 +20,28 @@ REQUIRED_SETTINGS = {
 # Only speed and memory depend on these, so a value that the cluster sets is kept.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen before a session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a configured session. Without `master`, spark-submit chooses it."""
-    builder = (
-        SparkSession.builder.appName("hailgrid")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName("hailgrid")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=settings or {}).getOrCreate())
+    return configure(builder.config(map=_START_SETTINGS | (settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -54,8 +61,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hailgrid-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hailgrid-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -67,8 +74,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
+    folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -79,3 +87,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks leave no cores idle.
+
+    All of them have ended when this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share work that costs more than its size suggests, such as opening files."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions // 4)

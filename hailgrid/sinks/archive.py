@@ -1,5 +1,6 @@
 """Writing the archive: numbered JSON array files by stream, vehicle model and bucket."""
 
+import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 from hailgrid.functions import archive_paths
 from hailgrid.functions.arrow_rows import map_rows
 from hailgrid.functions.canonical_json import canonical_json
+from hailgrid.operators.skew import join_skewed
 from hailgrid.schemas import ARCHIVE_FOLDERS
-from hailgrid.sinks.parts import PartTable
+from hailgrid.session import task_count
+from hailgrid.sinks.table import Table
+from hailgrid.sources.archive_tree import list_archive_tree
 from hailgrid.sources.file_tree import FileTree
 
-MANIFEST_SCHEMA = (
+log = logging.getLogger(__name__)
+
+GROUP = ("stream", "vehicle_model", "bucket_start", "publish_window")
+EVENT_COLUMNS = (*GROUP, "message_id", "payload")
+
+_MANIFEST_SCHEMA = (
     "stream string, vehicle_model string, bucket_start timestamp, publish_window timestamp, "
-    "file_path string, event_count bigint"
+    "shard bigint, file_path string, event_count bigint"
 )
 _EVENTS_PER_WRITE = 256
 
@@ -26,46 +35,51 @@ _EVENTS_PER_WRITE = 256
 class ArchiveWriter:
     """Adds one file per stream, model, bucket and publish window to the tree at `root`.
 
-    File names are fixed in the `manifest` table before any file is written. A repeated flush
-    therefore uses the same names, and only writes the files that are still missing.
+    File names are fixed in a manifest table before any file is written. A repeated flush or a
+    retried task therefore uses the same names, and only writes the files that are still missing.
+    With `events_per_file`, a larger group is split into shards that each get a file.
     """
 
-    EVENT_COLUMNS = ("stream", "vehicle_model", "bucket_start", "publish_window", "payload")
-
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         manifest_path: str,
         folders: Mapping[str, str] = ARCHIVE_FOLDERS,
+        events_per_file: int | None = None,
     ):
+        self.spark = spark
         self.root = root
-        self.folders = folders
-        self.manifest = PartTable(spark, manifest_path, MANIFEST_SCHEMA)
+        self.events_per_file = events_per_file
+        self._folder = archive_paths.folder_path(folders=folders)
+        self._manifest = Table(spark, manifest_path, _MANIFEST_SCHEMA)
 
-    def flush(self, number: int, events: DataFrame) -> None:
-        """Archive decoded events that have a model as flush `number`."""
-        self.reserve_names(number, events)
-        self.write_files(number, events)
+    def flush(self, events: DataFrame, number: int) -> None:
+        """Archive decoded events that have a model. They are read more than once."""
+        self.reserve_names(events, number)
+        self.write_files(events, number)
 
-    def reserve_names(self, number: int, events: DataFrame) -> None:
+    def reserve_names(self, events: DataFrame, number: int) -> None:
         """Number each folder's new files after those it holds. No other folder is listed."""
-        folder_key = ("stream", "vehicle_model", "bucket_start")
-        groups = (
-            events.groupBy(*folder_key, "publish_window")
+        files = (
+            self._with_shard(events)
+            .groupBy(*GROUP, "shard")
             .agg(F.count("*").alias("event_count"))
-            .withColumn("folder", archive_paths.folder_path(folders=self.folders))
+            .withColumn("folder", self._folder)
+            .repartition(task_count(self.spark), "folder")
         )
-        place = F.row_number().over(Window.partitionBy("folder").orderBy("publish_window"))
+        in_folder = Window.partitionBy("folder").orderBy("publish_window", "shard")
+        placed = files.withColumn("place", F.row_number().over(in_folder))
         name = archive_paths.file_name(_highest_number(self.root, "folder") + F.col("place"))
-        path = F.concat_ws("/", "folder", name)
-        self.manifest.write(number, groups.withColumn("place", place).withColumn("file_path", path))
+        named = placed.withColumn("file_path", F.concat_ws("/", "folder", name))
+        self._manifest.append(named, number)
 
-    def write_files(self, number: int, events: DataFrame) -> int:
-        """Write the reserved files of `events` that are missing, and return how many there were.
+    def write_files(self, events: DataFrame, number: int) -> None:
+        """Write those of the files reserved for `events` that are missing.
 
-        Events are rendered before the shuffle and sorted behind their file's name, so a task only
-        streams bytes to each file and never holds one in memory.
+        Events are rendered before the shuffle, where a hot group is still spread over all tasks.
+        They are then sorted behind their file's name, so a task only streams bytes to each file
+        and never holds one in memory.
         """
         tree = FileTree(self.root)
 
@@ -73,20 +87,45 @@ class ArchiveWriter:
             for _, group in groupby(lines, key=itemgetter(0)):
                 texts = map(itemgetter(1), group)
                 path, first_event = next(texts).decode(), next(texts, None)
-                yield (bool(first_event) and tree.create(path, _json_array(first_event, texts)),)
+                if first_event:
+                    yield (tree.create(path, _json_array(first_event, texts)),)
 
-        folder = archive_paths.folder_path(folders=self.folders)
-        file = F.concat_ws(" ", "stream", F.unix_seconds("publish_window"), folder).alias("file")
-        names = self.manifest.read_part(number).select(file, F.lit(False), "file_path")
-        contents = events.select(file, F.lit(True), canonical_json("payload"))
+        file = F.concat_ws(" ", F.unix_seconds("publish_window"), "shard", "stream", self._folder)
+        names = self._manifest.read_write(number).select(file, F.lit(False), "file_path")
+        contents = self._with_shard(events).select(file, F.lit(True), canonical_json("payload"))
         lines = (
             contents.union(names)
             .toDF("file", "is_event", "text")
-            .repartition(events.sparkSession.sparkContext.defaultParallelism, "file")
+            .repartition(task_count(self.spark), "file")
             .sortWithinPartitions("file", "is_event")
-            .selectExpr("file", "CAST(text AS binary)")
+            .selectExpr("CAST(file AS binary)", "CAST(text AS binary)")
         )
-        return map_rows(lines, write, "is_new boolean").where("is_new").count()
+        written = map_rows(lines, write, "is_new boolean").where("is_new").count()
+        log.info("added %d files to %s", written, self.root)
+
+    def files(self) -> DataFrame:
+        """The files of all flushes, each with its group and `event_count`."""
+        return self._manifest.read().drop("shard")
+
+    def recount(self) -> DataFrame:
+        """The `stored_events` that each file holds, for a tree that only this writer has filled."""
+        tree = FileTree(self.root)
+
+        def count(files: Iterator[tuple]) -> Iterator[tuple]:
+            for (path,) in files:
+                # Each event has a line, and so has each of the two brackets.
+                yield path, sum(block.count(b"\n") for block in tree.blocks(path)) - 2
+
+        files = list_archive_tree(self.spark, self.root).where("endswith(file_path, '.json')")
+        return map_rows(files, count, "file_path string, stored_events bigint")
+
+    def _with_shard(self, events: DataFrame) -> DataFrame:
+        if self.events_per_file is None:
+            return events.withColumn("shard", F.lit(0).cast("bigint"))
+        shards = F.ceil(F.count("*") / self.events_per_file).alias("shards")
+        large = events.groupBy(*GROUP).agg(shards).where("shards > 1")
+        shard = F.expr("pmod(xxhash64(message_id), coalesce(shards, 1))")
+        return join_skewed(events, large, GROUP, "left").withColumn("shard", shard)
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -102,7 +141,10 @@ def write_tree(files: DataFrame, root: str) -> int:
 
 
 def _highest_number(root: str, folder: str) -> Column:
-    """The highest file number that a folder holds now, or -1."""
+    """The highest file number that a folder holds now, or -1.
+
+    Counting its files instead would reuse a name wherever the numbers have a gap.
+    """
     tree = FileTree(root)
     numbered = re.compile(rf"/{archive_paths.FILE_NAME_PATTERN}\Z")
 

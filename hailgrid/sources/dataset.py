@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid.operators import decode, versions
 from hailgrid.options import Feed, JobOptions
 from hailgrid.schemas import STREAMS
-from hailgrid.session import configure
+from hailgrid.session import configure, scratch_path
+from hailgrid.sinks.archive import write_tree
 from hailgrid.sources import feeds, stores
 
 
@@ -41,3 +42,9 @@ class Dataset:
 
     def archive_files(self) -> DataFrame:
         return stores.read_archive_table(self.spark, self.path("archive_files"))
+
+    def archive_tree(self) -> str:
+        """Restore the archive table, unchanged, as a new folder tree and return its root."""
+        root = scratch_path(self.spark, "archive")
+        write_tree(self.archive_files(), root)
+        return root

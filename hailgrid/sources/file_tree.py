@@ -14,7 +14,8 @@ from urllib.parse import quote, unquote
 from pyarrow import fs
 
 _ESCAPE = "%~"
-_LONGEST_NAME = 200
+_LONGEST_NAME = 255
+_BLOCK_BYTES = 1 << 16
 
 
 class FileTree:
@@ -40,12 +41,15 @@ class FileTree:
             levels = entry.path[len(self._base) + 1 :].split("/")
             yield "/".join(map(_unescaped, levels)), entry.is_file
 
-    def read(self, path: str) -> tuple[str, int]:
-        """A file's text, and the time of its writing in epoch microseconds."""
-        location = self._location(path)
-        with self._files.open_input_stream(location, compression=None) as stream:
-            text = stream.read().decode(errors="replace")
-        return text, self._files.get_file_info(location).mtime_ns // 1000
+    def blocks(self, path: str) -> Iterator[bytes]:
+        """A file's content, piece by piece."""
+        with self._files.open_input_stream(self._location(path), compression=None) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                yield block
+
+    def written_at(self, path: str) -> int:
+        """When a file was written, in epoch microseconds."""
+        return self._files.get_file_info(self._location(path)).mtime_ns // 1000
 
     def create(self, path: str, pieces: Iterable[bytes]) -> bool:
         """Store a new file, which appears whole or not at all. Nothing is ever overwritten.

@@ -3,10 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, in text order."""
-    path, file_system = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below `folder`; none if it is no folder."""
+    path, file_system = _resolve(spark, folder)
+    if not file_system.isDirectory(path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # One text crosses from the JVM far faster than thousands of objects.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -1,78 +1,37 @@
 """The stored tables, read with a check of their schema."""
 
-import re
-from typing import NamedTuple
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hailgrid.operators.skew import spread
-from hailgrid.schemas import ARCHIVE_SCHEMA, RATIO_SCHEMA, VERSION_SCHEMA
-from hailgrid.sources import hadoop
-
-LABEL_PATTERN = r"[A-Za-z0-9_-]*"
-_MARKER = re.compile(rf"(.*/part=(\d+)/attempt=({LABEL_PATTERN})~\w+)/_SUCCESS")
-
-
-class SchemaMismatch(ValueError):
-    """A stored table lacks a column, or holds it with another type."""
-
+from hailgrid.schemas import ARCHIVE_SCHEMA, RATIO_SCHEMA, VERSION_SCHEMA, checked, empty
+from hailgrid.sinks.table import Table
 
-class Part(NamedTuple):
-    """One finished write of a table that `hailgrid.sinks.parts` keeps."""
 
-    number: int
-    label: str
-    path: str
-
-
-def read_versions(spark: SparkSession, path: str | None) -> DataFrame:
-    """An append-only totals table. Without a path it is empty."""
-    return _read_checked(spark, path, VERSION_SCHEMA)
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """An append-only totals table."""
+    return read_table(spark, path, VERSION_SCHEMA)
 
 
 def read_ratios(spark: SparkSession, path: str | None) -> DataFrame:
     """The ratio store. Without a path it is empty, which gives every cell the default ratio."""
-    return _read_checked(spark, path, RATIO_SCHEMA)
+    return read_table(spark, path, RATIO_SCHEMA) if path else empty(spark, RATIO_SCHEMA)
 
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """An archive that is kept as a table with one row per file."""
-    return spread(_read_checked(spark, path, ARCHIVE_SCHEMA))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A plain Parquet table, or the latest content of one that a job has published."""
-    parts = finished_parts(spark, path)
-    return spark.read.parquet(parts[-1].path if parts else path)
-
-
-def finished_parts(spark: SparkSession, path: str, number: int | str = "*") -> list[Part]:
-    """A table's parts in order. Should two attempts at a part have finished, only one counts."""
-    found = {}
-    for marker in hadoop.glob(spark, f"{path}/part={number}/attempt=*/_SUCCESS"):
-        folder, digits, label = _MARKER.fullmatch(marker).groups()
-        found.setdefault((digits, label), Part(int(digits), label, folder))
-    return sorted(found.values())
-
-
-def checked(table: DataFrame, schema: str) -> DataFrame:
-    """`table`, provided that it has every column of the DDL `schema` with the declared type."""
-    found = dict(table.dtypes)
-    faults = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(schema)
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch("; ".join(faults))
-    return table
-
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def _read_checked(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
-    return empty(spark, schema) if path is None else checked(read_table(spark, path), schema)
+    return spread(read_table(spark, path, ARCHIVE_SCHEMA))
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A plain Parquet table or one that a job has written. It must have the `schema`'s columns."""
+    table = Table(spark, path)
+    if not table.writes():
+        return checked(spark.read.parquet(path), schema)
+    try:
+        return checked(table.read(), schema)
+    except AnalysisException as error:
+        # A partitioned write of no rows leaves no file that could tell its schema.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty(spark, schema)

@@ -1 +1 @@
-"""Structured Streaming jobs over the live feeds."""
+"""Structured Streaming jobs on the feeds. `ride_events.RideEventsJob` is the main one."""

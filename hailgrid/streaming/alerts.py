@@ -1,52 +1,50 @@
 """Alerts for keys whose running demand gets ahead of their supply."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.functions.columns import comparable
-from hailgrid.options import JobOptions, Stores
-from hailgrid.schemas import REPORT_KEY, STORED_KEY
+from hailgrid.schemas import REPORT_KEY, STORED_KEY, STORED_KEY_SCHEMA
+from hailgrid.sinks.incremental import FirstSeenTable
 from hailgrid.streaming.ride_events import TotalsJob
 
 _ALERT_SCHEMA = (
-    "bucket_label string, cell_id string, vehicle_model string, alert_window timestamp, "
-    "demand double, supply bigint"
+    f"{STORED_KEY_SCHEMA}, alert_window timestamp, demand double, supply bigint, bucket_date date"
 )
 
 
+@dataclass
 class ShortageAlertJob(TotalsJob):
-    """Keeps the totals, and raises one alert per key at its first version that is short."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: JobOptions,
-        folder: str,
-        stores: Stores = Stores(),
-        least_shortage: float = 2,
-    ):
-        super().__init__(spark, options, folder, stores)
-        self.least_shortage = least_shortage
-        self.raised = self.table("alerts", _ALERT_SCHEMA)
+    """Keeps the totals, and raises one alert per key when it first falls `least_shortage` short."""
+
+    least_shortage: float = 2
+
+    @cached_property
+    def alerts(self) -> FirstSeenTable:
+        path = self.path("alerts")
+        return FirstSeenTable(self.spark, path, _ALERT_SCHEMA, STORED_KEY, "bucket_date")
 
     def flush(self, decoded: DataFrame, number: int) -> None:
         super().flush(decoded, number)
         moment = F.struct(F.col("publish_window").alias("alert_window"), "demand", "supply")
-        new_alerts = (
-            self.totals.appended.read_part(number)
+        first_shortages = (
+            self.totals.appended.read_write(number)
             .where(self._is_short())
-            .groupBy(*STORED_KEY)
+            .groupBy(*STORED_KEY, "bucket_date")
             .agg(F.min(moment).alias("first"))
-            .join(self.raised.read(before=number), list(STORED_KEY), "left_anti")
+            .select(*STORED_KEY, "bucket_date", "first.*")
         )
-        self.raised.write(number, new_alerts.select(*STORED_KEY, "first.*"))
+        self.alerts.add_new(first_shortages, number)
 
-    def alerts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """All alerts, and whether later events have `cleared` each."""
         now = self.totals.current().select(*STORED_KEY, (~self._is_short()).alias("cleared"))
         return (
-            self.raised.read()
+            self.alerts.read()
             .join(now, list(STORED_KEY))
             .withColumn("bucket_start", clock.parse_label(F.col("bucket_label")))
             .select(*REPORT_KEY, "alert_window", "demand", "supply", "cleared")

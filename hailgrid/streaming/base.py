@@ -1,12 +1,15 @@
 """What all streaming jobs share: reading the feeds, recording progress, and whole windows.
 
 Spark replays a batch that was not recorded as done, with the same number and the same rows. Jobs
-write each batch to numbered parts that are skipped if they exist, so every row takes effect once.
+number their writes by batch, and tables skip a write that they have, so each row counts once.
 """
 
+import logging
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import Self
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +17,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.operators import decode
 from hailgrid.operators.skew import spread
-from hailgrid.options import JobOptions
+from hailgrid.options import JobOptions, Stores
 from hailgrid.schemas import MESSAGE_SCHEMA, STREAMS
-from hailgrid.session import cached, configure
-from hailgrid.sinks.parts import PartTable
+from hailgrid.session import configure
+from hailgrid.sinks.table import Table
 from hailgrid.sources.feeds import stream_messages
+from hailgrid.sources.stores import read_ratios
 
+log = logging.getLogger(__name__)
 
+
+@dataclass
 class FeedJob(ABC):
     """A streaming job that keeps its progress and its tables in `folder`.
 
     To resume after a stop, run a job of the same class on the same folder.
     """
 
-    streams: tuple[str, ...] = STREAMS
-    output_mode = "append"
+    spark: SparkSession
+    options: JobOptions
+    folder: str
+    stores: Stores = Stores()
+
+    streams: ClassVar[tuple[str, ...]] = STREAMS
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        self.spark = configure(spark)
-        self.options = options.reading(*self.streams)
-        self.folder = folder.rstrip("/")
+    def __post_init__(self):
+        configure(self.spark)
+        self.options = self.options.reading(*self.streams)
 
     def start(self) -> StreamingQuery:
+        """Start the job from its recorded progress, and return without waiting."""
         pacing = self.options.pacing
         messages = stream_messages(self.spark, self.options.feeds, pacing.files_per_batch)
         writer = (
             self.transform(messages)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.write_batch)
+            .option("checkpointLocation", self.path("progress"))
+            .foreachBatch(self._run_batch)
         )
         if pacing.runs_forever:
             return writer.trigger(processingTime=f"{pacing.trigger_seconds} seconds").start()
@@ -61,27 +73,46 @@ class FeedJob(ABC):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Store one batch. It may be called again with the same batch."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has to show so far, read from its tables."""
+
     def decode(self, messages: DataFrame) -> DataFrame:
         return decode.decode(messages if messages.isStreaming else spread(messages), self.options)
 
-    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> PartTable:
-        return PartTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def ratio_store(self) -> DataFrame:
+        """The ratio store as it is now, so a running job picks up changes with its next batch."""
+        return read_ratios(self.spark, self.stores.ratios)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        self.write_batch(batch, number)
+        log.info("%s: batch %d took %.1f s", self.folder, number, time.monotonic() - started)
 
 
 class StatefulJob(FeedJob):
-    """A job whose `transform` aggregates in Spark's state store and emits the changed rows."""
+    """A job whose `transform` aggregates in Spark's state store, and whose rows go to `table`."""
 
     output_mode = "update"
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            # The state only advances if the batch is computed, even where its part already exists.
-            changed.count()
-            self.write_changes(changed, number)
+    @property
+    @abstractmethod
+    def table(self) -> Table:
+        """Where the job's rows are kept."""
 
     @abstractmethod
     def write_changes(self, changed: DataFrame, number: int) -> None:
-        """Store the rows that one batch changed."""
+        """Store the rows that one batch emitted, reading them exactly once."""
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if self.table.has(number):
+            # The state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.write_changes(batch, number)
 
 
 class WindowedJob(FeedJob):
@@ -89,12 +120,14 @@ class WindowedJob(FeedJob):
 
     Messages of windows that may still grow wait in a table. Unlike a watermark this never drops a
     straggler, which simply makes a further flush of its window, and a job that stops at the end of
-    its backlog flushes the last windows too.
+    its backlog flushes the last windows too. Batch n is flush 2n, which leaves the odd numbers for
+    those final flushes.
     """
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._waiting = self.table("waiting", f"stream string, {MESSAGE_SCHEMA}")
+    @cached_property
+    def waiting(self) -> Table:
+        """The messages that each flush has left for the next. It is written before the flush."""
+        return Table(self.spark, self.path("waiting"), f"stream string, {MESSAGE_SCHEMA}")
 
     @abstractmethod
     def flush(self, decoded: DataFrame, number: int) -> None:
@@ -106,23 +139,24 @@ class WindowedJob(FeedJob):
 
     def run(self) -> Self:
         super().run()
-        if not self.options.pacing.runs_forever and not self._waiting.latest().isEmpty():
-            self._waiting.publish(self._waiting.latest().limit(0))
+        left = self.waiting.read()
+        if not self.options.pacing.runs_forever and not left.isEmpty():
+            self.waiting.replace(left.limit(0))
             self._finish_final_flush()
         return self
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        # Batches take the even flush numbers, which leaves the odd ones for final flushes.
         number *= 2
-        messages = batch.union(self._waiting.latest(before=number))
+        messages = batch.union(self.waiting.read(before=number))
         published = F.unix_seconds("publish_time")
-        if self._waiting.has(number):
-            first_waiting = self._waiting.read_part(number).agg(F.min(published)).first()[0]
+        if self.waiting.has(number):
+            # A replay keeps the split of the first attempt, even if the pacing has changed since.
+            first_waiting = self.waiting.read_write(number).agg(F.min(published)).first()[0]
             cutoff = self._window_of(first_waiting)
         else:
             cutoff = self._first_open_window(batch)
-            waiting = messages.limit(0) if cutoff is None else messages.where(published >= cutoff)
-            self._waiting.write(number, waiting)
+            left = messages.limit(0) if cutoff is None else messages.where(published >= cutoff)
+            self.waiting.replace(left, number)
         ready = messages if cutoff is None else messages.where(published < cutoff)
         self.flush(self.decode(ready), number)
 
@@ -138,7 +172,7 @@ class WindowedJob(FeedJob):
         return None if second is None else second - second % self.options.window_seconds
 
     def _finish_final_flush(self) -> None:
-        """An odd part says that all waiting messages are due; this also completes a broken try."""
-        number = self._waiting.last_number()
+        """An odd write says that all waiting messages are due; this also completes a broken try."""
+        number = self.waiting.last_number()
         if number > 0 and number % 2:
-            self.flush(self.decode(self._waiting.latest(before=number)), number)
+            self.flush(self.decode(self.waiting.read(before=number)), number)

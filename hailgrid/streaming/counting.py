@@ -1,97 +1,37 @@
-"""Live demand and supply in other forms: closed once, free of duplicates, and sliding.
+"""Live demand and supply in other forms: free of duplicates, and over sliding spans."""
 
-Counts add up, so these jobs store what each batch adds and sum the parts on reading. That needs
-no watermark and no state that grows in the executors.
-"""
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import s2
-from hailgrid.functions.columns import or_zero, sum_if, sums
+from hailgrid.functions.columns import sums
 from hailgrid.operators import counts, decode
-from hailgrid.options import JobOptions, Stores
-from hailgrid.schemas import (
-    COUNT_OF_KIND,
-    COUNTS,
-    COUNTS_SCHEMA,
-    KEY,
-    KEY_SCHEMA,
-    MEASURES,
-    MEASURES_SCHEMA,
-    REPORT_KEY,
-)
+from hailgrid.operators.ratios import with_ratio
+from hailgrid.schemas import COUNTS, KEY, KEY_SCHEMA, MEASURES_SCHEMA, REPORT_KEY, REPORT_KEY_SCHEMA
 from hailgrid.session import cached
-from hailgrid.sources.stores import read_ratios
-from hailgrid.streaming.base import FeedJob, WindowedJob
-
-
-class ClosedBucketJob(WindowedJob):
-    """Appends each key to `closed` exactly once, `close_after` seconds after its bucket starts.
-
-    The clock is the latest publish time of any message. Events that were published after their
-    bucket closed, or that reach the job after it was emitted, are only counted as too late.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: JobOptions,
-        folder: str,
-        stores: Stores = Stores(),
-        close_after: int = 900,
-    ):
-        super().__init__(spark, options, folder)
-        self.stores = stores
-        self.close_after = close_after
-        key_schema = "cell_id string, bucket_start timestamp, vehicle_model string"
-        self.closed = self.table("closed", f"{key_schema}, {MEASURES_SCHEMA}")
-        self._open = self.table("open", f"{KEY_SCHEMA}, {COUNTS_SCHEMA}")
-        self._clock = self.table("clock", "second bigint, too_late bigint")
-
-    def flush(self, decoded: DataFrame, number: int) -> None:
-        closes_at = F.unix_seconds("bucket_start") + self.close_after
-        earlier = self._clock_before(number)
-        is_in_time = closes_at > F.greatest(F.unix_seconds("publish_time"), F.lit(earlier))
-        messages = s2.with_cell(decoded).withColumn("kind", F.when(decode.is_counted(), F.col("kind")))
-        # Messages that add to no open key are tallied together, under a null key.
-        key = F.when(F.isnotnull("kind") & is_in_time, F.struct(*KEY)).alias("key")
-        latest = F.max(F.unix_seconds("publish_time")).alias("second")
-        with cached(messages.groupBy(key).agg(latest, *counts.kind_counts())) as tally:
-            too_late = or_zero(sum_if(F.isnull("key"), F.expr(" + ".join(COUNTS))))
-            second = F.greatest(F.max("second"), F.lit(earlier))
-            self._clock.write(number, tally.agg(second.alias("second"), too_late.alias("too_late")))
-            is_closed = closes_at <= self._clock_before(number + 1)
-            added = tally.where("key IS NOT NULL").select("key.*", *COUNTS)
-            keys = added.union(self._open.latest(before=number)).groupBy(*KEY).agg(*sums(*COUNTS))
-            ratios = read_ratios(self.spark, self.stores.ratios)
-            self.closed.write(number, counts.demand_supply(keys.where(is_closed), ratios))
-            self._open.write(number, keys.where(~is_closed))
-
-    def too_late(self) -> int:
-        """The number of counted events that have come too late so far."""
-        return self._clock.read().agg(or_zero(F.sum("too_late"))).first()[0]
-
-    def _clock_before(self, number: int) -> int:
-        last = self._clock.latest(before=number).first()
-        return last.second if last else 0
+from hailgrid.sinks.incremental import FirstSeenTable, UpsertTable
+from hailgrid.streaming.base import FeedJob
 
 
 class DeduplicatedCountJob(FeedJob):
-    """Counts each event once, however late a copy of it comes.
+    """Keeps demand and supply in which each event counts once, however late a copy of it comes.
 
-    Within a key and kind, an event is known by its id, or by its message id if it has none. The
-    known events are kept in a table by bucket date, of which a batch reads only its own dates.
+    Within a key and kind, an event is known by its id, or by its message id if it has none.
     """
 
-    def __init__(
-        self, spark: SparkSession, options: JobOptions, folder: str, stores: Stores = Stores()
-    ):
-        super().__init__(spark, options, folder)
-        self.stores = stores
-        event_schema = f"{KEY_SCHEMA}, kind string, identity string, bucket_date date"
-        self._known = self.table("known", event_schema, partition_by=["bucket_date"])
-        self._added = self.table("totals", f"{KEY_SCHEMA}, {COUNTS_SCHEMA}, deliveries bigint")
+    @cached_property
+    def totals(self) -> UpsertTable:
+        schema = f"{REPORT_KEY_SCHEMA}, {MEASURES_SCHEMA}, duplicates bigint, bucket_date date"
+        return UpsertTable(self.spark, self.path("totals"), schema, REPORT_KEY, "bucket_date")
+
+    @cached_property
+    def _known(self) -> FirstSeenTable:
+        schema = f"{KEY_SCHEMA}, kind string, identity string, bucket_date date"
+        key = (*KEY, "kind", "identity")
+        return FirstSeenTable(self.spark, self.path("known"), schema, key, "bucket_date")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         identity = F.expr("coalesce('event ' || event_id, 'message ' || message_id)")
@@ -102,44 +42,58 @@ class DeduplicatedCountJob(FeedJob):
             .agg(F.count("*").alias("deliveries"))
         )
         with cached(events):
-            known = self._known.read_matching(events, before=number)
-            marked = events.join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
-            new_counts = [
-                F.expr(f"count_if(is_known IS NULL AND kind = '{kind}') AS {name}")
-                for kind, name in COUNT_OF_KIND.items()
-            ]
-            self._known.write(number, marked.where("is_known IS NULL"))
-            self._added.write(number, marked.groupBy(*KEY).agg(*new_counts, *sums("deliveries")))
-
-    def totals(self) -> DataFrame:
+            new_events = self._known.add_new(events, number)
+            duplicates = (F.sum("deliveries") - F.count("kind")).alias("duplicates")
+            increments = (
+                new_events.unionByName(events.drop("kind"), allowMissingColumns=True)
+                .groupBy(*KEY, "bucket_date")
+                .agg(*counts.kind_counts(), duplicates)
+                .withColumn("cell_id", s2.cell_id("cell"))
+            )
+            totals = self.totals.running_sums(increments, (*COUNTS, "duplicates"), number)
+            rated = with_ratio(totals, self.ratio_store())
+            self.totals.upsert(counts.with_demand_supply(rated), number)
+
+    def result(self) -> DataFrame:
         """Demand and supply per key, and the number of `duplicates` that were left out."""
-        keys = self._added.read().groupBy(*KEY).agg(*sums(*COUNTS, "deliveries"))
-        return counts.demand_supply(keys, read_ratios(self.spark, self.stores.ratios)).selectExpr(
-            *REPORT_KEY, *MEASURES, f"deliveries - {' - '.join(COUNTS)} AS duplicates"
-        )
+        return self.totals.current().drop("bucket_date")
 
 
+@dataclass
 class SlidingDemandJob(FeedJob):
-    """Demand and supply over spans of several buckets that advance one bucket at a time."""
+    """Keeps demand and supply over spans of several buckets that advance one bucket at a time."""
 
-    def __init__(
-        self, spark: SparkSession, options: JobOptions, folder: str, stores: Stores = Stores()
-    ):
-        super().__init__(spark, options, folder)
-        self.stores = stores
-        self._added = self.table("buckets", f"{KEY_SCHEMA}, {COUNTS_SCHEMA}")
+    span_buckets: int = 3
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._added.write(number, counts.count_events(decode.counted(self.decode(batch))))
+    @cached_property
+    def spans(self) -> UpsertTable:
+        schema = (
+            "cell_id string, vehicle_model string, span_start timestamp, span_end timestamp, "
+            f"{MEASURES_SCHEMA}, span_date date"
+        )
+        key = ("cell_id", "vehicle_model", "span_start")
+        return UpsertTable(self.spark, self.path("spans"), schema, key, "span_date")
 
-    def spans(self, buckets: int = 3) -> DataFrame:
-        """One row per cell, model and span. Spans are made of counted buckets, not of events."""
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         step = self.options.window_seconds
-        span = F.window("bucket_start", f"{buckets * step} seconds", f"{step} seconds")
-        totals = self._added.read().groupBy("cell", "vehicle_model", span).agg(*sums(*COUNTS))
-        ratios = read_ratios(self.spark, self.stores.ratios)
-        priced = counts.demand_supply(totals.withColumn("bucket_start", F.col("window.start")), ratios)
-        return priced.selectExpr(
-            *("cell_id", "vehicle_model", "window.start AS span_start", "window.end AS span_end"),
-            *MEASURES,
+        span = F.window("bucket_start", f"{self.span_buckets * step} seconds", f"{step} seconds")
+        # Events are counted per bucket first, so it is the counts that are copied into each span.
+        increments = (
+            counts.count_events(decode.counted(self.decode(batch)))
+            .groupBy("cell", "vehicle_model", span)
+            .agg(*sums(*COUNTS))
+            .select(
+                s2.cell_id("cell").alias("cell_id"),
+                "vehicle_model",
+                F.col("window.start").alias("span_start"),
+                F.col("window.end").alias("span_end"),
+                F.to_date("window.start").alias("span_date"),
+                *COUNTS,
+            )
         )
+        rated = with_ratio(self.spans.running_sums(increments, COUNTS, number), self.ratio_store())
+        self.spans.upsert(counts.with_demand_supply(rated), number)
+
+    def result(self) -> DataFrame:
+        """One row per cell, model and span with a counted event."""
+        return self.spans.current().drop("span_date")

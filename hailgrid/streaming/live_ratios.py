@@ -1,52 +1,56 @@
 """The totals job with the nightly ratio update switched on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.functions.columns import sums
 from hailgrid.operators import counts, ratios
-from hailgrid.options import JobOptions, Stores
 from hailgrid.schemas import COUNTS, NONZERO, RATIO_SCHEMA, REPORT_KEY, STORED_KEY, TRIPS
-from hailgrid.session import cached
-from hailgrid.sources.stores import read_ratios
+from hailgrid.session import cached, cut_lineage, side_by_side
+from hailgrid.sinks.incremental import Touched
+from hailgrid.sinks.table import Table
 from hailgrid.streaming.ride_events import TotalsJob
 
 _DAY = ["cell_id", "publish_date"]
-_CONVERSION_SCHEMA = "cell_id string, publish_date date, trips bigint, nonzero_opens bigint"
 
 
 class LiveRatioJob(TotalsJob):
-    """At each midnight of publish time, a cell's ratio is updated from the day just ended.
+    """Keeps the totals, and updates each cell's ratio at midnight from the publish day just ended.
 
     Ratios are always derived from the given store and the daily counts, and never from their own
-    last value, so no restart can apply a day twice. `ratio_store` is a copy of the given store
-    with the ratios now in force.
+    last value, so no restart can apply a day twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, options: JobOptions, folder: str, stores: Stores = Stores()
-    ):
-        super().__init__(spark, options, folder, stores)
-        self.ratio_store = self.table("ratios", RATIO_SCHEMA)
-        self._conversions = self.table("conversions", _CONVERSION_SCHEMA)
+    @cached_property
+    def updated_ratios(self) -> Table:
+        """A copy of the given ratio store, with the ratios now in force."""
+        return Table(self.spark, self.path("ratios"), RATIO_SCHEMA)
+
+    @cached_property
+    def _conversions(self) -> Table:
+        schema = "cell_id string, publish_date date, trips bigint, nonzero_opens bigint"
+        return Table(self.spark, self.path("conversions"), schema, partition_by=["publish_date"])
 
     def flush(self, decoded: DataFrame, number: int) -> None:
-        dated = self.count_windows(decoded).withColumn("publish_date", F.to_date("publish_window"))
-        with cached(dated) as increments:
-            daily = (F.sum(TRIPS).alias("trips"), F.sum(NONZERO).alias("nonzero_opens"))
-            self._conversions.write(number, increments.groupBy(*_DAY).agg(*daily))
-            with cached(self.daily_ratios()) as days:
-                in_force = days.selectExpr(*_DAY, "ratio_before AS ratio")
-                self.totals.append(number, increments.join(in_force, _DAY))
-                self.ratio_store.write(number, self._updated_store(days))
+        windows = counts.count_windows(decoded)
+        with cached(windows.withColumn("publish_date", F.to_date("publish_window"))) as increments:
+            self._add_conversions(increments, number)
+            days = cut_lineage(self.daily_ratios())
+            rated = increments.join(days.selectExpr(*_DAY, "ratio_before AS ratio"), _DAY)
+            side_by_side(
+                self.spark,
+                lambda: self.totals.append(rated, number),
+                lambda: self.updated_ratios.replace(self._store_after(days), number),
+            )
 
     def daily_ratios(self) -> DataFrame:
         """Each cell's ratio during and after every publish date on which it had events."""
-        days = self._conversions.read().groupBy(*_DAY).agg(*sums("trips", "nonzero_opens"))
-        return ratios.with_ratio_path(days, self._first_ratios(), "publish_date")
+        return ratios.with_ratio_path(self._conversions.read(), self.ratio_store(), "publish_date")
 
-    def current(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each key's totals, with the ratio of the last publish date that touched it."""
         keys = (
             self.totals.appended.read()
@@ -59,14 +63,22 @@ class LiveRatioJob(TotalsJob):
             .withColumn("bucket_start", clock.parse_label(F.col("bucket_label")))
         )
         return counts.with_demand_supply(keys).selectExpr(
-            *(*REPORT_KEY, *COUNTS),
-            *("publish_date AS last_publish_date", "ratio AS ratio_used", "demand", "supply"),
+            *REPORT_KEY,
+            *COUNTS,
+            "publish_date AS last_publish_date",
+            "ratio AS ratio_used",
+            "demand",
+            "supply",
         )
 
-    def _first_ratios(self) -> DataFrame:
-        return read_ratios(self.spark, self.stores.ratios)
+    def _add_conversions(self, increments: DataFrame, number: int) -> None:
+        added = increments.selectExpr(*_DAY, f"{TRIPS} AS trips", f"{NONZERO} AS nonzero_opens")
+        stored = self._conversions.read(number, Touched(added, "publish_date", _DAY).dates)
+        merged = added.union(stored).groupBy(*_DAY).agg(*sums("trips", "nonzero_opens"))
+        self._conversions.replace_partitions(merged, number)
 
-    def _updated_store(self, days: DataFrame) -> DataFrame:
+    def _store_after(self, days: DataFrame) -> DataFrame:
+        """The ratio store with the factors of all days but the one that is still running."""
         is_over = F.col("publish_date") < days.agg(F.max("publish_date")).scalar()
         ratio = F.when(is_over, F.col("ratio_after")).otherwise(F.col("ratio_before"))
         changed = (
@@ -78,4 +90,4 @@ class LiveRatioJob(TotalsJob):
             )
             .where("ratio != first_ratio")
         )
-        return ratios.upserted(self._first_ratios(), changed)
+        return ratios.upserted(self.ratio_store(), changed)

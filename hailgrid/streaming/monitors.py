@@ -1,56 +1,77 @@
-"""Jobs that watch the feeds themselves. Each batch adds a summary, and reading merges them."""
+"""Jobs that watch the feeds themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
-from hailgrid.functions.columns import sums
 from hailgrid.operators import decode, quality, silences, sketches
-from hailgrid.options import JobOptions
-from hailgrid.streaming.base import FeedJob
+from hailgrid.sinks.incremental import UpsertTable
+from hailgrid.sinks.table import Table
+from hailgrid.streaming.base import FeedJob, StatefulJob
 
 
-class OutcomeJob(FeedJob):
-    """Counts messages by what became of them."""
+class OutcomeJob(StatefulJob):
+    """Counts messages by what became of them, so that a broken sender shows up at once.
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._metrics = self.table("outcomes", quality.OUTCOME_SCHEMA)
+    The state has at most thirty rows per publish window, whatever the feeds' volume.
+    """
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._metrics.write(number, quality.outcome_counts(self.decode(batch)))
+    @cached_property
+    def table(self) -> UpsertTable:
+        path = self.path("outcomes")
+        return UpsertTable(self.spark, path, quality.OUTCOME_SCHEMA, quality.OUTCOME_KEY)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return quality.outcome_counts(self.decode(messages))
+
+    def write_changes(self, changed: DataFrame, number: int) -> None:
+        self.table.upsert(changed, number)
 
-    def outcomes(self) -> DataFrame:
-        return self._metrics.read().groupBy(*quality.OUTCOME_KEY).agg(*sums("messages"))
+    def result(self) -> DataFrame:
+        """The number of messages per stream, publish window and outcome."""
+        return self.table.current()
 
 
+@dataclass
 class SilenceJob(FeedJob):
-    """Notes when each feed delivered. It never reads a payload."""
+    """Finds the stretches in which a feed delivered nothing. It never reads a payload."""
+
+    longer_than: int = 600
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._arrivals = self.table("arrivals", silences.ARRIVAL_SCHEMA)
+    @cached_property
+    def _arrivals(self) -> Table:
+        return Table(self.spark, self.path("arrivals"), silences.ARRIVAL_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.select("stream", "publish_time")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._arrivals.write(number, silences.arrivals(batch))
+        self._arrivals.append(silences.arrivals(batch), number)
 
-    def silences(self, longer_than: int = 600) -> DataFrame:
+    def result(self) -> DataFrame:
         """The silences as they stand; a message that comes out of order splits or ends one."""
-        return silences.silences(self._arrivals.read(), longer_than)
+        return silences.silences(self._arrivals.read(), self.longer_than)
 
 
-class BusiestCellJob(FeedJob):
-    """Tracks the cells that carry a large share of each feed, in a fixed amount of memory."""
+@dataclass
+class BusiestCellJob(StatefulJob):
+    """Tracks the cells that carry a large `share` of each feed, in a fixed amount of state."""
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._summaries = self.table("summaries", sketches.CELL_SUMMARY_SCHEMA)
+    share: float = 0.005
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        added = sketches.cell_summaries(decode.located(self.decode(batch)))
-        so_far = self._summaries.latest(before=number).union(added)
-        self._summaries.write(number, sketches.merged_cell_summaries(so_far))
+    output_mode = "complete"
+
+    @cached_property
+    def table(self) -> Table:
+        return Table(self.spark, self.path("busiest"), sketches.BUSIEST_CELL_SCHEMA)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return sketches.busiest_cells(decode.located(self.decode(messages)), self.share)
+
+    def write_changes(self, changed: DataFrame, number: int) -> None:
+        self.table.replace(changed, number)
 
-    def busiest(self, share: float = 0.005) -> DataFrame:
-        return sketches.busiest_cells(self._summaries.latest(), share)
+    def result(self) -> DataFrame:
+        """The busiest cells of each stream, with estimated event counts."""
+        return self.table.read()

@@ -1,13 +1,16 @@
 """Live views of single drivers and passengers. No order of arrival changes them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.operators import decode, drivers, passengers
 from hailgrid.operators.skew import join_skewed
-from hailgrid.options import JobOptions
 from hailgrid.schemas import DRIVER, PASSENGER, TRIP
+from hailgrid.sinks.incremental import FirstSeenTable
+from hailgrid.sinks.table import Table
 from hailgrid.streaming.base import FeedJob, StatefulJob
 
 _EVENT = ("message_id", "sender_id", "event_time", "kind")
@@ -19,46 +22,51 @@ class DriverStateJob(StatefulJob):
 
     streams = (DRIVER,)
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._fleet = self.table("fleet", drivers.STATE_SCHEMA)
+    @cached_property
+    def table(self) -> Table:
+        return Table(self.spark, self.path("fleet"), drivers.STATE_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return drivers.latest_state(decode.events(self.decode(messages)))
 
     def write_changes(self, changed: DataFrame, number: int) -> None:
-        unchanged = self._fleet.latest(before=number).join(changed, "sender_id", "left_anti")
-        self._fleet.write(number, unchanged.unionByName(changed))
+        row = F.struct(*self.table.columns)
+        stored = self.table.read(before=number).select("sender_id", row.alias("stored"))
+        both = changed.select("sender_id", row.alias("changed")).join(stored, "sender_id", "full")
+        fleet = both.select(F.coalesce("changed", "stored").alias("row")).select("row.*")
+        self.table.replace(fleet, number)
 
-    def fleet(self) -> DataFrame:
-        return self._fleet.latest()
+    def result(self) -> DataFrame:
+        """One row per driver."""
+        return self.table.read()
 
 
-class DriverSessionJob(StatefulJob):
-    """Keeps drivers' on-shift reports per time slot, from which sessions are chained on reading.
+class DriverSessionJob(FeedJob):
+    """Groups each driver's on-shift reports into working sessions.
 
-    A stored session would have to be withdrawn when a late report fuses it with the next. Slots
-    only ever grow.
+    A stored session would have to be withdrawn when a late report fuses it with the next. So each
+    batch sums its new reports per time slot, and sessions are chained from the slots on reading.
     """
 
     streams = (DRIVER,)
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._slots = self.table("slots", drivers.SLOT_SCHEMA)
+    @cached_property
+    def _reports(self) -> FirstSeenTable:
+        path, schema = self.path("reports"), f"{_EVENT_SCHEMA}, cell bigint, event_date date"
+        return FirstSeenTable(self.spark, path, schema, ["message_id"], "event_date")
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return drivers.shift_slots(decode.events(self.decode(messages)))
+    @cached_property
+    def _slots(self) -> Table:
+        return Table(self.spark, self.path("slots"), drivers.SLOT_SCHEMA)
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        self._slots.write(number, changed)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        reports = drivers.shift_reports(decode.events(self.decode(batch)))
+        new_reports = self._reports.add_new(_with_event_date(reports), number)
+        self._slots.append(drivers.shift_slots(new_reports), number)
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """All sessions so far, the open ones included."""
-        values = [name for name in self._slots.columns if name not in drivers.SLOT_KEY]
-        newest = [F.max_by(name, "part").alias(name) for name in values]
-        slots = self._slots.read(with_part=True).groupBy(*drivers.SLOT_KEY).agg(*newest)
-        return drivers.sessions(slots)
+        return drivers.sessions(self._slots.read())
 
 
 class OpenToTripJob(FeedJob):
@@ -70,21 +78,26 @@ class OpenToTripJob(FeedJob):
 
     streams = (PASSENGER, TRIP)
 
-    def __init__(self, spark: SparkSession, options: JobOptions, folder: str):
-        super().__init__(spark, options, folder)
-        self._events = self.table("events", f"{_EVENT_SCHEMA}, event_date date", ["event_date"])
-        match_schema = f"{_EVENT_SCHEMA}, trip_message_id bigint, wait_seconds bigint"
-        self._matches = self.table("matches", match_schema)
+    @cached_property
+    def _events(self) -> FirstSeenTable:
+        path, schema = self.path("events"), f"stream string, {_EVENT_SCHEMA}, event_date date"
+        return FirstSeenTable(self.spark, path, schema, ["stream", "message_id"], "event_date")
+
+    @cached_property
+    def _matches(self) -> Table:
+        schema = f"{_EVENT_SCHEMA}, trip_message_id bigint, wait_seconds bigint"
+        return Table(self.spark, self.path("matches"), schema)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        events = decode.events(self.decode(batch)).where("sender_id IS NOT NULL").select(*_EVENT)
-        self._events.write(number, events.distinct().withColumn("event_date", F.to_date("event_time")))
-        new = self._events.read_part(number)
-        both = new.union(self._stored_near(new, before=number))
-        opens, trips = both.where("NOT kind <=> 'trip'"), both.where("kind = 'trip'")
-        self._matches.write(number, passengers.with_next_trip(opens, trips))
-
-    def matches(self) -> DataFrame:
+        known = decode.events(self.decode(batch)).where("sender_id IS NOT NULL")
+        distinct = known.select("stream", *_EVENT).distinct()
+        events = self._events.add_new(_with_event_date(distinct), number)
+        if self._events.writes(before=number):
+            events = events.union(self._stored_near(events, before=number))
+        opens, trips = (events.where(F.col("stream") == stream) for stream in self.streams)
+        self._matches.append(passengers.with_next_trip(opens, trips), number)
+
+    def result(self) -> DataFrame:
         """One row per app open, with its trip if it has one by now."""
         match = F.when(F.isnotnull("wait_seconds"), F.struct("wait_seconds", "trip_message_id"))
         best = self._matches.read().groupBy(*_EVENT).agg(F.min(match).alias("best"))
@@ -92,12 +105,16 @@ class OpenToTripJob(FeedJob):
 
     def _stored_near(self, new: DataFrame, before: int) -> DataFrame:
         """Earlier events of the same senders, in the same or an adjoining time slot."""
-        seconds = passengers.DECISION_SECONDS
+        seconds, place = passengers.DECISION_SECONDS, ["sender_id", "slot"]
         slot = clock.time_slot("event_time", seconds)
         wanted = (
             new.select("sender_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
             .distinct()
             .withColumn("event_date", F.to_date(F.timestamp_seconds(F.col("slot") * seconds)))
         )
-        stored = self._events.read_matching(wanted, before).withColumn("slot", slot)
-        return join_skewed(stored, wanted, ["sender_id", "slot"], "left_semi").select(*new.columns)
+        stored = self._events.read_matching(wanted, ["sender_id"], before).withColumn("slot", slot)
+        return join_skewed(stored, wanted.select(*place), place, "left_semi").select(*new.columns)
+
+
+def _with_event_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_time"))

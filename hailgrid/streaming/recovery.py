@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
+from hailgrid.operators.counts import all_counts
 from hailgrid.operators.versions import increments_of
 from hailgrid.options import JobOptions, Stores
-from hailgrid.schemas import COUNTS, TRIP
-from hailgrid.sources.archive_tree import read_archive_tree
+from hailgrid.schemas import TRIP
 from hailgrid.streaming.ride_events import RideEventsJob
 
 
@@ -18,8 +18,8 @@ class _StoppingJob(RideEventsJob):
     has_stopped = False
 
     def flush_archive(self, events: DataFrame, number: int) -> None:
-        self.archive.reserve_names(number, events)
-        self.archive.write_files(number, events.where(F.col("stream") == TRIP))
+        self.archive.reserve_names(events, number)
+        self.archive.write_files(events.where(F.col("stream") == TRIP), number)
         self.has_stopped = True
         raise InterruptedError("planned stop of the restart drill")
 
@@ -43,15 +43,9 @@ def ledger(job: RideEventsJob) -> DataFrame:
     It is read back from the versions and the files themselves. Files that the job's manifest does
     not know would show up under a null window.
     """
-    versions = increments_of(job.totals.appended.read()).selectExpr(
-        "publish_window", f"{' + '.join(COUNTS)} AS counted"
-    )
-    files = (
-        read_archive_tree(job.spark, job.archive.root)
-        .where(F.col("file_path").endswith(".json"))
-        .select("file_path", F.json_array_length("file_text").alias("archived"))
-        .join(job.archive.manifest.read(), "file_path", "left")
-    )
+    added = increments_of(job.totals.appended.read())
+    versions = added.select("publish_window", all_counts().alias("counted"))
+    files = job.archive.recount().join(job.archive.files(), "file_path", "left")
     return (
         versions.unionByName(files, allowMissingColumns=True)
         .groupBy("publish_window")
@@ -59,6 +53,6 @@ def ledger(job: RideEventsJob) -> DataFrame:
             F.count("counted").alias("version_rows"),
             or_zero(F.sum("counted")).alias("counted_events"),
             F.count("file_path").alias("files_written"),
-            or_zero(F.sum("archived")).alias("archived_events"),
+            or_zero(F.sum("stored_events")).alias("archived_events"),
         )
     )
