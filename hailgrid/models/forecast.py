@@ -1,13 +1,13 @@
 """A seasonal forecast of hourly demand per area.
 
-Demand comes in bursts, so an area's own hourly means are noisy. They are pulled towards the shape
-that all areas share by the James-Stein rule: the more of the difference that day-to-day noise
-explains, the further. A factor per weekday then scales the day.
+Demand comes in bursts, so an area's hourly means are noisy. Each is pulled towards the mean of the
+hours around it by the James-Stein rule: the more of the difference that day-to-day noise explains,
+the further. Given some weeks of history, a factor per weekday then scales the day.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import s2
@@ -15,8 +15,11 @@ from hailgrid.functions.columns import or_zero, sums
 
 AREA_LEVEL = 10
 
-# A weekday's factor starts from this many imagined average days.
-WEEKDAY_PRIOR_DAYS = 1
+# A weekday that has been seen less often cannot be told from a holiday or an outage.
+LEAST_WEEKS = 3
+
+# Smoothing weighs three hours 1:2:1, and so takes away this share of their noise's variance.
+_NOISE_IN_DETAIL = 3 / 8
 
 
 def hourly_demand(usable: DataFrame) -> DataFrame:
@@ -28,27 +31,23 @@ def hourly_demand(usable: DataFrame) -> DataFrame:
 
 def fit(history: DataFrame) -> DataFrame:
     """The model of some `hourly_demand`: per area and hour, the demand `by_weekday` from Monday."""
-    days, shape, weekday_factors = _shared_patterns(history)
-    quiet = history.select("area_id").distinct().selectExpr("*", "explode(sequence(0, 23))", "0D")
-    means = (
-        history.select("area_id", "hour", "demand")
-        .union(quiet)
-        .groupBy("area_id", "hour")
-        .agg(
-            (F.sum("demand") / days).alias("mean"),
-            (F.sum(F.pow("demand", 2)) / days).alias("mean_square"),
-        )
-    )
-    area, mean = Window.partitionBy("area_id"), F.col("mean")
-    shared = means.withColumn("shared", F.sum(mean).over(area) * F.lit(shape)[F.col("hour")])
-    difference = mean - F.col("shared")
-    noise = F.sum((F.col("mean_square") - mean * mean) / max(days - 1, 1)).over(area)
-    trust = F.greatest(1 - F.try_divide(noise, F.sum(difference**2).over(area)), F.lit(0))
-    typical = F.greatest(F.col("shared") + trust * difference, F.lit(0)).alias("typical")
-    by_weekday = F.transform(F.lit(weekday_factors), lambda factor: factor * F.col("typical"))
-    return shared.select("area_id", "hour", typical).select(
-        "area_id", "hour", by_weekday.alias("by_weekday")
+    days, weekday_factors = _calendar(history)
+    mean = F.sum("demand") / days
+    noise = (F.sum(F.pow("demand", 2)) / days - mean**2) / max(days - 1, 1)
+    hours = (
+        history.groupBy("area_id", "hour")
+        .agg(mean.alias("mean"), noise.alias("noise"))
+        .groupBy("area_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(hour, mean))) AS means"), *sums("noise"))
+        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
     )
+    smooth = (_mean_at(-1) + 2 * _mean_at(0) + _mean_at(1)) / 4
+    detail = _mean_at(0) - smooth
+    all_detail = F.sum(detail**2).over(Window.partitionBy("area_id"))
+    trust = F.greatest(1 - F.try_divide(_NOISE_IN_DETAIL * F.col("noise"), all_detail), F.lit(0))
+    typical = hours.withColumn("typical", F.greatest(smooth + trust * detail, F.lit(0)))
+    by_weekday = F.array(*(factor * F.col("typical") for factor in weekday_factors))
+    return typical.select("area_id", "hour", by_weekday.alias("by_weekday"))
 
 
 def predict(model: DataFrame, dates: list[datetime.date]) -> DataFrame:
@@ -58,21 +57,20 @@ def predict(model: DataFrame, dates: list[datetime.date]) -> DataFrame:
     )
 
 
-def _shared_patterns(history: DataFrame) -> tuple[int, list[float], list[float]]:
-    """The number of days, each hour's share of all demand, and the weekday factors."""
-    dated = history.withColumn("weekday", F.weekday("bucket_date"))
-    margins = (
-        dated.groupingSets([["hour"], ["weekday"]], "hour", "weekday")
-        .agg(F.greatest(F.sum("demand"), F.lit(0)), F.count_distinct("bucket_date"))
+def _mean_at(hours_later: int) -> Column:
+    return or_zero(F.try_element_at("means", F.pmod(F.col("hour") + hours_later, 24)))
+
+
+def _calendar(history: DataFrame) -> tuple[int, list[float]]:
+    """The number of days, and each weekday's demand relative to that of an average day."""
+    weekdays = (
+        history.groupBy(F.weekday("bucket_date").alias("weekday"))
+        .agg(*sums("demand"), F.count_distinct("bucket_date").alias("days"))
         .collect()
     )
-    days = sum(dates for hour, _, _, dates in margins if hour is None) or 1
-    total = sum(demand for hour, _, demand, _ in margins if hour is None) or 1.0
-    shape, factors = [0.0] * 24, [1.0] * 7
-    for hour, weekday, demand, dates in margins:
-        if hour is None:
-            average_days = demand / total * days
-            factors[weekday] = (average_days + WEEKDAY_PRIOR_DAYS) / (dates + WEEKDAY_PRIOR_DAYS)
-        else:
-            shape[hour] = demand / total
-    return days, shape, factors
+    days, demand = (sum(row[name] for row in weekdays) for name in ("days", "demand"))
+    factors = [1.0] * 7
+    for row in weekdays:
+        if row.days >= LEAST_WEEKS and demand > 0:
+            factors[row.weekday] = max(row.demand / row.days, 0.0) / (demand / days)
+    return max(days, 1), factors

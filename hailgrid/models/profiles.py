@@ -1,16 +1,15 @@
 """Groups of cells whose demand has a similar shape over the day, by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from hailgrid.functions import s2
 from hailgrid.functions.columns import comparable, sums
-from hailgrid.session import cached, cut_lineage
+from hailgrid.session import cached, cut_lineage, side_by_side
 
 _HOURS = range(24)
 
@@ -31,18 +30,14 @@ def daily_profiles(usable: DataFrame, least_demand: float = 20) -> DataFrame:
 
 
 def clustered(profiles: DataFrame, groups: int = 4, starts: int = 6) -> DataFrame:
-    """Add a `cluster_id`. K-means can end in a poor optimum, so the best of several starts counts."""
+    """Add a `cluster_id`. K-means can end in a poor optimum, so the best of some starts counts."""
     profiles = cut_lineage(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
+    tries = [KMeans(k=groups, seed=n, maxIter=100, predictionCol="cluster_id") for n in range(starts)]
     with cached(profiles.withColumn("features", array_to_vector("profile"))) as points:
-
-        @inheritable_thread_target(points.sparkSession)
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
-
-        with ThreadPoolExecutor(starts) as pool:
-            best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        models = side_by_side(points.sparkSession, *(partial(each.fit, points) for each in tries))
+        best = min(models, key=lambda model: model.summary.trainingCost)
         return cut_lineage(best.transform(points).drop("features"))
 
 
@@ -53,7 +48,7 @@ def mean_profiles(cells: DataFrame) -> DataFrame:
 
 
 def with_distance(cells: DataFrame, means: DataFrame) -> DataFrame:
-    """Add each cell's `squared_distance` to the mean profile of its group."""
+    """Add each cell's `squared_distance` to its group's mean; `means` has a row per group."""
     squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
     return cells.join(F.broadcast(means), "cluster_id").selectExpr(
         *cells.columns, f"aggregate({squares}, 0D, (a, b) -> a + b) AS squared_distance"

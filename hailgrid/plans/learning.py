@@ -13,7 +13,10 @@ from hailgrid.sources.dataset import Dataset
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last two stored days from the earlier ones, beside what really happened."""
+    """Forecast each area's hourly demand two days ahead, beside what really happened.
+
+    The last two stored days are held out, and the model that the others give is saved.
+    """
     hours = cut_lineage(forecast.hourly_demand(Dataset(spark, data_dir).usable_totals()))
     last_date = hours.agg(F.max("bucket_date")).first()[0] or datetime.date.today()
     held_out = [last_date - datetime.timedelta(days=1), last_date]
@@ -32,7 +35,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each cell's ratio without the last four days, and write the ratios as a ratio store."""
+    """Fit a stable ratio for every cell, and write the ratios in the form of a ratio store.
+
+    The last four days are held out, and their counts are returned to judge the fit by.
+    """
     fitted = ratio_fit.fit_ratios(Dataset(spark, data_dir).usable_totals(), held_out_days=4)
     entries = fitted.selectExpr(
         "monotonically_increasing_id() AS entity_id", "cell_id", "fitted_ratio AS ratio"
@@ -42,7 +48,10 @@ def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from earlier days which app opens lead to trips, and score those of the last day."""
+    """Learn from earlier days which app opens lead to trips, and score those of the last day.
+
+    The model is saved as a Spark ML pipeline.
+    """
     examples = cut_lineage(conversion.examples(Dataset(spark, data_dir).decoded(PASSENGER, TRIP)))
     date = F.to_date("publish_time")
     last_date = examples.agg(F.max(date)).first()[0]
@@ -53,7 +62,10 @@ def trip_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort cells into four kinds of district by their daily rhythm, and write each kind's mean."""
+    """Sort cells into four groups by their daily rhythm, such as morning and night districts.
+
+    Each group's mean profile is written, and each cell has its distance from it.
+    """
     cells = profiles.clustered(profiles.daily_profiles(Dataset(spark, data_dir).usable_totals()))
     means = publish(profiles.mean_profiles(cells), scratch_path(spark, "mean-profiles"))
     return profiles.with_distance(cells, means).drop("profile")
