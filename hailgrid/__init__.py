@@ -4,10 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
-from hailgrid.options import Feed, JobOptions, Pacing, Stores
+from hailgrid.options import EventRules, Feed, JobOptions, Pacing, Stores
 from hailgrid.session import build_session, configure
 
-__all__ = ["Feed", "JobOptions", "Pacing", "Stores", "build_session", "configure"]
+__all__ = ["EventRules", "Feed", "JobOptions", "Pacing", "Stores", "build_session", "configure"]
 
 # The few helpers that run inside tasks travel with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

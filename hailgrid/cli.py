@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid import plans
 from hailgrid.functions.clock import BUCKET_SECONDS
 from hailgrid.jobs import archive, ratios, totals
-from hailgrid.options import Feed, JobOptions, Pacing, Stores
+from hailgrid.options import EventRules, Feed, JobOptions, Pacing, Stores
 from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS, VERSION_COLUMNS
 from hailgrid.session import build_session
 from hailgrid.sinks.table import Table
@@ -98,22 +98,22 @@ def update_ratios(args: argparse.Namespace) -> DataFrame:
 
 def replay_archive(args: argparse.Namespace) -> DataFrame:
     """Rebuild the totals from an archive."""
-    return archive.replay(_archive_files(args), _ratio_store(args), args.output)
+    return archive.replay(_archive_files(args), _ratio_store(args), args.output, _rules(args))
 
 
 def migrate_archive(args: argparse.Namespace) -> DataFrame:
     """Copy an archive with all its files in the current layout. Running it again resumes it."""
-    return archive.migrate(_archive_files(args), args.output)
+    return archive.migrate(_archive_files(args), args.output, _rules(args))
 
 
 def pack_archive(args: argparse.Namespace) -> DataFrame:
     """Pack an archive's small files into one table."""
-    return archive.compact(_archive_files(args), args.output)
+    return archive.compact(_archive_files(args), args.output, _rules(args))
 
 
 def salvage_archive(args: argparse.Namespace) -> DataFrame:
     """Save the whole events of an archive's cut-off files."""
-    return archive.salvage(_archive_files(args), args.output)
+    return archive.salvage(_archive_files(args), args.output, _rules(args))
 
 
 def query(args: argparse.Namespace) -> DataFrame:
@@ -156,10 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    add(stream, _add_feeds, _add_ratios, _add_streaming)
-    add(rebuild, _add_feeds, _add_ratios, _add_output)
-    add(backfill, _add_feeds, _add_ratios, _add_output)
-    merging = add(merge_load, _add_feeds, _add_ratios, _add_output)
+    add(stream, _add_feeds, _add_rules, _add_ratios, _add_streaming)
+    add(rebuild, _add_feeds, _add_rules, _add_ratios, _add_output)
+    add(backfill, _add_feeds, _add_rules, _add_ratios, _add_output)
+    merging = add(merge_load, _add_feeds, _add_rules, _add_ratios, _add_output)
     merging.add_argument("--load-id", required=True, help="a load with a known id is skipped")
     add(compact_totals, _add_versions, _add_output)
     restating = add(restate)
@@ -168,9 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     restating.add_argument("--totals", required=True, help="the table that gets the corrections")
     updating = add(update_ratios, _add_versions, _add_ratios, _add_output)
     updating.add_argument("--update-id", required=True, help="an update with a known id is skipped")
-    add(replay_archive, _add_archive, _add_ratios, _add_output)
+    add(replay_archive, _add_archive, _add_rules, _add_ratios, _add_output)
     for command in (migrate_archive, pack_archive, salvage_archive):
-        add(command, _add_archive, _add_output)
+        add(command, _add_archive, _add_rules, _add_output)
     querying = add(query)
     querying.add_argument("name", choices=plans.catalogue(), metavar="NAME")
     querying.add_argument("--tables", required=True, help="folder with the feeds and the stores")
@@ -184,8 +184,7 @@ def _add_feeds(parser: argparse.ArgumentParser) -> None:
     feeds = parser.add_argument_group("feeds")
     for name in STREAMS:
         feeds.add_argument(f"--{name}-source", metavar="SOURCE", help="a path or a Kafka topic")
-        feeds.add_argument(f"--{name}-type", metavar="TYPE", help=f"default: {EVENT_TYPES[name]}")
-    feeds.add_argument("--format", default="parquet", help="parquet (default), orc, json or kafka")
+    feeds.add_argument("--format", default="parquet", help="parquet, orc, json, text or kafka")
     feeds.add_argument(
         "--reader-option",
         nargs=2,
@@ -194,15 +193,22 @@ def _add_feeds(parser: argparse.ArgumentParser) -> None:
         metavar=("NAME", "VALUE"),
         help="passed to Spark's reader; may be repeated",
     )
-    feeds.add_argument(
+
+
+def _add_rules(parser: argparse.ArgumentParser) -> None:
+    rules = parser.add_argument_group("event rules")
+    rules.add_argument(
         "--window-seconds",
         type=int,
         default=BUCKET_SECONDS,
         help="length of buckets and publish windows (default: %(default)s)",
     )
-    feeds.add_argument(
+    rules.add_argument(
         "--epoch-zone", default="UTC", help="zone of the passenger and trip clocks (default: UTC)"
     )
+    for option, usual in (("type", EVENT_TYPES), ("folder", ARCHIVE_FOLDERS)):
+        for name, value in usual.items():
+            rules.add_argument(f"--{name}-{option}", default=value, help=f"default: {value}")
 
 
 def _add_streaming(parser: argparse.ArgumentParser) -> None:
@@ -214,8 +220,6 @@ def _add_streaming(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--totals", help="where new versions go (default: FOLDER/totals)")
     archiving = parser.add_argument_group("archive")
     archiving.add_argument("--archive-root", help="a folder or URI (default: FOLDER/archive)")
-    for name, folder in ARCHIVE_FOLDERS.items():
-        archiving.add_argument(f"--{name}-folder", metavar="NAME", help=f"default: {folder}")
     archiving.add_argument("--events-per-file", type=int, help="split larger files")
     pacing = parser.add_argument_group("pacing")
     pacing.add_argument("--trigger-seconds", type=int, help="keep running, a batch this often")
@@ -248,14 +252,22 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master)
 
 
+def _per_stream(args: argparse.Namespace, option: str) -> dict[str, str]:
+    return {name: getattr(args, f"{name}_{option}") for name in STREAMS}
+
+
+def _rules(args: argparse.Namespace) -> EventRules:
+    folders = {name: folder.strip("/") for name, folder in _per_stream(args, "folder").items()}
+    return EventRules(args.window_seconds, args.epoch_zone, _per_stream(args, "type"), folders)
+
+
 def _job_options(args: argparse.Namespace, pacing: Pacing = Pacing()) -> JobOptions:
-    given, reading = vars(args), (args.format, dict(args.reader_option))
     feeds = tuple(
-        Feed(name, source, *reading, given[f"{name}_type"], given.get(f"{name}_folder"))
-        for name in STREAMS
-        if (source := given[f"{name}_source"])
+        Feed(name, source, args.format, dict(args.reader_option))
+        for name, source in _per_stream(args, "source").items()
+        if source
     )
-    return JobOptions(feeds, args.window_seconds, args.epoch_zone, pacing)
+    return JobOptions(feeds, _rules(args), pacing)
 
 
 def _decoded(args: argparse.Namespace) -> DataFrame:

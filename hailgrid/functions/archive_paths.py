@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.functions.columns import choose, with_computed
-from hailgrid.schemas import ARCHIVE_FOLDERS
 
 FILE_NAME_PATTERN = r"([0-9]{2,9})\.json"
 
 
 def folder_path(
-    model: str = "vehicle_model",
-    time: str = "bucket_start",
-    folders: Mapping[str, str] = ARCHIVE_FOLDERS,
+    folders: Mapping[str, str], model: str = "vehicle_model", time: str = "bucket_start"
 ) -> Column:
     """The current-layout folder for the row's `stream`. An empty model adds no level."""
     model_level = F.nullif(F.col(model), F.lit(""))
@@ -31,7 +28,7 @@ def file_name(number: Column) -> Column:
     return F.format_string("%02d.json", number)
 
 
-def with_path_parts(files: DataFrame, folders: Mapping[str, str] = ARCHIVE_FOLDERS) -> DataFrame:
+def with_path_parts(files: DataFrame, folders: Mapping[str, str]) -> DataFrame:
     """Add `stream`, `layout`, `path_model`, `path_time`, `folder` and `file_number`.
 
     All of them are null for a stray file.

@@ -1,27 +1,38 @@
 """Running a small Python generator over each partition, with Arrow as the transport."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Output goes back to the JVM whenever it reaches either of these sizes.
+_BATCH_ROWS = 4096
+_BATCH_CHARACTERS = 1 << 20
+
 
 def map_rows(
-    rows: DataFrame,
-    function: Callable[[Iterator[tuple]], Iterable[tuple]],
-    schema: str,
-    batch_rows: int = 4096,
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows, as tuples, through `function`. No partition is held whole."""
     output_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        results = iter(function(tuples))
-        while chunk := list(islice(results, batch_rows)):
+        for chunk in _chunks(function(tuples)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=output_schema)
 
     return rows.mapInArrow(map_batches, schema)
+
+
+def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    chunk, characters = [], 0
+    for row in rows:
+        chunk.append(row)
+        characters += sum(len(value) for value in row if isinstance(value, str))
+        if len(chunk) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.jobs.totals import write_totals
 from hailgrid.operators import archive, archive_upkeep, repairs
+from hailgrid.options import EventRules
 from hailgrid.session import cut_lineage
 from hailgrid.sinks.archive import write_tree
 from hailgrid.sinks.table import Table, publish
@@ -12,15 +13,17 @@ from hailgrid.sinks.table import Table, publish
 _MOVE_SCHEMA = "old_path string, new_path string, total_bytes bigint"
 
 
-def replay(files: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
+def replay(
+    files: DataFrame, ratio_store: DataFrame, output: str, rules: EventRules = EventRules()
+) -> DataFrame:
     """Rebuild the totals from archived events into `output`/totals, and return them.
 
     The files that could not be read are listed in `output`/skipped.
     """
-    opened = archive.open_files(files).withColumn("problem", archive.file_problem())
+    opened = archive.open_files(files, rules).withColumn("problem", archive.file_problem())
     skipped = "if(problem IS NULL, NULL, struct(file_path, problem)) AS skipped"
     elements = cut_lineage(
-        archive.described_elements(opened)
+        archive.described_elements(opened, rules)
         .where("kind IS NOT NULL OR problem IS NOT NULL")
         .selectExpr("bucket_start", "vehicle_model", "lat", "lng", "kind", skipped)
     )
@@ -28,7 +31,7 @@ def replay(files: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
     return write_totals(elements, ratio_store, f"{output}/totals")
 
 
-def migrate(files: DataFrame, output: str) -> DataFrame:
+def migrate(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
     """Write the archive to `output`/tree with all old-layout files in the current layout.
 
     The moves are fixed in `output`/moves first, and returned. Running again on the same folder
@@ -36,7 +39,7 @@ def migrate(files: DataFrame, output: str) -> DataFrame:
     """
     table = Table(files.sparkSession, f"{output}/moves", _MOVE_SCHEMA)
     if not table.writes():
-        table.replace(archive_upkeep.migration_moves(files))
+        table.replace(archive_upkeep.migration_moves(files, rules))
     moves = table.read()
     placed = files.join(moves, F.col("file_path") == F.col("old_path"), "left")
     moved = placed.withColumn("file_path", F.coalesce("new_path", "file_path"))
@@ -44,34 +47,35 @@ def migrate(files: DataFrame, output: str) -> DataFrame:
     return moves
 
 
-def compact(files: DataFrame, output: str) -> DataFrame:
+def compact(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
     """Pack the readable files into the table `output`/elements, and report on it.
 
     A flush that is stored several times is packed once. The other files are listed in
     `output`/skipped.
     """
-    packing = cut_lineage(archive_upkeep.packing_list(archive.open_files(files)))
+    packing = cut_lineage(archive_upkeep.packing_list(archive.open_files(files, rules)))
     skipped = packing.where("problem IS NOT NULL").select("file_path", "problem")
     publish(skipped, f"{output}/skipped")
     # A model can be any text, which a partition folder's name cannot.
     model = F.col("vehicle_model")
     model_folder = F.when(model.rlike(r"^[\w-]{1,64}\z"), model).otherwise(F.md5(model))
-    elements = archive_upkeep.packed_elements(files, packing).withColumn("model", model_folder)
+    elements = archive_upkeep.packed_elements(files, packing, rules)
+    elements = elements.withColumn("model", model_folder)
     packed = publish(elements, f"{output}/elements", ["stream", "model", "bucket_date"])
     return archive_upkeep.packing_report(packing, packed)
 
 
-def salvage(files: DataFrame, output: str) -> DataFrame:
+def salvage(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
     """Write what is left of each unreadable file to `output`/tree, under the file's own path.
 
     Returns one row per such file with the elements and events saved. A file that has no whole
     element is listed but not written.
     """
-    mended = cut_lineage(repairs.mended_files(archive.open_files(files)))
-    reopened = archive.open_files(mended)
+    mended = cut_lineage(repairs.mended_files(archive.open_files(files, rules)))
+    reopened = archive.open_files(mended, rules)
     write_tree(reopened.where("array_size(elements) > 0"), f"{output}/tree")
     return (
-        archive.described_elements(reopened)
+        archive.described_elements(reopened, rules)
         .groupBy("file_path", "lost_bytes")
         .agg(
             F.count("position").alias("saved_elements"),

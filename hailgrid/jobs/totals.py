@@ -18,7 +18,7 @@ from hailgrid.sources.feeds import read_messages
 def read_decoded(spark: SparkSession, options: JobOptions) -> DataFrame:
     """All messages that the three feeds hold now, decoded as the options say."""
     messages = read_messages(configure(spark), options.reading(*STREAMS).feeds)
-    return decode.decode(messages, options)
+    return decode.decode(messages, options.rules)
 
 
 def write_totals(described: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:

@@ -15,7 +15,8 @@ from hailgrid.operators import decode, passengers
 from hailgrid.schemas import TRIP
 from hailgrid.session import cut_lineage
 
-FEATURES = ("has_offer", "offers", "is_long_list", "best_eta", "hour_sin", "hour_cos", "vehicle_model")
+NUMERIC_FEATURES = ("has_offer", "offers", "is_long_list", "best_eta", "hour_sin", "hour_cos")
+FEATURES = (*NUMERIC_FEATURES, "vehicle_model")
 
 # The ridge penalty expects each feature to move the log odds by about this much.
 EXPECTED_EFFECT = 0.25
@@ -45,7 +46,8 @@ def with_features(opens: DataFrame) -> DataFrame:
 def examples(decoded: DataFrame) -> DataFrame:
     """Each counted app open with a sender once, with its features and whether it `converted`."""
     is_trip = F.col("stream") == TRIP
-    relevant = decode.events(decoded).where(F.isnotnull("sender_id") & (is_trip | decode.is_counted()))
+    known = decode.events(decoded).where("sender_id IS NOT NULL")
+    relevant = known.where(is_trip | decode.is_counted())
     described = ("stream", "message_id", "sender_id", "publish_time", "event_time", "kind")
     events = cut_lineage(with_features(relevant).select(*described, *FEATURES).distinct())
     matched = passengers.with_next_trip(events.where(~is_trip), events.where(is_trip))
@@ -55,7 +57,7 @@ def examples(decoded: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> PipelineModel:
     """Fit to `examples`. One blank example of each outcome keeps this sound for any input."""
     blanks = training.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), *(F.lit(0.0) for _ in FEATURES[:-1]), F.lit(None)
+        F.col("id").cast("double"), *(F.lit(0.0) for _ in NUMERIC_FEATURES), F.lit(None)
     )
     labelled = training.select(_flag(F.col("converted")).alias("label"), *FEATURES).union(blanks)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1024)

@@ -34,9 +34,10 @@ def clustered(profiles: DataFrame, groups: int = 4, starts: int = 6) -> DataFram
     profiles = cut_lineage(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    tries = [KMeans(k=groups, seed=n, maxIter=100, predictionCol="cluster_id") for n in range(starts)]
+    k_means = partial(KMeans, k=groups, maxIter=100, predictionCol="cluster_id")
     with cached(profiles.withColumn("features", array_to_vector("profile"))) as points:
-        models = side_by_side(points.sparkSession, *(partial(each.fit, points) for each in tries))
+        fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
+        models = side_by_side(points.sparkSession, *fits)
         best = min(models, key=lambda model: model.summary.trainingCost)
         return cut_lineage(best.transform(points).drop("features"))
 

@@ -16,7 +16,7 @@ from hailgrid.session import cut_lineage
 
 
 def fit_ratios(usable: DataFrame, held_out_days: int = 0) -> DataFrame:
-    """Each cell's `fitted_ratio`, with its counts in the training days and the held-out last days."""
+    """Each cell's `fitted_ratio`, with its counts in the training days and the held-out ones."""
     days = cut_lineage(
         usable.groupBy("cell", "bucket_date").agg(
             F.sum(TRIPS).alias("trips"), F.sum(NONZERO).alias("opens")
@@ -43,7 +43,10 @@ def fit_ratios(usable: DataFrame, held_out_days: int = 0) -> DataFrame:
     shift = F.when(F.col("train_opens") > 0, surplus / (F.col("train_opens") + prior_opens))
     return cells.select(
         s2.cell_id("cell").alias("cell_id"),
-        *("train_trips", "train_opens", "test_trips", "test_opens"),
+        "train_trips",
+        "train_opens",
+        "test_trips",
+        "test_opens",
         F.greatest(common_ratio + shift.otherwise(0), F.lit(0)).alias("fitted_ratio"),
     )
 
@@ -52,13 +55,14 @@ def _prior(cells: DataFrame) -> tuple[float, float]:
     """The ratio of all cells, and the number of a cell's own opens that weigh as much as it."""
     moments = (
         cells.where("train_opens > 0")
+        .withColumn("daily_variation", F.expr("squares - pow(weighed_trips, 2) / train_opens"))
         .selectExpr(
             "count(*) AS cells",
             "sum(train_opens) AS opens",
             "sum(train_trips) / sum(train_opens) AS ratio",
             "sum(train_opens) - sum(pow(train_opens, 2)) / sum(train_opens) AS balanced_opens",
             "sum(pow(train_trips, 2) / train_opens) AS squares",
-            "try_divide(sum(squares - pow(weighed_trips, 2) / train_opens), sum(days - 1)) AS noise",
+            "try_divide(sum(daily_variation), sum(days - 1)) AS noise",
         )
         .first()
     )

@@ -9,21 +9,22 @@ from hailgrid.functions import archive_paths, s2
 from hailgrid.functions.canonical_json import canonical_elements
 from hailgrid.operators import archive, counts, decode
 from hailgrid.operators.skew import join_skewed, with_sequence
+from hailgrid.options import EventRules
 from hailgrid.schemas import COUNT_OF_KIND, COUNTS, KEY
 from hailgrid.session import cut_lineage
 
 
-def integrity_problems(opened: DataFrame) -> DataFrame:
+def integrity_problems(opened: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """The files that are stray, unreadable, empty, a copy, or hold foreign or misfiled elements."""
     files = opened.withColumns({"problem": archive.file_problem(), "digest": _digest()})
+    is_elsewhere = F.expr("vehicle_model != path_model OR bucket_start != path_time")
     per_file = cut_lineage(
-        archive.described_elements(files)
+        archive.described_elements(files, rules)
         .groupBy("file_path", "folder", "file_number", "digest", "problem")
         .agg(
             F.count("position").alias("elements"),
             F.expr("count(position) - count(vehicle_model) AS foreign_elements"),
-            F.expr("count_if(vehicle_model != path_model OR "
-                   "(vehicle_model IS NOT NULL AND bucket_start != path_time)) AS misfiled_events"),
+            F.count_if(F.isnotnull("vehicle_model") & is_elsewhere).alias("misfiled_events"),
         )
     )
     readable = _with_is_copy(per_file.where("problem IS NULL"), ["folder"])
@@ -40,14 +41,17 @@ def integrity_problems(opened: DataFrame) -> DataFrame:
     return flawed.unionByName(skipped, allowMissingColumns=True).where("problem IS NOT NULL")
 
 
-def migration_moves(files: DataFrame) -> DataFrame:
+def migration_moves(files: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """A free current-layout `new_path` for each `old_path`, numbered after the folder's files."""
+    target = archive_paths.folder_path(rules.archive_folders, "path_model", "path_time")
     placed = cut_lineage(
-        archive_paths.with_path_parts(files)
+        archive_paths.with_path_parts(files, rules.archive_folders)
         .where("path_time IS NOT NULL")
         .select(
-            *("file_path", "layout", "file_number"),
-            archive_paths.folder_path("path_model", "path_time").alias("target"),
+            "file_path",
+            "layout",
+            "file_number",
+            target.alias("target"),
             F.octet_length("file_text").cast("bigint").alias("total_bytes"),
         )
     )
@@ -66,7 +70,9 @@ def packing_list(opened: DataFrame) -> DataFrame:
     """Every file with its `problem`, and whether it `is_copy` of a flush that is stored twice."""
     listed = cut_lineage(
         opened.select(
-            *("file_path", "file_number", "stream"),
+            "file_path",
+            "file_number",
+            "stream",
             F.col("path_model").alias("vehicle_model"),
             F.col("path_time").alias("bucket_start"),
             archive.file_problem().alias("problem"),
@@ -79,18 +85,20 @@ def packing_list(opened: DataFrame) -> DataFrame:
     return readable.unionByName(skipped).drop("digest", "file_number")
 
 
-def packed_elements(files: DataFrame, packing: DataFrame) -> DataFrame:
+def packed_elements(
+    files: DataFrame, packing: DataFrame, rules: EventRules = EventRules()
+) -> DataFrame:
     """One row per element of the files that the `packing_list` keeps."""
     left_out = packing.where("problem IS NOT NULL OR is_copy").select("file_path")
-    kept = archive_paths.with_path_parts(files.join(left_out, "file_path", "left_anti"))
-    return kept.select(
+    kept = files.join(left_out, "file_path", "left_anti")
+    return archive_paths.with_path_parts(kept, rules.archive_folders).select(
         "stream",
         F.col("path_model").alias("vehicle_model"),
         F.col("path_time").alias("bucket_start"),
         F.to_date("path_time").alias("bucket_date"),
         "file_path",
-        F.posexplode_outer(canonical_elements("file_text")).alias("position", "element_json"),
-    ).where("position IS NOT NULL")
+        F.posexplode(canonical_elements("file_text")).alias("position", "element_json"),
+    )
 
 
 def packing_report(packing: DataFrame, packed: DataFrame) -> DataFrame:
@@ -108,15 +116,21 @@ def packing_report(packing: DataFrame, packed: DataFrame) -> DataFrame:
         )
     )
     return sources.join(packed.groupBy(*group).count(), group, "left").selectExpr(
-        *(*group, "source_files", "dropped_copies"),
+        *group,
+        "source_files",
+        "dropped_copies",
         "coalesce(count, 0) AS packed_elements",
-        *("first_bucket", "last_bucket"),
+        "first_bucket",
+        "last_bucket",
     )
 
 
-def reconciliation(files: DataFrame, usable: DataFrame) -> DataFrame:
+def reconciliation(
+    files: DataFrame, usable: DataFrame, rules: EventRules = EventRules()
+) -> DataFrame:
     """Stored counts minus a recount of the archive, for the buckets that the archive covers."""
-    events = decode.counted(archive.described_elements(archive.open_files(files)))
+    opened = archive.open_files(files, rules)
+    events = decode.counted(archive.described_elements(opened, rules))
     negated = [f"-{name} AS {name}" for name in COUNTS]
     recount = counts.count_events(events).selectExpr(*KEY, *negated, "false AS is_stored")
     gaps = {f"{kind}_gap": F.sum(name) for kind, name in COUNT_OF_KIND.items()}
@@ -130,8 +144,7 @@ def reconciliation(files: DataFrame, usable: DataFrame) -> DataFrame:
             *(gap.alias(name) for name, gap in gaps.items()),
         )
     )
-    paths = archive_paths.with_path_parts(files.select("file_path")).dropna(subset="path_time")
-    covered = paths.selectExpr("path_time AS bucket_start", "true AS is_covered").distinct()
+    covered = opened.selectExpr("path_time AS bucket_start", "true AS is_covered").dropna()
     status = (
         F.when(~F.col("in_table"), "archive_only")
         .when(~F.col("in_archive"), "table_only")
@@ -139,7 +152,7 @@ def reconciliation(files: DataFrame, usable: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        join_skewed(keys, covered, ["bucket_start"], "left")
+        join_skewed(keys, covered.distinct(), ["bucket_start"], "left")
         .where("in_archive OR is_covered")
         .select(s2.cell_id("cell").alias("cell_id"), *KEY[1:], status.alias("status"), *gaps)
     )

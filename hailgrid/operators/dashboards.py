@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, s2
 from hailgrid.functions.columns import comparable, or_zero, sums
+from hailgrid.operators.skew import gathered_by
 from hailgrid.schemas import MEASURES
 from hailgrid.session import cut_lineage
 
@@ -45,7 +46,10 @@ def rollup(usable: DataFrame) -> DataFrame:
             F.count_distinct("cell").alias("active_cells"),
         )
         .selectExpr(
-            *("grain", *finest, *MEASURES, "active_cells"),
+            "grain",
+            *finest,
+            *MEASURES,
+            "active_cells",
             "try_divide(demand, supply) AS demand_per_supply",
         )
     )
@@ -87,28 +91,35 @@ def adaptive_zones(usable: DataFrame, most_demand: float = 200, top_level: int =
         .agg(F.count("*").alias("active_cells"), *sums("demand", "supply"))
         .select(
             s2.cell_id("area", F.col("s2_level")).alias("zone_id"),
-            *("s2_level", "active_cells", "demand", "supply"),
+            "s2_level",
+            "active_cells",
+            "demand",
+            "supply",
         )
     )
 
 
 def hourly_grid(usable: DataFrame) -> DataFrame:
-    """All 24 hours of every cell and date that has a row, with quiet hours as 0."""
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct("demand", "supply"))))
-    days = _hourly(usable).groupBy("cell", "bucket_date").agg(by_hour.alias("by_hour"))
-    hours = days.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
-        "cell", "bucket_date", "hour", "try_element_at(by_hour, hour) AS sums"
-    )
-    so_far = Window.partitionBy("cell", "bucket_date").orderBy("hour")
-    midnight = F.col("bucket_date").cast("timestamp")
-    return hours.select(
-        s2.cell_id("cell").alias("cell_id"),
-        F.timestamp_add("HOUR", "hour", midnight).alias("hour_start"),
-        or_zero("sums.demand").alias("demand"),
-        or_zero("sums.supply").alias("supply"),
-        F.isnotnull("sums").alias("observed"),
-        F.sum(or_zero("sums.demand")).over(so_far).alias("demand_so_far"),
-        "bucket_date",
+    """All 24 hours of every cell and date that has a row, with quiet hours as 0.
+
+    The rows come gathered by `bucket_date`, which is done before the hours multiply them.
+    """
+    busy_hours = F.sort_array(F.collect_list(F.struct("hour", "demand", "supply")))
+    days = _hourly(usable).groupBy("cell", "bucket_date").agg(busy_hours.alias("busy_hours"))
+    so_far = "aggregate(busy_hours, 0D, (total, h) -> if(h.hour <= hour, total + h.demand, total))"
+    return (
+        gathered_by(days.withColumn("cell_id", s2.cell_id("cell")), ["bucket_date"])
+        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
+        .withColumn("sums", F.expr("get(filter(busy_hours, h -> h.hour = hour), 0)"))
+        .selectExpr(
+            "cell_id",
+            "timestamp_seconds(86400L * unix_date(bucket_date) + 3600 * hour) AS hour_start",
+            "coalesce(sums.demand, 0) AS demand",
+            "coalesce(sums.supply, 0) AS supply",
+            "sums IS NOT NULL AS observed",
+            f"{so_far} AS demand_so_far",
+            "bucket_date",
+        )
     )
 
 
@@ -170,7 +181,10 @@ def demand_spikes(
     demand = comparable("demand")
     return judged.where((demand >= least_demand) & (demand > limit)).select(
         s2.cell_id("cell").alias("cell_id"),
-        *("bucket_date", "demand", "baseline_mean", "baseline_stddev"),
+        "bucket_date",
+        "demand",
+        "baseline_mean",
+        "baseline_stddev",
     )
 
 

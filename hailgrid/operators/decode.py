@@ -4,7 +4,6 @@ Decoding is one narrow stage of built-in expressions, the same in batch and in s
 payload can fail a job: what cannot be read becomes null.
 """
 
-from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, json_values, s2
 from hailgrid.functions.columns import choose, with_computed
-from hailgrid.options import JobOptions
-from hailgrid.schemas import DRIVER, EVENT_TYPES, PASSENGER, TRIP
+from hailgrid.options import EventRules
+from hailgrid.schemas import DRIVER, PASSENGER, TRIP
 
 # The payload members that the jobs read, of all three streams. A leaf is a variant where its JSON
 # type matters, and a string where its spelling is enough.
@@ -33,19 +32,15 @@ _LOCATION_PATHS = {
 }
 
 
-def decode(messages: DataFrame, options: JobOptions | None = None) -> DataFrame:
+def decode(messages: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """`describe` each message, and add its `publish_window` and `outcome`. No row is dropped.
 
     The outcome is "counted", or else the first reason why the message adds to no count: bad_json,
     not_object, other_type, bad_time, no_vehicle, no_location, bad_location, bad_drivers (an app
     open whose vehicles are no list) or not_free (a driver who is busy or off shift).
     """
-    if options is None:
-        seconds, described = clock.BUCKET_SECONDS, describe(parse(messages))
-    else:
-        seconds = options.window_seconds
-        described = describe(parse(messages), options.event_types, seconds, options.epoch_zone)
-    window = clock.publish_window("publish_time", seconds)
+    described = describe(parse(messages), rules)
+    window = clock.publish_window("publish_time", rules.window_seconds)
     return described.withColumns({"publish_window": window, "outcome": _outcome()})
 
 
@@ -54,25 +49,20 @@ def parse(messages: DataFrame) -> DataFrame:
     return json_values.with_members(messages, "payload", MEMBER_FIELDS)
 
 
-def describe(
-    parsed: DataFrame,
-    event_types: Mapping[str, str] = EVENT_TYPES,
-    bucket_seconds: int = clock.BUCKET_SECONDS,
-    epoch_zone: str = "UTC",
-) -> DataFrame:
+def describe(parsed: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """Read each row's `members` as an event of its `stream`.
 
     Adds `event_time`, `bucket_start`, `vehicle_model`, `lat`, `lng` and `kind`, all null for a
     row that is no event, as well as `has_type`, `event_id`, `status` and `on_shift`.
     """
-    has_type = F.col("members.type").eqNullSafe(choose("stream", event_types))
+    has_type = F.col("members.type").eqNullSafe(choose("stream", rules.event_types))
     picked = parsed.withColumns({"has_type": has_type, **_picked_members()})
     described = with_computed(picked.withColumns(_typed_members()), _event_fields())
-    if epoch_zone != "UTC":
-        local_time = F.from_utc_timestamp("event_time", epoch_zone)
+    if rules.epoch_zone != "UTC":
+        local_time = F.from_utc_timestamp("event_time", rules.epoch_zone)
         as_written = F.when(F.col("stream") == DRIVER, F.col("event_time"))
         described = described.withColumn("event_time", as_written.otherwise(local_time))
-    bucket = clock.bucket_start("event_time", bucket_seconds)
+    bucket = clock.bucket_start("event_time", rules.window_seconds)
     described = described.withColumns({"bucket_start": bucket, **_details()})
     return described.drop(*_picked_members(), *_typed_members())
 

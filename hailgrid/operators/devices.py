@@ -33,17 +33,17 @@ def zone_corrected_supply(driver_events: DataFrame) -> DataFrame:
     """The keys whose supply changes when the clocks with a "zone" verdict are set right."""
     needed = ("sender_id", "message_id", "event_time", "offset", "vehicle_model", "lat", "lng")
     reports = cut_lineage(_with_offset(driver_events).select(*needed, "kind"))
-    zone = F.round(F.col("median_offset") / ZONE_STEP_SECONDS).cast("bigint") * ZONE_STEP_SECONDS
-    zones = _judged_clocks(reports).where("verdict = 'zone'").select("sender_id", zone.alias("zone"))
-    true_time = clock.plus_seconds("event_time", -or_zero("zone"))
-    entries = F.stack(
-        F.lit(2),
-        *(clock.bucket_start("event_time"), F.lit(1), F.lit(0)),
-        *(clock.bucket_start(true_time), F.lit(0), F.lit(1)),
-    )
+    zone = f"bigint(round(median_offset / {ZONE_STEP_SECONDS})) * {ZONE_STEP_SECONDS} AS zone"
+    zones = _judged_clocks(reports).where("verdict = 'zone'").selectExpr("sender_id", zone)
+    buckets = {
+        "as_written": clock.bucket_start("event_time"),
+        "set_right": clock.bucket_start(clock.plus_seconds("event_time", -or_zero("zone"))),
+    }
+    both = "stack(2, as_written, 1, 0, set_right, 0, 1) AS (bucket_start, supply, corrected_supply)"
     return (
         join_skewed(decode.counted(reports), zones, ["sender_id"], "left")
-        .select("cell", "vehicle_model", entries.alias("bucket_start", "supply", "corrected_supply"))
+        .withColumns(buckets)
+        .selectExpr("cell", "vehicle_model", both)
         .groupBy(*KEY)
         .agg(*sums("supply", "corrected_supply"))
         .where("supply != corrected_supply")

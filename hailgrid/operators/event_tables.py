@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import archive_paths, clock, s2
 from hailgrid.functions.canonical_json import canonical_json
+from hailgrid.options import EventRules
 
 
 def typed_events(events: DataFrame) -> DataFrame:
     """The events of all streams in one flat shape."""
     return s2.with_cell(events).select(
-        *("stream", "message_id", "publish_time", "sender_id", "event_id", "event_time"),
-        *("bucket_start", "vehicle_model", "lat", "lng"),
+        "stream",
+        "message_id",
+        "publish_time",
+        "sender_id",
+        "event_id",
+        "event_time",
+        "bucket_start",
+        "vehicle_model",
+        "lat",
+        "lng",
         s2.cell_id("cell").alias("cell_id"),
         "kind",
     )
 
 
-def canonical_events(archivable: DataFrame) -> DataFrame:
+def canonical_events(archivable: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """Each message once, as the archive stores it and with the folder that it goes to."""
-    folder = archive_paths.folder_path().alias("archive_folder")
+    folder = archive_paths.folder_path(rules.archive_folders).alias("archive_folder")
     messages = archivable.select("stream", "message_id", folder, "payload").distinct()
     return messages.withColumn("event_json", canonical_json("payload")).drop("payload")
 

@@ -40,7 +40,8 @@ def nearest_free_driver(
         F.round(1000 * F.col("distance_m")).alias("millimetres"),
         F.col("point.message_id").alias("driver_message_id"),
         F.col("point.sender_id").alias("driver_id"),
-        *("distance_m", "age_seconds"),
+        "distance_m",
+        "age_seconds",
     )
     candidates = (
         _close_pairs(opens, reports, metres, seconds, box_reports)
@@ -85,7 +86,8 @@ def _close_pairs(
     searches = _first_searches(opens, metres, seconds, edge)
     pairs = []
     while True:
-        boxed = reports.withColumns({"outer": _box(outer_edge, seconds), "box": _box(edge, seconds)})
+        boxes = {"outer": _box(outer_edge, seconds), "box": _box(edge, seconds)}
+        boxed = reports.withColumns(boxes)
         is_crowded = (F.col("reports") > box_reports) & (_distance("low", "high") > _TIE_METRES)
         visits = cut_lineage(
             _promising_boxes(searches, boxed, seconds).select(

@@ -42,7 +42,8 @@ def shortage_regions(usable: DataFrame, tile_levels: Sequence[int] = TILE_LEVELS
         "bucket_date",
         s2.cell_id("cell").alias("cell_id"),
         s2.cell_id("region").alias("region_id"),
-        *("region_cells", "region_shortage"),
+        "region_cells",
+        "region_shortage",
     )
 
 

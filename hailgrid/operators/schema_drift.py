@@ -49,8 +49,15 @@ def observed_schema(events: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
         .join(F.broadcast(three_streams), "stream")
-        .withColumn("share", F.col("event_count") / F.col("stream_events"))
-        .select("stream", "json_path", "json_type", "event_count", "share", "first_seen", "last_seen")
+        .selectExpr(
+            "stream",
+            "json_path",
+            "json_type",
+            "event_count",
+            "event_count / stream_events AS share",
+            "first_seen",
+            "last_seen",
+        )
     )
 
 

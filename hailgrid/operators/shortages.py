@@ -26,10 +26,13 @@ def hotspots(usable: DataFrame, places: int = 10) -> DataFrame:
         cells.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select(
-            *("bucket_date", "vehicle_model", "place"),
+            "bucket_date",
+            "vehicle_model",
+            "place",
             s2.cell_id("cell").alias("cell_id"),
             s2.token("cell").alias("cell_token"),
-            *("unmet_demand", "short_buckets"),
+            "unmet_demand",
+            "short_buckets",
         )
     )
 
@@ -52,7 +55,9 @@ def episodes(usable: DataFrame, least_buckets: int = 2) -> DataFrame:
             "vehicle_model",
             F.col("session_window.start").alias("episode_start"),
             F.col("session_window.end").alias("episode_end"),
-            *("bucket_count", "unmet_demand", "worst_bucket"),
+            "bucket_count",
+            "unmet_demand",
+            "worst_bucket",
         )
     )
 
@@ -73,7 +78,10 @@ def neighbour_supply(usable: DataFrame) -> DataFrame:
         )
         .select(
             s2.cell_id("cell").alias("cell_id"),
-            *("bucket_start", "vehicle_model", "shortage", "neighbour_spare"),
+            "bucket_start",
+            "vehicle_model",
+            "shortage",
+            "neighbour_spare",
             s2.cell_id("best.neighbour").alias("best_neighbour"),
             (comparable("neighbour_spare") >= comparable("shortage")).alias("coverable"),
         )
@@ -81,7 +89,11 @@ def neighbour_supply(usable: DataFrame) -> DataFrame:
 
 
 def model_substitution(usable: DataFrame) -> DataFrame:
-    """Per pair of models: how often one was wanted in vain where the other had free drivers."""
+    """Per pair of models: how often one was wanted in vain where the other had free drivers.
+
+    A cell has one row per model in a bucket however many events it saw, so the join there pairs
+    models and not events.
+    """
     rows = cut_lineage(usable.select(*KEY, ZERO, "supply").where(f"{ZERO} > 0 OR supply > 0"))
     place = ["cell", "bucket_start"]
     unserved = rows.where(f"{ZERO} > 0").selectExpr(

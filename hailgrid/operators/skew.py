@@ -11,6 +11,8 @@ from hailgrid.session import cut_lineage
 # A group with more rows than this is not sorted by a single task.
 HOT_GROUP_ROWS = 100_000
 
+_WRITE_SALTS = 8
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle. Large inputs pass without a shuffle."""
@@ -18,14 +20,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write that is partitioned by `columns`, so that it makes few files.
+
+    Spark merges small partitions and splits huge ones; a salt keeps those in between parallel.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {_WRITE_SALTS})"))
+    return salted.hint("rebalance", *columns, "_salt").drop("_salt")
+
+
 def join_skewed(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join on non-null `keys` in which Spark may split a hot key of `rows`.
+    """An equi-join in which Spark may split a hot key of `rows`.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
     which a side that was just aggregated by the keys does not. Joining on the keys as one struct
-    gives both sides a shuffle of their own.
+    gives both sides a shuffle of their own. It also makes null keys equal, so `other` should have
+    none.
     """
     packed = F.struct(*keys)
     other = other.withColumn("_key", packed).drop(*keys)
@@ -47,11 +59,11 @@ def with_sequence(
     """
     record = F.struct(*order, *carried)
     rows = cut_lineage(rows)
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).drop("count")
+    sizes = rows.groupBy(*keys).count()
+    hot_keys = cut_lineage(sizes.where(F.col("count") > hot_rows).drop("count"))
     if hot_keys.isEmpty():
         return _numbered(rows, keys, order, record)
 
-    hot_keys = cut_lineage(hot_keys)
     ranged = rows.join(hot_keys, list(keys), "left_semi").repartitionByRange(*keys, *order)
     sliced = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
     across = Window.partitionBy(*keys).orderBy("_slice")

@@ -16,6 +16,7 @@ from hailgrid.functions import s2
 from hailgrid.functions.columns import or_zero, sums
 from hailgrid.session import cut_lineage
 
+# A task holds about this many links between cells.
 BLOCK_LINKS = 1_000_000
 
 _NEGLIGIBLE_WALKERS = 1e-13
@@ -61,13 +62,17 @@ def _blocked_graph(
         .groupBy("cell")
         .agg(*sums("moves_out", "moves_in"), F.min("block").alias("block"))
     )
+    starts = cells.selectExpr("cell AS from_cell", "moves_out", "block AS from_block")
     weighted = (
-        links.join(cells.selectExpr("cell AS from_cell", "moves_out", "block AS start"), "from_cell")
+        links.join(starts, "from_cell")
         .join(cells.selectExpr("cell AS to_cell", "block AS to_block"), "to_cell")
         .selectExpr(
-            *("from_cell", "to_cell", "block", "to_block"),
+            "from_cell",
+            "to_cell",
+            "block",
+            "to_block",
             f"{follow}D * count / moves_out AS chance",
-            "block = start AND block <=> to_block AS is_inner",
+            "block = from_block AND block <=> to_block AS is_inner",
         )
     )
     return cells, cut_lineage(weighted)

@@ -87,10 +87,14 @@ def late_corrections(appended: DataFrame, ratio_store: DataFrame) -> DataFrame:
     )
     on_time = F.col("on_time")
     return with_demand_supply(with_ratio(keys, ratio_store)).select(
-        *(*REPORT_KEY, "late_events", "corrections", "last_correction"),
+        *REPORT_KEY,
+        "late_events",
+        "corrections",
+        "last_correction",
         demand(on_time[TRIPS], on_time[ZERO]).alias("demand_on_time"),
         on_time[FREE].alias("supply_on_time"),
-        *("demand", "supply"),
+        "demand",
+        "supply",
     )
 
 

@@ -1,4 +1,4 @@
-"""Launch options of the jobs that read the feeds. Each is checked when it is made."""
+"""Launch options of the jobs. Each is checked when it is made."""
 
 import re
 import zoneinfo
@@ -11,19 +11,22 @@ from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS
 _FIXED_ZONE = re.compile(r"UTC|[+-](0\d|1[0-7]):[0-5]\d")
 
 
+def _require_positive(name: str, value: object) -> None:
+    if isinstance(value, bool) or not isinstance(value, int) or value <= 0:
+        raise ValueError(f"{name} must be a positive whole number, not {value!r}")
+
+
 @dataclass(frozen=True)
 class Feed:
     """One stream's source: a path for a file format, a topic for `kafka`.
 
-    `event_type` and `archive_folder` take the place of the stream's usual ones.
+    Files hold the message columns, except for `text`, where each line is one payload.
     """
 
     stream: str
     source: str
     format: str = "parquet"
     reader_options: Mapping[str, str] = field(default_factory=dict)
-    event_type: str | None = None
-    archive_folder: str | None = None
 
     def __post_init__(self):
         if self.stream not in STREAMS:
@@ -62,26 +65,44 @@ class Pacing:
 
 
 @dataclass(frozen=True)
-class JobOptions:
-    """The feeds of a job and how their clocks are read.
+class EventRules:
+    """How payloads are read as events, and where the archive keeps them.
 
     `window_seconds` is the length of both buckets and publish windows. `epoch_zone` is the zone
     in which the epoch clocks of passengers and trips are read; driver clocks stay as written.
+    A stream that `event_types` or `archive_folders` leaves out keeps its usual value.
     """
 
-    feeds: tuple[Feed, ...]
     window_seconds: int = BUCKET_SECONDS
     epoch_zone: str = "UTC"
-    pacing: Pacing = Pacing()
+    event_types: Mapping[str, str] = field(default_factory=dict, hash=False)
+    archive_folders: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self):
-        streams = [feed.stream for feed in self.feeds]
-        if not streams or len(set(streams)) < len(streams):
-            raise ValueError("a job needs at least one source and takes at most one per stream")
         _require_positive("window_seconds", self.window_seconds)
         zone = self.epoch_zone
         if not _FIXED_ZONE.fullmatch(zone) and zone not in zoneinfo.available_timezones():
             raise ValueError(f"epoch_zone must be a zone name or like +05:30, not {zone!r}")
+        for name, usual in (("event_types", EVENT_TYPES), ("archive_folders", ARCHIVE_FOLDERS)):
+            values = {**usual, **getattr(self, name)}
+            different_texts = set(filter(None, values.values()))
+            if not len(values) == len(different_texts) == len(STREAMS):
+                raise ValueError(f"{name} takes a different text for each of {STREAMS}")
+            object.__setattr__(self, name, values)
+
+
+@dataclass(frozen=True)
+class JobOptions:
+    """The feeds of a job, how their messages are read, and at what pace."""
+
+    feeds: tuple[Feed, ...]
+    rules: EventRules = EventRules()
+    pacing: Pacing = Pacing()
+
+    def __post_init__(self):
+        streams = [feed.stream for feed in self.feeds]
+        if not streams or len(set(streams)) < len(streams):
+            raise ValueError("a job needs at least one source and takes at most one per stream")
 
     def reading(self, *streams: str) -> "JobOptions":
         """The same options for exactly these streams, all of which must have a source."""
@@ -90,15 +111,6 @@ class JobOptions:
             raise ValueError(f"no source is given for: {', '.join(missing)}")
         return replace(self, feeds=tuple(feeds[stream] for stream in streams))
 
-    @property
-    def event_types(self) -> dict[str, str]:
-        return EVENT_TYPES | {f.stream: f.event_type for f in self.feeds if f.event_type}
-
-    @property
-    def archive_folders(self) -> dict[str, str]:
-        chosen = {f.stream: f.archive_folder.strip("/") for f in self.feeds if f.archive_folder}
-        return ARCHIVE_FOLDERS | chosen
-
 
 @dataclass(frozen=True)
 class Stores:
@@ -123,8 +135,3 @@ class Stores:
             _require_positive("events_per_file", self.events_per_file)
         if self.totals is not None and self.totals == self.history:
             raise ValueError("totals and history must be different tables")
-
-
-def _require_positive(name: str, value: object) -> None:
-    if isinstance(value, bool) or not isinstance(value, int) or value <= 0:
-        raise ValueError(f"{name} must be a positive whole number, not {value!r}")

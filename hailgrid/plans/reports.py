@@ -32,7 +32,8 @@ def hourly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals have no row for a quiet bucket, but charts and forecasts need its zero.
     """
     grid = dashboards.hourly_grid(Dataset(spark, data_dir).usable_totals())
-    return publish(grid, scratch_path(spark, "hourly-grid"), ["bucket_date"]).drop("bucket_date")
+    stored = publish(grid, scratch_path(spark, "hourly-grid"), ["bucket_date"], gather=False)
+    return stored.drop("bucket_date")
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hailgrid.functions import clock
 from hailgrid.jobs import totals
 from hailgrid.jobs.ratios import update_store
 from hailgrid.operators import counts, decode, ratios, repairs, version_audits, versions
+from hailgrid.options import EventRules
 from hailgrid.schemas import COUNT_OF_KIND, COUNTS, KEY, MEASURES, STORED_KEY
 from hailgrid.session import cut_lineage, scratch_path
 from hailgrid.sinks.table import publish
@@ -17,14 +18,16 @@ from hailgrid.sources.dataset import Dataset
 DEFAULT_MOMENT = 1_740_729_600_000_000
 
 
-def demand_supply_batch(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
+def demand_supply_batch(
+    spark: SparkSession, data_dir: str, rules: EventRules = EventRules()
+) -> DataFrame:
     """Count all messages into a new totals table, with one row per cell, bucket and model.
 
     Supply is the number of free reports. Demand is the trip requests plus the app opens without a
-    vehicle, weighted by the cell's ratio. `choices` are fields of `JobOptions`.
+    vehicle, weighted by the cell's ratio.
     """
     data = Dataset(spark, data_dir)
-    decoded = totals.read_decoded(spark, data.options(**choices))
+    decoded = totals.read_decoded(spark, data.options(rules))
     stored = totals.write_totals(decoded, data.ratios(), scratch_path(spark, "totals"))
     return stored.drop("insertion_time")
 
@@ -34,7 +37,7 @@ def demand_supply_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The zone lines the feeds up where the drivers' devices write local time.
     """
-    return demand_supply_batch(spark, data_dir, window_seconds=10, epoch_zone="+05:30")
+    return demand_supply_batch(spark, data_dir, EventRules(window_seconds=10, epoch_zone="+05:30"))
 
 
 def joined_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:

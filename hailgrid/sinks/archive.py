@@ -1,8 +1,10 @@
 """Writing the archive: numbered JSON array files by stream, vehicle model and bucket."""
 
+import json
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -10,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions import archive_paths
+from hailgrid.functions import archive_paths, canonical_json
 from hailgrid.functions.arrow_rows import map_rows
-from hailgrid.functions.canonical_json import canonical_json
 from hailgrid.operators.skew import join_skewed
 from hailgrid.schemas import ARCHIVE_FOLDERS
 from hailgrid.session import task_count
@@ -29,7 +30,7 @@ _MANIFEST_SCHEMA = (
     "stream string, vehicle_model string, bucket_start timestamp, publish_window timestamp, "
     "shard bigint, file_path string, event_count bigint"
 )
-_EVENTS_PER_WRITE = 256
+_EVENTS_PER_PIECE = 1024
 
 
 class ArchiveWriter:
@@ -51,7 +52,7 @@ class ArchiveWriter:
         self.spark = spark
         self.root = root
         self.events_per_file = events_per_file
-        self._folder = archive_paths.folder_path(folders=folders)
+        self._folder = archive_paths.folder_path(folders)
         self._manifest = Table(spark, manifest_path, _MANIFEST_SCHEMA)
 
     def flush(self, events: DataFrame, number: int) -> None:
@@ -77,28 +78,27 @@ class ArchiveWriter:
     def write_files(self, events: DataFrame, number: int) -> None:
         """Write those of the files reserved for `events` that are missing.
 
-        Events are rendered before the shuffle, where a hot group is still spread over all tasks.
-        They are then sorted behind their file's name, so a task only streams bytes to each file
-        and never holds one in memory.
+        Events are rendered and joined into pieces before the shuffle, where a hot group is still
+        spread over all tasks. The pieces are then sorted behind their file's name, so a task only
+        streams bytes to each file and never holds one in memory.
         """
         tree = FileTree(self.root)
 
-        def write(lines: Iterator[tuple]) -> Iterator[tuple]:
-            for _, group in groupby(lines, key=itemgetter(0)):
+        def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, group in groupby(rows, key=itemgetter(0)):
                 texts = map(itemgetter(1), group)
-                path, first_event = next(texts).decode(), next(texts, None)
-                if first_event:
-                    yield (tree.create(path, _json_array(first_event, texts)),)
+                path, first_piece = next(texts).decode(), next(texts, None)
+                if first_piece:
+                    yield (tree.create(path, _json_array(first_piece, texts)),)
 
         file = F.concat_ws(" ", F.unix_seconds("publish_window"), "shard", "stream", self._folder)
-        names = self._manifest.read_write(number).select(file, F.lit(False), "file_path")
-        contents = self._with_shard(events).select(file, F.lit(True), canonical_json("payload"))
+        payloads = self._with_shard(events).select(file.alias("file"), "payload")
+        pieces = map_rows(payloads, _pieces, "file string, is_piece boolean, text string")
         lines = (
-            contents.union(names)
-            .toDF("file", "is_event", "text")
+            pieces.union(self._manifest.read_write(number).select(file, F.lit(False), "file_path"))
             .repartition(task_count(self.spark), "file")
-            .sortWithinPartitions("file", "is_event")
-            .selectExpr("CAST(file AS binary)", "CAST(text AS binary)")
+            .sortWithinPartitions("file", "is_piece")
+            .selectExpr("file", "CAST(text AS binary)")
         )
         written = map_rows(lines, write, "is_new boolean").where("is_new").count()
         log.info("added %d files to %s", written, self.root)
@@ -160,9 +160,18 @@ def _highest_number(root: str, folder: str) -> Column:
     return F.arrow_udf(look_up, "bigint").asNondeterministic()(folder)
 
 
-def _json_array(first: bytes, others: Iterator[bytes]) -> Iterable[bytes]:
-    """A JSON array with one element per line, in pieces."""
+def _pieces(payloads: Iterator[tuple]) -> Iterator[tuple]:
+    """Render payloads some at a time, and join those of one file with a line for each."""
+    while some := list(islice(payloads, _EVENTS_PER_PIECE)):
+        lines = defaultdict(list)
+        for file, payload in some:
+            lines[file].append(canonical_json.render(json.loads(payload)))
+        for file, texts in lines.items():
+            yield file, True, ",\n".join(texts)
+
+
+def _json_array(first: bytes, others: Iterator[bytes]) -> Iterator[bytes]:
     yield b"[\n" + first
-    while some := list(islice(others, _EVENTS_PER_WRITE)):
-        yield b",\n" + b",\n".join(some)
+    for piece in others:
+        yield b",\n" + piece
     yield b"\n]\n"

@@ -93,9 +93,10 @@ class UpsertTable(KeyedTable):
         self.append(rows.withColumn("batch", F.lit(number).cast("bigint")), number)
 
     def current(self) -> DataFrame:
-        has_one_write = len(self.writes(before=(end := self.last_number() + 1))) <= 1
-        rows = self.read(before=end)
-        return rows.drop("batch") if has_one_write else self._newest(rows)
+        """The newest row of every key."""
+        if self.last_number() <= 0:
+            return self.read(before=1).drop("batch")
+        return self._newest(self.read())
 
     def running_sums(self, increments: DataFrame, summed: Sequence[str], number: int) -> DataFrame:
         """`increments`, one row per key, plus the `summed` columns stored before this batch."""

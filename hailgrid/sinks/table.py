@@ -2,8 +2,8 @@
 
 Spark's own save modes are unsafe for a job that may be restarted: `append` doubles a repeated
 batch, and `overwrite` deletes the old rows before the new ones exist. Here every write goes to a
-new folder, `write=<number>.<mode>.<label>.<random>`, and counts once Spark has put its `_SUCCESS`
-marker there. Nothing is renamed or deleted, so this also holds on object stores.
+new folder, `write=<order>.<mode>.<number>.<label>.<random>`, and counts once Spark has put its
+`_SUCCESS` marker there. Nothing stored is renamed or deleted, so this also holds on object stores.
 """
 
 import datetime
@@ -16,19 +16,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hailgrid.operators.skew import gathered_by
 from hailgrid.schemas import empty
 from hailgrid.sources import hadoop
 
 log = logging.getLogger(__name__)
 
+# A partition that more batches than this have added to is rewritten as one folder.
+MOST_FOLDERS = 64
+
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_WRITE_FOLDER = re.compile(rf"write=(\d+)\.([a-z]+)\.({_LABEL.pattern})\.[0-9a-f]+")
+_WRITE_FOLDER = re.compile(rf"write=(\d+)\.([a-z]+)\.(\d+)\.({_LABEL.pattern})\.[0-9a-f]+")
 
 
 class Write(NamedTuple):
     """One finished write. `partitions` are its top folders, or "" if it is not split."""
 
+    order: int
     number: int
     label: str
     path: str
@@ -41,6 +46,7 @@ class Table:
 
     A streaming job numbers its writes by batch. A write whose number and label are already there
     is skipped, which makes a replayed batch harmless. Without a number, a write takes the next.
+    Rows are shuffled into their partitions, unless the caller has done so and turns `gather` off.
     """
 
     def __init__(
@@ -49,17 +55,24 @@ class Table:
         path: str,
         schema: str | None = None,
         partition_by: Sequence[str] = (),
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames() if schema else ["*"]
         self.partition_by = tuple(partition_by)
+        self.gather = gather
         self._finished: dict[str, Write] = {}
 
     def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
-        """Add `rows` to the table."""
+        """Add `rows` to the table, and keep its partitions quick to read."""
         self._write(rows, _APPEND, number, label)
+        folders = self._live_folders() if self.partition_by else {}
+        crowded = [paths for name, paths in folders.items() if name and len(paths) > MOST_FOLDERS]
+        if crowded:
+            merged = self._load([path for paths in crowded for path in paths])
+            self.replace_partitions(merged, self.last_number(), label="merged")
 
     def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Make `rows` the whole table. Readers see the old rows until all new ones are there."""
@@ -114,16 +127,16 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, number: int | None, label: str) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, _ and - only, not {label!r}")
+        done = [(write.number, write.label) for write in self.writes()]
         if number is None:
-            number = self.last_number() + 1
-        elif self.has(number, label):
+            number = max(done)[0] + 1 if done else 0
+        elif (number, label) in done:
             log.info("%s already holds write %d, which is skipped", self.path, number)
             return
         rows = rows.selectExpr(*self.columns)
-        if self.partition_by:
-            # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"{self.path}/write={number}.{mode}.{label}.{uuid.uuid4().hex}"
+        if self.partition_by and self.gather:
+            rows = gathered_by(rows, self.partition_by)
+        folder = f"{self.path}/write={len(done)}.{mode}.{number}.{label}.{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
         log.info("wrote %s", folder)
@@ -133,9 +146,9 @@ class Table:
         children = hadoop.child_names(self.spark, f"{self.path}/{name}") if match else []
         if "_SUCCESS" not in children:
             return None
-        number, mode, label = match.groups()
+        order, mode, number, label = match.groups()
         partitions = tuple(child for child in children if "=" in child) or ("",)
-        return Write(int(number), label, f"{self.path}/{name}", mode, partitions)
+        return Write(int(order), int(number), label, f"{self.path}/{name}", mode, partitions)
 
     def _live_folders(self, before: int | None = None) -> dict[str, list[str]]:
         """For each partition, the folders that hold its rows."""
@@ -158,9 +171,11 @@ class Table:
         return reader.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as stored."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    table = Table(rows.sparkSession, path, schema, partition_by)
+    table = Table(rows.sparkSession, path, schema, partition_by, gather)
     table.replace(rows)
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators import decode, versions
-from hailgrid.options import Feed, JobOptions
+from hailgrid.options import EventRules, Feed, JobOptions
 from hailgrid.schemas import STREAMS
 from hailgrid.session import configure, scratch_path
 from hailgrid.sinks.archive import write_tree
@@ -20,9 +20,9 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def options(self, **choices) -> JobOptions:
+    def options(self, rules: EventRules = EventRules()) -> JobOptions:
         """Job options that read this folder's feeds."""
-        return JobOptions(tuple(Feed(s, self.path(f"{s}_messages")) for s in STREAMS), **choices)
+        return JobOptions(tuple(Feed(s, self.path(f"{s}_messages")) for s in STREAMS), rules)
 
     def messages(self, *streams: str) -> DataFrame:
         """The raw messages of some streams, or of all."""

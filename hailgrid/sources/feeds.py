@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hailgrid.operators.skew import spread
 from hailgrid.options import Feed
@@ -45,10 +46,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _load(reader, feed: Feed, source: str) -> DataFrame:
+def from_text_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text files as messages without a sender, published when their file was written.
+
+    Equal lines of one file get one id, like a redelivery.
+    """
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.lit(None).cast("bigint").alias("sender_id"),
+        F.make_valid_utf8("value").alias("payload"),
+    )
+
+
+def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, source: str) -> DataFrame:
     reader = reader.format(feed.format).options(**feed.reader_options)
     if feed.format == "kafka":
         messages = from_kafka_records(reader.option("subscribe", source).load())
+    elif feed.format == "text":
+        messages = from_text_lines(reader.load(source))
     else:
         messages = reader.schema(MESSAGE_SCHEMA).load(source)
     return messages.selectExpr(f"'{feed.stream}' AS stream", *MESSAGE_COLUMNS)

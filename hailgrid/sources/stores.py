@@ -1,4 +1,8 @@
-"""The stored tables, read with a check of their schema."""
+"""The stored tables, read with a check of their schema.
+
+A table is given by the path of plain Parquet files or of a job's output, or as `table:<name>` for
+one in the session's catalog, which reaches any warehouse that Spark is connected to.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +11,8 @@ from hailgrid.operators.skew import spread
 from hailgrid.schemas import ARCHIVE_SCHEMA, RATIO_SCHEMA, VERSION_SCHEMA, checked, empty
 from hailgrid.sinks.table import Table
 
+_CATALOG_PREFIX = "table:"
+
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """An append-only totals table."""
@@ -24,7 +30,9 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A plain Parquet table or one that a job has written. It must have the `schema`'s columns."""
+    """Any stored table, which must have the columns of the DDL `schema`."""
+    if path.startswith(_CATALOG_PREFIX):
+        return checked(spark.table(path.removeprefix(_CATALOG_PREFIX)), schema)
     table = Table(spark, path)
     if not table.writes():
         return checked(spark.read.parquet(path), schema)

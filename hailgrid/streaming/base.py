@@ -78,7 +78,9 @@ class FeedJob(ABC):
         """What the job has to show so far, read from its tables."""
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return decode.decode(messages if messages.isStreaming else spread(messages), self.options)
+        if not messages.isStreaming:
+            messages = spread(messages)
+        return decode.decode(messages, self.options.rules)
 
     def ratio_store(self) -> DataFrame:
         """The ratio store as it is now, so a running job picks up changes with its next batch."""
@@ -169,7 +171,7 @@ class WindowedJob(FeedJob):
         return self._window_of(reached.agg(F.min("second") - pacing.disorder_seconds).first()[0])
 
     def _window_of(self, second: int | None) -> int | None:
-        return None if second is None else second - second % self.options.window_seconds
+        return None if second is None else second - second % self.options.rules.window_seconds
 
     def _finish_final_flush(self) -> None:
         """An odd write says that all waiting messages are due; this also completes a broken try."""

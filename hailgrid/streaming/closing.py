@@ -99,7 +99,7 @@ class WindowIncrementJob(StatefulJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         disorder = f"{self.options.pacing.disorder_seconds} seconds"
         counted = decode.counted(self.decode(messages.withWatermark("publish_time", disorder)))
-        window = F.window("publish_time", f"{self.options.window_seconds} seconds")
+        window = F.window("publish_time", f"{self.options.rules.window_seconds} seconds")
         return counts.count_events(counted, window).withColumns(
             {"publish_window": F.col("window.start"), "cell_id": s2.cell_id("cell")}
         )

@@ -75,7 +75,7 @@ class SlidingDemandJob(FeedJob):
         return UpsertTable(self.spark, self.path("spans"), schema, key, "span_date")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        step = self.options.window_seconds
+        step = self.options.rules.window_seconds
         span = F.window("bucket_start", f"{self.span_buckets * step} seconds", f"{step} seconds")
         # Events are counted per bucket first, so it is the counts that are copied into each span.
         increments = (

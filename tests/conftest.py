@@ -10,6 +10,9 @@ from tests.support import awkward, rows
 # Far from UTC, so that any use of the machine's own zone shows.
 MACHINE_ZONE = "Asia/Kathmandu"
 
+# The tests' jobs are too short to repay the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

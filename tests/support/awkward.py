@@ -14,19 +14,19 @@ START = 1_740_785_400
 TOWNS = (rows.HERE, (0.5, 45.0), (35.26439, 45.0), (-16.5, 179.999), (40.758, -73.9855))
 MODELS = (1, 1, 1, 1, "1", 2, 2, 0, "", "van", "éco", "_a b", "a/b", "..", "🚕")
 
-# JSON spellings that take the place of any member.
-ODD_VALUES = (
-    *("null", "true", "false", "0", "-0", "0.0", "1", "1.0", "-1", "1.5", "1e2", "1e999"),
-    *("123456789012345678901234567890", '""', '" "', '"1"', '"1.0"', '"7.5"', '"1e1"', '" 7.5"'),
-    *('"7,5"', '"+7"', '".5"', '"07"', '"7d"', '"7\\n"', '"NaN"', '"Infinity"', '"F"', '"f"'),
-    *('"true"', '"false"', '"null"', '"[]"', '"a \\"b\\": 1"', "[]", "{}", "[null]", '[1, "a", [{}]]'),
-    *('{"lat": 1}', '{"lat": 1, "lng": "2"}', '[{"lat": 95.5, "lng": 200.25}]', '{"a.b": {"é": 1}}'),
-    *('"2025-02-30T10:00:00Z"', '"2025-03-01T24:00:00Z"', '"2025-03-01T10:00:60Z"'),
-    *('"2025-03-01T10:00:00.5Z"', '"2025-3-1T10:00:00Z"', '"2025-03-01T10:00:00+00:00"'),
-    *('"1969-12-31T23:59:59Z"', '"1970-01-01T00:00:00Z"', '"2200-12-31T23:59:59Z"'),
-    *('"2201-01-01T00:00:00Z"', "7289654399999", "7289654400000", '"7289654399999999999"'),
-    *("7289654400000000000", "1.7407854e12", '"1.7407854e18"', "1740785400000.5"),
-)
+# JSON spellings that take the place of any member, separated by bars.
+ODD_VALUES = r"""
+    null | true | false | 0 | -0 | 0.0 | 1 | 1.0 | -1 | 1.5 | 1e2 | 1e999 |
+    123456789012345678901234567890 | "" | " " | "1" | "1.0" | "7.5" | "1e1" | " 7.5" | "7,5" |
+    "+7" | ".5" | "07" | "7d" | "7\n" | "NaN" | "Infinity" | "F" | "f" | "true" | "false" |
+    "null" | "[]" | "a \"b\": 1" | [] | {} | [null] | [1, "a", [{}]] | {"lat": 1} |
+    {"lat": 1, "lng": "2"} | [{"lat": 95.5, "lng": 200.25}] | {"a.b": {"é": 1}} |
+    "2025-02-30T10:00:00Z" | "2025-03-01T24:00:00Z" | "2025-03-01T10:00:60Z" |
+    "2025-03-01T10:00:00.5Z" | "2025-3-1T10:00:00Z" | "2025-03-01T10:00:00+00:00" |
+    "1969-12-31T23:59:59Z" | "1970-01-01T00:00:00Z" | "2200-12-31T23:59:59Z" |
+    "2201-01-01T00:00:00Z" | 7289654399999 | 7289654400000 | "7289654399999999999" |
+    7289654400000000000 | 1.7407854e12 | "1.7407854e18" | 1740785400000.5
+""".split("|")
 _EVENT_BUILDERS = {
     "driver": rows.driver_event,
     "passenger": rows.passenger_event,
@@ -38,7 +38,7 @@ def tables(seed=7):
     """The rows of all six tables."""
     chance = random.Random(seed)
     sizes = {"driver": 900, "passenger": 500, "trip": 250}
-    feeds = {f"{stream}_messages": _messages(chance, stream, size) for stream, size in sizes.items()}
+    feeds = {f"{stream}_messages": _messages(chance, stream, sizes[stream]) for stream in STREAMS}
     cells = sorted({plain.cell_id(*_place(chance)) for _ in range(300)})
     return feeds | {
         "cell_ratios": _ratios(chance, cells),
@@ -101,7 +101,8 @@ def _messages(chance, stream, count):
     for message_id in chance.sample(range(-50, 5000), count):
         day = chance.choice([0, 0, 0, 1, 2])
         # The trip feed is silent during the last of the three bursts.
-        second = START + 86_400 * (day % 2 if stream == "trip" else day) + 10 * chance.randrange(360)
+        day = day % 2 if stream == "trip" else day
+        second = START + 86_400 * day + 10 * chance.randrange(360)
         sender = chance.choice([None, 0, 0, 0, *range(1, 8)])
         shape = stream if chance.random() < 0.97 else chance.choice(STREAMS)
         text = payload(chance, shape, second, flaw_share=0.3)
@@ -160,7 +161,7 @@ def _archive(chance):
         time = chance.choice([rows.time_path(bucket)] * 30 + ["2025/02/30/10-00-00"])
         for _ in range(chance.choice([1, 1, 1, 3])):
             folder = chance.choice([f"{model}/{time}"] * 12 + [f"{time}/{model}"] * 7 + [time])
-            name = chance.choice(["00", "01", "02", "03", "04", "07", "007", "98", "99", "100", "5"])
+            name = chance.choice("00 01 02 03 04 07 007 98 99 100 5".split())
             files[f"{stream}-events/{folder}/{name}.json"] = text
     files["notes.txt"] = files[f"restore/trip-events/1/{rows.time_path(START)}/00.json"] = "[]"
     return [(path, START + chance.randrange(9000), text) for path, text in files.items()]

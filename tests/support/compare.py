@@ -14,7 +14,7 @@ from tests.support.rows import TABLE_SCHEMAS
 def tuples(result):
     """The rows of a DataFrame or an Arrow table in a fixed order, with naive UTC times."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = (tuple(map(_naive, row)) for row in zip(*(column.to_pylist() for column in table.columns)))
+    rows = zip(*(map(_naive, column.to_pylist()) for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -37,7 +37,7 @@ def assert_matches_statement(result, folder, name):
     exact = [name for name in expected.column_names if name not in doubles]
     order = [(name, "ascending") for name in exact + doubles]
     result, expected = result.cast(expected.schema).sort_by(order), expected.sort_by(order)
-    for row, expected_row in zip(*(table.select(exact).to_pylist() for table in (result, expected))):
+    for row, expected_row in zip(*(t.select(exact).to_pylist() for t in (result, expected))):
         assert row == expected_row
     for name in doubles:
         assert result[name].is_null().equals(expected[name].is_null()), name

@@ -22,7 +22,7 @@ def files_frame(spark, texts):
 
 
 def trip_frame(spark, messages):
-    frame = rows.frame(spark, [("trip", *row) for row in messages], f"stream string, {MESSAGE_SCHEMA}")
+    frame = rows.frame(spark, messages, MESSAGE_SCHEMA).selectExpr("'trip' AS stream", "*")
     return decode.archivable(decode.decode(frame))
 
 
@@ -61,7 +61,7 @@ def test_numbers_go_on_after_the_highest_and_a_repeated_flush_adds_nothing(spark
 
 def test_a_large_group_can_be_split_into_several_files(spark, tmp_path):
     messages = [message(n, trip_event(id=n, model=1 if n else 2)) for n in range(301)]
-    writer = ArchiveWriter(spark, f"{tmp_path}/archive", f"{tmp_path}/manifest", events_per_file=100)
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", events_per_file=100)
     writer.flush(trip_frame(spark, messages), 0)
     files = {path: json.loads(text) for path, text in rows.tree_texts(writer.root).items()}
     assert sorted(event["id"] for events in files.values() for event in events) == list(range(301))
@@ -82,7 +82,7 @@ def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):
     assert ("a/../../00.json", True) in tree.entries("a", recursive=True)
 
 
-def test_migration_resumes_keeps_every_text_and_then_finds_nothing_to_do(spark, tmp_path, monkeypatch):
+def test_migration_resumes_keeps_every_text_and_then_finds_nothing(spark, tmp_path, monkeypatch):
     texts = {
         f"trip-events/1/{TIME}/04.json": "current",
         f"trip-events/{TIME}/1/100.json": "second",
@@ -91,7 +91,7 @@ def test_migration_resumes_keeps_every_text_and_then_finds_nothing_to_do(spark,
     }
     files = files_frame(spark, texts)
     with monkeypatch.context() as patch:
-        patch.setattr(archive_jobs, "write_tree", lambda rows, root: write_tree(rows.limit(2), root))
+        patch.setattr(archive_jobs, "write_tree", lambda some, to: write_tree(some.limit(2), to))
         archive_jobs.migrate(files, f"{tmp_path}/once")
     archive_jobs.migrate(files, f"{tmp_path}/once")
     assert rows.tree_texts(tmp_path / "once" / "tree") == {

@@ -42,7 +42,7 @@ def test_compacting_keeps_every_current_row_and_then_removes_nothing(spark, data
     assert all(before == after for _, before, after, *_ in tuples(report))
 
 
-def test_restating_appends_versions_with_the_same_counts_and_then_finds_nothing(spark, data, tmp_path):
+def test_restating_appends_the_same_counts_and_then_finds_nothing(spark, data, tmp_path):
     table = VersionTable(spark, str(tmp_path), data.versions())
     counts_before = tuples(table.current().select(*STORED_KEY, *COUNTS))
     restated = totals.restate(table, data.ratios()).count()

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from hailgrid import cli
-from hailgrid.schemas import MESSAGE_COLUMNS
+from hailgrid.schemas import MESSAGE_COLUMNS, STREAMS
 from hailgrid.sources.stores import read_ratios, read_versions
 from tests.support import rows
 from tests.support.compare import tuples
@@ -22,7 +22,7 @@ def run(spark, tmp_path):
         trip_messages=[message(1, trip_event(T0 + 25)), message(2, trip_event(type="booked"))],
         cell_ratios=[(1, CELL, 0.5)],
     )
-    sources = " ".join(f"--{s}-source @/{s}_messages.parquet" for s in ("driver", "passenger", "trip"))
+    sources = " ".join(f"--{s}-source @/{s}_messages.parquet" for s in STREAMS)
     return lambda line: cli.main(line.replace("FEEDS", sources).replace("@", str(tmp_path)).split())
 
 
@@ -31,13 +31,15 @@ def demand_in(spark, tmp_path):
     return lambda name: tuples(read_versions(spark, f"{tmp_path}/{name}")["bucket_label", "demand"])
 
 
-def test_the_main_job_takes_all_its_options(run, demand_in, tmp_path):
-    run(
-        "stream FEEDS --folder @/job --ratios @/cell_ratios.parquet --totals @/totals "
-        "--history @/count_versions.parquet --archive-root @/raw --trip-folder bookings "
+def test_the_main_job_and_a_replay_take_the_same_rules(run, demand_in, tmp_path):
+    shared = (
+        "--ratios @/cell_ratios.parquet --archive-root @/raw --trip-folder bookings "
         "--trip-type booked --window-seconds 10 --epoch-zone +05:30"
     )
-    assert demand_in("totals") == [("04-03-2025 15:30:00", 1.0), ("04-03-2025 15:30:20", 0.5)]
+    run(f"stream FEEDS --folder @/job --totals @/new --history @/count_versions.parquet {shared}")
+    run(f"replay-archive --output @/replay {shared}")
+    assert demand_in("new") == [("04-03-2025 15:30:00", 1.0), ("04-03-2025 15:30:20", 0.5)]
+    assert demand_in("replay/totals") == demand_in("new")
     assert sorted(rows.tree_texts(tmp_path / "raw")) == [
         "bookings/1/2025/03/04/15-30-00/00.json",
         "passenger-events/1/2025/03/04/15-30-20/00.json",
@@ -57,17 +59,16 @@ def test_the_upkeep_commands_work_on_what_the_main_job_wrote(spark, run, demand_
     assert demand_in("compact") == [(label, 1.25)]
     run("merge-load FEEDS --load-id again --output @/compact")
     assert demand_in("compact") == [(label, 4.0)]
-    run("replay-archive --archive-root @/job/archive --output @/replay")
-    assert demand_in("replay/totals") == [(label, 2.0)]
+    run("migrate-archive --archive-root @/job/archive --output @/moved")
+    assert rows.tree_texts(tmp_path / "moved/tree") == rows.tree_texts(tmp_path / "job/archive")
 
 
-def test_feeds_may_be_json_lines(run, demand_in, tmp_path):
+@pytest.mark.parametrize("command", ["rebuild --output @/totals", "stream --job totals --folder @"])
+@pytest.mark.parametrize("form", ["json", "text"])
+def test_feeds_may_be_json_messages_or_bare_payloads(run, demand_in, tmp_path, command, form):
     row = dict(zip(MESSAGE_COLUMNS, message(1, trip_event())))
-    (tmp_path / "feed.jsonl").write_text(json.dumps(row))
-    run(
-        "rebuild --format json --output @/totals --driver-source @/feed.jsonl "
-        "--passenger-source @/feed.jsonl --trip-source @/feed.jsonl"
-    )
+    (tmp_path / "feed.txt").write_text(json.dumps(row) if form == "json" else row["payload"])
+    run(f"{command} --format {form} " + " ".join(f"--{s}-source @/feed.txt" for s in STREAMS))
     assert demand_in("totals") == [(rows.label(T0), 1.0)]
 
 
@@ -86,6 +87,7 @@ def test_a_query_is_listed_and_can_be_stored(spark, run, tmp_path, capsys):
         ("FEEDS --window-seconds 0", "positive whole number"),
         ("FEEDS --window-seconds 2.5", "invalid int"),
         ("FEEDS --epoch-zone Atlantis", "epoch_zone"),
+        ("FEEDS --trip-folder driver-events", "a different text"),
         ("FEEDS --totals @/t --history @/t", "different tables"),
     ],
 )

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hailgrid import Feed, JobOptions
+from hailgrid import EventRules
 from hailgrid.operators import decode
 from hailgrid.schemas import MESSAGE_SCHEMA, STREAMS
 from hailgrid.sources.feeds import from_kafka_records
@@ -12,10 +12,10 @@ from tests.support.compare import tuples
 from tests.support.rows import T0, driver_event, passenger_event, trip_event
 
 
-def decoded(spark, cases, options=None):
+def decoded(spark, cases, rules=EventRules()):
     messages = [(stream, *rows.message(n, event)) for n, (stream, event) in enumerate(cases)]
     frame = rows.frame(spark, messages, f"stream string, {MESSAGE_SCHEMA}")
-    return decode.decode(frame.repartition(2), options)
+    return decode.decode(frame.repartition(2), rules)
 
 
 def with_body(event, **members):
@@ -76,14 +76,14 @@ def test_thousands_of_odd_payloads_are_read_like_plain_python_reads_them(spark):
         assert tuple(found) == plain.read_message(*case), case
 
 
-def test_options_set_the_types_the_bucket_size_and_the_zone_of_epoch_clocks(spark):
-    feeds = (Feed("driver", "unused", event_type="status"), Feed("trip", "unused"))
+def test_rules_set_the_types_the_bucket_size_and_the_zone_of_epoch_clocks(spark):
+    rules = EventRules(10, "Asia/Kolkata", event_types={"driver": "status"})
     cases = [
         ("driver", driver_event(T0 + 19, type="status")),
         ("driver", driver_event(T0 + 19)),
         ("trip", trip_event(T0 + 19)),
     ]
-    result = decoded(spark, cases, JobOptions(feeds, window_seconds=10, epoch_zone="Asia/Colombo"))
+    result = decoded(spark, cases, rules)
     assert tuples(result.select("message_id", F.unix_seconds("bucket_start") - T0)) == [
         (0, 10),
         (1, None),

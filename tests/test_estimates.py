@@ -1,12 +1,10 @@
 """The estimates stay within their stated errors of the exact values."""
 
-import datetime
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from hailgrid.operators import sketches
 from hailgrid.plans import feeds, live
@@ -18,7 +16,8 @@ from tests.support.compare import run_sql, tuples
 def assert_busiest_cells(listed, exact):
     """`listed` has (cell, stream events, estimate) rows, and `exact` counts every cell."""
     total = exact.total()
-    assert {cell for cell, count in exact.items() if count >= total / 200} <= {c for c, *_ in listed}
+    busy = {cell for cell, count in exact.items() if count >= total / 200}
+    assert busy <= {cell for cell, *_ in listed}
     for cell, stream_events, estimate in listed:
         assert stream_events == total
         assert exact[cell] >= total / 400 >= abs(estimate - exact[cell])
@@ -43,7 +42,7 @@ def test_any_range_of_days_can_be_estimated_from_the_summaries(spark):
         "id div 3 + 100000 * (id % 3) AS sender_id",
     )
     summaries = sketches.daily_sender_summaries(events)
-    two_days = sketches.active_senders(summaries.where(F.col("event_date") > datetime.date(1970, 1, 1)))
+    two_days = sketches.active_senders(summaries.where("event_date > DATE '1970-01-01'"))
     overall = two_days.where("event_date IS NULL").select("event_count", "senders")
     assert tuples(overall) == [(400_000, pytest.approx(300_000, rel=0.03))]
 
@@ -62,9 +61,10 @@ def test_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, large_table
 
 
 def test_busiest_cells_of_each_feed(spark, large_tables):
-    sql = "-- uses: ride_events\nSELECT stream, list(cell_id) FILTER (lat IS NOT NULL) FROM ride_events"
+    sql = """-- uses: ride_events
+        SELECT stream, list(cell_id) FROM ride_events WHERE lat IS NOT NULL GROUP BY stream"""
     listed = tuples(live.approx_busiest_cells(spark, large_tables))
-    for stream, cells in tuples(run_sql(large_tables, f"{sql} GROUP BY stream")):
+    for stream, cells in tuples(run_sql(large_tables, sql)):
         assert_busiest_cells([row[1:] for row in listed if row[0] == stream], Counter(cells))
 
 

@@ -55,7 +55,8 @@ def test_a_steady_weekly_rhythm_is_forecast_with_its_weekends_and_its_sharp_peak
     dates = [datetime.date(2025, 1, 6) + datetime.timedelta(days) for days in range(63)]
     demand = {date: 200.0 if date.weekday() >= 5 else 100.0 for date in dates}
     hours = [("area", date, 8, demand[date]) for date in dates[:-7]]
-    history = rows.frame(spark, hours, "area_id string, bucket_date date, hour bigint, demand double")
+    schema = "area_id string, bucket_date date, hour bigint, demand double"
+    history = rows.frame(spark, hours, schema)
     assert tuples(forecast.predict(forecast.fit(history), dates[-7:])) == [
         ("area", date, hour, pytest.approx(demand[date] * (hour == 8), abs=1))
         for date in dates[-7:]
@@ -90,7 +91,8 @@ def test_fitted_ratios_beat_each_cells_own_ratio(spark, folder):
 def test_held_out_days_do_not_affect_a_fit(spark, tmp_path, awkward_tables, query, columns):
     stored = awkward.tables()["count_versions"]
     inflated = [
-        (*row[:4], 50, 60, 70, 80, 140.0, 50) if row[1].startswith("01-03") else row for row in stored
+        (*row[:4], 50, 60, 70, 80, 140.0, 50) if row[1].startswith("01-03") else row
+        for row in stored
     ]
     assert inflated != stored
     results = [
@@ -106,7 +108,7 @@ def test_the_conversion_model_is_as_good_as_each_kinds_share(spark, folder):
             SELECT DISTINCT message_id, kind, EXISTS (
                        FROM ride_events AS trip
                        WHERE trip.kind = 'trip' AND trip.sender_id = opens.sender_id
-                         AND date_diff('second', opens.event_time, trip.event_time) BETWEEN 0 AND 600
+                         AND epoch(trip.event_time - opens.event_time) BETWEEN 0 AND 600
                    ) AS converted, publish_time::DATE = max(publish_time::DATE) OVER () AS is_test
             FROM ride_events AS opens
             WHERE stream = 'passenger' AND is_counted AND sender_id IS NOT NULL

@@ -100,7 +100,8 @@ def test_a_failed_write_stops_the_job_and_is_made_up_for(spark, tmp_path):
         job.run()
     (tmp_path / "mount").mkdir()
     assert tuples(job.run().result().select("demand")) == [(1.0,)]
-    assert list(rows.tree_texts(tmp_path / "mount")) == ["trip-events/1/2025/03/04/10-00-00/00.json"]
+    (path,) = rows.tree_texts(tmp_path / "mount")
+    assert path == "trip-events/1/2025/03/04/10-00-00/00.json"
 
 
 def test_a_closed_bucket_is_never_emitted_again(spark, tmp_path):

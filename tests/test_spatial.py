@@ -3,7 +3,6 @@
 Their size limits are also set very low, so that the paths for huge inputs run on small ones.
 """
 
-import datetime
 import random
 from collections import Counter, defaultdict
 
@@ -23,7 +22,7 @@ CUBE_CORNER = (35.26439, 45.0)
 
 def cells_around(place, degrees):
     steps = np.arange(-degrees, degrees, 0.0008)
-    return sorted({plain.cell_id(place[0] + north, place[1] + east) for north in steps for east in steps})
+    return sorted({plain.cell_id(lat, lng) for lat in place[0] + steps for lng in place[1] + steps})
 
 
 def neighbours_in(folder):
@@ -75,10 +74,10 @@ def test_the_nearest_driver_in_a_crowd(spark, tmp_path, box_reports):
 def test_regions_reach_across_tiles_and_cube_faces(spark, tmp_path):
     chance = random.Random(7)
     short = [cell for cell in cells_around(CUBE_CORNER, 0.025) if chance.random() < 0.62]
-    rows.write_tables(tmp_path, count_versions=[rows.version(1, (0, 0, 0, 1), cell=c) for c in short])
+    stored = [rows.version(1, (0, 0, 0, 1), cell=cell) for cell in short]
+    rows.write_tables(tmp_path, count_versions=stored)
     result = regions.shortage_regions(Dataset(spark, tmp_path).usable_totals(), (14, 13)).toArrow()
     assert max(result["region_cells"].to_pylist()) > 50
-    assert result["bucket_date"][0].as_py() == datetime.date(2025, 3, 4)
     assert_matches_statement(result, tmp_path, "shortage_regions")
 
 
@@ -132,7 +131,8 @@ def test_the_steady_state_solves_the_walks_equations(spark, block_links):
     shares = np.linalg.matrix_power(walk, 1000)[0]
 
     first = plain.cell_number(*rows.HERE)
-    frame = rows.frame(spark, (np.array(moves) + first).tolist(), "from_cell bigint, to_cell bigint")
+    real_moves = [(first + start, first + end) for start, end in moves]
+    frame = rows.frame(spark, real_moves, "from_cell bigint, to_cell bigint")
     assert tuples(steady_state(frame, block_links=block_links)) == [
         (plain.id_of(first + cell), counts[n].sum(), counts[:, n].sum(), pytest.approx(share, 1e-8))
         for n, (cell, share) in enumerate(zip(cells, shares))

@@ -46,7 +46,7 @@ def test_a_failed_write_raises_and_leaves_the_old_rows(table, frame):
 
 def test_files_without_a_marker_do_not_count(table, frame, tmp_path):
     unmarked = frame(A).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.partitionBy("day").parquet(str(tmp_path / "table" / "write=0.append..abc"))
+    unmarked.partitionBy("day").parquet(str(tmp_path / "table" / "write=0.append.0..abc"))
     assert not table.has(0)
     table.append(frame(B), 0)
     assert tuples(table.read()) == [B]
@@ -60,6 +60,21 @@ def test_replacing_partitions_keeps_the_others_and_deletes_nothing(spark, table,
     assert tuples(spark.read.parquet(superseded)) == [B[:2]]
 
 
+def test_a_partition_that_many_batches_add_to_is_merged(table, frame, monkeypatch):
+    monkeypatch.setattr("hailgrid.sinks.table.MOST_FOLDERS", 2)
+    for number, batch in [(0, [A, B]), (1, [B]), (2, [B]), (2, [B])]:
+        table.append(frame(*batch), number)
+    table.append(frame(C), 2, label="correction")
+    assert tuples(table.read()) == [A, B, B, B, C]
+    assert len(table.read(dates=[TUESDAY]).inputFiles()) == 2
+    assert (tuples(table.read(before=2)), tuples(table.read_write(2))) == ([A, B, B], [B])
+
+
+def test_a_store_may_be_a_table_of_the_catalog(spark, frame):
+    frame(A).createOrReplaceTempView("amounts")
+    assert tuples(read_table(spark, "table:amounts", SCHEMA)) == [A]
+
+
 def test_publishing_again_replaces_the_output(spark, frame, tmp_path):
     publish(frame(A, B), str(tmp_path), ["day"])
     assert tuples(publish(frame(C), str(tmp_path), ["day"])) == [C]
