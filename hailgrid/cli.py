@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,11 @@ def compact_totals(args: argparse.Namespace) -> DataFrame:
     return totals.compact(_stored_versions(args), args.output)
 
 
+def trim_totals(args: argparse.Namespace) -> None:
+    """Drop the superseded versions of some dates from a job's totals. Stop the stream first."""
+    VersionTable(_session(args), args.totals).trim(*args.dates)
+
+
 def restate(args: argparse.Namespace) -> DataFrame:
     """Append corrected versions after the ratios have changed. Stop the stream first."""
     spark = _session(args)
@@ -106,6 +112,11 @@ def migrate_archive(args: argparse.Namespace) -> DataFrame:
     return archive.migrate(_archive_files(args), args.output, _rules(args))
 
 
+def refile_archive(args: argparse.Namespace) -> DataFrame:
+    """Write an archive anew with every event under its own model and bucket."""
+    return archive.refile(_archive_files(args), args.output, _rules(args))
+
+
 def pack_archive(args: argparse.Namespace) -> DataFrame:
     """Pack an archive's small files into one table."""
     return archive.compact(_archive_files(args), args.output, _rules(args))
@@ -162,6 +173,11 @@ def build_parser() -> argparse.ArgumentParser:
     merging = add(merge_load, _add_feeds, _add_rules, _add_ratios, _add_output)
     merging.add_argument("--load-id", required=True, help="a load with a known id is skipped")
     add(compact_totals, _add_versions, _add_output)
+    trimming = add(trim_totals)
+    trimming.add_argument("--totals", required=True, help="the table that a streaming job writes")
+    trimming.add_argument(
+        "--dates", required=True, nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST")
+    )
     restating = add(restate)
     restating.add_argument("--ratios", required=True, help="the ratio store")
     restating.add_argument("--history", help="totals of earlier runs, which are only read")
@@ -169,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     updating = add(update_ratios, _add_versions, _add_ratios, _add_output)
     updating.add_argument("--update-id", required=True, help="an update with a known id is skipped")
     add(replay_archive, _add_archive, _add_rules, _add_ratios, _add_output)
-    for command in (migrate_archive, pack_archive, salvage_archive):
+    for command in (migrate_archive, refile_archive, pack_archive, salvage_archive):
         add(command, _add_archive, _add_rules, _add_output)
     querying = add(query)
     querying.add_argument("name", choices=plans.catalogue(), metavar="NAME")

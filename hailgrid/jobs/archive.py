@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.jobs.totals import write_totals
-from hailgrid.operators import archive, archive_upkeep, repairs
+from hailgrid.operators import archive, archive_upkeep, decode, repairs
 from hailgrid.options import EventRules
-from hailgrid.session import cut_lineage
-from hailgrid.sinks.archive import write_tree
+from hailgrid.session import cached, cut_lineage
+from hailgrid.sinks.archive import EVENT_COLUMNS, ArchiveWriter, write_tree
 from hailgrid.sinks.table import Table, publish
 
 _MOVE_SCHEMA = "old_path string, new_path string, total_bytes bigint"
@@ -47,6 +47,20 @@ def migrate(files: DataFrame, output: str, rules: EventRules = EventRules()) ->
     return moves
 
 
+def refile(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
+    """Archive all events anew in `output`/tree, by their own model and bucket; list the files.
+
+    This mends misfiled events, and can change the window size of an archive. Running again on the
+    same folder resumes the work.
+    """
+    tree, manifest = f"{output}/tree", f"{output}/manifest"
+    writer = ArchiveWriter(files.sparkSession, tree, manifest, rules.archive_folders)
+    decoded = decode.decode(archive.as_messages(archive.open_files(files, rules)), rules)
+    with cached(decode.archivable(decoded).select(*EVENT_COLUMNS)) as events:
+        writer.flush(events, number=0)
+    return writer.files()
+
+
 def compact(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
     """Pack the readable files into the table `output`/elements, and report on it.
 

@@ -6,8 +6,8 @@ A driver's events are ordered by event time and then message id. Redeliveries co
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions import clock, s2
-from hailgrid.functions.columns import sum_if, sums
+from hailgrid.functions import clock, json_values, s2
+from hailgrid.functions.columns import sum_if, sums, with_computed
 from hailgrid.operators import decode
 from hailgrid.operators.skew import join_skewed, with_sequence
 from hailgrid.schemas import FREE, KEY
@@ -99,6 +99,59 @@ def utilisation(events: DataFrame) -> DataFrame:
     )
 
 
+def idle_waits(events: DataFrame) -> DataFrame:
+    """Per cell: how long the drivers who became free there had to wait until they were busy.
+
+    A wait is a run of free reports. One that ends in silence or off shift was given up.
+    """
+    reports = s2.with_cell(events).select("sender_id", *_ORDER, "cell", state().alias("state"))
+    goes_on = F.col("gap") <= SILENCE_SECONDS
+    changes = (
+        with_previous_report(reports)
+        .withColumn("goes_on", goes_on.eqNullSafe(True))
+        .where("NOT goes_on OR state != previous.state")
+        .select(*reports.columns, "goes_on")
+    )
+    # A change to free begins a wait, and a change to busy completes that of the change before.
+    entries = """inline(array(
+        if(state = 'free', struct(cell, bigint(NULL) AS seconds), NULL),
+        if(state = 'busy' AND goes_on AND previous.state = 'free',
+           struct(previous.cell, gap AS seconds), NULL)))"""
+    return (
+        with_previous_report(changes)
+        .selectExpr(entries)
+        .where("cell IS NOT NULL")
+        .groupBy(s2.cell_id("cell").alias("cell_id"))
+        .agg(
+            F.count_if(F.isnull("seconds")).alias("waits"),
+            F.count("seconds").alias("completed_waits"),
+            F.avg("seconds").alias("mean_wait_seconds"),
+            F.max("seconds").alias("longest_wait_seconds"),
+        )
+    )
+
+
+def trip_legs(events: DataFrame) -> DataFrame:
+    """One row per driver and `body.currentTrip`, with its first and last time and known cell.
+
+    Trip requests only name a pickup, so this is where the feeds tell of destinations.
+    """
+    trip = json_values.member(F.try_parse_json("payload"), "$.body.currentTrip")
+    known = events.where("sender_id IS NOT NULL").withColumn("trip", trip)
+    on_trip = with_computed(known, {"trip_id": json_values.integer(F.col("trip"))})
+    stop = F.when(F.isnotnull("cell"), F.struct(*_ORDER, "cell"))
+    return (
+        s2.with_cell(on_trip.where("trip_id > 0"))
+        .groupBy("sender_id", "trip_id")
+        .agg(
+            F.min("event_time").alias("first_report"),
+            F.max("event_time").alias("last_report"),
+            s2.cell_id(F.min(stop)["cell"]).alias("from_cell"),
+            s2.cell_id(F.max(stop)["cell"]).alias("to_cell"),
+        )
+    )
+
+
 def moves(located: DataFrame) -> DataFrame:
     """One row per pair of a driver's consecutive located reports that lie in different cells."""
     reports = located.selectExpr("sender_id", *_ORDER, "cell", f"{_IS_FREE} AS is_free")

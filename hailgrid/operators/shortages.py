@@ -112,3 +112,34 @@ def model_substitution(usable: DataFrame) -> DataFrame:
     return pairs.join(all_opens, "wanted_model").selectExpr(
         *pairs.columns, "zero_opens / all_opens AS share"
     )
+
+
+def surge_multipliers(usable: DataFrame, step: float = 0.25, highest: float = 3) -> DataFrame:
+    """A price multiplier for each key with demand, from its cell and the four around it.
+
+    Pooling the cells keeps prices from jumping at a cell's edge. The multiplier rises by `step` for
+    every whole request per free driver beyond the first.
+    """
+    rows = cut_lineage(usable.select(*KEY, "demand", "supply").where("demand != 0 OR supply != 0"))
+    shared = s2.with_neighbours(rows).drop("cell").withColumnRenamed("neighbour", "cell")
+    requests_per_driver = comparable(F.expr("area_demand / greatest(area_supply, 1)"))
+    steps = F.greatest(F.floor(requests_per_driver) - 1, F.lit(0))
+    return (
+        rows.withColumn("has_demand", F.col("demand") > 0)
+        .unionByName(shared, allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(
+            F.max("has_demand").alias("has_demand"),
+            F.sum("demand").alias("area_demand"),
+            F.sum("supply").alias("area_supply"),
+        )
+        .where("has_demand")
+        .select(
+            s2.cell_id("cell").alias("cell_id"),
+            "bucket_start",
+            "vehicle_model",
+            "area_demand",
+            "area_supply",
+            F.least(1 + step * steps, F.lit(highest)).alias("multiplier"),
+        )
+    )

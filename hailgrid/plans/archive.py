@@ -44,6 +44,15 @@ def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_jobs.migrate(files, scratch_path(spark, "migration"))
 
 
+def archive_refiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive anew with every event under its own model and bucket, and list the files.
+
+    A reader who opens one folder would otherwise miss the events that were filed elsewhere.
+    """
+    files = Dataset(spark, data_dir).archive_files()
+    return archive_jobs.refile(files, scratch_path(spark, "refiled"))
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the archive's many small files into one table, which is cheaper to keep and to scan.
 

@@ -29,6 +29,11 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rejects, scratch_path(spark, "quarantine"), ["stream", "reason"])
 
 
+def faulty_sender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the senders of flawed messages with their commonest fault, to get their apps fixed."""
+    return quality.faulty_senders(Dataset(spark, data_dir).decoded())
+
+
 def bucket_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per bucket under every rounding mode and three window sizes.
 

@@ -41,6 +41,16 @@ def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.utilisation(_driver_events(spark, data_dir))
 
 
+def driver_idle_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long drivers who become free in each cell wait for their next trip."""
+    return drivers.idle_waits(_driver_events(spark, data_dir))
+
+
+def driver_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece together when and where each trip began and ended from its driver's reports."""
+    return drivers.trip_legs(_driver_events(spark, data_dir))
+
+
 def driver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each driver's clock error, which puts their supply into the wrong buckets."""
     return devices.clock_offsets(_driver_events(spark, data_dir))

@@ -66,6 +66,11 @@ def neighbour_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortages.neighbour_supply(Dataset(spark, data_dir).usable_totals())
 
 
+def surge_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a price multiplier for each key from the demand and supply in and around its cell."""
+    return shortages.surge_multipliers(Dataset(spark, data_dir).usable_totals())
+
+
 def model_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which other models were free where passengers found none of theirs."""
     return shortages.model_substitution(Dataset(spark, data_dir).usable_totals())

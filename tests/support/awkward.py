@@ -4,6 +4,7 @@ import json
 import math
 import random
 
+from hailgrid.operators.archive import PROFILE_FLAGS
 from hailgrid.schemas import STREAMS
 from tests.support import plain, rows
 
@@ -75,7 +76,17 @@ def _event(chance, stream, second):
     }[stream]
     if chance.random() < 0.9:
         details["id"] = f"event-{chance.randrange(3000)}"
-    return _EVENT_BUILDERS[stream](second, _place(chance), chance.choice(MODELS), **details)
+    event = _EVENT_BUILDERS[stream](second, _place(chance), chance.choice(MODELS), **details)
+    if stream == "driver":
+        event["body"] |= {"shiftIn": chance.random() < 0.9, "currentTrip": chance.randrange(9)}
+    if stream == "driver" and chance.random() < 0.3:
+        event["body"] |= {
+            "driver": {"id": 2**40},
+            "shiftStartedAt": "2025-02-28T18:00:00Z",
+            "profileStatus": dict.fromkeys(PROFILE_FLAGS, True),
+        }
+        event["body"]["location"] |= {"accuracy": 3.0, "bearing": "159.5", "speed": 0}
+    return event
 
 
 def _members(value):

@@ -91,6 +91,18 @@ def test_totals_that_another_job_wrote_are_refused(spark, tmp_path):
     assert tuples(second.result().select("demand")) == [(2.0,)]
 
 
+def test_a_job_goes_on_after_its_totals_were_trimmed_but_not_with_other_totals(spark, tmp_path):
+    trips = [message(n, trip_event(), T0 + 300 * n) for n in range(4)]
+    rows.write_tables(tmp_path, trip_messages=trips[:3])
+    options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
+    job = TotalsJob(spark, options, f"{tmp_path}/job").run()
+    job.totals.trim(at(T0).date(), at(T0).date())
+    rows.add_file(tmp_path, "trip_messages", trips[3:])
+    assert tuples(job.run().totals.read().select("demand")) == [(3.0,), (4.0,)]
+    with pytest.raises(ValueError, match="not the table"):
+        TotalsJob(spark, options, job.folder, Stores(totals=f"{tmp_path}/other")).run()
+
+
 def test_a_failed_write_stops_the_job_and_is_made_up_for(spark, tmp_path):
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     os.symlink(tmp_path / "mount", tmp_path / "archive")
