@@ -19,8 +19,9 @@ _STANDARD_JSON = {
 }
 
 # A text is parsed as the first element of a list and accepted only if this mark comes out as the
-# second, which proves that nothing followed its one value.
+# second, which proves that nothing followed its one value. The list has a name that no text uses.
 _END_MARK = 7_046_029_254_386_353_131
+_LIST = f"list{_END_MARK}"
 
 
 def with_members(rows: DataFrame, text: str, fields: str) -> DataFrame:
@@ -34,22 +35,19 @@ def with_members(rows: DataFrame, text: str, fields: str) -> DataFrame:
     mark = f'{{"end_mark":{_END_MARK}}}'
     quick = _parse_marked(text, element, mark)
     careful = F.try_parse_json(_marked_list(text, mark)).try_cast(f"array<{element}>")
-    listed = F.when(F.isnull("_quick.misfit"), F.col("_quick.list")).otherwise(careful)
-    is_json = f"get(_list, 1).end_mark <=> {_END_MARK}"
-    return (
-        rows.withColumn("_quick", quick)
-        .withColumn("_list", listed)
-        .selectExpr(
-            *rows.columns, f"{is_json} AS is_json", f"if({is_json}, _list[0], NULL) AS members"
-        )
-    )
+    listed = F.when(F.isnull("_quick.misfit"), F.col("_quick")[_LIST]).otherwise(careful)
+    is_json = F.expr(f"get(_list, 1).end_mark <=> {_END_MARK}")
+    found = {"is_json": is_json, "members": F.when(is_json, F.col("_list")[0])}
+    parsed = rows.withColumn("_quick", quick).withColumn("_list", listed)
+    return with_computed(parsed, found).drop("_quick", "_list")
 
 
 def with_elements(rows: DataFrame, text: str) -> DataFrame:
     """Add `elements`: the JSON array in the column `text` as variants, or null if it is none."""
     parsed = rows.withColumn("_parsed", _parse_marked(text, "array<variant>", f"[{_END_MARK}]"))
-    mark = F.expr("try_cast(get(get(_parsed.list, 1), 0) AS bigint)")
-    elements = F.when(F.isnull("_parsed.misfit") & (mark == _END_MARK), F.expr("_parsed.list[0]"))
+    listed = F.col("_parsed")[_LIST]
+    mark = F.get(F.get(listed, 1), 0).try_cast("bigint")
+    elements = F.when(F.isnull("_parsed.misfit") & (mark == _END_MARK), listed[0])
     return with_computed(parsed, {"elements": elements}).drop("_parsed")
 
 
@@ -106,6 +104,6 @@ def _marked_list(text: str, mark: str) -> Column:
 
 
 def _parse_marked(text: str, element: str, mark: str) -> Column:
-    """A struct of the marked `list`, and a `misfit` that is null if all of it had that type."""
-    wrapped = F.concat(F.lit('{"list":'), _marked_list(text, mark), F.lit("}"))
-    return F.from_json(wrapped, f"list array<{element}>, misfit string", _STANDARD_JSON)
+    """A struct of the marked list, and a `misfit` that is null if all of it had that type."""
+    wrapped = F.concat(F.lit(f'{{"{_LIST}":'), _marked_list(text, mark), F.lit("}"))
+    return F.from_json(wrapped, f"{_LIST} array<{element}>, misfit string", _STANDARD_JSON)

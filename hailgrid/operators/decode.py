@@ -100,8 +100,8 @@ def _picked_members() -> dict[str, Column]:
     """The clock, location and model, from wherever the row's stream keeps them."""
     clocks = {
         DRIVER: F.col("members.body.lastUpdatedAt"),
-        PASSENGER: F.col("members.createdAt").try_cast("string"),
-        TRIP: F.col("members.created_at").try_cast("string"),
+        PASSENGER: json_values.number_text(F.col("members.createdAt")),
+        TRIP: json_values.number_text(F.col("members.created_at")),
     }
     models = {
         DRIVER: F.col("members.body.vehicleModel"),
@@ -122,11 +122,11 @@ def _picked_members() -> dict[str, Column]:
 
 @cache
 def _typed_members() -> dict[str, Column]:
-    ticks = json_values.number_text(F.col("_clock"))
+    text = F.col("_clock")
     times = {
-        DRIVER: clock.parse_written_clock(F.col("_clock")),
-        PASSENGER: clock.parse_epoch_clock(ticks, ticks_per_second=10**9),
-        TRIP: clock.parse_epoch_clock(ticks, ticks_per_second=10**3),
+        DRIVER: clock.parse_written_clock(text),
+        PASSENGER: clock.parse_epoch_clock(text, ticks_per_second=10**9),
+        TRIP: clock.parse_epoch_clock(text, ticks_per_second=10**3),
     }
     return {
         "_time": choose("stream", times),

@@ -22,11 +22,10 @@ _JSON_TYPES = {
     type(None): "null",
 }
 
-# Each match starts where the last one ended and passes over whole strings, so nothing inside a
-# string is mistaken for a value.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[0-9.eE+-]++'
+# Each match starts where the last one ended and passes over whole names, so nothing inside a
+# string is mistaken for a value. Group 1 is what precedes the value, and group 2 a text's quote.
+_IN_QUOTES = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_IN_QUOTES}"\s*+:)*+)(?:("){_IN_QUOTES}"|[0-9.eE+-]++)'
 
 
 def observed_schema(events: DataFrame) -> DataFrame:
@@ -62,9 +61,8 @@ def observed_schema(events: DataFrame) -> DataFrame:
 
 
 def _skeleton(payload: str) -> Column:
-    """Valid JSON with every text value as "" and every number as 0."""
-    without_texts = F.regexp_replace(payload, _NEXT_TEXT_VALUE, '$1""')
-    return F.regexp_replace(without_texts, _NEXT_NUMBER, r"$1\0")
+    """Valid JSON with every text value as "0" and every number as 0."""
+    return F.regexp_replace(payload, _NEXT_VALUE, r"$1$2\0$2")
 
 
 def _members_of_all(skeletons: pa.Array) -> pa.Array:

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
-from hailgrid.session import cut_lineage
+from hailgrid.session import cut_lineage, shuffle_partitions
 
 # A group with more rows than this is not sorted by a single task.
 HOT_GROUP_ROWS = 100_000
 
+# Hot groups are found in a sample that has about this many rows of the smallest one.
+_SAMPLED_ROWS = 100
 _WRITE_SALTS = 8
 
 
@@ -57,16 +59,17 @@ def with_sequence(
     columns of the row before. A group of more than `hot_rows` rows is cut into ranges of `order`
     that are handled side by side and then stitched together.
     """
-    record = F.struct(*order, *carried)
+    record, group = F.struct(*order, *carried), F.xxhash64(*keys)
     rows = cut_lineage(rows)
-    sizes = rows.groupBy(*keys).count()
-    hot_keys = cut_lineage(sizes.where(F.col("count") > hot_rows).drop("count"))
-    if hot_keys.isEmpty():
+    hot_groups = _hot_groups(rows, group, hot_rows)
+    if not hot_groups:
         return _numbered(rows, keys, order, record)
 
-    ranged = rows.join(hot_keys, list(keys), "left_semi").repartitionByRange(*keys, *order)
+    is_hot = group.isin(hot_groups)
+    ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
     sliced = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
     across = Window.partitionBy(*keys).orderBy("_slice")
+    # At most one row per hot group and one per slice, so twice the shuffle partitions.
     seams = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("rows"), F.max(record).alias("last"))
@@ -78,9 +81,9 @@ def with_sequence(
             F.lead("_slice").over(across).alias("_next_slice"),
         )
     )
-    ordinary = rows.join(hot_keys, list(keys), "left_anti").withColumn("_slice", F.lit(-1))
+    ordinary = rows.where(~is_hot).withColumn("_slice", F.lit(-1))
     numbered = _numbered(ordinary.unionByName(sliced), [*keys, "_slice"], order, record)
-    return numbered.join(seams, [*keys, "_slice"], "left").select(
+    return join_skewed(numbered, F.broadcast(seams), [*keys, "_slice"], "left").select(
         *rows.columns,
         (F.col("position") + or_zero("_rows_before")).alias("position"),
         (F.col("is_last") & F.isnull("_next_slice")).alias("is_last"),
@@ -107,7 +110,20 @@ def exact_percentiles(
     return cumulative.groupBy(*keys).agg(*percentiles, *others)
 
 
-def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], record) -> DataFrame:
+def _hot_groups(rows: DataFrame, group: Column, hot_rows: int) -> list[int]:
+    """The values of `group` that are worth splitting. A wrong guess costs time, never a row.
+
+    There is at most one per shuffle partition, since any further one is below a partition's share.
+    """
+    share = _SAMPLED_ROWS / max(hot_rows, _SAMPLED_ROWS)
+    sizes = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
+    largest_first = sizes.where(F.col("count") > share * hot_rows).orderBy(F.desc("count"))
+    return [row.group for row in largest_first.take(shuffle_partitions(rows.sparkSession))]
+
+
+def _numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], record: Column
+) -> DataFrame:
     within = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {

@@ -20,6 +20,8 @@ REQUIRED_SETTINGS = {
 # Only speed and memory depend on these, so a value that the cluster sets is kept.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The cache's encodings cannot shrink payloads, but they would hash every one to find out.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -99,7 +101,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in started]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share work that costs more than its size suggests, such as opening files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions // 4)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)

@@ -31,6 +31,7 @@ def test_each_flaw_gets_its_reason(spark):
         ("driver", "", "bad_json"),
         ("driver", sound[:-1], "bad_json"),
         ("driver", sound + " trailing", "bad_json"),
+        ("driver", '{}], "list": [' + sound, "bad_json"),
         ("driver", sound[:-1] + ', "speed": NaN}', "bad_json"),
         ("driver", "null", "not_object"),
         ("driver", f"[{sound}]", "not_object"),

@@ -10,6 +10,7 @@ from hailgrid.operators import counts, decode
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.plans import reports
 from hailgrid.schemas import MESSAGE_SCHEMA
+from hailgrid.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -30,6 +31,12 @@ def test_counting_parses_once_shuffles_once_and_stays_in_the_jvm(spark, sample_t
     assert "ReadSchema: struct<payload:string>" in plan
 
 
+@pytest.mark.parametrize("condition", ["on_shift", "outcome = 'bad_time'", "event_id > status"])
+def test_no_filter_makes_decoding_parse_twice(spark, sample_tables, plan_of, condition):
+    decoded = Dataset(spark, sample_tables).decoded("driver")
+    assert plan_of(decoded.where(condition)).count("from_json(") == 1
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_tables, plan_of):
     assert "10, Partial" in plan_of(reports.shortage_hotspots(spark, sample_tables))
 

@@ -25,6 +25,20 @@ def test_a_hot_group_is_numbered_in_slices_like_in_one_piece(spark, hot_rows):
     ]
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_group_with_a_third_of_all_rows_is_shared_by_many_tasks(spark, hot_key):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "16")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame = own.range(60_000).selectExpr(f"if(id % 3 = 0, {hot_key}, -id) AS key", "id")
+    hot = with_sequence(frame, ["key"], ["id"], hot_rows=5000).selectExpr(
+        "spark_partition_id() AS task", "position = id div 3 + 1 AS is_right", "id"
+    )
+    tasks = tuples(hot.where("id % 3 = 0 AND is_right").groupBy("task").count())
+    assert sum(size for _, size in tasks) == 20_000
+    assert max(size for _, size in tasks) < 20_000 / 3
+
+
 def test_percentiles_of_a_histogram_are_those_of_its_rows(spark):
     chance = random.Random(4)
     groups = {size: sorted(chance.randrange(-9, 9) for _ in range(size)) for size in range(1, 42)}
