@@ -101,9 +101,9 @@ def is_event_time(time: Column | str) -> Column:
     return F.unix_seconds(time).between(0, LAST_EVENT_SECOND)
 
 
-def is_bucket_start(time: Column | str) -> Column:
-    """Whether a bucket of the usual length can start at `time`."""
-    return is_event_time(time) & (F.unix_seconds(time) % BUCKET_SECONDS == 0)
+def is_bucket_start(time: Column | str, seconds: int = BUCKET_SECONDS) -> Column:
+    """Whether a bucket of `seconds` can start at `time`."""
+    return is_event_time(time) & (F.unix_seconds(time) % DAY_SECONDS % seconds == 0)
 
 
 def _exactly(text: Column, pattern: str) -> Column:

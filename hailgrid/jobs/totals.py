@@ -1,4 +1,4 @@
-"""Batch jobs on the totals: rebuilding, backfilling, merging a load, compacting and restating."""
+"""Batch jobs that build, merge, compact, correct and export the totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from hailgrid.functions.columns import or_zero
 from hailgrid.operators import counts, decode, versions
 from hailgrid.operators.ratios import with_ratio
-from hailgrid.options import JobOptions
-from hailgrid.schemas import COUNTS, MEASURES, STORED_KEY, STREAMS, VERSION_COLUMNS, VERSION_SCHEMA
-from hailgrid.session import configure, cut_lineage
+from hailgrid.schemas import (
+    COUNTS,
+    MEASURES,
+    STORED_KEY,
+    VERSION_COLUMNS,
+    VERSION_SCHEMA,
+    WAREHOUSE_NAMES,
+)
+from hailgrid.session import cut_lineage
 from hailgrid.sinks.incremental import Touched
 from hailgrid.sinks.table import Table, publish
 from hailgrid.sinks.version_table import VersionTable
-from hailgrid.sources.feeds import read_messages
-
-
-def read_decoded(spark: SparkSession, options: JobOptions) -> DataFrame:
-    """All messages that the three feeds hold now, decoded as the options say."""
-    messages = read_messages(configure(spark), options.reading(*STREAMS).feeds)
-    return decode.decode(messages, options.rules)
+from hailgrid.sources import stores
 
 
 def write_totals(described: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
@@ -99,3 +99,30 @@ def restate(table: VersionTable, ratio_store: DataFrame) -> DataFrame:
     corrected = cut_lineage(versions.restated(table.current(), ratio_store))
     table.append_corrections(corrected)
     return corrected.select(*STORED_KEY, "ratio", "old_demand", "old_supply", "demand", "supply")
+
+
+def make_up_losses(table: VersionTable, recount: DataFrame, ratio_store: DataFrame) -> DataFrame:
+    """Append a corrected version for each key that has fewer events than `recount`, and list them.
+
+    No count is ever lowered, since an archive may have lost or expired some of its files.
+    """
+    least = counts.demand_supply(recount, ratio_store)
+    corrected = cut_lineage(versions.raised_to(least, table.current()))
+    table.append_corrections(corrected)
+    return corrected.select(*STORED_KEY, "missing_events", *MEASURES)
+
+
+def export(stored_versions: DataFrame, name: str) -> DataFrame:
+    """Append the versions that the catalog table `name` lacks to it, and return them.
+
+    The table has the `WAREHOUSE_NAMES`, and is created if need be. Since only missing rows are
+    added, an export may be repeated at any time, also after one that failed halfway.
+    """
+    spark = stored_versions.sparkSession
+    missing = stored_versions.select(*VERSION_COLUMNS).distinct()
+    if spark.catalog.tableExists(name):
+        exported = stores.read_versions(spark, stores.CATALOG_PREFIX + name)
+        missing = missing.subtract(exported.select(*VERSION_COLUMNS).distinct())
+    missing = cut_lineage(missing)
+    missing.withColumnsRenamed(WAREHOUSE_NAMES).write.mode("append").saveAsTable(name)
+    return missing

@@ -132,11 +132,11 @@ def reconciliation(
     opened = archive.open_files(files, rules)
     events = decode.counted(archive.described_elements(opened, rules))
     negated = [f"-{name} AS {name}" for name in COUNTS]
-    recount = counts.count_events(events).selectExpr(*KEY, *negated, "false AS is_stored")
+    archived = counts.count_events(events).selectExpr(*KEY, *negated, "false AS is_stored")
     gaps = {f"{kind}_gap": F.sum(name) for kind, name in COUNT_OF_KIND.items()}
     keys = (
         usable.selectExpr(*KEY, *COUNTS, "true AS is_stored")
-        .union(recount)
+        .union(archived)
         .groupBy(*KEY)
         .agg(
             F.max("is_stored").alias("in_table"),
@@ -158,6 +158,14 @@ def reconciliation(
     )
 
 
+def recount(opened: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
+    """The four counts per key of the archived events. A flush that is stored twice counts once."""
+    elements = archive.described_elements(opened.withColumn("digest", _digest()), rules)
+    place_in_flush = ("stream", "path_model", "path_time", "digest", "position")
+    events = decode.counted(elements).select(*place_in_flush, *KEY, "kind").distinct()
+    return counts.count_events(events)
+
+
 def _digest() -> Column:
     return F.sha2("file_text", 256)
 

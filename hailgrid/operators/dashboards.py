@@ -144,8 +144,8 @@ def weekly_profile(usable: DataFrame) -> DataFrame:
 
 
 def trailing_half_hour(usable: DataFrame) -> DataFrame:
-    """Each key's sums over its last six buckets, beside the same span of the day before."""
-    reach = 5 * clock.BUCKET_SECONDS
+    """Each key's sums over the buckets of its last half hour, beside those of the day before."""
+    reach = 30 * 60 - 1
     timeline = Window.partitionBy("cell", "vehicle_model").orderBy("second")
     today = timeline.rangeBetween(-reach, 0)
     day_before = timeline.rangeBetween(-clock.DAY_SECONDS - reach, -clock.DAY_SECONDS)

@@ -1,4 +1,4 @@
-"""Faults of the drivers' devices that put supply in the wrong bucket or the wrong cell."""
+"""Faults of the drivers' devices that lose supply, or put it in the wrong bucket or cell."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from hailgrid.functions import clock, json_values, s2
 from hailgrid.functions.columns import or_zero, sums, with_computed
 from hailgrid.functions.sphere import metres_between
 from hailgrid.operators import decode, drivers
+from hailgrid.operators.as_of import with_closest
 from hailgrid.operators.skew import exact_percentiles, join_skewed
 from hailgrid.schemas import KEY
 from hailgrid.session import cut_lineage
@@ -52,6 +53,31 @@ def zone_corrected_supply(driver_events: DataFrame) -> DataFrame:
     )
 
 
+def gap_filled_supply(driver_events: DataFrame) -> DataFrame:
+    """The keys that gain supply when free reports without a cell or a model are completed.
+
+    What a report lacks is taken from its driver's last complete one, unless that is too old.
+    """
+    needed = ("sender_id", "event_time", "message_id", *KEY, "kind")
+    reports = cut_lineage(s2.with_cell(driver_events).select(*needed))
+    free = reports.where("kind = 'free'")
+    is_complete = F.isnotnull("cell") & F.isnotnull("vehicle_model")
+    complete = reports.where(is_complete).drop("bucket_start", "kind")
+    filled = {name: F.coalesce(name, f"closest.{name}") for name in ("cell", "vehicle_model")}
+    return (
+        with_closest(free.where(~is_complete), complete, "sender_id", -drivers.SILENCE_SECONDS)
+        .where("closest IS NOT NULL")
+        .withColumns(filled)
+        .unionByName(free.where(is_complete), allowMissingColumns=True)
+        .groupBy(s2.cell_id("cell").alias("cell_id"), "bucket_start", "vehicle_model")
+        .agg(
+            F.count_if(F.isnull("closest")).alias("supply"),
+            F.count("closest").alias("recovered_supply"),
+        )
+        .where("recovered_supply > 0")
+    )
+
+
 def position_faults(driver_events: DataFrame) -> DataFrame:
     """The located reports of known drivers whose position cannot be right, each once.
 

@@ -99,6 +99,29 @@ def utilisation(events: DataFrame) -> DataFrame:
     )
 
 
+def free_time(events: DataFrame) -> DataFrame:
+    """Per key: the seconds that drivers spent free there, and how many were free on average.
+
+    A counted report holds until its driver's next one, and is shared among the buckets it spans.
+    """
+    place = F.when(decode.is_counted(), F.struct("cell", "vehicle_model")).alias("place")
+    steps = with_previous_report(s2.with_cell(events).select("sender_id", *_ORDER, place))
+    spells = steps.where(f"previous.place IS NOT NULL AND gap BETWEEN 1 AND {SILENCE_SECONDS}")
+    start, end = F.col("previous.event_time"), F.col("event_time")
+    length = F.make_dt_interval(secs=F.lit(clock.BUCKET_SECONDS))
+    buckets = F.sequence(clock.bucket_start(start), clock.plus_seconds(end, -1), length)
+    bucket = F.col("bucket_start")
+    seconds = F.sum(clock.seconds_between(F.greatest(start, bucket), F.least(end, bucket + length)))
+    return (
+        spells.select("*", "previous.place.*", F.explode(buckets).alias("bucket_start"))
+        .groupBy(s2.cell_id("cell").alias("cell_id"), "bucket_start", "vehicle_model")
+        .agg(
+            seconds.alias("free_seconds"),
+            (seconds / clock.BUCKET_SECONDS).alias("mean_free_drivers"),
+        )
+    )
+
+
 def idle_waits(events: DataFrame) -> DataFrame:
     """Per cell: how long the drivers who became free there had to wait until they were busy.
 

@@ -1,12 +1,14 @@
 """What passengers were shown when they opened the app, and what they did next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, json_values, s2
-from hailgrid.operators import counts, drivers
+from hailgrid.functions.columns import sums, with_computed
+from hailgrid.operators import counts, decode, drivers
 from hailgrid.operators.as_of import with_closest
 from hailgrid.operators.ratios import with_ratio
+from hailgrid.operators.skew import exact_percentiles
 from hailgrid.schemas import DRIVER, KEY, REPORT_KEY
 from hailgrid.session import cut_lineage
 
@@ -77,6 +79,57 @@ def with_next_trip(opens: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def searches(events: DataFrame) -> DataFrame:
+    """Each passenger's counted app opens, chained into searches that the decision time ends.
+
+    `events` are those of both passengers and trips. A search is `booked` if a trip followed one of
+    its opens, and lies in the cell of its first. Opens are summed per second before they are
+    chained, so the clock bounds what a task gets of one sender.
+    """
+    is_trip = F.col("kind") == "trip"
+    known = s2.with_cell(events.where(F.isnotnull("sender_id") & (is_trip | decode.is_counted())))
+    described = ("sender_id", "event_time", "message_id", "kind", "cell")
+    messages = cut_lineage(known.select(*described).distinct())
+    seconds = (
+        messages.where(~is_trip)
+        .groupBy("sender_id", "event_time")
+        .agg(
+            F.count("*").alias("opens"),
+            F.expr("count_if(kind = 'zero') AS zero_opens"),
+            F.min_by("cell", "message_id").alias("cell"),
+        )
+    )
+    return (
+        with_next_trip(seconds, messages.where(is_trip))
+        .groupBy("sender_id", F.session_window("event_time", f"{DECISION_SECONDS} seconds"))
+        .agg(
+            F.min("event_time").alias("search_start"),
+            F.max("event_time").alias("search_end"),
+            s2.cell_id(F.min_by("cell", "event_time")).alias("cell_id"),
+            *sums("opens", "zero_opens"),
+            (F.count("trip_message_id") > 0).alias("booked"),
+        )
+        .drop("session_window")
+    )
+
+
+def offered_waits(counted: DataFrame) -> DataFrame:
+    """Per cell and model: how long passengers were told to wait for the closest vehicle.
+
+    That is the least `eta` in an app open's list, of those that are whole seconds and not negative.
+    """
+    etas = F.filter(_offer_integers("eta"), lambda seconds: seconds >= 0)
+    opens = with_computed(counted.where("kind = 'nonzero'"), {"seconds": F.array_min(etas)})
+    group = ("cell_id", "vehicle_model")
+    histogram = (
+        opens.where("seconds IS NOT NULL")
+        .groupBy(s2.cell_id("cell").alias("cell_id"), "vehicle_model", "seconds")
+        .agg(F.count("*").alias("rows"))
+    )
+    percents = {"p50_seconds": 50, "p90_seconds": 90}
+    return exact_percentiles(histogram, group, "seconds", percents, F.sum("rows").alias("opens"))
+
+
 def offer_freshness(events: DataFrame) -> DataFrame:
     """Per date and model: the vehicles that app opens listed, by their driver's last report.
 
@@ -85,8 +138,7 @@ def offer_freshness(events: DataFrame) -> DataFrame:
     """
     is_report = F.col("stream") == DRIVER
     is_open = F.expr("kind = 'nonzero' AND vehicle_model IS NOT NULL")
-    listed = F.try_variant_get("members.body.availableDrivers", "$", "array<variant>")
-    ids = F.transform(listed, lambda offer: json_values.integer(json_values.member(offer, "$.id")))
+    ids = _offer_integers("id")
     details = {"state": F.when(is_report, drivers.state()), "offered": F.when(is_open, ids)}
     both = cut_lineage(
         events.where(is_report | is_open)
@@ -109,3 +161,10 @@ def offer_freshness(events: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _offer_integers(name: str) -> Column:
+    """The member `name` of each vehicle that an app open lists; null where it is no integer."""
+    listed = F.try_variant_get("members.body.availableDrivers", "$", "array<variant>")
+    path = f"$.{name}"
+    return F.transform(listed, lambda offer: json_values.integer(json_values.member(offer, path)))

@@ -1,6 +1,6 @@
 """The ratio store: how many trips an app open that found no vehicle stands for, per cell."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import s2
@@ -113,3 +113,34 @@ def daily_feedback(usable: DataFrame, store: DataFrame) -> DataFrame:
     )
     demand = F.col("trips") + F.col("ratio_before") * F.col("zero_opens")
     return with_ratio_path(days, store, "bucket_date").withColumn("demand", demand)
+
+
+def rule_errors(feedback: DataFrame) -> DataFrame:
+    """Per date of a `daily_feedback`, how well each rule's ratios foretold the trips.
+
+    The rules are "stored", which never changes a ratio, "compounding", the nightly update, and
+    "running", the cell's trips per app open with vehicles on all earlier days. A cell is judged on
+    the days on which it had such opens, and `missed_trips` sums the cells' absolute errors.
+    """
+    by_date = Window.partitionBy("cell_id").orderBy("bucket_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.first("ratio_before").over(by_date)
+    running = F.try_divide(F.sum("trips").over(earlier), F.sum("nonzero_opens").over(earlier))
+    rules = {
+        "stored": stored,
+        "compounding": F.col("ratio_before"),
+        "running": F.coalesce(running, stored),
+    }
+    return (
+        feedback.withColumns(rules)
+        .where("nonzero_opens > 0")
+        .unpivot(["bucket_date", "trips", "nonzero_opens"], list(rules), "rule", "ratio")
+        .groupBy("bucket_date", "rule")
+        .agg(
+            F.count("*").alias("cells"),
+            F.expr("count_if(ratio = 0) AS zero_ratio_cells"),
+            F.sum("trips").alias("trips"),
+            F.expr("sum(ratio * nonzero_opens) AS expected_trips"),
+            F.expr("sum(abs(ratio * nonzero_opens - trips)) AS missed_trips"),
+        )
+    )

@@ -37,9 +37,11 @@ def hotspots(usable: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def episodes(usable: DataFrame, least_buckets: int = 2) -> DataFrame:
+def episodes(
+    usable: DataFrame, least_buckets: int = 2, bucket_seconds: int = clock.BUCKET_SECONDS
+) -> DataFrame:
     """Unbroken runs of short buckets per cell and model."""
-    run = F.session_window("bucket_start", f"{clock.BUCKET_SECONDS} seconds")
+    run = F.session_window("bucket_start", f"{bucket_seconds} seconds")
     return (
         usable.where("demand > supply")
         .withColumn("severity", F.struct(-unmet_demand(), "bucket_start"))

@@ -45,9 +45,9 @@ def chain_audit(versions: DataFrame) -> DataFrame:
     return keys.where(F.greatest(*findings) > 0)
 
 
-def settling_times(usable: DataFrame) -> DataFrame:
+def settling_times(usable: DataFrame, bucket_seconds: int = clock.BUCKET_SECONDS) -> DataFrame:
     """Per date and model, how many seconds after a bucket's end its keys were last written."""
-    bucket_end = F.unix_seconds("bucket_start") + clock.BUCKET_SECONDS
+    bucket_end = F.unix_seconds("bucket_start") + bucket_seconds
     seconds = clock.floor_div(F.col("insertion_time"), 1_000_000) - bucket_end
     group = ("bucket_date", "vehicle_model")
     histogram = usable.groupBy(*group, seconds.alias("seconds")).agg(
@@ -64,7 +64,9 @@ def settling_times(usable: DataFrame) -> DataFrame:
     ).select(*group, "key_count", "revised_keys", "p50_seconds", "p95_seconds", "max_seconds")
 
 
-def late_corrections(appended: DataFrame, ratio_store: DataFrame) -> DataFrame:
+def late_corrections(
+    appended: DataFrame, ratio_store: DataFrame, bucket_seconds: int = clock.BUCKET_SECONDS
+) -> DataFrame:
     """How far late events moved each key, from the versions that a stream wrote to a new table.
 
     An event is late if its publish window starts more than one bucket after its own.
@@ -72,7 +74,7 @@ def late_corrections(appended: DataFrame, ratio_store: DataFrame) -> DataFrame:
     added = increments_of(appended).withColumn(
         "bucket_start", clock.parse_label(F.col("bucket_label"))
     )
-    is_late = clock.seconds_between("bucket_start", "publish_window") > clock.BUCKET_SECONDS
+    is_late = clock.seconds_between("bucket_start", "publish_window") > bucket_seconds
     late_window = F.when(is_late, F.col("publish_window"))
     keys = (
         added.groupBy(*STORED_KEY, "bucket_start")

@@ -32,7 +32,7 @@ def current_rows(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return grouped.select(*STORED_KEY, "newest.*", "stored_rows")
 
 
-def usable_rows(versions: DataFrame) -> DataFrame:
+def usable_rows(versions: DataFrame, bucket_seconds: int = clock.BUCKET_SECONDS) -> DataFrame:
     """The current rows with a well-formed key, typed for analysis.
 
     Has the typed key, `bucket_date`, `insertion_time`, whether the key was `revised` after its
@@ -41,8 +41,8 @@ def usable_rows(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*VERSION_ORDER)).alias("newest")
     current = versions.groupBy(*STORED_KEY).agg(newest, F.min("insertion_time").alias("first"))
     typed = with_computed(current, _typed_key())
-    usable = typed.where(F.isnotnull("cell") & clock.is_bucket_start("bucket_start"))
-    return usable.select(*KEY, *_usable_values())
+    is_usable = F.isnotnull("cell") & clock.is_bucket_start("bucket_start", bucket_seconds)
+    return typed.where(is_usable).select(*KEY, *_usable_values())
 
 
 def label_date() -> Column:
@@ -69,8 +69,7 @@ def added_to(increments: DataFrame, stored: DataFrame) -> DataFrame:
 
     `was_stored` tells whether there was such a row.
     """
-    before = stored.select(*STORED_KEY, F.struct("insertion_time", *COUNTS).alias("stored"))
-    merged = increments.join(before, list(STORED_KEY), "left").withColumns(
+    merged = _with_stored(increments, stored).withColumns(
         {
             **{name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in COUNTS},
             "insertion_time": insertion_time_after("stored.insertion_time"),
@@ -81,6 +80,22 @@ def added_to(increments: DataFrame, stored: DataFrame) -> DataFrame:
     return with_demand_supply(merged.drop("stored"))
 
 
+def raised_to(least: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys whose row in `stored` is below `least` in some count, raised to it.
+
+    Each has its number of `missing_events`, and the stored row's `insertion_time` if there is one.
+    """
+    missing = " + ".join(f"greatest({name} - coalesce(stored.{name}, 0), 0)" for name in COUNTS)
+    raised = _with_stored(least, stored).withColumns(
+        {
+            **{name: F.greatest(name, f"stored.{name}") for name in COUNTS},
+            "insertion_time": F.col("stored.insertion_time"),
+            "missing_events": F.expr(missing),
+        }
+    )
+    return with_demand_supply(raised.where("missing_events > 0").drop("stored"))
+
+
 def next_versions(increments: DataFrame, stored: DataFrame) -> DataFrame:
     """One version per key and `publish_window` of `increments`, each building on the last.
 
@@ -130,6 +145,11 @@ def as_of(versions: DataFrame, moment: int) -> DataFrame:
     )
 
 
+def _with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    before = stored.select(*STORED_KEY, F.struct("insertion_time", *COUNTS).alias("stored"))
+    return rows.join(before, list(STORED_KEY), "left")
+
+
 @cache
 def _typed_key() -> dict[str, Column]:
     return {

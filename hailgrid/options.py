@@ -59,10 +59,6 @@ class Pacing:
     def runs_forever(self) -> bool:
         return self.trigger_seconds is not None
 
-    @property
-    def is_single_batch(self) -> bool:
-        return not self.runs_forever and self.files_per_batch is None
-
 
 @dataclass(frozen=True)
 class EventRules:
@@ -104,6 +100,13 @@ class JobOptions:
         if not streams or len(set(streams)) < len(streams):
             raise ValueError("a job needs at least one source and takes at most one per stream")
 
+    @property
+    def is_single_batch(self) -> bool:
+        """Whether a streaming job takes all that has arrived in one batch and then stops."""
+        names = (name.lower() for feed in self.feeds for name in feed.reader_options)
+        has_rate_limit = any(name.endswith("pertrigger") for name in names)
+        return not (has_rate_limit or self.pacing.files_per_batch or self.pacing.runs_forever)
+
     def reading(self, *streams: str) -> "JobOptions":
         """The same options for exactly these streams, all of which must have a source."""
         feeds = {feed.stream: feed for feed in self.feeds}

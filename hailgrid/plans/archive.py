@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.jobs import archive as archive_jobs
+from hailgrid.jobs.totals import make_up_losses
 from hailgrid.operators import archive, archive_upkeep
 from hailgrid.schemas import ARCHIVE_FOLDERS, DRIVER
 from hailgrid.session import scratch_path
+from hailgrid.sinks.version_table import VersionTable
 from hailgrid.sources.archive_tree import read_archive_tree
 from hailgrid.sources.dataset import Dataset
 
@@ -81,3 +83,14 @@ def archive_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Compare the stored totals with a recount of the archive, to find lost or doubled writes."""
     data = Dataset(spark, data_dir)
     return archive_upkeep.reconciliation(data.archive_files(), data.usable_totals())
+
+
+def lost_count_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a corrected version wherever the archive proves that the totals lost events.
+
+    Returns those keys with their new totals. Files stored twice count once, and no count falls.
+    """
+    data = Dataset(spark, data_dir)
+    table = VersionTable(spark, scratch_path(spark, "recovered"), data.versions())
+    recount = archive_upkeep.recount(archive.open_files(data.archive_files()))
+    return make_up_losses(table, recount, data.ratios())

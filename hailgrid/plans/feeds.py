@@ -1,8 +1,8 @@
 """Queries on the raw feeds: decoding them and checking their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hailgrid.jobs import feeds as feed_jobs
 from hailgrid.operators import decode, event_tables, quality, schema_drift, sketches
 from hailgrid.session import scratch_path
 from hailgrid.sinks.table import publish
@@ -14,10 +14,7 @@ def typed_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Analysts get a common time, place, model and kind without having to parse any JSON.
     """
-    events = event_tables.typed_events(decode.events(Dataset(spark, data_dir).decoded()))
-    dated = events.withColumn("event_date", F.to_date("event_time"))
-    stored = publish(dated, scratch_path(spark, "events"), ["stream", "event_date"])
-    return stored.drop("event_date")
+    return feed_jobs.write_events(Dataset(spark, data_dir).decoded(), scratch_path(spark, "events"))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +22,17 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads stay untouched, so they can be fed in again once their sender is fixed.
     """
-    rejects = quality.rejects(Dataset(spark, data_dir).decoded())
-    return publish(rejects, scratch_path(spark, "quarantine"), ["stream", "reason"])
+    decoded = Dataset(spark, data_dir).decoded()
+    return feed_jobs.quarantine(decoded, scratch_path(spark, "quarantine"))
+
+
+def rejected_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected messages whose meaning is beyond doubt, and write them as a new load.
+
+    It undoes wrong quoting and wrapping, and other spellings of the type, the clock and the
+    position. Each message is listed with the repairs that it took and with its new outcome.
+    """
+    return feed_jobs.mend(Dataset(spark, data_dir).decoded(), scratch_path(spark, "mended"))
 
 
 def faulty_sender_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +83,7 @@ def misrouted_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The type check would otherwise drop them without a trace.
     """
-    strays = quality.misrouted(Dataset(spark, data_dir).messages())
-    stored = publish(strays, scratch_path(spark, "misrouted"), ["belongs_to"])
-    return quality.recovered_events(stored)
+    return feed_jobs.reroute(Dataset(spark, data_dir).messages(), scratch_path(spark, "rerouted"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,23 @@ def distinct_passenger_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.head_count_demand(counted, data.ratios())
 
 
+def passenger_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain each passenger's app opens into searches, and tell which ended in a trip.
+
+    A gap of more than ten minutes ends a search. One that never saw a vehicle and was
+    not booked is a single lost ride, however many opens it added to demand.
+    """
+    return passengers.searches(decode.events(Dataset(spark, data_dir).decoded(PASSENGER, TRIP)))
+
+
+def offered_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the median and tail of the shortest wait that app opens offered, per cell and model.
+
+    A cell whose vehicles are all far away counts as served, although few passengers will wait.
+    """
+    return passengers.offered_waits(decode.counted(Dataset(spark, data_dir).decoded(PASSENGER)))
+
+
 def stale_vehicle_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the vehicles that app opens listed against their drivers' last reports.
 
@@ -36,6 +53,23 @@ def distinct_free_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.free_head_counts(_driver_events(spark, data_dir))
 
 
+def time_weighted_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each key's supply as the time that drivers spent free there.
+
+    Unlike a count of reports, this does not depend on how often a device reports.
+    """
+    return drivers.free_time(_driver_events(spark, data_dir))
+
+
+def gap_filled_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the supply of free reports that lack a position or a model.
+
+    They are completed from the driver's last whole report within ten minutes. Each key that gains
+    has its counted supply beside the recovered one.
+    """
+    return devices.gap_filled_supply(_driver_events(spark, data_dir))
+
+
 def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn status reports into each driver's time free, busy and off shift per day."""
     return drivers.utilisation(_driver_events(spark, data_dir))

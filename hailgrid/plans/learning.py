@@ -1,11 +1,10 @@
 """Queries that fit a model, save it, and show how it does."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.models import conversion, forecast, profiles, ratio_fit
+from hailgrid.jobs.learning import fit_ratio_store, forecast_demand
+from hailgrid.models import conversion, profiles
 from hailgrid.schemas import PASSENGER, TRIP
 from hailgrid.session import cut_lineage, scratch_path
 from hailgrid.sinks.table import publish
@@ -17,21 +16,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last two stored days are held out, and the model that the others give is saved.
     """
-    hours = cut_lineage(forecast.hourly_demand(Dataset(spark, data_dir).usable_totals()))
-    last_date = hours.agg(F.max("bucket_date")).first()[0] or datetime.date.today()
-    held_out = [last_date - datetime.timedelta(days=1), last_date]
-    fitted = forecast.fit(hours.where(F.col("bucket_date") < held_out[0]))
-    model = publish(fitted, scratch_path(spark, "forecast-model"))
-    return (
-        forecast.predict(model, held_out)
-        .join(hours, ["area_id", "bucket_date", "hour"], "left")
-        .selectExpr(
-            "area_id",
-            "timestampadd(HOUR, hour, timestamp(bucket_date)) AS hour_start",
-            "coalesce(demand, 0) AS actual_demand",
-            "forecast",
-        )
-    )
+    usable, output = Dataset(spark, data_dir).usable_totals(), scratch_path(spark, "forecast-model")
+    return forecast_demand(usable, output, days=2, held_out_days=2)
 
 
 def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +25,8 @@ def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last four days are held out, and their counts are returned to judge the fit by.
     """
-    fitted = ratio_fit.fit_ratios(Dataset(spark, data_dir).usable_totals(), held_out_days=4)
-    entries = fitted.selectExpr(
-        "monotonically_increasing_id() AS entity_id", "cell_id", "fitted_ratio AS ratio"
-    )
-    publish(entries, scratch_path(spark, "fitted-ratios"))
-    return fitted
+    usable = Dataset(spark, data_dir).usable_totals()
+    return fit_ratio_store(usable, scratch_path(spark, "fitted-ratios"), held_out_days=4)
 
 
 def trip_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:

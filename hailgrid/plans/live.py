@@ -166,4 +166,4 @@ def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(job: type[FeedJob], data: Dataset, **other_stores: str) -> FeedJob:
     stores = Stores(ratios=data.path("cell_ratios"), **other_stores)
-    return job(data.spark, data.options(), scratch_path(data.spark, job.__name__), stores).run()
+    return job(data.spark, data.options(), scratch_path(data.spark, job.name), stores).run()

@@ -27,7 +27,7 @@ def demand_supply_batch(
     vehicle, weighted by the cell's ratio.
     """
     data = Dataset(spark, data_dir)
-    decoded = totals.read_decoded(spark, data.options(rules))
+    decoded = data.decoded(rules=rules)
     stored = totals.write_totals(decoded, data.ratios(), scratch_path(spark, "totals"))
     return stored.drop("insertion_time")
 
@@ -164,3 +164,13 @@ def ratio_daily_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return ratios.daily_feedback(data.usable_totals(), data.ratios())
+
+
+def ratio_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare three ways of keeping the ratios by how well each foretold every day's trips.
+
+    There is one row per date and rule. Multiplying the ratio every night drives it to 0, and this
+    shows how soon, and whether the stored ratios or a running conversion do better.
+    """
+    data = Dataset(spark, data_dir)
+    return ratios.rule_errors(ratios.daily_feedback(data.usable_totals(), data.ratios()))

@@ -32,10 +32,14 @@ MEASURES_SCHEMA = f"{COUNTS_SCHEMA}, demand double, supply bigint"
 
 MESSAGE_COLUMNS = ("message_id", "publish_time", "sender_id", "payload")
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, sender_id bigint, payload string"
+LOAD_SCHEMA = f"stream string, {MESSAGE_SCHEMA}"
 
 VERSION_COLUMNS = ("insertion_time", *STORED_KEY, *MEASURES)
 VERSION_SCHEMA = f"insertion_time bigint, {STORED_KEY_SCHEMA}, {MEASURES_SCHEMA}"
 
+# The names of the totals' columns in a warehouse table that dashboards query.
+WAREHOUSE_NAMES = {name: name.upper() for name in VERSION_COLUMNS} | {"bucket_label": "TIMESTAMP"}
+
 RATIO_SCHEMA = "entity_id bigint, cell_id string, ratio double"
 ARCHIVE_SCHEMA = "file_path string, written_at timestamp, file_text string"
 

@@ -85,11 +85,13 @@ class ArchiveWriter:
         tree = FileTree(self.root)
 
         def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for _, group in groupby(rows, key=itemgetter(0)):
-                texts = map(itemgetter(1), group)
-                path, first_piece = next(texts).decode(), next(texts, None)
-                if first_piece:
-                    yield (tree.create(path, _json_array(first_piece, texts)),)
+            for file, group in groupby(rows, key=itemgetter(0)):
+                _, is_piece, path = next(group)
+                if is_piece:
+                    raise LookupError(f"no name is reserved for the events of {file}")
+                texts = map(itemgetter(2), group)
+                if first_piece := next(texts, None):
+                    yield (tree.create(path.decode(), _json_array(first_piece, texts)),)
 
         file = F.concat_ws(" ", F.unix_seconds("publish_window"), "shard", "stream", self._folder)
         payloads = self._with_shard(events).select(file.alias("file"), "payload")
@@ -98,7 +100,7 @@ class ArchiveWriter:
             pieces.union(self._manifest.read_write(number).select(file, F.lit(False), "file_path"))
             .repartition(task_count(self.spark), "file")
             .sortWithinPartitions("file", "is_piece")
-            .selectExpr("file", "CAST(text AS binary)")
+            .selectExpr("file", "is_piece", "CAST(text AS binary)")
         )
         written = map_rows(lines, write, "is_new boolean").where("is_new").count()
         log.info("added %d files to %s", written, self.root)

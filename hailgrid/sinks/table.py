@@ -11,6 +11,7 @@ import logging
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,14 @@ _WRITE_FOLDER = re.compile(rf"write=(\d+)\.([a-z]+)\.(\d+)\.({_LABEL.pattern})\.
 
 
 class Write(NamedTuple):
-    """One finished write. `partitions` are its top folders, or "" if it is not split."""
+    """One finished write. `partitions` are its top folders, or "" for files that are in none."""
 
     order: int
     number: int
     label: str
     path: str
     mode: str
-    partitions: tuple[str, ...]
+    partitions: frozenset[str]
 
 
 class Table:
@@ -69,7 +70,7 @@ class Table:
         """Add `rows` to the table, and keep its partitions quick to read."""
         self._write(rows, _APPEND, number, label)
         folders = self._live_folders() if self.partition_by else {}
-        crowded = [paths for name, paths in folders.items() if name and len(paths) > MOST_FOLDERS]
+        crowded = [paths for paths in folders.values() if len(paths) > MOST_FOLDERS]
         if crowded:
             merged = self._load([path for paths in crowded for path in paths])
             self.replace_partitions(merged, self.last_number(), label="merged")
@@ -101,15 +102,21 @@ class Table:
 
     def writes(self, before: int | None = None) -> list[Write]:
         """The finished writes in order. Should two attempts at one have finished, one counts."""
-        for name in hadoop.child_names(self.spark, self.path):
-            if name not in self._finished and (write := self._inspect(name)):
-                self._finished[name] = write
+        self._finished = {
+            name: write
+            for name in hadoop.child_names(self.spark, self.path)
+            if (write := self._finished.get(name) or self._inspect(name))
+        }
         distinct = {(write.number, write.label): write for write in sorted(self._finished.values())}
         return [write for write in distinct.values() if before is None or write.number < before]
 
     def has(self, number: int, label: str = "") -> bool:
         return any((write.number, write.label) == (number, label) for write in self.writes())
 
+    def has_files(self) -> bool:
+        """False for a new table, and for a partitioned one without rows."""
+        return bool(self._live_folders())
+
     def last_number(self) -> int:
         """The number of the last write, or -1."""
         return max((write.number for write in self.writes()), default=-1)
@@ -119,15 +126,26 @@ class Table:
         return max((write.number for write in self.writes() if write.label == label), default=None)
 
     def superseded(self) -> list[str]:
-        """The folders of rows that later writes have replaced, for an operator to expire."""
-        live = {path for paths in self._live_folders().values() for path in paths}
-        stored = (f"{write.path}/{name}" for write in self.writes() for name in write.partitions)
-        return [path for path in stored if path not in live]
+        """The paths that neither a reader nor a repeat of the last write needs, oldest first.
+
+        They are for an operator to expire, in that order. Of a labelled write only the rows are
+        listed, because its marker is the record that it has been applied.
+        """
+        last = self.last_number()
+        needed = {*chain(*self._live_folders().values(), *self._live_folders(last).values())}
+        found = []
+        for write in self.writes(before=last):
+            spent = sorted(n for n in write.partitions if f"{write.path}/{n}" not in needed)
+            if len(spent) == len(write.partitions) and not write.label:
+                found.append(write.path)
+            else:
+                found.extend(f"{write.path}/{name or 'part-*'}" for name in spent)
+        return found
 
     def _write(self, rows: DataFrame, mode: str, number: int | None, label: str) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, _ and - only, not {label!r}")
-        done = [(write.number, write.label) for write in self.writes()]
+        done = {(write.number, write.label): write.order for write in self.writes()}
         if number is None:
             number = max(done)[0] + 1 if done else 0
         elif (number, label) in done:
@@ -136,7 +154,8 @@ class Table:
         rows = rows.selectExpr(*self.columns)
         if self.partition_by and self.gather:
             rows = gathered_by(rows, self.partition_by)
-        folder = f"{self.path}/write={len(done)}.{mode}.{number}.{label}.{uuid.uuid4().hex}"
+        order = max(done.values(), default=-1) + 1
+        folder = f"{self.path}/write={order}.{mode}.{number}.{label}.{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
         log.info("wrote %s", folder)
@@ -147,7 +166,8 @@ class Table:
         if "_SUCCESS" not in children:
             return None
         order, mode, number, label = match.groups()
-        partitions = tuple(child for child in children if "=" in child) or ("",)
+        content = (child for child in children if "=" in child or child.startswith("part-"))
+        partitions = frozenset(child if "=" in child else "" for child in content)
         return Write(int(order), int(number), label, f"{self.path}/{name}", mode, partitions)
 
     def _live_folders(self, before: int | None = None) -> dict[str, list[str]]:

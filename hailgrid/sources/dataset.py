@@ -20,16 +20,16 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def options(self, rules: EventRules = EventRules()) -> JobOptions:
+    def options(self) -> JobOptions:
         """Job options that read this folder's feeds."""
-        return JobOptions(tuple(Feed(s, self.path(f"{s}_messages")) for s in STREAMS), rules)
+        return JobOptions(tuple(Feed(s, self.path(f"{s}_messages")) for s in STREAMS))
 
     def messages(self, *streams: str) -> DataFrame:
         """The raw messages of some streams, or of all."""
         return feeds.read_messages(self.spark, self.options().reading(*streams or STREAMS).feeds)
 
-    def decoded(self, *streams: str) -> DataFrame:
-        return decode.decode(self.messages(*streams))
+    def decoded(self, *streams: str, rules: EventRules = EventRules()) -> DataFrame:
+        return decode.decode(self.messages(*streams), rules)
 
     def ratios(self) -> DataFrame:
         return stores.read_ratios(self.spark, self.path("cell_ratios"))

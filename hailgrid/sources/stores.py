@@ -4,14 +4,22 @@ A table is given by the path of plain Parquet files or of a job's output, or as
 one in the session's catalog, which reaches any warehouse that Spark is connected to.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators.skew import spread
-from hailgrid.schemas import ARCHIVE_SCHEMA, RATIO_SCHEMA, VERSION_SCHEMA, checked, empty
+from hailgrid.schemas import (
+    ARCHIVE_SCHEMA,
+    LOAD_SCHEMA,
+    MESSAGE_COLUMNS,
+    RATIO_SCHEMA,
+    VERSION_SCHEMA,
+    WAREHOUSE_NAMES,
+    checked,
+    empty,
+)
 from hailgrid.sinks.table import Table
 
-_CATALOG_PREFIX = "table:"
+CATALOG_PREFIX = "table:"
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +32,11 @@ def read_ratios(spark: SparkSession, path: str | None) -> DataFrame:
     return read_table(spark, path, RATIO_SCHEMA) if path else empty(spark, RATIO_SCHEMA)
 
 
+def read_load(spark: SparkSession, path: str) -> DataFrame:
+    """A table of messages that each name their `stream`, in the form that the feeds are read in."""
+    return spread(read_table(spark, path, LOAD_SCHEMA).select("stream", *MESSAGE_COLUMNS))
+
+
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """An archive that is kept as a table with one row per file."""
     return spread(read_table(spark, path, ARCHIVE_SCHEMA))
@@ -31,15 +44,15 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Any stored table, which must have the columns of the DDL `schema`."""
-    if path.startswith(_CATALOG_PREFIX):
-        return checked(spark.table(path.removeprefix(_CATALOG_PREFIX)), schema)
+    if path.startswith(CATALOG_PREFIX):
+        return checked(_with_own_names(spark.table(path.removeprefix(CATALOG_PREFIX))), schema)
     table = Table(spark, path)
     if not table.writes():
-        return checked(spark.read.parquet(path), schema)
-    try:
-        return checked(table.read(), schema)
-    except AnalysisException as error:
-        # A partitioned write of no rows leaves no file that could tell its schema.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return empty(spark, schema)
+        return checked(_with_own_names(spark.read.parquet(path)), schema)
+    return checked(table.read(), schema) if table.has_files() else empty(spark, schema)
+
+
+def _with_own_names(table: DataFrame) -> DataFrame:
+    """`table` with the library's names for columns that a warehouse spells in its own way."""
+    own_names = {theirs: own for own, theirs in WAREHOUSE_NAMES.items()}
+    return table.toDF(*(own_names.get(name, name.lower()) for name in table.columns))

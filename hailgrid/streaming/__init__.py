@@ -1 +1,24 @@
-"""Structured Streaming jobs on the feeds. `ride_events.RideEventsJob` is the main one."""
+"""Structured Streaming jobs on the message feeds."""
+
+from hailgrid.streaming import alerts, closing, counting, live_ratios, monitors, people, ride_events
+
+JOBS = {
+    job.name: job
+    for job in (
+        ride_events.RideEventsJob,
+        ride_events.TotalsJob,
+        ride_events.ArchiveJob,
+        live_ratios.LiveRatioJob,
+        alerts.ShortageAlertJob,
+        closing.ClosedBucketJob,
+        closing.WindowIncrementJob,
+        counting.DeduplicatedCountJob,
+        counting.SlidingDemandJob,
+        people.DriverStateJob,
+        people.DriverSessionJob,
+        people.OpenToTripJob,
+        monitors.OutcomeJob,
+        monitors.SilenceJob,
+        monitors.BusiestCellJob,
+    )
+}

@@ -23,6 +23,8 @@ class ShortageAlertJob(TotalsJob):
 
     least_shortage: float = 2
 
+    name = "shortage-alerts"
+
     @cached_property
     def alerts(self) -> FirstSeenTable:
         path = self.path("alerts")

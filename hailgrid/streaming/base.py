@@ -4,10 +4,12 @@ Spark replays a batch that was not recorded as done, with the same number and th
 number their writes by batch, and tables skip a write that they have, so each row counts once.
 """
 
+import hashlib
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import cached_property
 from typing import ClassVar, Self
 
@@ -18,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hailgrid.operators import decode
 from hailgrid.operators.skew import spread
 from hailgrid.options import JobOptions, Stores
-from hailgrid.schemas import MESSAGE_SCHEMA, STREAMS
+from hailgrid.schemas import LOAD_SCHEMA, STREAMS
 from hailgrid.session import configure
 from hailgrid.sinks.table import Table
+from hailgrid.sources import hadoop
 from hailgrid.sources.feeds import stream_messages
 from hailgrid.sources.stores import read_ratios
 
@@ -31,7 +34,8 @@ log = logging.getLogger(__name__)
 class FeedJob(ABC):
     """A streaming job that keeps its progress and its tables in `folder`.
 
-    To resume after a stop, run a job of the same class on the same folder.
+    To resume after a stop, run a job of the same class on the same folder. Its pacing and the
+    places of its stores may change between runs, but no other setting.
     """
 
     spark: SparkSession
@@ -39,6 +43,7 @@ class FeedJob(ABC):
     folder: str
     stores: Stores = Stores()
 
+    name: ClassVar[str]
     streams: ClassVar[tuple[str, ...]] = STREAMS
     output_mode: ClassVar[str] = "append"
 
@@ -48,12 +53,13 @@ class FeedJob(ABC):
 
     def start(self) -> StreamingQuery:
         """Start the job from its recorded progress, and return without waiting."""
-        pacing = self.options.pacing
+        pacing, progress = self.options.pacing, self._progress_folder()
+        self.prepare()
         messages = stream_messages(self.spark, self.options.feeds, pacing.files_per_batch)
         writer = (
             self.transform(messages)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.path("progress"))
+            .option("checkpointLocation", progress)
             .foreachBatch(self._run_batch)
         )
         if pacing.runs_forever:
@@ -65,6 +71,9 @@ class FeedJob(ABC):
         self.start().awaitTermination()
         return self
 
+    def prepare(self) -> None:
+        """Check and complete what is stored, before the first batch of a run."""
+
     def transform(self, messages: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""
         return messages
@@ -89,6 +98,24 @@ class FeedJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def _progress_folder(self) -> str:
+        """It is named after the settings that shape the output, so that a change of them shows."""
+        own_fields = fields(self)[len(fields(FeedJob)) :]
+        settings = {
+            "job": self.name,
+            "sources": [(feed.format, feed.source) for feed in self.options.feeds],
+            "events_per_file": self.stores.events_per_file,
+            **asdict(self.options.rules),
+            **{field.name: getattr(self, field.name) for field in own_fields},
+        }
+        name = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:16]
+        if set(hadoop.child_names(self.spark, self.path("progress"))) - {name}:
+            raise ValueError(
+                f"the job in {self.folder} was started with other settings, so it cannot resume "
+                f"with {settings}"
+            )
+        return self.path(f"progress/{name}")
+
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         started = time.monotonic()
         self.write_batch(batch, number)
@@ -129,15 +156,14 @@ class WindowedJob(FeedJob):
     @cached_property
     def waiting(self) -> Table:
         """The messages that each flush has left for the next. It is written before the flush."""
-        return Table(self.spark, self.path("waiting"), f"stream string, {MESSAGE_SCHEMA}")
+        return Table(self.spark, self.path("waiting"), LOAD_SCHEMA)
 
     @abstractmethod
     def flush(self, decoded: DataFrame, number: int) -> None:
         """Store the decoded messages of some windows. It may be called again with the same."""
 
-    def start(self) -> StreamingQuery:
+    def prepare(self) -> None:
         self._finish_final_flush()
-        return super().start()
 
     def run(self) -> Self:
         super().run()
@@ -164,11 +190,11 @@ class WindowedJob(FeedJob):
 
     def _first_open_window(self, batch: DataFrame) -> int | None:
         """The slowest feed that delivered sets the pace, so a silent one holds nothing up."""
-        pacing = self.options.pacing
-        if pacing.is_single_batch:
+        if self.options.is_single_batch:
             return None
         reached = batch.groupBy("stream").agg(F.max(F.unix_seconds("publish_time")).alias("second"))
-        return self._window_of(reached.agg(F.min("second") - pacing.disorder_seconds).first()[0])
+        complete_until = F.min("second") - self.options.pacing.disorder_seconds
+        return self._window_of(reached.agg(complete_until).first()[0])
 
     def _window_of(self, second: int | None) -> int | None:
         return None if second is None else second - second % self.options.rules.window_seconds

@@ -33,6 +33,8 @@ class ClosedBucketJob(WindowedJob):
 
     close_after: int = 900
 
+    name = "closed-buckets"
+
     @cached_property
     def closed(self) -> Table:
         return Table(self.spark, self.path("closed"), f"{REPORT_KEY_SCHEMA}, {MEASURES_SCHEMA}")
@@ -89,6 +91,7 @@ class WindowIncrementJob(StatefulJob):
     dropped. Messages that are more out of order than the pacing allows are left out.
     """
 
+    name = "window-increments"
     output_mode = "append"
 
     @cached_property

@@ -22,6 +22,8 @@ class DeduplicatedCountJob(FeedJob):
     Within a key and kind, an event is known by its id, or by its message id if it has none.
     """
 
+    name = "deduplicated"
+
     @cached_property
     def totals(self) -> UpsertTable:
         schema = f"{REPORT_KEY_SCHEMA}, {MEASURES_SCHEMA}, duplicates bigint, bucket_date date"
@@ -65,6 +67,8 @@ class SlidingDemandJob(FeedJob):
 
     span_buckets: int = 3
 
+    name = "sliding"
+
     @cached_property
     def spans(self) -> UpsertTable:
         schema = (

@@ -24,6 +24,8 @@ class LiveRatioJob(TotalsJob):
     last value, so no restart can apply a day twice.
     """
 
+    name = "live-ratios"
+
     @cached_property
     def updated_ratios(self) -> Table:
         """A copy of the given ratio store, with the ratios now in force."""

@@ -17,6 +17,8 @@ class OutcomeJob(StatefulJob):
     The state has at most thirty rows per publish window, whatever the feeds' volume.
     """
 
+    name = "outcomes"
+
     @cached_property
     def table(self) -> UpsertTable:
         path = self.path("outcomes")
@@ -39,6 +41,8 @@ class SilenceJob(FeedJob):
 
     longer_than: int = 600
 
+    name = "silences"
+
     @cached_property
     def _arrivals(self) -> Table:
         return Table(self.spark, self.path("arrivals"), silences.ARRIVAL_SCHEMA)
@@ -60,6 +64,7 @@ class BusiestCellJob(StatefulJob):
 
     share: float = 0.005
 
+    name = "busiest-cells"
     output_mode = "complete"
 
     @cached_property

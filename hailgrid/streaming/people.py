@@ -20,6 +20,7 @@ _EVENT_SCHEMA = "message_id bigint, sender_id bigint, event_time timestamp, kind
 class DriverStateJob(StatefulJob):
     """Keeps a table with one row per driver: the latest status and the last known cell."""
 
+    name = "driver-state"
     streams = (DRIVER,)
 
     @cached_property
@@ -48,6 +49,7 @@ class DriverSessionJob(FeedJob):
     batch sums its new reports per time slot, and sessions are chained from the slots on reading.
     """
 
+    name = "driver-sessions"
     streams = (DRIVER,)
 
     @cached_property
@@ -76,6 +78,7 @@ class OpenToTripJob(FeedJob):
     matched together with the stored events close to it, and an open's best match so far counts.
     """
 
+    name = "open-to-trip"
     streams = (PASSENGER, TRIP)
 
     @cached_property

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import PythonException
 
 from hailgrid.jobs import archive as archive_jobs
 from hailgrid.operators import decode
@@ -71,6 +72,12 @@ def test_a_large_group_can_be_split_into_several_files(spark, tmp_path):
     assert tuples(writer.recount()) == sizes
 
 
+def test_events_without_a_reserved_name_fail_the_write(spark, tmp_path):
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest")
+    with pytest.raises(PythonException, match="no name is reserved"):
+        writer.write_files(trip_frame(spark, [message(1, trip_event())]), 0)
+
+
 def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):
     tree = FileTree(str(tmp_path / "root"))
     assert tree.create("a/../../00.json", [b"[", b"]"])

@@ -4,7 +4,7 @@ import pytest
 
 from hailgrid.jobs import totals
 from hailgrid.jobs.ratios import update_store
-from hailgrid.operators import versions
+from hailgrid.operators import archive, archive_upkeep, versions
 from hailgrid.plans.statements import statement
 from hailgrid.schemas import COUNTS, RATIO_SCHEMA, STORED_KEY, VERSION_COLUMNS, VERSION_SCHEMA
 from hailgrid.sinks.version_table import VersionTable
@@ -51,6 +51,28 @@ def test_restating_appends_the_same_counts_and_then_finds_nothing(spark, data, t
     assert totals.restate(table, data.ratios()).isEmpty()
 
 
+def test_making_up_losses_adds_exactly_the_missing_events_and_then_nothing(spark, data, tmp_path):
+    def stored_events():
+        return sum(table.current().groupBy().sum(*COUNTS).first())
+
+    table = VersionTable(spark, str(tmp_path), data.versions())
+    recount = archive_upkeep.recount(archive.open_files(data.archive_files()))
+    events_before = stored_events()
+    corrected = totals.make_up_losses(table, recount, data.ratios())
+    (missing,) = corrected.groupBy().sum("missing_events").first()
+    assert 0 < missing == stored_events() - events_before
+    assert totals.make_up_losses(table, recount, data.ratios()).isEmpty()
+
+
+def test_an_export_adds_only_what_the_warehouse_lacks_and_can_be_read_back(spark, data):
+    stored = data.versions().select(*VERSION_COLUMNS)
+    parts = (stored.where("vehicle_model = '2'"), stored, stored)
+    first, second, third = (totals.export(part, "exported_totals").count() for part in parts)
+    assert first > 0 and (first + second, third) == (stored.distinct().count(), 0)
+    assert spark.table("exported_totals").columns[:3] == ["INSERTION_TIME", "TIMESTAMP", "CELL_ID"]
+    assert stored.subtract(read_versions(spark, "table:exported_totals")).isEmpty()
+
+
 def test_a_backfill_refuses_a_table_that_has_versions(data, tmp_path):
     totals.backfill(data.decoded("trip"), data.ratios(), str(tmp_path))
     with pytest.raises(ValueError, match="already holds"):

@@ -4,6 +4,7 @@ import pytest
 
 from hailgrid import cli
 from hailgrid.schemas import MESSAGE_COLUMNS, STREAMS
+from hailgrid.sinks.table import Table
 from hailgrid.sources.stores import read_ratios, read_versions
 from tests.support import rows
 from tests.support.compare import tuples
@@ -63,6 +64,35 @@ def test_the_upkeep_commands_work_on_what_the_main_job_wrote(spark, run, demand_
     assert rows.tree_texts(tmp_path / "moved/tree") == rows.tree_texts(tmp_path / "job/archive")
 
 
+def test_mended_and_rerouted_messages_can_be_merged_as_loads(spark, run, demand_in, tmp_path):
+    # A made-up trip that was encoded twice, and one that went to the wrong feed.
+    rows.add_file(tmp_path, "trip_messages", [message(3, json.dumps(json.dumps(trip_event())))])
+    rows.add_file(tmp_path, "driver_messages", [message(1, trip_event())])
+    run("quarantine-feeds FEEDS --output @/rejects")
+    assert Table(spark, f"{tmp_path}/rejects").read().count() == 3
+    for command in ("mend-feeds", "reroute-feeds"):
+        run(f"{command} FEEDS --output @/{command}")
+        run(f"merge-load --load @/{command} --load-id {command} --output @/totals")
+    assert demand_in("totals") == [(rows.label(T0), 2.0)]
+
+
+def test_lost_totals_are_recovered_from_the_archive_and_can_be_rewound(run, demand_in):
+    run("stream FEEDS --job archive --folder @/job")
+    run("recover-counts --archive-root @/job/archive --totals @/t --ratios @/cell_ratios.parquet")
+    run("rewind-totals --totals @/t --moment 2025-03-04T15:30+05:30 --output @/before")
+    run("rewind-totals --totals @/t --moment 2200-01-01 --output @/after")
+    assert (demand_in("before"), demand_in("after")) == ([], [(rows.label(T0), 1.5)])
+
+
+def test_models_are_fitted_to_totals_with_any_bucket_length(spark, run, tmp_path):
+    run("rebuild FEEDS --window-seconds 10 --output @/totals")
+    run("fit-ratios --totals @/totals --window-seconds 10 --output @/fitted")
+    assert tuples(read_ratios(spark, f"{tmp_path}/fitted").drop("entity_id")) == [(CELL, 0.5)]
+    run("forecast --totals @/totals --window-seconds 10 --days 1 --output @/ahead")
+    busy_hours = Table(spark, f"{tmp_path}/ahead/forecast").read().where("forecast > 0")
+    assert tuples(busy_hours.drop("area_id")) == [(rows.at(T0 + 86_400), 2.0)]
+
+
 @pytest.mark.parametrize("command", ["rebuild --output @/totals", "stream --job totals --folder @"])
 @pytest.mark.parametrize("form", ["json", "text"])
 def test_feeds_may_be_json_messages_or_bare_payloads(run, demand_in, tmp_path, command, form):

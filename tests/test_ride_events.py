@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hailgrid import Pacing, Stores
-from hailgrid.schemas import MEASURES, SchemaMismatch
+from hailgrid import EventRules, Feed, JobOptions, Pacing, Stores
+from hailgrid.schemas import MEASURES, STREAMS, SchemaMismatch
 from hailgrid.streaming.closing import ClosedBucketJob, WindowIncrementJob
 from hailgrid.streaming.live_ratios import LiveRatioJob
 from hailgrid.streaming.ride_events import RideEventsJob, TotalsJob
@@ -103,6 +103,30 @@ def test_a_job_goes_on_after_its_totals_were_trimmed_but_not_with_other_totals(s
         TotalsJob(spark, options, job.folder, Stores(totals=f"{tmp_path}/other")).run()
 
 
+def test_a_job_resumes_at_another_pace_but_not_with_other_settings(spark, tmp_path):
+    rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
+    options, folder = rows.options(tmp_path), f"{tmp_path}/job"
+    TotalsJob(spark, options, folder).run()
+    for changed in (
+        TotalsJob(spark, rows.options(tmp_path, rules=EventRules(window_seconds=10)), folder),
+        TotalsJob(spark, options, folder, Stores(events_per_file=5)),
+        RideEventsJob(spark, options, folder),
+    ):
+        with pytest.raises(ValueError, match="other settings"):
+            changed.run()
+    slower = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
+    assert tuples(TotalsJob(spark, slower, folder).run().result().select("demand")) == [(1.0,)]
+
+
+def test_a_rate_limit_of_the_reader_does_not_split_a_window(spark, tmp_path):
+    rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
+    rows.add_file(tmp_path, "trip_messages", [message(2, trip_event())])
+    limit = {"maxFilesPerTrigger": "1"}
+    feeds = tuple(Feed(s, f"{tmp_path}/{s}_messages.parquet", "parquet", limit) for s in STREAMS)
+    job = TotalsJob(spark, JobOptions(feeds), f"{tmp_path}/job").run()
+    assert tuples(job.totals.read().select("demand")) == [(2.0,)]
+
+
 def test_a_failed_write_stops_the_job_and_is_made_up_for(spark, tmp_path):
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     os.symlink(tmp_path / "mount", tmp_path / "archive")

@@ -1,4 +1,7 @@
 import datetime
+import glob
+import os
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -56,10 +59,33 @@ def test_replacing_partitions_keeps_the_others_and_deletes_nothing(spark, table,
     table.append(frame(A, B))
     table.replace_partitions(frame(C))
     assert tuples(table.read()) == tuples(read_table(spark, table.path, SCHEMA)) == [A, C]
+    assert table.superseded() == [], "a repeat of the last write would read the rows before it"
+    table.append(frame(A))
     (superseded,) = table.superseded()
     assert tuples(spark.read.parquet(superseded)) == [B[:2]]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_table_goes_on_unchanged_while_its_superseded_paths_expire(
+    spark, frame, tmp_path, partition_by
+):
+    def reopened():
+        return Table(spark, str(tmp_path), SCHEMA, partition_by)
+
+    table = reopened()
+    table.append(frame(A), label="first-load")
+    for content in ([A, B], [], [B], [C]):
+        table.replace(frame(*content))
+    for pattern in table.superseded():
+        for path in glob.glob(pattern):
+            (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
+        assert (tuples(reopened().read(before=4)), tuples(reopened().read())) == ([B], [C])
+    assert [write.number for write in table.writes()] == [0, 3, 4]
+    assert (reopened().superseded(), reopened().number_of("first-load")) == ([], 0)
+    table.append(frame(A))
+    assert tuples(reopened().read()) == [A, C]
+
+
 def test_a_partition_that_many_batches_add_to_is_merged(table, frame, monkeypatch):
     monkeypatch.setattr("hailgrid.sinks.table.MOST_FOLDERS", 2)
     for number, batch in [(0, [A, B]), (1, [B]), (2, [B]), (2, [B])]:
