@@ -1,44 +1,51 @@
-"""The chance that an app open leads to a trip request, by logistic regression."""
+"""The chance that an app open leads to a trip request.
 
-import math
+A logistic regression judges the vehicles that the passenger was shown. Each cell then shifts those
+log odds by how its own app opens have turned out, and the more so the more of them it has had.
+"""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions import clock
-from hailgrid.functions.columns import finite, or_zero
+from hailgrid.functions import s2
+from hailgrid.functions.columns import finite, or_zero, sums
 from hailgrid.operators import decode, passengers
+from hailgrid.operators.skew import join_skewed
 from hailgrid.schemas import TRIP
 from hailgrid.session import cut_lineage
+from hailgrid.sinks.table import Table
 
-NUMERIC_FEATURES = ("has_offer", "offers", "is_long_list", "best_eta", "hour_sin", "hour_cos")
-FEATURES = (*NUMERIC_FEATURES, "vehicle_model")
+FEATURES = ("has_offer", "offers", "best_eta")
 
-# The ridge penalty expects each feature to move the log odds by about this much.
+# Before any data is seen, a feature or a cell is expected to move the log odds by about this much.
 EXPECTED_EFFECT = 0.25
 
+# Longer lists and waits than these make no further difference to a passenger.
 _LONG_LIST = 10
+_LONG_WAIT_MINUTES = 60
+
+_PLACE = ["cell", "kind"]
+_EFFECT_SCHEMA = "cell bigint, kind string, effect double"
 
 
 def with_features(opens: DataFrame) -> DataFrame:
-    """Add the `FEATURES` to decoded app opens. They use nothing but the message itself."""
+    """Add the `cell` and the `FEATURES` to decoded app opens, from nothing but the message."""
     offers = F.try_variant_get("members.body.availableDrivers", "$", "array<struct<eta: double>>")
     count = or_zero(F.array_size(offers))
-    minutes = F.greatest(finite(F.array_min(offers["eta"])) / 60, F.lit(0))
-    angle = F.unix_seconds("event_time") % clock.DAY_SECONDS * (2 * math.pi / clock.DAY_SECONDS)
-    return opens.withColumns(
+    minutes = F.greatest(F.round(finite(F.array_min(offers["eta"])) / 60, 1), F.lit(0))
+    return s2.with_cell(opens).withColumns(
         {
             # By far the strongest signal, scaled up so that the penalty hardly touches it.
-            "has_offer": 10 * _flag(count > 0),
+            "has_offer": 10 * (count > 0).cast("double"),
             "offers": F.log1p(F.least(count, F.lit(_LONG_LIST))),
-            "is_long_list": _flag(count >= _LONG_LIST),
-            "best_eta": F.log1p(F.least(minutes, F.lit(60))),
-            "hour_sin": F.sin(angle),
-            "hour_cos": F.cos(angle),
+            "best_eta": F.log1p(F.least(minutes, F.lit(_LONG_WAIT_MINUTES))),
         }
     )
 
@@ -48,29 +55,69 @@ def examples(decoded: DataFrame) -> DataFrame:
     is_trip = F.col("stream") == TRIP
     known = decode.events(decoded).where("sender_id IS NOT NULL")
     relevant = known.where(is_trip | decode.is_counted())
-    described = ("stream", "message_id", "sender_id", "publish_time", "event_time", "kind")
+    described = ("stream", "message_id", "sender_id", "publish_time", "event_time", *_PLACE)
     events = cut_lineage(with_features(relevant).select(*described, *FEATURES).distinct())
     matched = passengers.with_next_trip(events.where(~is_trip), events.where(is_trip))
     return matched.withColumn("converted", F.isnotnull("trip_message_id"))
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Fit to `examples`. One blank example of each outcome keeps this sound for any input."""
-    blanks = training.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), *(F.lit(0.0) for _ in NUMERIC_FEATURES), F.lit(None)
+@dataclass(frozen=True)
+class ConversionModel:
+    """The `regression`, and a table of the `effect` of each cell on each kind of app open."""
+
+    regression: PipelineModel
+    cell_effects: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> Self:
+        """Fit to `examples`. Equal ones are tallied first, so they are read only once."""
+        label = F.col("converted").cast("double").alias("label")
+        tally = cut_lineage(training.groupBy(*_PLACE, *FEATURES, label).count())
+        regression = _fit_regression(tally.groupBy(*FEATURES, "label").agg(*sums("count")))
+        # One Newton step from an effect of 0, under the same penalty as the features have.
+        chance, count = _chance(F.col("log_odds")), F.col("count")
+        surprise = F.sum(count * (F.col("label") - chance))
+        certainty = F.sum(count * chance * (1 - chance)) + EXPECTED_EFFECT**-2
+        places = _with_log_odds(regression, tally).groupBy(*_PLACE)
+        return cls(regression, cut_lineage(places.agg((surprise / certainty).alias("effect"))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        effects = Table(spark, f"{path}/cells", _EFFECT_SCHEMA).read()
+        return cls(PipelineModel.load(f"{path}/regression"), effects)
+
+    def save(self, path: str) -> None:
+        """Store the model at a `path` that holds none yet."""
+        self.regression.save(f"{path}/regression")
+        spark = self.cell_effects.sparkSession
+        Table(spark, f"{path}/cells", _EFFECT_SCHEMA).replace(self.cell_effects)
+
+    def score(self, opens: DataFrame) -> DataFrame:
+        """Add the `probability` of a trip request to app opens that have their features."""
+        judged = _with_log_odds(self.regression, opens)
+        probability = _chance(F.col("log_odds") + or_zero("effect")).alias("probability")
+        placed = join_skewed(judged, self.cell_effects, _PLACE, "left")
+        return placed.select(*opens.columns, probability)
+
+
+def _fit_regression(tally: DataFrame) -> PipelineModel:
+    """One blank example of each outcome keeps the fit sound for any `tally`, even an empty one."""
+    blanks = tally.sparkSession.range(2, numPartitions=1).select(
+        *(F.lit(0.0) for _ in FEATURES), F.col("id").cast("double"), F.lit(1)
     )
-    labelled = training.select(_flag(F.col("converted")).alias("label"), *FEATURES).union(blanks)
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1024)
-    penalty = 1 / (EXPECTED_EFFECT**2 * labelled.count())
-    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    weighted = cut_lineage(tally.union(blanks))
+    penalty = 1 / (EXPECTED_EFFECT**2 * weighted.agg(F.sum("count")).first()[0])
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5),
+    ]
+    return Pipeline(stages=stages).fit(weighted)
 
 
-def score(model: PipelineModel, opens: DataFrame) -> DataFrame:
-    """Add the `probability` of a trip request to app opens that have their features."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(opens).select(*opens.columns, probability)
+def _with_log_odds(regression: PipelineModel, opens: DataFrame) -> DataFrame:
+    log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
+    return regression.transform(opens).select(*opens.columns, log_odds)
 
 
-def _flag(condition: Column) -> Column:
-    return condition.cast("double")
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

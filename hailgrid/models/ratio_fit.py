@@ -14,6 +14,10 @@ from hailgrid.operators.ratios import DEFAULT_RATIO
 from hailgrid.schemas import NONZERO, TRIPS
 from hailgrid.session import cut_lineage
 
+# The common ratio gets this share of the weight that the theory gives it. That keeps nearly all of
+# the gain, and does less harm in a small town where a few cells really are far from the rest.
+PRIOR_SHARE = 0.5
+
 
 def fit_ratios(usable: DataFrame, held_out_days: int = 0) -> DataFrame:
     """Each cell's `fitted_ratio`, with its counts in the training days and the held-out ones."""
@@ -73,4 +77,4 @@ def _prior(cells: DataFrame) -> tuple[float, float]:
     spread = moments.squares - moments.opens * moments.ratio**2 - (moments.cells - 1) * noise
     if moments.cells == 1 or spread <= 0:
         return moments.ratio, float("inf")
-    return moments.ratio, noise * moments.balanced_opens / spread
+    return moments.ratio, PRIOR_SHARE * noise * moments.balanced_opens / spread

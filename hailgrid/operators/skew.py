@@ -25,9 +25,10 @@ def spread(rows: DataFrame) -> DataFrame:
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows for a write that is partitioned by `columns`, so that it makes few files.
 
-    Spark merges small partitions and splits huge ones; a salt keeps those in between parallel.
+    Spark merges small partitions and splits huge ones; a salt keeps those in between parallel. It
+    comes from a row's task rather than its values, so that copies of one row are spread as well.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {_WRITE_SALTS})"))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
     return salted.hint("rebalance", *columns, "_salt").drop("_salt")
 
 

@@ -32,14 +32,15 @@ def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier days which app opens lead to trips, and score those of the last day.
 
-    The model is saved as a Spark ML pipeline.
+    An app open has converted if its passenger requested a trip within ten minutes. The model
+    weighs the vehicles on offer and the cell, and is saved for scoring new app opens.
     """
     examples = cut_lineage(conversion.examples(Dataset(spark, data_dir).decoded(PASSENGER, TRIP)))
     date = F.to_date("publish_time")
     last_date = examples.agg(F.max(date)).first()[0]
-    model = conversion.fit(examples.where(date < last_date))
+    model = conversion.ConversionModel.fit(examples.where(date < last_date))
     model.save(scratch_path(spark, "conversion-model"))
-    scored = conversion.score(model, examples.where(date == last_date))
+    scored = model.score(examples.where(date == last_date))
     return scored.select("message_id", "kind", "converted", "probability")
 
 

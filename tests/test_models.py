@@ -4,7 +4,6 @@ import datetime
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from hailgrid.models import conversion, forecast
 from hailgrid.plans import learning
@@ -123,13 +122,28 @@ def test_the_conversion_model_is_as_good_as_each_kinds_share(spark, folder):
     assert errors[0] <= 1.02 * errors[1]
 
 
+def test_the_conversion_model_learns_in_which_cells_passengers_book(spark, tmp_path):
+    keen, shy, unseen = places = [rows.HERE, (10, 10), (20, 20)]
+    visits = [(keen, number < 90) for number in range(100)] + [(shy, n < 10) for n in range(100)]
+    opens, trips, tomorrow = [], [], rows.T0 + 86_400
+    for number, (place, books) in enumerate(visits):
+        opens.append(rows.message(number, rows.passenger_event(place=place), sender=number))
+        trips += [rows.message(number, rows.trip_event(), sender=number)] * books
+    for number, place in enumerate(places, start=len(visits)):
+        opens.append(rows.message(number, rows.passenger_event(tomorrow, place), tomorrow))
+    rows.write_tables(tmp_path, passenger_messages=opens, trip_messages=trips)
+    chance = dict(zip(places, tuples(learning.trip_conversion_model(spark, tmp_path))))
+    assert chance[keen][3] > 0.7 and chance[shy][3] < 0.3
+    assert chance[unseen][3] == pytest.approx(0.5)
+
+
 def test_a_saved_conversion_model_scores_like_the_fitted_one(spark, awkward_tables, tmp_path):
     examples = conversion.examples(Dataset(spark, awkward_tables).decoded("passenger", "trip"))
-    model = conversion.fit(examples)
+    model = conversion.ConversionModel.fit(examples)
     model.save(f"{tmp_path}/model")
     scores = [
-        tuples(conversion.score(each, examples).select("message_id", "probability"))
-        for each in (model, PipelineModel.load(f"{tmp_path}/model"))
+        tuples(each.score(examples).select("message_id", "probability"))
+        for each in (model, conversion.ConversionModel.load(spark, f"{tmp_path}/model"))
     ]
     assert scores[0] == scores[1]
 
