@@ -120,7 +120,12 @@ def add_streaming(parser: ArgumentParser) -> None:
     add_feeds(parser)
     archiving = parser.add_argument_group("archive")
     archiving.add_argument("--archive-root", help="a folder or URI (default: FOLDER/archive)")
-    archiving.add_argument("--events-per-file", type=int, help="split larger files")
+    archiving.add_argument(
+        "--events-per-file",
+        type=int,
+        default=Stores.events_per_file,
+        help="split larger files; 0 never splits (default: %(default)s)",
+    )
     pacing = parser.add_argument_group("pacing")
     pacing.add_argument("--trigger-seconds", type=int, help="keep running, a batch this often")
     pacing.add_argument("--files-per-batch", type=int, help="take a backlog in several batches")
@@ -135,7 +140,8 @@ def add_streaming(parser: ArgumentParser) -> None:
 def streaming_job(args: Namespace) -> FeedJob:
     pacing = Pacing(args.files_per_batch, args.trigger_seconds, args.disorder_seconds)
     options = job_options(args, pacing)
-    places = Stores(args.ratios, args.history, args.totals, args.archive_root, args.events_per_file)
+    events_per_file = args.events_per_file or None
+    places = Stores(args.ratios, args.history, args.totals, args.archive_root, events_per_file)
     return JOBS[args.job](session(args), options, args.folder, places)
 
 

@@ -15,7 +15,7 @@ from hailgrid.schemas import (
     WAREHOUSE_NAMES,
 )
 from hailgrid.session import cut_lineage
-from hailgrid.sinks.incremental import Touched
+from hailgrid.sinks.incremental import dates_of
 from hailgrid.sinks.table import Table, publish
 from hailgrid.sinks.version_table import VersionTable
 from hailgrid.sources import stores
@@ -67,7 +67,7 @@ class KeyedTotals:
             .withColumn("bucket_date", F.to_date("bucket_start"))
         )
         applied_as = self._table.number_of(load_id)
-        stored = self._table.read(applied_as, Touched(added, "bucket_date", STORED_KEY).dates)
+        stored = self._table.read(applied_as, dates_of(added, "bucket_date"))
         merged = cut_lineage(versions.added_to(added, stored))
         if applied_as is None:
             untouched = stored.join(merged, list(STORED_KEY), "left_anti")

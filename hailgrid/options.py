@@ -8,6 +8,9 @@ from dataclasses import dataclass, field, replace
 from hailgrid.functions.clock import BUCKET_SECONDS
 from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS
 
+# Some tens of megabytes: quick for one task to write, and small enough to be read whole.
+EVENTS_PER_FILE = 50_000
+
 _FIXED_ZONE = re.compile(r"UTC|[+-](0\d|1[0-7]):[0-5]\d")
 
 
@@ -123,15 +126,15 @@ class Stores:
     and empty if not given. New versions go to `totals` and archive files below `archive_root`,
     by default inside the job's own folder.
 
-    The archive gets one file per folder and publish window, and one task writes a file. Where a
-    single window can be huge, `events_per_file` splits it into files of about that many events.
+    The archive gets a file per folder and publish window, or several if the window has more than
+    `events_per_file` for that folder. With None it is always one, which a single task must write.
     """
 
     ratios: str | None = None
     history: str | None = None
     totals: str | None = None
     archive_root: str | None = None
-    events_per_file: int | None = None
+    events_per_file: int | None = EVENTS_PER_FILE
 
     def __post_init__(self):
         if self.events_per_file is not None:

@@ -55,8 +55,8 @@ def job_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     lost or doubled write would show as a difference from an uninterrupted run.
     """
     data = Dataset(spark, data_dir)
-    folder, stores = scratch_path(spark, "restart-drill"), Stores(ratios=data.path("cell_ratios"))
-    return recovery.ledger(recovery.run_with_restart(spark, data.options(), folder, stores))
+    folder = scratch_path(spark, "restart-drill")
+    return recovery.ledger(recovery.run_with_restart(spark, data.options(), folder, _stores(data)))
 
 
 def late_bucket_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +165,10 @@ def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(job: type[FeedJob], data: Dataset, **other_stores: str) -> FeedJob:
-    stores = Stores(ratios=data.path("cell_ratios"), **other_stores)
-    return job(data.spark, data.options(), scratch_path(data.spark, job.name), stores).run()
+    folder = scratch_path(data.spark, job.name)
+    return job(data.spark, data.options(), folder, _stores(data, **other_stores)).run()
+
+
+def _stores(data: Dataset, **other_stores: str) -> Stores:
+    """These queries promise exactly one archive file per folder and publish window."""
+    return Stores(ratios=data.path("cell_ratios"), events_per_file=None, **other_stores)

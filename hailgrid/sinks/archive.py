@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import archive_paths, canonical_json
 from hailgrid.functions.arrow_rows import map_rows
-from hailgrid.operators.skew import join_skewed
+from hailgrid.operators.skew import broadcast_if_small, join_skewed
+from hailgrid.options import EVENTS_PER_FILE
 from hailgrid.schemas import ARCHIVE_FOLDERS
 from hailgrid.session import task_count
 from hailgrid.sinks.table import Table
@@ -38,7 +39,7 @@ class ArchiveWriter:
 
     File names are fixed in a manifest table before any file is written. A repeated flush or a
     retried task therefore uses the same names, and only writes the files that are still missing.
-    With `events_per_file`, a larger group is split into shards that each get a file.
+    A group of more than `events_per_file` is split into shards that each get a file.
     """
 
     def __init__(
@@ -47,7 +48,7 @@ class ArchiveWriter:
         root: str,
         manifest_path: str,
         folders: Mapping[str, str] = ARCHIVE_FOLDERS,
-        events_per_file: int | None = None,
+        events_per_file: int | None = EVENTS_PER_FILE,
     ):
         self.spark = spark
         self.root = root
@@ -57,14 +58,23 @@ class ArchiveWriter:
 
     def flush(self, events: DataFrame, number: int) -> None:
         """Archive decoded events that have a model. They are read more than once."""
-        self.reserve_names(events, number)
-        self.write_files(events, number)
+        sharded = self.with_shard(events)
+        self.reserve_names(sharded, number)
+        self.write_files(sharded, number)
 
-    def reserve_names(self, events: DataFrame, number: int) -> None:
+    def with_shard(self, events: DataFrame) -> DataFrame:
+        """Add the `shard` of its group that each event goes to, the same in every attempt."""
+        if self.events_per_file is None:
+            return events.withColumn("shard", F.lit(0).cast("bigint"))
+        shards = F.ceil(F.count("*") / self.events_per_file).alias("shards")
+        large = broadcast_if_small(events.groupBy(*GROUP).agg(shards).where("shards > 1"))
+        shard = F.expr("pmod(xxhash64(message_id), coalesce(shards, 1))")
+        return join_skewed(events, large, GROUP, "left").withColumn("shard", shard)
+
+    def reserve_names(self, sharded: DataFrame, number: int) -> None:
         """Number each folder's new files after those it holds. No other folder is listed."""
         files = (
-            self._with_shard(events)
-            .groupBy(*GROUP, "shard")
+            sharded.groupBy(*GROUP, "shard")
             .agg(F.count("*").alias("event_count"))
             .withColumn("folder", self._folder)
             .repartition(task_count(self.spark), "folder")
@@ -75,8 +85,8 @@ class ArchiveWriter:
         named = placed.withColumn("file_path", F.concat_ws("/", "folder", name))
         self._manifest.append(named, number)
 
-    def write_files(self, events: DataFrame, number: int) -> None:
-        """Write those of the files reserved for `events` that are missing.
+    def write_files(self, sharded: DataFrame, number: int) -> None:
+        """Write those of the files reserved for these events that are missing.
 
         Events are rendered and joined into pieces before the shuffle, where a hot group is still
         spread over all tasks. The pieces are then sorted behind their file's name, so a task only
@@ -94,7 +104,7 @@ class ArchiveWriter:
                     yield (tree.create(path.decode(), _json_array(first_piece, texts)),)
 
         file = F.concat_ws(" ", F.unix_seconds("publish_window"), "shard", "stream", self._folder)
-        payloads = self._with_shard(events).select(file.alias("file"), "payload")
+        payloads = sharded.select(file.alias("file"), "payload")
         pieces = map_rows(payloads, _pieces, "file string, is_piece boolean, text string")
         lines = (
             pieces.union(self._manifest.read_write(number).select(file, F.lit(False), "file_path"))
@@ -121,14 +131,6 @@ class ArchiveWriter:
         files = list_archive_tree(self.spark, self.root).where("endswith(file_path, '.json')")
         return map_rows(files, count, "file_path string, stored_events bigint")
 
-    def _with_shard(self, events: DataFrame) -> DataFrame:
-        if self.events_per_file is None:
-            return events.withColumn("shard", F.lit(0).cast("bigint"))
-        shards = F.ceil(F.count("*") / self.events_per_file).alias("shards")
-        large = events.groupBy(*GROUP).agg(shards).where("shards > 1")
-        shard = F.expr("pmod(xxhash64(message_id), coalesce(shards, 1))")
-        return join_skewed(events, large, GROUP, "left").withColumn("shard", shard)
-
 
 def write_tree(files: DataFrame, root: str) -> int:
     """Store each `file_text` at its `file_path` below `root`, and count those that were missing."""

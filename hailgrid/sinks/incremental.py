@@ -5,38 +5,21 @@ Spark's state store it would grow for ever. These tables are split by date inste
 reads only the dates that it touches.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
+from hailgrid.operators.skew import thinned_to
 from hailgrid.session import cut_lineage
 from hailgrid.sinks.table import Table
 
-# Up to this many eight-byte key hashes are sent to every executor to thin out the stored rows.
-BROADCAST_KEYS = 1_000_000
 
-
-class Touched:
-    """The `dates` and keys of a batch's `rows`, which tell what stored rows it can affect."""
-
-    def __init__(self, rows: DataFrame, date: str, key: Sequence[str]):
-        rows_per_date = dict(rows.groupBy(date).count().collect())
-        self.dates = sorted(rows_per_date)
-        self._size = sum(rows_per_date.values())
-        self._rows = rows
-        self._key_hash = F.xxhash64(*key)
-
-    def narrow(self, stored: DataFrame) -> DataFrame:
-        """At least the `stored` rows of the batch's keys, and for a small batch few others.
-
-        This spares the exact join that follows from shuffling whole days for a few minutes' keys.
-        """
-        if self._size > BROADCAST_KEYS:
-            return stored
-        hashes = F.broadcast(self._rows.select(self._key_hash.alias("touched")))
-        return stored.join(hashes, self._key_hash == F.col("touched"), "left_semi")
+def dates_of(rows: DataFrame, column: str) -> list[datetime.date]:
+    """The different dates in a `column`. The calendar bounds their number."""
+    return sorted(date for (date,) in rows.select(column).distinct().collect())
 
 
 class KeyedTable(Table):
@@ -56,8 +39,7 @@ class KeyedTable(Table):
 
     def read_matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """At least the earlier rows that share their date and the columns `on` with `rows`."""
-        touched = Touched(rows, self.date, on)
-        return touched.narrow(self.read(before, touched.dates))
+        return thinned_to(self.read(before, dates_of(rows, self.date)), rows, on)
 
 
 class FirstSeenTable(KeyedTable):

@@ -9,8 +9,8 @@ from hailgrid.functions import clock
 from hailgrid.functions.columns import sums
 from hailgrid.operators import counts, ratios
 from hailgrid.schemas import COUNTS, NONZERO, RATIO_SCHEMA, REPORT_KEY, STORED_KEY, TRIPS
-from hailgrid.session import cached, cut_lineage, side_by_side
-from hailgrid.sinks.incremental import Touched
+from hailgrid.session import cut_lineage, side_by_side
+from hailgrid.sinks.incremental import dates_of
 from hailgrid.sinks.table import Table
 from hailgrid.streaming.ride_events import TotalsJob
 
@@ -38,15 +38,15 @@ class LiveRatioJob(TotalsJob):
 
     def flush(self, decoded: DataFrame, number: int) -> None:
         windows = counts.count_windows(decoded)
-        with cached(windows.withColumn("publish_date", F.to_date("publish_window"))) as increments:
-            self._add_conversions(increments, number)
-            days = cut_lineage(self.daily_ratios())
-            rated = increments.join(days.selectExpr(*_DAY, "ratio_before AS ratio"), _DAY)
-            side_by_side(
-                self.spark,
-                lambda: self.totals.append(rated, number),
-                lambda: self.updated_ratios.replace(self._store_after(days), number),
-            )
+        increments = cut_lineage(windows.withColumn("publish_date", F.to_date("publish_window")))
+        self._add_conversions(increments, number)
+        days = cut_lineage(self.daily_ratios())
+        rated = increments.join(days.selectExpr(*_DAY, "ratio_before AS ratio"), _DAY)
+        side_by_side(
+            self.spark,
+            lambda: self.totals.append(rated, number),
+            lambda: self.updated_ratios.replace(self._store_after(days), number),
+        )
 
     def daily_ratios(self) -> DataFrame:
         """Each cell's ratio during and after every publish date on which it had events."""
@@ -75,7 +75,7 @@ class LiveRatioJob(TotalsJob):
 
     def _add_conversions(self, increments: DataFrame, number: int) -> None:
         added = increments.selectExpr(*_DAY, f"{TRIPS} AS trips", f"{NONZERO} AS nonzero_opens")
-        stored = self._conversions.read(number, Touched(added, "publish_date", _DAY).dates)
+        stored = self._conversions.read(number, dates_of(added, "publish_date"))
         merged = added.union(stored).groupBy(*_DAY).agg(*sums("trips", "nonzero_opens"))
         self._conversions.replace_partitions(merged, number)
 

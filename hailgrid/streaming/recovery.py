@@ -18,8 +18,9 @@ class _StoppingJob(RideEventsJob):
     has_stopped = False
 
     def flush_archive(self, events: DataFrame, number: int) -> None:
-        self.archive.reserve_names(events, number)
-        self.archive.write_files(events.where(F.col("stream") == TRIP), number)
+        sharded = self.archive.with_shard(events)
+        self.archive.reserve_names(sharded, number)
+        self.archive.write_files(sharded.where(F.col("stream") == TRIP), number)
         self.has_stopped = True
         raise InterruptedError("planned stop of the restart drill")
 

@@ -10,6 +10,9 @@ from tests.support import awkward, rows
 # Far from UTC, so that any use of the machine's own zone shows.
 MACHINE_ZONE = "Asia/Kathmandu"
 
+# Four cores, and a second attempt for a task that fails, as on a cluster.
+MASTER = "local[4,2]"
+
 # The tests' jobs are too short to repay the JVM's optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
     time.tzset()
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        MASTER,
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from hailgrid.jobs import archive as archive_jobs
@@ -60,7 +61,9 @@ def test_numbers_go_on_after_the_highest_and_a_repeated_flush_adds_nothing(spark
     assert texts == stored
 
 
-def test_a_large_group_can_be_split_into_several_files(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_large_group_is_split_into_several_files(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("hailgrid.operators.skew.BROADCAST_ROWS", broadcast_rows)
     messages = [message(n, trip_event(id=n, model=1 if n else 2)) for n in range(301)]
     writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", events_per_file=100)
     writer.flush(trip_frame(spark, messages), 0)
@@ -72,10 +75,36 @@ def test_a_large_group_can_be_split_into_several_files(spark, tmp_path):
     assert tuples(writer.recount()) == sizes
 
 
+def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(
+    spark, tmp_path, monkeypatch
+):
+    class DyingTree(FileTree):
+        """Each task's first attempt stores one file, and dies within its second."""
+
+        files_begun = 0
+
+        def create(self, path, pieces):
+            def cut_off():
+                yield b"["
+                raise ConnectionError("executor lost")
+
+            self.files_begun += 1
+            dies = self.files_begun == 2 and TaskContext.get().attemptNumber() == 0
+            return super().create(path, cut_off() if dies else pieces)
+
+    monkeypatch.setattr("hailgrid.sinks.archive.FileTree", DyingTree)
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest")
+    writer.flush(trip_frame(spark, [message(n, trip_event(model=n)) for n in range(20)]), 0)
+    texts = rows.tree_texts(writer.root)
+    files = {path: json.loads(text) for path, text in texts.items() if not path.endswith(".tmp")}
+    assert len(files) < len(texts)
+    assert files == {f"trip-events/{n}/{TIME}/00.json": [trip_event(model=n)] for n in range(20)}
+
+
 def test_events_without_a_reserved_name_fail_the_write(spark, tmp_path):
     writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest")
     with pytest.raises(PythonException, match="no name is reserved"):
-        writer.write_files(trip_frame(spark, [message(1, trip_event())]), 0)
+        writer.write_files(writer.with_shard(trip_frame(spark, [message(1, trip_event())])), 0)
 
 
 def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from hailgrid.operators.as_of import with_closest
-from hailgrid.operators.skew import exact_percentiles, with_sequence
+from hailgrid.operators.skew import exact_percentiles, thinned_to, with_sequence
 from tests.support import rows
 from tests.support.compare import tuples
 
@@ -39,6 +39,14 @@ def test_a_group_with_a_third_of_all_rows_is_shared_by_many_tasks(spark, hot_key
     assert max(size for _, size in tasks) < 20_000 / 3
 
 
+@pytest.mark.parametrize(("broadcast_rows", "most_kept"), [(1, 10_000), (1000, 600)])
+def test_thinning_keeps_every_wanted_row(spark, monkeypatch, broadcast_rows, most_kept):
+    monkeypatch.setattr("hailgrid.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    kept = tuples(thinned_to(spark.range(10_000), spark.range(0, 10_000, 20), ["id"]))
+    assert {(key,) for key in range(0, 10_000, 20)} <= set(kept)
+    assert len(set(kept)) == len(kept) <= most_kept
+
+
 def test_percentiles_of_a_histogram_are_those_of_its_rows(spark):
     chance = random.Random(4)
     groups = {size: sorted(chance.randrange(-9, 9) for _ in range(size)) for size in range(1, 42)}

@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hailgrid.schemas import SchemaMismatch
-from hailgrid.sinks import incremental
 from hailgrid.sinks.incremental import FirstSeenTable, UpsertTable
 from hailgrid.sinks.table import Table, publish
 from hailgrid.sources.stores import read_table
@@ -119,11 +118,11 @@ def test_a_label_cannot_reach_outside_the_table(table, frame):
         table.append(frame(A), label="../elsewhere")
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_incremental_tables_with_and_without_a_broadcast(
-    spark, frame, tmp_path, monkeypatch, broadcast_keys
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_incremental_tables_with_any_limit_on_a_broadcast(
+    spark, frame, tmp_path, monkeypatch, broadcast_rows
 ):
-    monkeypatch.setattr(incremental, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("hailgrid.operators.skew.BROADCAST_ROWS", broadcast_rows)
     seen = FirstSeenTable(spark, str(tmp_path / "seen"), SCHEMA, ["name"], "day")
     sums = UpsertTable(spark, str(tmp_path / "sums"), SCHEMA, ["name"], "day")
     for number, batch, new in [(0, [A, B], [A, B]), (1, [B, C], [C]), (1, [B, C], [C])]:
