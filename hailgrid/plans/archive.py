@@ -33,7 +33,11 @@ def archive_driver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the archive's folders with their files, events, size and next free file name."""
+    """List the archive's folders with their files, events, size and next free file name.
+
+    Folders of both layouts are listed, and stray files are left out. The next name follows the
+    highest number, so that a gap in the numbers never leads to an overwrite.
+    """
     return archive.inventory(archive.open_files(Dataset(spark, data_dir).archive_files()))
 
 
@@ -65,7 +69,11 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the archive files that are stray, unreadable, empty, stored twice or misfiled."""
+    """Find the archive files that are stray, unreadable, empty, stored twice or misfiled.
+
+    Each has one row with its first problem. A readable file also tells how many of its elements are
+    no events with a model, and how many belong under another model or bucket.
+    """
     files = Dataset(spark, data_dir).archive_files()
     return archive_upkeep.integrity_problems(archive.open_files(files))
 
@@ -80,7 +88,11 @@ def archive_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored totals with a recount of the archive, to find lost or doubled writes."""
+    """Compare the stored totals with a recount of the archive, to find lost or doubled writes.
+
+    Each key in the buckets that the archive covers has the table's counts minus the archive's, and
+    a status: match, differs, archive_only or table_only.
+    """
     data = Dataset(spark, data_dir)
     return archive_upkeep.reconciliation(data.archive_files(), data.usable_totals())
 

@@ -36,7 +36,10 @@ def rejected_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faulty_sender_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the senders of flawed messages with their commonest fault, to get their apps fixed."""
+    """List the senders of flawed messages with their commonest fault, to get their apps fixed.
+
+    There is one row per stream and sender, with the number of all and of flawed messages.
+    """
     return quality.faulty_senders(Dataset(spark, data_dir).decoded())
 
 
@@ -50,7 +53,10 @@ def bucket_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def s2_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cells that events fall in, with the token, face and centre that a map needs."""
+    """List the cells that events fall in, with the token, face and centre that a map needs.
+
+    Every located event counts, with or without a model. Ids are text, as some exceed a bigint.
+    """
     return event_tables.cell_index(decode.located(Dataset(spark, data_dir).decoded()))
 
 
@@ -63,18 +69,29 @@ def canonical_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late events are published per stream and day, and how many miss their window."""
+    """Show how late events are published per stream and day, and how many miss their window.
+
+    Events are counted by class of lag, from early to older than a day. Each one that misses its own
+    window makes a further version and archive file, so this explains the stores' growth.
+    """
     return quality.lateness(decode.events(Dataset(spark, data_dir).decoded()))
 
 
 def closing_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many events and keys would be lost for each choice of when buckets close."""
+    """Show how many events and keys would be lost for each choice of when buckets close.
+
+    There is one row per delay, from five minutes to two days after a bucket's start.
+    """
     delays = (300, 600, 900, 1800, 3600, 21_600, 86_400, 172_800)
     return quality.closing_losses(decode.counted(Dataset(spark, data_dir).decoded()), delays)
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that arrive more than once, and whether broker or sender repeats them."""
+    """List the events that arrive more than once, and whether broker or sender repeats them.
+
+    There is one row per stream and event id. `extra_counted` is what its repeats add to the totals,
+    and more than one payload variant means that an id was used for different events.
+    """
     return quality.duplicate_deliveries(decode.events(Dataset(spark, data_dir).decoded()))
 
 
@@ -104,5 +121,9 @@ def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of delivery lag per stream and hour."""
+    """Estimate the median and tail of delivery lag per stream and hour.
+
+    The lag is the seconds from an event to its publication. Its 50th, 90th and 99th percentile tell
+    how long buckets should stay open.
+    """
     return sketches.lag_quantiles(decode.events(Dataset(spark, data_dir).decoded()))

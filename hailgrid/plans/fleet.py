@@ -9,14 +9,21 @@ from hailgrid.sources.dataset import Dataset
 
 
 def app_open_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often app opens found no vehicle or led to a trip, per cell, model and day."""
+    """Report how often app opens found no vehicle or led to a trip, per cell, model and day.
+
+    `lost_demand` is the trips that the app opens without a vehicle stand for. A share whose divisor
+    is 0 is null.
+    """
     data = Dataset(spark, data_dir)
     counted = decode.counted(data.decoded(PASSENGER, TRIP))
     return passengers.daily_conversion(counted, data.ratios())
 
 
 def distinct_passenger_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure demand by head count, since a passenger who finds no vehicle tends to try again."""
+    """Measure demand by head count, since a passenger who finds no vehicle tends to try again.
+
+    Each key with demand has its counts and demand by messages beside those by people.
+    """
     data = Dataset(spark, data_dir)
     counted = decode.counted(data.decoded(PASSENGER, TRIP))
     return passengers.head_count_demand(counted, data.ratios())
@@ -49,7 +56,11 @@ def stale_vehicle_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_free_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure supply by head count, since one driver may report many times in a bucket."""
+    """Measure supply by head count, since one driver may report many times in a bucket.
+
+    Each key with supply has its free reports, the different drivers behind them, and how many of
+    those were still free there in their last report of the bucket.
+    """
     return drivers.free_head_counts(_driver_events(spark, data_dir))
 
 
@@ -71,42 +82,74 @@ def gap_filled_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn status reports into each driver's time free, busy and off shift per day."""
+    """Turn status reports into each driver's time free, busy and off shift per day.
+
+    A report holds until the driver's next one, unless that is over ten minutes later. Utilisation
+    is the busy share of the time on shift.
+    """
     return drivers.utilisation(_driver_events(spark, data_dir))
 
 
 def driver_idle_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long drivers who become free in each cell wait for their next trip."""
+    """Measure how long drivers who become free in each cell wait for their next trip.
+
+    Long waits mark the cells that have more drivers than they need. A wait that ends in silence or
+    off shift is counted, but has no length.
+    """
     return drivers.idle_waits(_driver_events(spark, data_dir))
 
 
 def driver_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece together when and where each trip began and ended from its driver's reports."""
+    """Piece together when and where each trip began and ended from its driver's reports.
+
+    There is one row per driver and trip. Trip requests name only a pickup, so this is the one
+    source of destinations.
+    """
     return drivers.trip_legs(_driver_events(spark, data_dir))
 
 
 def driver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each driver's clock error, which puts their supply into the wrong buckets."""
+    """Measure each driver's clock error, which puts their supply into the wrong buckets.
+
+    The error is the written clock minus the epoch clock of the same message. By its median a device
+    is ok, writes the time of a zone, or drifts.
+    """
     return devices.clock_offsets(_driver_events(spark, data_dir))
 
 
 def clock_corrected_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount supply with the devices that write local time set right, where that changes it."""
+    """Recount supply with the devices that write local time set right, where that changes it.
+
+    Such devices report hours ahead of or behind the passengers around them. Each key that changes
+    has its supply as counted and as corrected.
+    """
     return devices.zone_corrected_supply(_driver_events(spark, data_dir))
 
 
 def driver_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reports with an impossible position, which put supply into the wrong cells."""
+    """Find the reports with an impossible position, which put supply into the wrong cells.
+
+    Each has one row with its fault: no fix, degrees out of range, or a jump that no vehicle could
+    have made.
+    """
     return devices.position_faults(_driver_events(spark, data_dir))
 
 
 def driver_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how drivers move from cell to cell, and how much of that is without a passenger."""
+    """Count how drivers move from cell to cell, and how much of that is without a passenger.
+
+    A move is two successive reports of a driver from different cells within ten minutes. There is
+    one row per ordered pair of cells, with its moves, drivers and mean duration.
+    """
     return drivers.cell_flows(drivers.moves(decode.located(_driver_events(spark, data_dir))))
 
 
 def driver_flow_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the share of the fleet that its observed moves would leave in each cell in the end."""
+    """Find the share of the fleet that its observed moves would leave in each cell in the end.
+
+    This is the PageRank of the cells, with each move as a link. A cell with a high share and little
+    demand is one where drivers get stranded.
+    """
     return steady_state(drivers.moves(decode.located(_driver_events(spark, data_dir))))
 
 

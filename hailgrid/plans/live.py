@@ -135,7 +135,7 @@ def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each driver's on-shift reports into working sessions.
 
-    More than ten minutes without such a report end a session, and a late report may fuse two.
+    A gap of more than ten minutes ends a session, and a late report may fuse two.
     """
     return _run(DriverSessionJob, Dataset(spark, data_dir)).result()
 

@@ -12,17 +12,29 @@ from hailgrid.sources.dataset import Dataset
 
 
 def demand_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the counts, demand and supply by model, day and hour, with subtotals."""
+    """Total the counts, demand and supply by model, day and hour, with subtotals.
+
+    `grain` tells the five levels apart, and a column that a level does not group by is null. Every
+    level has the same grand totals.
+    """
     return dashboards.rollup(Dataset(spark, data_dir).usable_totals())
 
 
 def cell_level_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily demand and supply up to three coarser S2 levels, for a zoomable map."""
+    """Roll daily demand and supply up to three coarser S2 levels, for a zoomable map.
+
+    There is one row per date and area of level 7, 10 or 13. Unmet demand is summed key by key, so
+    spare drivers elsewhere in the area do not hide it.
+    """
     return dashboards.heatmap(Dataset(spark, data_dir).usable_totals())
 
 
 def adaptive_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the service area into zones, fine where demand is high and coarse elsewhere."""
+    """Divide the service area into zones, fine where demand is high and coarse elsewhere.
+
+    A zone starts as an S2 cell of level 8, and is split in four while its demand is above 200, down
+    to level 15. Zones never overlap, so they can serve as pricing or dispatch areas.
+    """
     return dashboards.adaptive_zones(Dataset(spark, data_dir).usable_totals())
 
 
@@ -37,42 +49,71 @@ def hourly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cell's typical demand and supply by weekday and hour, for planning shifts."""
+    """Give each cell's typical demand and supply by weekday and hour, for planning shifts.
+
+    The means are over all such weekdays in the table, so a cell's quiet days count as 0.
+    """
     return dashboards.weekly_profile(Dataset(spark, data_dir).usable_totals())
 
 
 def rolling_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth demand and supply over the trailing half hour, beside the day before."""
+    """Smooth demand and supply over the trailing half hour, beside the day before.
+
+    Each key has one row. The half hour is one of time, so a bucket without a row adds 0. `pressure`
+    is its demand per unit of supply.
+    """
     return dashboards.trailing_half_hour(Dataset(spark, data_dir).usable_totals())
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a cell's demand was three deviations above its own last week."""
+    """Flag the days on which a cell's demand was three deviations above its own last week.
+
+    They point to events, weather or a faulty sender. Only a demand of at least 10 is flagged, and
+    the table's first week is not judged.
+    """
     return dashboards.demand_spikes(Dataset(spark, data_dir).usable_totals())
 
 
 def shortage_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten cells with the most unmet demand per day and model."""
+    """Rank the ten cells with the most unmet demand per day and model.
+
+    This is where more drivers would help most. Spare supply in one bucket serves no other.
+    """
     return shortages.hotspots(Dataset(spark, data_dir).usable_totals())
 
 
 def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of two or more buckets in which a cell stayed short of one model."""
+    """Find the stretches of two or more buckets in which a cell stayed short of one model.
+
+    A single short bucket is often chance, and a stretch is not. Each has its start, its end, its
+    unmet demand and its worst bucket.
+    """
     return shortages.episodes(Dataset(spark, data_dir).usable_totals())
 
 
 def neighbour_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the four cells next to each shortage had the drivers to cover it."""
+    """Show whether the four cells next to each shortage had the drivers to cover it.
+
+    Each short key has the spare supply of its model around it, and the neighbour with the most. A
+    spare driver may be shown for several keys; `driver_rebalancing_plan` uses each only once.
+    """
     return shortages.neighbour_supply(Dataset(spark, data_dir).usable_totals())
 
 
 def surge_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a price multiplier for each key from the demand and supply in and around its cell."""
+    """Derive a price multiplier for each key from the demand and supply in and around its cell.
+
+    It rises from 1 to at most 3, by a quarter for each further request per free driver.
+    """
     return shortages.surge_multipliers(Dataset(spark, data_dir).usable_totals())
 
 
 def model_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which other models were free where passengers found none of theirs."""
+    """Show which other models were free where passengers found none of theirs.
+
+    There is one row per wanted and other model, with the share of the wanted model's failed app
+    opens that an offer of the other might have saved.
+    """
     return shortages.model_substitution(Dataset(spark, data_dir).usable_totals())
 
 

@@ -106,12 +106,20 @@ def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys whose versions show retries, racing writers, lost updates or broken values."""
+    """Find the keys whose versions show retries, racing writers, lost updates or broken values.
+
+    Each such key has one row that counts its repeated rows, versions tied in time, versions in
+    which a count fell, versions with nulls, and versions whose supply is not their free count.
+    """
     return version_audits.chain_audit(Dataset(spark, data_dir).versions())
 
 
 def malformed_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored keys in a form that no report reads, and say how to repair each."""
+    """Find the stored keys in a form that no report reads, and say how to repair each.
+
+    Their events are missing from every report. Each key has the label and cell that were meant, and
+    whether to rename it, merge it with a stored key or discard it.
+    """
     return repairs.malformed_keys(Dataset(spark, data_dir).versions())
 
 
@@ -134,7 +142,11 @@ def demand_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effective_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ratio that each cell gets, with defaults, conflicts and unused entries marked."""
+    """Show the ratio that each cell gets, with defaults, conflicts and unused entries marked.
+
+    There is one row per cell id in the store or the totals, exactly as it is written. Use it to see
+    why a cell's demand is weighted as it is.
+    """
     data = Dataset(spark, data_dir)
     return ratios.effective_ratios(data.ratios(), data.versions())
 

@@ -10,6 +10,7 @@ from hailgrid.operators import counts, decode
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.plans import reports
 from hailgrid.schemas import MESSAGE_SCHEMA
+from hailgrid.sources.archive_tree import list_archive_tree
 from hailgrid.sources.dataset import Dataset
 
 
@@ -56,6 +57,12 @@ def test_a_hot_cell_is_split_when_the_ratio_store_is_too_large_to_broadcast(spar
     assert "skew=true" in plan_of(rated)
 
 
+def test_an_archive_is_not_broadcast_before_its_size_is_known(spark, tmp_path, plan_of):
+    files = list_archive_tree(spark, str(tmp_path))
+    stored_files = session.cut_lineage(files)
+    assert "Broadcast" not in plan_of(files.join(stored_files, "file_path", "left_anti"))
+
+
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert session.cut_lineage(spark.range(3)).count() == 3

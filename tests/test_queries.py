@@ -1,12 +1,22 @@
 """Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailgrid.plans import catalogue
 from hailgrid.plans.statements import has_statement
 from tests.support.compare import assert_matches_statement
 
 QUERIES = catalogue()
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+
+
+def documented_columns(name):
+    (columns,) = re.findall(rf"^### {name}$.*?^Columns:([^#]*)", MANUAL, re.MULTILINE | re.DOTALL)
+    return re.findall(r"`(\w+)` (\w+)", columns)
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
@@ -22,6 +32,8 @@ def results(spark, folder, run_ahead):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results, folder, empty_tables, awkward_tables, name):
     result = results[name].result()
+    columns = [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(result.schema)]
+    assert columns == documented_columns(name)
     if folder == empty_tables:
         assert result.num_rows == 0
     if folder == awkward_tables:
