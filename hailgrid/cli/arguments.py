@@ -3,7 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +69,9 @@ def rules(args: Namespace) -> EventRules:
 def add_feeds(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("feeds")
     for stream in STREAMS:
-        group.add_argument(f"--{stream}-source", metavar="SOURCE", help="a path or a Kafka topic")
-    group.add_argument("--format", default="parquet", help="parquet, orc, json, text or kafka")
+        group.add_argument(f"--{stream}-source", metavar="SOURCE", help="a path, topic or table")
+    formats = "parquet (default), orc, json, text, kafka or table"
+    group.add_argument("--format", default="parquet", help=formats)
     group.add_argument(
         "--reader-option",
         nargs=2,
@@ -155,8 +156,10 @@ def ratio_store(args: Namespace) -> DataFrame:
 add_versions = option("--totals", nargs="+", required=True, help="totals tables, read as one")
 
 
-def stored_versions(args: Namespace) -> DataFrame:
-    tables = (stores.read_versions(session(args), path) for path in args.totals)
+def stored_versions(args: Namespace, only_date: date | None = None) -> DataFrame:
+    tables = [stores.read_versions(session(args), path) for path in args.totals]
+    if only_date:
+        tables = [versions.on_dates(table, [only_date]) for table in tables]
     return reduce(DataFrame.union, (table.select(*VERSION_COLUMNS) for table in tables))
 
 

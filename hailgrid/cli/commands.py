@@ -82,6 +82,17 @@ def reroute_feeds(args: Namespace) -> DataFrame:
     return feeds.reroute(given.messages(args), args.output, given.rules(args))
 
 
+@command(
+    given.add_versions,
+    option("--date", type=date.fromisoformat, help="only the buckets of this date"),
+    option("--cell", help="only this cell, by its id or its token"),
+    option("--model", help="only this vehicle model"),
+)
+def show_totals(args: Namespace) -> DataFrame:
+    """Look up the current totals, newest bucket first."""
+    return versions.look_up(given.stored_versions(args, args.date), args.cell, args.model)
+
+
 @command(given.add_versions, given.add_output)
 def compact_totals(args: Namespace) -> DataFrame:
     """Write the current row of every key to a table that is split by date."""

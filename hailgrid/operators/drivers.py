@@ -20,6 +20,9 @@ SLOT_SCHEMA = (
     "sender_id bigint, slot bigint, cell bigint, first timestamp, last timestamp, "
     "reports bigint, free_reports bigint"
 )
+DROPOUT_SCHEMA = (
+    "sender_id bigint, last_heard timestamp, state string, vehicle_model string, cell_id string"
+)
 STATE_SCHEMA = (
     "sender_id bigint, event_time timestamp, vehicle_model string, on_shift boolean, "
     "status string, is_free boolean, cell_id string, located_at timestamp"
@@ -226,6 +229,29 @@ def latest_state(events: DataFrame) -> DataFrame:
     )
 
 
+def dropouts(events: DataFrame) -> DataFrame:
+    """Each time that a driver on shift fell silent, with what they had reported last.
+
+    Silence is measured in publish time. On a stream with a watermark on that, a dropout is emitted
+    as soon as the watermark shows that the silence has lasted.
+    """
+    known = s2.with_cell(events.where("sender_id IS NOT NULL"))
+    contact = F.session_window("publish_time", f"{SILENCE_SECONDS} seconds")
+    report = F.struct(*_ORDER, state().alias("state"), "vehicle_model", "cell")
+    return (
+        known.groupBy("sender_id", contact)
+        .agg(F.max("publish_time").alias("last_heard"), F.max(report).alias("last"))
+        .where("last.state != 'off'")
+        .select(
+            "sender_id",
+            "last_heard",
+            "last.state",
+            "last.vehicle_model",
+            s2.cell_id("last.cell").alias("cell_id"),
+        )
+    )
+
+
 def shift_reports(events: DataFrame) -> DataFrame:
     """The on-shift reports of known drivers, each once, with its `cell` if it has one."""
     on_shift = s2.with_cell(events.where("sender_id IS NOT NULL AND on_shift"))

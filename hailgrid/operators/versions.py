@@ -32,6 +32,17 @@ def current_rows(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return grouped.select(*STORED_KEY, "newest.*", "stored_rows")
 
 
+def look_up(versions: DataFrame, cell: str | None = None, model: str | None = None) -> DataFrame:
+    """The current rows, newest bucket first, of one `cell` (an id or a token) or `model` or all."""
+    if cell is not None:
+        cell_id = s2.cell_id(s2.parse_any_cell_form(F.lit(cell)))
+        versions = versions.where(F.col("cell_id") == cell_id)
+    if model is not None:
+        versions = versions.where(F.col("vehicle_model") == model)
+    newest_first = clock.parse_label(F.col("bucket_label")).desc()
+    return current_rows(versions).orderBy(newest_first, *STORED_KEY)
+
+
 def usable_rows(versions: DataFrame, bucket_seconds: int = clock.BUCKET_SECONDS) -> DataFrame:
     """The current rows with a well-formed key, typed for analysis.
 

@@ -21,9 +21,9 @@ def _require_positive(name: str, value: object) -> None:
 
 @dataclass(frozen=True)
 class Feed:
-    """One stream's source: a path for a file format, a topic for `kafka`.
+    """One stream's source: a path for a file format, a topic for `kafka`, a name for `table`.
 
-    Files hold the message columns, except for `text`, where each line is one payload.
+    Files and tables hold the message columns, except for `text`, where each line is one payload.
     """
 
     stream: str

@@ -14,7 +14,12 @@ from hailgrid.streaming.closing import ClosedBucketJob, WindowIncrementJob
 from hailgrid.streaming.counting import DeduplicatedCountJob, SlidingDemandJob
 from hailgrid.streaming.live_ratios import LiveRatioJob
 from hailgrid.streaming.monitors import BusiestCellJob, OutcomeJob, SilenceJob
-from hailgrid.streaming.people import DriverSessionJob, DriverStateJob, OpenToTripJob
+from hailgrid.streaming.people import (
+    DriverDropoutJob,
+    DriverSessionJob,
+    DriverStateJob,
+    OpenToTripJob,
+)
 from hailgrid.streaming.ride_events import ArchiveJob, RideEventsJob, TotalsJob
 
 
@@ -132,6 +137,15 @@ def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(DriverStateJob, Dataset(spark, data_dir)).result()
 
 
+def stream_driver_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each driver who has sent nothing for over ten minutes without going off shift.
+
+    A row has the time when they were last heard, and their state, model and cell then. Until it is
+    raised, the fleet map and dispatch still count on that driver.
+    """
+    return _run(DriverDropoutJob, Dataset(spark, data_dir)).result()
+
+
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each driver's on-shift reports into working sessions.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hailgrid.operators.skew import spread
 from hailgrid.options import Feed
-from hailgrid.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from hailgrid.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, checked
 from hailgrid.sources import hadoop
 
 
@@ -27,7 +27,7 @@ def stream_messages(
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if feed.format != "kafka" and hadoop.is_file(spark, feed.source):
+        if feed.format not in ("kafka", "table") and hadoop.is_file(spark, feed.source):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = feed.source.rpartition("/")
             return _load(reader, feed, f"{folder}{slash}{{{name}}}")
@@ -60,11 +60,13 @@ def from_text_lines(lines: DataFrame) -> DataFrame:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, source: str) -> DataFrame:
-    reader = reader.format(feed.format).options(**feed.reader_options)
+    reader = reader.options(**feed.reader_options)
     if feed.format == "kafka":
-        messages = from_kafka_records(reader.option("subscribe", source).load())
+        messages = from_kafka_records(reader.load(format="kafka", subscribe=source))
     elif feed.format == "text":
-        messages = from_text_lines(reader.load(source))
+        messages = from_text_lines(reader.load(source, "text"))
+    elif feed.format == "table":
+        messages = checked(reader.table(source), MESSAGE_SCHEMA)
     else:
-        messages = reader.schema(MESSAGE_SCHEMA).load(source)
+        messages = reader.load(source, feed.format, MESSAGE_SCHEMA)
     return messages.selectExpr(f"'{feed.stream}' AS stream", *MESSAGE_COLUMNS)

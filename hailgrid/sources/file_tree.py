@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, unquote
 
+import numpy as np
 from pyarrow import fs
 
 _ESCAPE = "%~"
@@ -54,12 +55,11 @@ class FileTree:
     def create(self, path: str, pieces: Iterable[bytes]) -> bool:
         """Store a new file, which appears whole or not at all. Nothing is ever overwritten.
 
-        Returns false if an earlier attempt has already stored it, as judged by its size.
+        Returns false if an earlier attempt has already stored these pieces, in whatever order.
         """
         location = self._location(path)
-        existing = self._files.get_file_info(location)
-        if existing.type != fs.FileType.NotFound:
-            if existing.size != sum(map(len, pieces)):
+        if self._files.get_file_info(location).type != fs.FileType.NotFound:
+            if not np.array_equal(_byte_counts(self.blocks(path)), _byte_counts(pieces)):
                 raise FileExistsError(f"{location} already holds something else")
             return False
         folder = location.rpartition("/")[0]
@@ -75,6 +75,12 @@ class FileTree:
         return "/".join([self._base, *map(_escaped, path.split("/"))])
 
 
+def _byte_counts(pieces: Iterable[bytes]) -> np.ndarray:
+    """How often each byte value occurs: a fingerprint that the order of the pieces leaves alone."""
+    counts = (np.bincount(np.frombuffer(piece, np.uint8), minlength=256) for piece in pieces)
+    return sum(counts, np.zeros(256, np.int64))
+
+
 def _escaped(level: str) -> str:
     if level in ("", ".", "..") or "\0" in level or level.startswith(_ESCAPE):
         level = _ESCAPE + quote(level, safe="")

@@ -15,6 +15,7 @@ JOBS = {
         counting.DeduplicatedCountJob,
         counting.SlidingDemandJob,
         people.DriverStateJob,
+        people.DriverDropoutJob,
         people.DriverSessionJob,
         people.OpenToTripJob,
         monitors.OutcomeJob,

@@ -136,6 +136,11 @@ class StatefulJob(FeedJob):
     def write_changes(self, changed: DataFrame, number: int) -> None:
         """Store the rows that one batch emitted, reading them exactly once."""
 
+    def with_watermark(self, messages: DataFrame) -> DataFrame:
+        """`messages` with a watermark that trails their publish time by the allowed disorder."""
+        disorder = f"{self.options.pacing.disorder_seconds} seconds"
+        return messages.withWatermark("publish_time", disorder)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # The state only advances if the batch is computed.

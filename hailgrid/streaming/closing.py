@@ -100,8 +100,7 @@ class WindowIncrementJob(StatefulJob):
         return Table(self.spark, self.path("increments"), schema)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        disorder = f"{self.options.pacing.disorder_seconds} seconds"
-        counted = decode.counted(self.decode(messages.withWatermark("publish_time", disorder)))
+        counted = decode.counted(self.decode(self.with_watermark(messages)))
         window = F.window("publish_time", f"{self.options.rules.window_seconds} seconds")
         return counts.count_events(counted, window).withColumns(
             {"publish_window": F.col("window.start"), "cell_id": s2.cell_id("cell")}

@@ -1,4 +1,4 @@
-"""Live views of single drivers and passengers. No order of arrival changes them."""
+"""Live views of single drivers and passengers."""
 
 from functools import cached_property
 
@@ -42,6 +42,33 @@ class DriverStateJob(StatefulJob):
         return self.table.read()
 
 
+class DriverDropoutJob(StatefulJob):
+    """Reports each driver who falls silent while on shift, so that dispatch stops offering them.
+
+    State is kept only for drivers in contact. Messages that are more out of order than the pacing
+    allows may come too late to prevent a report.
+    """
+
+    name = "driver-dropouts"
+    streams = (DRIVER,)
+    output_mode = "append"
+
+    @cached_property
+    def table(self) -> Table:
+        return Table(self.spark, self.path("dropouts"), drivers.DROPOUT_SCHEMA)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        with_sender = self.with_watermark(messages.where("sender_id IS NOT NULL"))
+        return drivers.dropouts(decode.events(self.decode(with_sender)))
+
+    def write_changes(self, changed: DataFrame, number: int) -> None:
+        self.table.append(changed, number)
+
+    def result(self) -> DataFrame:
+        """One row per driver and silence."""
+        return self.table.read()
+
+
 class DriverSessionJob(FeedJob):
     """Groups each driver's on-shift reports into working sessions.
 

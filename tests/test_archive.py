@@ -111,8 +111,9 @@ def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):
     tree = FileTree(str(tmp_path / "root"))
     assert tree.create("a/../../00.json", [b"[", b"]"])
     assert not tree.create("a/../../00.json", [b"[]"])
-    with pytest.raises(FileExistsError):
-        tree.create("a/../../00.json", [b"[1]"])
+    for other_content in (b"[1]", b"{}", b""):
+        with pytest.raises(FileExistsError):
+            tree.create("a/../../00.json", [other_content])
     assert tree.create(f"{'long' * 100}/00.json", [b"[]"])
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
     assert ("a/../../00.json", True) in tree.entries("a", recursive=True)

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from hailgrid import cli
-from hailgrid.schemas import MESSAGE_COLUMNS, STREAMS
+from hailgrid.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, STREAMS
 from hailgrid.sinks.table import Table
 from hailgrid.sources.stores import read_ratios, read_versions
 from tests.support import rows
@@ -102,6 +102,30 @@ def test_feeds_may_be_json_messages_or_bare_payloads(run, demand_in, tmp_path, c
     assert demand_in("totals") == [(rows.label(T0), 1.0)]
 
 
+@pytest.mark.parametrize("command", ["rebuild --output @/totals", "stream --job totals --folder @"])
+def test_a_feed_may_be_a_table_of_the_catalog(spark, run, demand_in, command):
+    name = f"feed_to_{command.split()[0]}"
+    rows.frame(spark, [message(1, trip_event())], MESSAGE_SCHEMA).write.saveAsTable(name)
+    run(f"{command} --format table " + " ".join(f"--{s}-source {name}" for s in STREAMS))
+    assert demand_in("totals") == [(rows.label(T0), 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("wanted", "is_found"),
+    [
+        (f"--date 2025-03-04 --cell {CELL} --model 1", True),
+        (f"--cell {int(CELL):016x}".rstrip("0"), True),
+        ("--date 2025-03-05", False),
+        ("--cell 7", False),
+        ("--model 2", False),
+    ],
+)
+def test_totals_are_looked_up_by_date_cell_and_model(run, tmp_path, capsys, wanted, is_found):
+    rows.add_file(tmp_path, "count_versions", [rows.version(1, (1, 0, 0, 0))])
+    run(f"show-totals --totals @/count_versions.parquet {wanted}")
+    assert (CELL in capsys.readouterr().out) == is_found
+
+
 def test_a_query_is_listed_and_can_be_stored(spark, run, tmp_path, capsys):
     run("list-queries")
     assert "effective_ratios" in capsys.readouterr().out

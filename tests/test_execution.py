@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid import session
-from hailgrid.operators import counts, decode
+from hailgrid.operators import counts, decode, versions
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.plans import reports
 from hailgrid.schemas import MESSAGE_SCHEMA
@@ -38,6 +38,11 @@ def test_no_filter_makes_decoding_parse_twice(spark, sample_tables, plan_of, con
     assert plan_of(decoded.where(condition)).count("from_json(") == 1
 
 
+def test_a_lookup_is_pushed_into_the_scan(spark, sample_tables, plan_of):
+    found = versions.look_up(Dataset(spark, sample_tables).versions(), cell="100000004")
+    assert "EqualTo(cell_id,1152921505680588800)" in plan_of(found)
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_tables, plan_of):
     assert "10, Partial" in plan_of(reports.shortage_hotspots(spark, sample_tables))
 
