@@ -1,0 +1,51 @@
+"""Where a streaming job keeps the messages of publish windows that may still grow."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hailgrid.schemas import LOAD_SCHEMA
+from hailgrid.sinks.table import Table
+
+# A cutoff that no publish time reaches.
+EVERYTHING = 1 << 62
+
+
+class WindowBuffer:
+    """Holds messages back until the *cutoff* of a flush, an epoch second, has passed them.
+
+    In a backlog, one feed may run far ahead of the others. Its messages are then not rewritten by
+    every batch: new ones are appended, and the table is only replaced once half of it has gone out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.cutoffs = Table(spark, f"{path}/cutoffs", "second bigint")
+        self._messages = Table(spark, f"{path}/messages", f"{LOAD_SCHEMA}, published bigint")
+
+    def set_cutoff(self, second: int, number: int) -> None:
+        """Fix the cutoff of flush `number`. A repeated flush keeps that of its first attempt."""
+        row = self.cutoffs.spark.range(second, second + 1, numPartitions=1).toDF("second")
+        self.cutoffs.replace(row, number)
+
+    def cutoff(self, before: int | None = None) -> int:
+        """The last cutoff, or the last `before` that flush."""
+        row = self.cutoffs.read(before).first()
+        return row.second if row else EVERYTHING
+
+    def release(self, batch: DataFrame, number: int) -> DataFrame:
+        """The new and the held messages that flush `number` takes. The others are stored."""
+        earlier, cutoff = self.cutoff(before=number), self.cutoff(before=number + 1)
+        if earlier == cutoff == EVERYTHING:
+            return batch
+        batch = batch.withColumn("published", F.unix_seconds("publish_time"))
+        stored = self._messages.read(before=number)
+        messages = batch.union(stored.where(F.col("published") >= earlier))
+        is_held = F.col("published") >= cutoff
+        if cutoff >= earlier and _most(stored, is_held):
+            self._messages.append(batch.where(is_held), number)
+        else:
+            self._messages.replace(messages.where(is_held), number)
+        return messages.where(~is_held | F.isnull("published")).drop("published")
+
+
+def _most(rows: DataFrame, condition: Column) -> bool:
+    return rows.agg(2 * F.count_if(condition) > F.count("*")).first()[0]

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailgrid.functions import clock
 from hailgrid.operators import decode
 from hailgrid.operators.skew import spread
 from hailgrid.options import JobOptions, Stores
-from hailgrid.schemas import LOAD_SCHEMA, STREAMS
+from hailgrid.schemas import LOAD_SCHEMA, STREAMS, empty
 from hailgrid.session import configure
 from hailgrid.sinks.table import Table
+from hailgrid.sinks.window_buffer import EVERYTHING, WindowBuffer
 from hailgrid.sources import hadoop
 from hailgrid.sources.feeds import stream_messages
 from hailgrid.sources.stores import read_ratios
@@ -68,12 +70,18 @@ class FeedJob(ABC):
 
     def run(self) -> Self:
         """Start the job and wait for its end. A batch that fails raises here."""
-        self.start().awaitTermination()
+        query = self.start()
+        query.awaitTermination()
+        if query.lastProgress and not self.options.pacing.runs_forever:
+            self.finish(query.lastProgress.batchId)
         return self
 
     def prepare(self) -> None:
         """Check and complete what is stored, before the first batch of a run."""
 
+    def finish(self, reached_batch: int) -> None:
+        """Complete what is stored at the end of a backlog. Later batches are not done."""
+
     def transform(self, messages: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""
         return messages
@@ -159,9 +167,8 @@ class WindowedJob(FeedJob):
     """
 
     @cached_property
-    def waiting(self) -> Table:
-        """The messages that each flush has left for the next. It is written before the flush."""
-        return Table(self.spark, self.path("waiting"), LOAD_SCHEMA)
+    def waiting(self) -> WindowBuffer:
+        return WindowBuffer(self.spark, self.path("waiting"))
 
     @abstractmethod
     def flush(self, decoded: DataFrame, number: int) -> None:
@@ -170,42 +177,31 @@ class WindowedJob(FeedJob):
     def prepare(self) -> None:
         self._finish_final_flush()
 
-    def run(self) -> Self:
-        super().run()
-        left = self.waiting.read()
-        if not self.options.pacing.runs_forever and not left.isEmpty():
-            self.waiting.replace(left.limit(0))
+    def finish(self, reached_batch: int) -> None:
+        last_flush = self.waiting.cutoffs.last_number()
+        was_interrupted = last_flush > 2 * reached_batch
+        if not was_interrupted and self.waiting.cutoff() != EVERYTHING:
+            self.waiting.set_cutoff(EVERYTHING, last_flush + 1)
             self._finish_final_flush()
-        return self
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         number *= 2
-        messages = batch.union(self.waiting.read(before=number))
-        published = F.unix_seconds("publish_time")
-        if self.waiting.has(number):
-            # A replay keeps the split of the first attempt, even if the pacing has changed since.
-            first_waiting = self.waiting.read_write(number).agg(F.min(published)).first()[0]
-            cutoff = self._window_of(first_waiting)
-        else:
-            cutoff = self._first_open_window(batch)
-            left = messages.limit(0) if cutoff is None else messages.where(published >= cutoff)
-            self.waiting.replace(left, number)
-        ready = messages if cutoff is None else messages.where(published < cutoff)
-        self.flush(self.decode(ready), number)
+        self.waiting.set_cutoff(self._first_open_window(batch), number)
+        self.flush(self.decode(self.waiting.release(batch, number)), number)
 
-    def _first_open_window(self, batch: DataFrame) -> int | None:
+    def _first_open_window(self, batch: DataFrame) -> int:
         """The slowest feed that delivered sets the pace, so a silent one holds nothing up."""
         if self.options.is_single_batch:
-            return None
-        reached = batch.groupBy("stream").agg(F.max(F.unix_seconds("publish_time")).alias("second"))
-        complete_until = F.min("second") - self.options.pacing.disorder_seconds
-        return self._window_of(reached.agg(complete_until).first()[0])
-
-    def _window_of(self, second: int | None) -> int | None:
-        return None if second is None else second - second % self.options.rules.window_seconds
+            return EVERYTHING
+        reached = batch.groupBy("stream").agg(F.max("publish_time").alias("time"))
+        complete = clock.plus_seconds(F.min("time"), -self.options.pacing.disorder_seconds)
+        window = clock.publish_window(complete, self.options.rules.window_seconds)
+        (second,) = reached.agg(F.unix_seconds(window)).first()
+        return self.waiting.cutoff() if second is None else second
 
     def _finish_final_flush(self) -> None:
-        """An odd write says that all waiting messages are due; this also completes a broken try."""
-        number = self.waiting.last_number()
+        """Its cutoff is all that records a final flush, so this also completes a broken one."""
+        number = self.waiting.cutoffs.last_number()
         if number > 0 and number % 2:
-            self.flush(self.decode(self.waiting.read(before=number)), number)
+            due = self.waiting.release(empty(self.spark, LOAD_SCHEMA), number)
+            self.flush(self.decode(due), number)

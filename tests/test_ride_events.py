@@ -2,6 +2,8 @@
 
 import json
 import os
+import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,6 +74,33 @@ def test_a_running_job_writes_a_window_once_it_is_over(spark, tmp_path):
     assert seen == [[], [], [(at(T0), 2.0)]]
 
 
+def test_a_run_without_new_messages_still_writes_the_windows_left_waiting(spark, tmp_path):
+    rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
+    options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
+    job = TotalsJob(spark, options, f"{tmp_path}/job")
+    job.start().awaitTermination()
+    assert tuples(job.result()) == []
+    assert tuples(job.run().result().select("demand")) == [(1.0,)]
+
+
+def test_a_run_that_is_stopped_from_outside_writes_no_window_out_of_turn(spark, tmp_path):
+    class StoppedJob(TotalsJob):
+        def flush(self, decoded, number):
+            if number == 0:
+                return super().flush(decoded, number)
+            (query,) = spark.streams.active
+            threading.Thread(target=query.stop).start()
+            while query.isActive:
+                time.sleep(0.01)
+
+    rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
+    rows.add_file(tmp_path, "trip_messages", [message(2, trip_event(), T0 + 400)])
+    options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
+    assert tuples(StoppedJob(spark, options, f"{tmp_path}/job").run().result()) == []
+    versions = TotalsJob(spark, options, f"{tmp_path}/job").run().totals.appended.read()
+    assert tuples(versions["publish_window", "demand"]) == [(at(T0), 1.0), (at(T0 + 300), 2.0)]
+
+
 def test_a_history_with_another_schema_is_refused_before_any_write(spark, tmp_path):
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     pq.write_table(pa.table({"insertion_time": ["yesterday"]}), tmp_path / "other.parquet")

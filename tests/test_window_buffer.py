@@ -1,0 +1,31 @@
+import random
+
+from hailgrid.schemas import LOAD_SCHEMA
+from hailgrid.sinks.window_buffer import EVERYTHING, WindowBuffer
+from tests.support import rows
+from tests.support.compare import tuples
+
+
+def release(spark, path, number, seconds, cutoff):
+    """Flush made-up messages that were published at these `seconds`, which are also their ids."""
+    messages = [("trip", second, second, 1, "{}") for second in seconds]
+    batch = rows.frame(spark, messages, LOAD_SCHEMA)
+    buffer = WindowBuffer(spark, str(path))
+    buffer.set_cutoff(cutoff, number)
+    return [second for (second,) in tuples(buffer.release(batch, number).select("message_id"))]
+
+
+def test_each_message_goes_out_once_with_the_first_cutoff_that_passes_it(spark, tmp_path):
+    chance, held = random.Random(2), []
+    for number, cutoff in enumerate([10, 20, 20, 5, 30, 90, EVERYTHING, 40, 45, EVERYTHING]):
+        seconds = chance.choices(range(100), k=20)
+        due = sorted(second for second in held + seconds if second < cutoff)
+        held = [second for second in held + seconds if second >= cutoff]
+        assert release(spark, tmp_path, number, seconds, cutoff) == due
+        assert release(spark, tmp_path, number, seconds, cutoff=0) == due, "a repeat differs"
+
+
+def test_a_feed_that_runs_far_ahead_is_stored_only_once(spark, tmp_path):
+    for number in range(6):
+        assert release(spark, tmp_path, number, [number, 1000 + number], number + 1) == [number]
+    assert spark.read.parquet(f"{tmp_path}/messages").count() == 6
