@@ -14,7 +14,8 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse a payload again for every mention. Filters stop at a generator, so the values
-    are passed through a one-row `inline`.
+    are passed through a one-row `inline`. That also starts a new method in the generated code,
+    which matters because the JVM does not compile one of more than 8,000 bytes.
     """
     names = ", ".join(f"`{name}`" for name in columns)
     kept = [f"`{name}`" for name in rows.columns if name not in columns]

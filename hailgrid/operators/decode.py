@@ -57,7 +57,7 @@ def describe(parsed: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """
     has_type = F.col("members.type").eqNullSafe(choose("stream", rules.event_types))
     picked = parsed.withColumns({"has_type": has_type, **_picked_members()})
-    described = with_computed(picked.withColumns(_typed_members()), _event_fields())
+    described = with_computed(with_computed(picked, _typed_members()), _event_fields())
     if rules.epoch_zone != "UTC":
         local_time = F.from_utc_timestamp("event_time", rules.epoch_zone)
         as_written = F.when(F.col("stream") == DRIVER, F.col("event_time"))

@@ -18,7 +18,7 @@ from hailgrid.functions.arrow_rows import map_rows
 from hailgrid.functions.columns import or_zero
 from hailgrid.operators.skew import HOT_GROUP_ROWS
 from hailgrid.schemas import KEY
-from hailgrid.session import cut_lineage
+from hailgrid.session import cut_lineage, task_count
 
 # A level-8 tile has 16,384 cells and so at most twice as many links.
 TILE_LEVEL = 8
@@ -92,7 +92,7 @@ def _solve_in_tasks(links: DataFrame, tile: Column) -> DataFrame:
 
     grouped = (
         links.select(*_PROBLEM, tile.alias("tile"), "from_cell", "spare", "to_cell", "need")
-        .repartition(*_PROBLEM, "tile")
+        .repartition(task_count(links.sparkSession), *_PROBLEM, "tile")
         .sortWithinPartitions(*_PROBLEM, "tile", "from_cell", "to_cell")
     )
     return map_rows(grouped, solve, _FLOW_SCHEMA)

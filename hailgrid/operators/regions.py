@@ -17,7 +17,7 @@ from hailgrid.functions import s2
 from hailgrid.functions.arrow_rows import map_rows
 from hailgrid.functions.columns import comparable
 from hailgrid.operators.skew import join_skewed
-from hailgrid.session import cut_lineage
+from hailgrid.session import cut_lineage, task_count
 
 # A level-7 tile has 65,536 cells, and a level-3 tile about 260,000 on the borders of those.
 TILE_LEVELS = (7, 3)
@@ -59,7 +59,7 @@ def connected_cells(cells: DataFrame, tile_levels: Sequence[int] = TILE_LEVELS)
         tile = F.shiftright("cell", tile_bits).alias("tile")
         tiled = (
             border.select("bucket_date", tile, "cell", "region", "beyond")
-            .repartition("bucket_date", "tile")
+            .repartition(task_count(cells.sparkSession), "bucket_date", "tile")
             .sortWithinPartitions("bucket_date", "tile")
         )
         passes.append(cut_lineage(map_rows(tiled, partial(_link_tiles, tile_bits), _LINKED_SCHEMA)))

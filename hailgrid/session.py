@@ -108,5 +108,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share work that costs more than its size suggests, such as opening files."""
+    """How many tasks share work that costs more than its size suggests, such as Python loops."""
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)

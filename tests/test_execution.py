@@ -1,12 +1,13 @@
 """Properties of the physical plans and of the session that matter on a large cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from hailgrid import session
-from hailgrid.operators import counts, decode, versions
+from hailgrid.operators import archive, counts, decode, versions
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.plans import reports
 from hailgrid.schemas import MESSAGE_SCHEMA
@@ -16,8 +17,8 @@ from hailgrid.sources.dataset import Dataset
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(rows):
-        rows.explain()
+    def explained(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -38,6 +39,16 @@ def test_no_filter_makes_decoding_parse_twice(spark, sample_tables, plan_of, con
     assert plan_of(decoded.where(condition)).count("from_json(") == 1
 
 
+def test_the_generated_code_of_decoding_is_small_enough_for_the_jvm_to_compile(
+    spark, sample_tables, plan_of
+):
+    data = Dataset(spark.newSession(), sample_tables)
+    data.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    for rows in (decode.located(data.decoded()), archive.driver_events(data.archive_files())):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, sample_tables, plan_of):
     found = versions.look_up(Dataset(spark, sample_tables).versions(), cell="100000004")
     assert "EqualTo(cell_id,1152921505680588800)" in plan_of(found)
