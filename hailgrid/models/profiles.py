@@ -34,7 +34,8 @@ def clustered(profiles: DataFrame, groups: int = 4, starts: int = 6) -> DataFram
     profiles = cut_lineage(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    k_means = partial(KMeans, k=groups, maxIter=100, predictionCol="cluster_id")
+    # The default solver fails where there are fewer cells than groups.
+    k_means = partial(KMeans, k=groups, maxIter=100, solver="row", predictionCol="cluster_id")
     with cached(profiles.withColumn("features", array_to_vector("profile"))) as points:
         fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
         models = side_by_side(points.sparkSession, *fits)

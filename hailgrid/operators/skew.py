@@ -42,8 +42,7 @@ def join_skewed(
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
     which a side that was just aggregated by the keys does not. Joining on the keys as one struct
-    gives both sides a shuffle of their own. It also makes null keys equal, so `other` should have
-    none.
+    gives both sides a shuffle of their own. It also makes null keys equal.
     """
     packed = F.struct(*keys)
     other = other.withColumn("_key", packed).drop(*keys)

@@ -23,7 +23,7 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_ratio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a stable ratio for every cell, and write the ratios in the form of a ratio store.
 
-    The last four days are held out, and their counts are returned to judge the fit by.
+    The last four days are held out, and their counts are returned to check the fit with.
     """
     usable = Dataset(spark, data_dir).usable_totals()
     return fit_ratio_store(usable, scratch_path(spark, "fitted-ratios"), held_out_days=4)

@@ -36,8 +36,8 @@ log = logging.getLogger(__name__)
 class FeedJob(ABC):
     """A streaming job that keeps its progress and its tables in `folder`.
 
-    To resume after a stop, run a job of the same class on the same folder. Its pacing and the
-    places of its stores may change between runs, but no other setting.
+    To resume after a stop, run a job of the same class on the same folder. Its pacing may change
+    between runs, while other sources or rules are refused.
     """
 
     spark: SparkSession
@@ -80,7 +80,7 @@ class FeedJob(ABC):
         """Check and complete what is stored, before the first batch of a run."""
 
     def finish(self, reached_batch: int) -> None:
-        """Complete what is stored at the end of a backlog. Later batches are not done."""
+        """Complete what is stored when a run has ended, after getting as far as `reached_batch`."""
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""

@@ -8,7 +8,7 @@ import pytest
 from hailgrid.models import conversion, forecast
 from hailgrid.plans import learning
 from hailgrid.sources.dataset import Dataset
-from tests.support import awkward, rows
+from tests.support import awkward, plain, rows
 from tests.support.compare import run_sql, tuples
 
 
@@ -164,3 +164,15 @@ def test_profile_groups_are_stable_and_close_to_the_best(spark, folder):
     assert distances == pytest.approx(to_means[np.arange(len(groups)), groups])
     assert np.mean(to_means.argmin(axis=1) == groups) >= 0.95
     assert sum(distances) <= 1.1 * least_cost(profiles)
+
+
+@pytest.mark.parametrize("peak_hours", [[8], [8] * 60, [8] * 57 + [12, 18, 23]])
+def test_few_distinct_profiles_each_get_a_group(spark, tmp_path, peak_hours):
+    stored = [
+        rows.version(1, (0, 0, 0, 20), bucket=3600 * hour, cell=plain.cell_id(number, 0))
+        for number, hour in enumerate(peak_hours)
+    ]
+    folder = rows.write_tables(tmp_path, count_versions=stored)
+    _, _, groups, distances = zip(*tuples(learning.cell_profile_clusters(spark, folder)))
+    assert len(set(groups)) == len(set(peak_hours))
+    assert distances == (0,) * len(peak_hours)
