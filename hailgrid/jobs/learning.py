@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.models import forecast, ratio_fit
+from hailgrid.operators.ratios import new_entity_id
 from hailgrid.session import cut_lineage
 from hailgrid.sinks.table import publish
 
@@ -36,8 +37,6 @@ def forecast_demand(usable: DataFrame, output: str, days: int, held_out_days: in
 def fit_ratio_store(usable: DataFrame, output: str, held_out_days: int = 0) -> DataFrame:
     """Write fitted ratios as a ratio store at `output`, and return them with each cell's counts."""
     fitted = ratio_fit.fit_ratios(usable, held_out_days)
-    entries = fitted.selectExpr(
-        "monotonically_increasing_id() AS entity_id", "cell_id", "fitted_ratio AS ratio"
-    )
-    publish(entries, output)
+    entries = fitted.withColumn("entity_id", new_entity_id())
+    publish(entries.selectExpr("entity_id", "cell_id", "fitted_ratio AS ratio"), output)
     return fitted

@@ -63,15 +63,18 @@ def ratio_update(current: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def new_entity_id() -> Column:
+    """An id for the first entry of the row's `cell_id`, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64("cell_id"), 1)
+
+
 def upserted(store: DataFrame, ratios: DataFrame) -> DataFrame:
     """The store with exactly one entry for each `cell_id` of `ratios`; other entries stay.
 
-    A cell keeps its lowest entity id. New cells get ids above all others, which are only stable
-    once the result has been written.
+    A cell that had entries keeps the lowest of their ids.
     """
     known_ids = store.groupBy("cell_id").agg(F.min("entity_id").alias("entity_id"))
-    last_id = store.agg(or_zero(F.max("entity_id"))).scalar()
-    entity_id = F.coalesce("entity_id", last_id + 1 + F.monotonically_increasing_id())
+    entity_id = F.coalesce("entity_id", new_entity_id())
     entries = ratios.join(known_ids, "cell_id", "left").withColumn("entity_id", entity_id)
     others = store.join(ratios, "cell_id", "left_anti")
     columns = ("entity_id", "cell_id", "ratio")

@@ -23,7 +23,7 @@ class FileTree:
     """Paths are relative to the root and separated by slashes.
 
     A level that a file system would refuse or misread, such as "..", is stored under an escaped
-    name, so no payload can reach outside the root.
+    name, so no payload can reach outside the root. One that is too long is known by its digest.
     """
 
     def __init__(self, root: str):
@@ -34,9 +34,9 @@ class FileTree:
             self._files, base = fs.LocalFileSystem(), os.path.abspath(root)
         self._base = base.rstrip("/")
 
-    def entries(self, folder: str = "", recursive: bool = False) -> Iterator[tuple[str, bool]]:
-        """Each path below `folder`, and whether it is a file."""
-        location = self._location(folder) if folder else self._base
+    def entries(self, folder: str | None, recursive: bool = False) -> Iterator[tuple[str, bool]]:
+        """Each path below `folder`, or for None below the root, and whether it is a file."""
+        location = self._base if folder is None else self._location(folder)
         selector = fs.FileSelector(location, allow_not_found=True, recursive=recursive)
         for entry in self._files.get_file_info(selector):
             levels = entry.path[len(self._base) + 1 :].split("/")
@@ -75,6 +75,11 @@ class FileTree:
         return "/".join([self._base, *map(_escaped, path.split("/"))])
 
 
+def listed_path(path: str) -> str:
+    """The path under which a `FileTree` lists the file that was created as `path`."""
+    return "/".join(_unescaped(_escaped(level)) for level in path.split("/"))
+
+
 def _byte_counts(pieces: Iterable[bytes]) -> np.ndarray:
     """How often each byte value occurs: a fingerprint that the order of the pieces leaves alone."""
     counts = (np.bincount(np.frombuffer(piece, np.uint8), minlength=256) for piece in pieces)
@@ -85,7 +90,7 @@ def _escaped(level: str) -> str:
     if level in ("", ".", "..") or "\0" in level or level.startswith(_ESCAPE):
         level = _ESCAPE + quote(level, safe="")
     if len(level.encode()) > _LONGEST_NAME:
-        level = _ESCAPE + hashlib.sha256(level.encode()).hexdigest()
+        level = f"sha256-{hashlib.sha256(level.encode()).hexdigest()}"
     return level
 
 

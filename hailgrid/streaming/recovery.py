@@ -1,5 +1,6 @@
 """A drill that shows on real feeds that the main job survives a stop in the middle of a write."""
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from hailgrid.operators.counts import all_counts
 from hailgrid.operators.versions import increments_of
 from hailgrid.options import JobOptions, Stores
 from hailgrid.schemas import TRIP
+from hailgrid.sources.file_tree import listed_path
 from hailgrid.streaming.ride_events import RideEventsJob
 
 
@@ -46,7 +48,9 @@ def ledger(job: RideEventsJob) -> DataFrame:
     """
     added = increments_of(job.totals.appended.read())
     versions = added.select("publish_window", all_counts().alias("counted"))
-    files = job.archive.recount().join(job.archive.files(), "file_path", "left")
+    as_listed = F.arrow_udf(_listed_paths, "string")
+    reserved = job.archive.files().withColumn("file_path", as_listed("file_path"))
+    files = job.archive.recount().join(reserved, "file_path", "left")
     return (
         versions.unionByName(files, allowMissingColumns=True)
         .groupBy("publish_window")
@@ -57,3 +61,7 @@ def ledger(job: RideEventsJob) -> DataFrame:
             or_zero(F.sum("stored_events")).alias("archived_events"),
         )
     )
+
+
+def _listed_paths(paths: pa.Array) -> pa.Array:
+    return pa.array(map(listed_path, paths.to_pylist()), pa.string())

@@ -54,6 +54,11 @@ def awkward_tables(tmp_path_factory):
     return rows.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def one_row_tables(tmp_path_factory):
+    return rows.write_tables(tmp_path_factory.mktemp("one-row"), **rows.one_of_each())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return rows.write_tables(tmp_path_factory.mktemp("empty"))

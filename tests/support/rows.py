@@ -90,6 +90,20 @@ def version(inserted, counts, bucket=T0, cell=CELL, model="1"):
     return inserted, label(bucket), cell, model, *counts, float(trips + zero), free
 
 
+def one_of_each():
+    """All six tables, with a single sound row in each."""
+    return {
+        "driver_messages": [message(1, driver_event())],
+        "passenger_messages": [message(1, passenger_event())],
+        "trip_messages": [message(1, trip_event())],
+        "cell_ratios": [(1, CELL, 0.5)],
+        "count_versions": [version(1, (1, 20, 3, 4))],
+        "archive_files": [
+            (f"trip-events/1/{time_path(T0)}/00.json", T0, json.dumps([trip_event()]))
+        ],
+    }
+
+
 def arrow_table(rows, schema):
     """Tuples as an Arrow table of a flat DDL `schema`, with timestamps given in epoch seconds."""
     columns = {}

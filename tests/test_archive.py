@@ -34,9 +34,9 @@ def test_replaying_what_was_archived_gives_the_totals_of_the_feeds(spark, tmp_pa
         "passenger_messages": rows.passenger_event,
         "trip_messages": trip_event,
     }
-    models = [1, "1", "éco", "_hidden", "..", "a:b*[c]"]
+    models = [1, "1", "éco", "_hidden", "..", "a:b*[c]", "long" * 100]
     feeds = {
-        name: [message(n, build(T0 + 70 * n, model=models[n % 6]), T0 + 100 * n) for n in range(30)]
+        name: [message(n, build(T0 + 70 * n, model=models[n % 7]), T0 + 100 * n) for n in range(30)]
         for name, build in builders.items()
     }
     data = Dataset(spark, rows.write_tables(tmp_path, **feeds))
@@ -119,6 +119,14 @@ def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):
     assert ("a/../../00.json", True) in tree.entries("a", recursive=True)
 
 
+def test_files_with_odd_paths_are_read_back_as_they_were_written(spark, tmp_path):
+    paths = ["/rooted/00.json", "../up.json", "a//b", "marker/", "_x/.y", "%~z", "new\nline/é\0"]
+    texts = {path: f"text of {path}" for path in paths}
+    write_tree(files_frame(spark, texts), f"{tmp_path}/tree")
+    stored = read_archive_tree(spark, f"{tmp_path}/tree").select("file_path", "file_text")
+    assert dict(tuples(stored)) == texts
+
+
 def test_migration_resumes_keeps_every_text_and_then_finds_nothing(spark, tmp_path, monkeypatch):
     texts = {
         f"trip-events/1/{TIME}/04.json": "current",

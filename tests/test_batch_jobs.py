@@ -89,3 +89,10 @@ def test_a_ratio_update_applies_once_per_id_and_leaves_other_cells_alone(spark,
         assert tuples(changes.select("new_ratio")) == [(factor,), (2 * factor,)]
         known, *kept, new = tuples(read_ratios(spark, str(tmp_path)))
         assert (known, kept, new[1:]) == ((1, "known", 2 * factor), others, ("new", factor))
+
+
+def test_a_new_cell_gets_an_id_of_its_own_even_if_the_highest_is_taken(spark, tmp_path):
+    stored = rows.frame(spark, [rows.version(1, (0, 0, 4, 1))], VERSION_SCHEMA)
+    store = rows.frame(spark, [(2**63 - 1, "other", 2.0)], RATIO_SCHEMA)
+    update_store(stored, store, str(tmp_path), "monday")
+    assert len(set(tuples(read_ratios(spark, str(tmp_path)).select("entity_id")))) == 2

@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
+"""Every ready-made query against its SQL statement, on sample, awkward, one-row and empty tables."""
 
 import re
 from pathlib import Path
@@ -19,9 +19,9 @@ def documented_columns(name):
     return re.findall(r"`(\w+)` (\w+)", columns)
 
 
-@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "one_row", "empty"])
 def folder(request):
-    return request.getfixturevalue(request.param)
+    return request.getfixturevalue(f"{request.param}_tables")
 
 
 @pytest.fixture(scope="module")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailgrid import EventRules, Feed, JobOptions, Pacing, Stores
+from hailgrid.plans import live
 from hailgrid.schemas import MEASURES, STREAMS, SchemaMismatch
 from hailgrid.streaming.closing import ClosedBucketJob, WindowIncrementJob
 from hailgrid.streaming.live_ratios import LiveRatioJob
@@ -169,6 +170,12 @@ def test_a_failed_write_stops_the_job_and_is_made_up_for(spark, tmp_path):
     assert path == "trip-events/1/2025/03/04/10-00-00/00.json"
 
 
+def test_the_restart_drill_accounts_for_files_of_any_model(spark, tmp_path):
+    trips = [message(n, trip_event(model=model)) for n, model in enumerate(["/", ".", "x" * 400])]
+    folder = rows.write_tables(tmp_path, trip_messages=trips)
+    assert tuples(live.job_restart_ledger(spark, folder)) == [(at(T0), 3, 3, 3, 3)]
+
+
 def test_a_closed_bucket_is_never_emitted_again(spark, tmp_path):
     trips = [message(1, trip_event(), T0 + 899.9), message(2, trip_event(), T0 + 900)]
     options = rows.options(rows.write_tables(tmp_path, trip_messages=trips))
