@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL statement, on sample, awkward, one-row and empty tables."""
+"""Every query against its SQL statement, on sample, awkward, one-row and empty tables."""
 
 import re
 from pathlib import Path
