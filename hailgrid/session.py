@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hailgrid.sources import hadoop
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results depend on these.
@@ -39,6 +41,13 @@ _START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Small row groups, measured from the first row on, keep a table of very large rows readable.
+_STORED_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a configured session. Without `master`, spark-submit chooses it."""
@@ -84,6 +93,34 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet: compact, of known size, and read column by column.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.options(**_STORED_OPTIONS).parquet(path)
+    hadoop.remove_on_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Their lineage stays, so lost blocks are computed again."""

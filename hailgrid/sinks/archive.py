@@ -73,6 +73,7 @@ class ArchiveWriter:
 
     def reserve_names(self, sharded: DataFrame, number: int) -> None:
         """Number each folder's new files after those it holds. No other folder is listed."""
+        tree = FileTree(self.spark, self.root)
         files = (
             sharded.groupBy(*GROUP, "shard")
             .agg(F.count("*").alias("event_count"))
@@ -81,7 +82,7 @@ class ArchiveWriter:
         )
         in_folder = Window.partitionBy("folder").orderBy("publish_window", "shard")
         placed = files.withColumn("place", F.row_number().over(in_folder))
-        name = archive_paths.file_name(_highest_number(self.root, "folder") + F.col("place"))
+        name = archive_paths.file_name(_highest_number(tree, "folder") + F.col("place"))
         named = placed.withColumn("file_path", F.concat_ws("/", "folder", name))
         self._manifest.append(named, number)
 
@@ -92,7 +93,7 @@ class ArchiveWriter:
         spread over all tasks. The pieces are then sorted behind their file's name, so a task only
         streams bytes to each file and never holds one in memory.
         """
-        tree = FileTree(self.root)
+        tree = FileTree(self.spark, self.root)
 
         def write(rows: Iterator[tuple]) -> Iterator[tuple]:
             for file, group in groupby(rows, key=itemgetter(0)):
@@ -121,7 +122,7 @@ class ArchiveWriter:
 
     def recount(self) -> DataFrame:
         """The `stored_events` that each file holds, for a tree that only this writer has filled."""
-        tree = FileTree(self.root)
+        tree = FileTree(self.spark, self.root)
 
         def count(files: Iterator[tuple]) -> Iterator[tuple]:
             for (path,) in files:
@@ -134,7 +135,7 @@ class ArchiveWriter:
 
 def write_tree(files: DataFrame, root: str) -> int:
     """Store each `file_text` at its `file_path` below `root`, and count those that were missing."""
-    tree = FileTree(root)
+    tree = FileTree(files.sparkSession, root)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         for path, content in rows:
@@ -144,12 +145,11 @@ def write_tree(files: DataFrame, root: str) -> int:
     return map_rows(contents, write, "is_new boolean").where("is_new").count()
 
 
-def _highest_number(root: str, folder: str) -> Column:
+def _highest_number(tree: FileTree, folder: str) -> Column:
     """The highest file number that a folder holds now, or -1.
 
     Counting its files instead would reuse a name wherever the numbers have a gap.
     """
-    tree = FileTree(root)
     numbered = re.compile(rf"/{archive_paths.FILE_NAME_PATTERN}\Z")
 
     def highest_in(path: str) -> int:

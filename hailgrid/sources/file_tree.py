@@ -1,38 +1,59 @@
 """Files with exact names below a root, for use inside tasks.
 
-Spark's writers choose file names themselves, and its readers skip names that start with a dot or an
-underscore. The archive's names carry meaning and partly come from payloads, so tasks reach its
-files through Arrow's file systems: a local or mounted folder, HDFS, S3, GCS or Azure.
+Spark's writers choose file names themselves. Where names carry meaning, tasks reach the files
+through Arrow's file systems instead: a mounted folder, HDFS, S3, GCS or Azure.
 """
 
 import hashlib
-import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from urllib.parse import quote, unquote
 
-import numpy as np
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
-_ESCAPE = "%~"
-_LONGEST_NAME = 255
+from hailgrid.sources import hadoop
+
+ESCAPE = "%~"
+LONGEST_NAME = 255
 _BLOCK_BYTES = 1 << 16
 
+# File systems that rename a file in one step. On the others a rename is a second upload.
+_RENAMING = ("local", "hdfs")
+
+# Arrow's options for S3, and Hadoop's settings for the same things.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 class FileTree:
-    """Paths are relative to the root and separated by slashes.
+    """The files below `root`, which means what it means to Spark. Paths are separated by slashes.
 
     A level that a file system would refuse or misread, such as "..", is stored under an escaped
-    name, so no payload can reach outside the root. One that is too long is known by its digest.
+    name, so no path can reach outside the root. One that is too long is known by its digest.
     """
 
-    def __init__(self, root: str):
-        root = root.replace("s3a://", "s3://", 1).removeprefix("file://").removeprefix("file:")
-        if "://" in root:
-            self._files, base = fs.FileSystem.from_uri(root)
-        else:
-            self._files, base = fs.LocalFileSystem(), os.path.abspath(root)
+    def __init__(self, spark: SparkSession, root: str):
+        self._connect, base = connection(spark, root)
         self._base = base.rstrip("/")
+        self._connected = None
+
+    def __getstate__(self) -> dict:
+        """Each task makes a connection of its own."""
+        return vars(self) | {"_connected": None}
+
+    @property
+    def _files(self) -> fs.FileSystem:
+        self._connected = self._connected or self._connect()
+        return self._connected
 
     def entries(self, folder: str | None, recursive: bool = False) -> Iterator[tuple[str, bool]]:
         """Each path below `folder`, or for None below the root, and whether it is a file."""
@@ -42,6 +63,13 @@ class FileTree:
             levels = entry.path[len(self._base) + 1 :].split("/")
             yield "/".join(map(_unescaped, levels)), entry.is_file
 
+    def exists(self, path: str) -> bool:
+        return self._files.get_file_info(self._location(path)).type != fs.FileType.NotFound
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file for reading at any offset."""
+        return self._files.open_input_file(self._location(path))
+
     def blocks(self, path: str) -> Iterator[bytes]:
         """A file's content, piece by piece."""
         with self._files.open_input_stream(self._location(path), compression=None) as stream:
@@ -53,46 +81,92 @@ class FileTree:
         return self._files.get_file_info(self._location(path)).mtime_ns // 1000
 
     def create(self, path: str, pieces: Iterable[bytes]) -> bool:
-        """Store a new file, which appears whole or not at all. Nothing is ever overwritten.
+        """Store a new file, which is there whole or not at all. Nothing is ever overwritten.
 
-        Returns false if an earlier attempt has already stored these pieces, in whatever order.
+        Returns false if an earlier attempt has already stored the same lines, in whatever order.
         """
         location = self._location(path)
-        if self._files.get_file_info(location).type != fs.FileType.NotFound:
-            if not np.array_equal(_byte_counts(self.blocks(path)), _byte_counts(pieces)):
+        if self.exists(path):
+            if _digest_of_lines(self.blocks(path)) != _digest_of_lines(pieces):
                 raise FileExistsError(f"{location} already holds something else")
             return False
-        folder = location.rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        self._files.create_dir(folder)
-        with self._files.open_output_stream(draft, compression=None) as stream:
+        if self._files.type_name in _RENAMING:
+            folder = location.rpartition("/")[0]
+            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+            self._files.create_dir(folder)
+            self._upload(draft, pieces)
+            self._files.move(draft, location)
+        else:
+            # An object only appears once its upload is complete, so it needs no draft.
+            self._upload(location, pieces)
+        return True
+
+    def _upload(self, location: str, pieces: Iterable[bytes]) -> None:
+        stream = self._files.open_output_stream(location, None, _BLOCK_BYTES)
+        try:
             for piece in pieces:
                 stream.write(piece)
-        self._files.move(draft, location)
-        return True
+        except BaseException:
+            # Arrow cannot abandon an upload, so the part that this call has made is taken back.
+            stream.close()
+            self._files.delete_file(location)
+            raise
+        stream.close()
 
     def _location(self, path: str) -> str:
         return "/".join([self._base, *map(_escaped, path.split("/"))])
 
 
+def connection(spark: SparkSession, root: str) -> tuple[Callable[[], fs.FileSystem], str]:
+    """How a task connects to the file system of `root`, and the root's path in it."""
+    scheme, _, rest = root.partition("://")
+    if rest and scheme in ("s3", "s3a", "s3n"):
+        return partial(fs.S3FileSystem, **_s3_options(spark, rest.partition("/")[0])), rest
+    if not rest or scheme in ("file", "viewfs"):
+        address = hadoop.address(spark, root)
+        if address.startswith("file:"):
+            return fs.LocalFileSystem, "/" + address.removeprefix("file:").lstrip("/")
+        return connection(spark, address)
+    file_system, base = fs.FileSystem.from_uri(root)
+    return lambda: file_system, base
+
+
 def listed_path(path: str) -> str:
     """The path under which a `FileTree` lists the file that was created as `path`."""
     return "/".join(_unescaped(_escaped(level)) for level in path.split("/"))
 
 
-def _byte_counts(pieces: Iterable[bytes]) -> np.ndarray:
-    """How often each byte value occurs: a fingerprint that the order of the pieces leaves alone."""
-    counts = (np.bincount(np.frombuffer(piece, np.uint8), minlength=256) for piece in pieces)
-    return sum(counts, np.zeros(256, np.int64))
+def _s3_options(spark: SparkSession, bucket: str) -> dict:
+    """The session's credentials and endpoint. Those for the bucket come before the general ones."""
+
+    def value_of(name: str) -> str | None:
+        return hadoop.setting(spark, (f"fs.s3a.bucket.{bucket}.{name}", f"fs.s3a.{name}"))
+
+    options = {option: value_of(name) for option, name in _S3_SETTINGS.items()}
+    options["scheme"] = "http" if value_of("connection.ssl.enabled") == "false" else "https"
+    return {option: value for option, value in options.items() if value}
+
+
+def _digest_of_lines(pieces: Iterable[bytes]) -> int:
+    """A digest that neither the order of the lines nor the commas at their ends can change."""
+    total, rest = 0, b""
+    for piece in pieces:
+        *lines, rest = (rest + piece).split(b"\n")
+        total += sum(map(_digest_of_line, lines))
+    return total + _digest_of_line(rest)
+
+
+def _digest_of_line(line: bytes) -> int:
+    return int.from_bytes(hashlib.sha256(line.removesuffix(b",")).digest())
 
 
 def _escaped(level: str) -> str:
-    if level in ("", ".", "..") or "\0" in level or level.startswith(_ESCAPE):
-        level = _ESCAPE + quote(level, safe="")
-    if len(level.encode()) > _LONGEST_NAME:
+    if level in ("", ".", "..") or "\0" in level or level.startswith(ESCAPE):
+        level = ESCAPE + quote(level, safe="")
+    if len(level.encode()) > LONGEST_NAME:
         level = f"sha256-{hashlib.sha256(level.encode()).hexdigest()}"
     return level
 
 
 def _unescaped(name: str) -> str:
-    return unquote(name.removeprefix(_ESCAPE)) if name.startswith(_ESCAPE) else name
+    return unquote(name.removeprefix(ESCAPE)) if name.startswith(ESCAPE) else name

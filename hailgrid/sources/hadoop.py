@@ -1,4 +1,6 @@
-"""Looking at paths through the file systems that the Spark session itself uses."""
+"""Looking at paths through the file systems and settings that the Spark session itself uses."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,40 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def content_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    path, file_system = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def address(spark: SparkSession, location: str) -> str:
+    """Where Spark would write `location`: with the default file system, and mounts followed."""
+    path, file_system = _resolve(spark, location)
+    path, missing_levels = file_system.makeQualified(path), []
+    if path.toUri().getScheme() != "viewfs":
+        return path.toString()
+    while not file_system.exists(path):
+        missing_levels.insert(0, path.getName())
+        path = path.getParent()
+    return "/".join([file_system.resolvePath(path).toString(), *missing_levels])
+
+
+def setting(spark: SparkSession, names: Iterable[str]) -> str | None:
+    """The value of the first of these Hadoop settings that has one."""
+    configuration = _configuration(spark)
+    return next(filter(None, map(configuration.getTrimmed, names)), None)
+
+
+def remove_on_exit(spark: SparkSession, location: str) -> None:
+    """Have a folder that this run has made for itself removed when the application ends."""
+    path, file_system = _resolve(spark, location)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return path, path.getFileSystem(_configuration(spark))
+
+
+def _configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

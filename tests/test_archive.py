@@ -107,8 +107,8 @@ def test_events_without_a_reserved_name_fail_the_write(spark, tmp_path):
         writer.write_files(writer.with_shard(trip_frame(spark, [message(1, trip_event())])), 0)
 
 
-def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(tmp_path):
-    tree = FileTree(str(tmp_path / "root"))
+def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(spark, tmp_path):
+    tree = FileTree(spark, str(tmp_path / "root"))
     assert tree.create("a/../../00.json", [b"[", b"]"])
     assert not tree.create("a/../../00.json", [b"[]"])
     for other_content in (b"[1]", b"{}", b""):
