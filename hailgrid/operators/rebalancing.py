@@ -1,30 +1,26 @@
 """Moving spare drivers into adjoining short cells, as many as possible.
 
-Each bucket and model is its own maximum-flow problem between giving and needing cells. Tasks solve
-the problems of bounded size side by side. A larger one is solved tile by tile first, and then
-completed by a search for augmenting paths that runs as joins, so it is never held by one task.
+Drivers only move between a giving and a needing cell that share an edge. So each connected region
+of such cells, in one bucket and model, is a maximum-flow problem of its own. A region ends at any
+cell that was quiet or balanced in those minutes, and tasks solve the regions side by side.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import s2
 from hailgrid.functions.arrow_rows import map_rows
 from hailgrid.functions.columns import or_zero
-from hailgrid.operators.skew import HOT_GROUP_ROWS
+from hailgrid.operators import regions
 from hailgrid.schemas import KEY
 from hailgrid.session import cut_lineage, task_count
 
-# A level-8 tile has 16,384 cells and so at most twice as many links.
-TILE_LEVEL = 8
-
 _PROBLEM = ["second", "vehicle_model"]
-_LINK = [*_PROBLEM, "from_cell", "to_cell"]
 _FLOW_SCHEMA = (
     "second bigint, vehicle_model string, from_cell bigint, to_cell bigint, drivers bigint"
 )
@@ -39,9 +35,7 @@ def balances(usable: DataFrame) -> DataFrame:
     ).where("need > 0 OR spare > 0")
 
 
-def best_plan(
-    cells: DataFrame, task_links: int = HOT_GROUP_ROWS, tile_level: int = TILE_LEVEL
-) -> DataFrame:
+def best_plan(cells: DataFrame, tile_levels: Sequence[int] = regions.TILE_LEVELS) -> DataFrame:
     """A plan that moves the most `drivers` between the `balances` of adjoining cells."""
     cells = cells.withColumn("second", F.unix_seconds("bucket_start"))
     givers = cells.where("spare > 0").selectExpr(*_PROBLEM, "cell AS from_cell", "spare")
@@ -50,17 +44,9 @@ def best_plan(
         .selectExpr(*_PROBLEM, "neighbour AS from_cell", "cell AS to_cell", "need")
         .join(givers, [*_PROBLEM, "from_cell"])
     )
-    oversized = links.groupBy(*_PROBLEM).count().where(F.col("count") > task_links)
-    if oversized.isEmpty():
-        flows = _solve_in_tasks(links, F.lit(0))
-    else:
-        oversized = cut_lineage(oversized)
-        large = cut_lineage(links.join(oversized, _PROBLEM, "left_semi"))
-        tile = s2.parent("from_cell", tile_level)
-        by_tile = _solve_in_tasks(large.where(tile == s2.parent("to_cell", tile_level)), tile)
-        completed = _complete(large.join(by_tile, _LINK, "left").fillna(0, "drivers"))
-        small = _solve_in_tasks(links.join(oversized, _PROBLEM, "left_anti"), F.lit(0))
-        flows = small.union(completed.where("drivers > 0").select(*small.columns))
+    linked_cells = links.selectExpr(*_PROBLEM, "explode(array(from_cell, to_cell)) AS cell")
+    labels = regions.connected_cells(linked_cells, tile_levels).withColumnRenamed("cell", "to_cell")
+    flows = _solve_regions(links.join(labels, [*_PROBLEM, "to_cell"]))
     return flows.select(
         F.timestamp_seconds("second").alias("bucket_start"),
         "vehicle_model",
@@ -84,16 +70,16 @@ def coverage(cells: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_tasks(links: DataFrame, tile: Column) -> DataFrame:
+def _solve_regions(links: DataFrame) -> DataFrame:
     def solve(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (second, model, _), group in groupby(rows, key=itemgetter(0, 1, 2)):
             for move in _maximum_flow([row[3:] for row in group]):
                 yield second, model, *move
 
     grouped = (
-        links.select(*_PROBLEM, tile.alias("tile"), "from_cell", "spare", "to_cell", "need")
-        .repartition(task_count(links.sparkSession), *_PROBLEM, "tile")
-        .sortWithinPartitions(*_PROBLEM, "tile", "from_cell", "to_cell")
+        links.select(*_PROBLEM, "region", "from_cell", "spare", "to_cell", "need")
+        .repartition(task_count(links.sparkSession), *_PROBLEM, "region")
+        .sortWithinPartitions(*_PROBLEM, "region", "from_cell", "to_cell")
     )
     return map_rows(grouped, solve, _FLOW_SCHEMA)
 
@@ -137,59 +123,3 @@ def _path_to_need(start: int, room: dict, need: dict, dead_ends: set) -> list[in
                 queue.append(onward)
     dead_ends.update(queue)
     return []
-
-
-def _complete(flows: DataFrame) -> DataFrame:
-    """Raise the `drivers` on the links until no augmenting path is left."""
-    # A path starts at a giver, so its even steps add to a link and its odd steps take from one.
-    steps = """inline(transform(slice(path, 2, size(path)), (onward, n) -> if(n % 2 = 0,
-        struct(path[n] AS from_cell, onward AS to_cell, room AS change),
-        struct(onward AS from_cell, path[n] AS to_cell, -room AS change))))"""
-    while True:
-        flows = cut_lineage(flows)
-        paths = cut_lineage(_disjoint_paths(flows))
-        if paths.isEmpty():
-            return flows
-        changed = flows.join(paths.selectExpr(*_PROBLEM, steps), _LINK, "left")
-        flows = changed.withColumn("drivers", F.col("drivers") + or_zero("change")).drop("change")
-
-
-def _disjoint_paths(flows: DataFrame) -> DataFrame:
-    """Grow a search tree from every giver with drivers left, and take one `path` from each.
-
-    A cell joins only one tree, so all the paths can be used at once.
-    """
-    place, tree = [*_PROBLEM, "cell"], [*_PROBLEM, "root"]
-
-    def unused(cell: str, limit: str) -> DataFrame:
-        left = F.expr(f"max({limit}) - sum(drivers) AS unused")
-        return flows.groupBy(*_PROBLEM, F.col(cell).alias("cell")).agg(left).where("unused > 0")
-
-    needs = cut_lineage(unused("to_cell", "need"))
-    arcs = flows.selectExpr(
-        *_PROBLEM,
-        "stack(2, from_cell, to_cell, spare, to_cell, from_cell, drivers) AS (cell, onward, width)",
-    ).where("width > 0")
-    roots = unused("from_cell", "spare").selectExpr(
-        *place, "cell AS root", "array(cell) AS path", "unused AS room", "false AS is_end"
-    )
-    reached = frontier = cut_lineage(roots)
-    length = 1
-    while not frontier.isEmpty():
-        way = "min(struct(root, array_append(path, onward) AS path, least(room, width) AS room))"
-        onward = (
-            frontier.join(reached.where("is_end").select(*tree), tree, "left_anti")
-            .join(arcs, place)
-            .groupBy(*_PROBLEM, F.col("onward").alias("cell"))
-            .agg(F.expr(way).alias("way"))
-            .join(reached.select(*place), place, "left_anti")
-            .join(needs, place, "left")
-            .selectExpr(
-                *place, "way.root", "way.path", "least(way.room, unused)", "unused IS NOT NULL"
-            )
-        )
-        reached, length = cut_lineage(reached.union(onward)), length + 1
-        frontier = reached.where(F.size("path") == length)
-    shortest = F.min(F.struct(F.size("path"), "path", "room")).alias("way")
-    ends = reached.where("is_end").groupBy(*tree).agg(shortest)
-    return ends.select(*_PROBLEM, "way.path", "way.room")

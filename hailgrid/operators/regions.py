@@ -23,7 +23,7 @@ from hailgrid.session import cut_lineage, task_count
 TILE_LEVELS = (7, 3)
 
 _WHOLE_SPHERE_BITS = 2 * s2.LEVEL + 3
-_LINKED_SCHEMA = "bucket_date date, cell bigint, was bigint, region bigint, beyond array<bigint>"
+_LINKED_SCHEMA = "cell bigint, was bigint, region bigint, beyond array<bigint>"
 
 
 def shortage_regions(usable: DataFrame, tile_levels: Sequence[int] = TILE_LEVELS) -> DataFrame:
@@ -48,36 +48,44 @@ def shortage_regions(usable: DataFrame, tile_levels: Sequence[int] = TILE_LEVELS
 
 
 def connected_cells(cells: DataFrame, tile_levels: Sequence[int] = TILE_LEVELS) -> DataFrame:
-    """For each `bucket_date` and `cell`, its `region`: the lowest cell linked to it by edges."""
+    """Add to each `cell` its `region`: the lowest cell that is linked to it by edges.
+
+    Only cells that are equal in all other columns are linked. Repeated rows come back once.
+    """
+    keys = cells.drop("cell").columns
+    key_schema = ", ".join(f"{name} {data_type}" for name, data_type in cells.drop("cell").dtypes)
     border = (
         s2.with_neighbours(cells)
-        .groupBy("bucket_date", "cell")
-        .agg(F.col("cell").alias("region"), F.collect_list("neighbour").alias("beyond"))
+        .groupBy(*keys, "cell")
+        .agg(F.col("cell").alias("region"), F.collect_set("neighbour").alias("beyond"))
     )
     passes = []
     for tile_bits in (*(2 * (s2.LEVEL - level) for level in tile_levels), _WHOLE_SPHERE_BITS):
         tile = F.shiftright("cell", tile_bits).alias("tile")
         tiled = (
-            border.select("bucket_date", tile, "cell", "region", "beyond")
-            .repartition(task_count(cells.sparkSession), "bucket_date", "tile")
-            .sortWithinPartitions("bucket_date", "tile")
+            border.select("cell", "region", "beyond", tile, *keys)
+            .repartition(task_count(cells.sparkSession), *keys, "tile")
+            .sortWithinPartitions(*keys, "tile")
         )
-        passes.append(cut_lineage(map_rows(tiled, partial(_link_tiles, tile_bits), _LINKED_SCHEMA)))
+        link = partial(_link_tiles, tile_bits)
+        passes.append(cut_lineage(map_rows(tiled, link, f"{key_schema}, {_LINKED_SCHEMA}")))
         border = passes[-1].where("size(beyond) > 0")
+        if border.isEmpty():
+            break
 
-    labels = passes[0].select("bucket_date", "cell", "region")
+    labels = passes[0].select(*keys, "cell", "region")
     for linked in passes[1:]:
-        merges = linked.selectExpr("bucket_date", "was AS region", "region AS merged").distinct()
-        labels = join_skewed(labels, merges, ["bucket_date", "region"], "left").selectExpr(
-            "bucket_date", "cell", "coalesce(merged, region) AS region"
+        merges = linked.selectExpr(*keys, "was AS region", "region AS merged").distinct()
+        labels = join_skewed(labels, merges, [*keys, "region"], "left").selectExpr(
+            *keys, "cell", "coalesce(merged, region) AS region"
         )
     return labels
 
 
 def _link_tiles(tile_bits: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Merge the regions that touch within each tile, and keep the neighbours beyond it."""
-    for (date, tile), group in groupby(rows, key=itemgetter(0, 1)):
-        cells = {cell: (region, neighbours) for _, _, cell, region, neighbours in group}
+    for (tile, *key), group in groupby(rows, key=itemgetter(slice(3, None))):
+        cells = {cell: (region, neighbours) for cell, region, neighbours, *_ in group}
         leader = {region: region for region, _ in cells.values()}
         for region, neighbours in cells.values():
             for neighbour in cells.keys() & neighbours:
@@ -85,7 +93,7 @@ def _link_tiles(tile_bits: int, rows: Iterator[tuple]) -> Iterator[tuple]:
                 leader[high] = low
         for cell, (region, neighbours) in cells.items():
             beyond = [neighbour for neighbour in neighbours if neighbour >> tile_bits != tile]
-            yield date, cell, region, _root(leader, region), beyond
+            yield *key, cell, region, _root(leader, region), beyond
 
 
 def _root(leader: dict[int, int], region: int) -> int:

@@ -2,9 +2,9 @@
 
 The walk follows a random move out of its cell, or else restarts anywhere. A cell's long-run share
 is proportional to the visits that it gets when one walker starts in every cell and none restarts.
-Following the walkers one step per Spark job would take over a hundred jobs. But most moves are
-short, so the links are cut along the S2 curve into blocks of bounded size: tasks follow walkers
-for as long as they stay in a block, and only the steps between blocks are shuffled.
+Following the walkers one step per shuffle would take over a hundred shuffles. But most moves are
+short, so the links are grouped by S2 tile: tasks follow walkers for as long as they stay in a tile,
+and only the steps between tiles are shuffled.
 """
 
 import numpy as np
@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import s2
-from hailgrid.functions.columns import or_zero, sums
-from hailgrid.session import cut_lineage
+from hailgrid.functions.columns import sums
+from hailgrid.session import stored
 
-# A task holds about this many links between cells.
-BLOCK_LINKS = 1_000_000
+# A tile of this level is about 80 km across, and has 65,536 cells at most.
+TILE_LEVEL = 7
 
 _NEGLIGIBLE_WALKERS = 1e-13
+_SHUFFLES_PER_CHECKPOINT = 4
 
 
 def steady_state(
     driver_moves: DataFrame,
     follow: float = 0.85,
     tolerance: float = 1e-9,
-    block_links: int = BLOCK_LINKS,
+    tile_level: int = TILE_LEVEL,
 ) -> DataFrame:
     """Each cell's moves and its long-run `share`, with a relative error of at most `tolerance`.
 
@@ -34,79 +35,49 @@ def steady_state(
     """
     if not 0 <= follow < 1:
         raise ValueError(f"follow must be at least 0 and below 1, not {follow}")
-    cells, links = _blocked_graph(driver_moves, follow, block_links)
-    visits = _visits(cells, links, tolerance).selectExpr("cell AS from_cell", "visits")
-    arrivals = links.join(visits, "from_cell").groupBy(F.col("to_cell").alias("cell"))
-    totals = cut_lineage(
-        cells.join(arrivals.agg(F.expr("sum(chance * visits) AS arrived")), "cell", "left")
-        .withColumn("visits", 1 + or_zero("arrived"))
-    )
-    share = F.col("visits") / totals.agg(F.sum("visits")).scalar()
-    return totals.select(
+    links = stored(tiled_links(driver_moves, tile_level))
+    ends = "stack(2, from_cell, count, 0L, to_cell, 0L, count) AS (cell, moves_out, moves_in)"
+    cells = links.selectExpr(ends).groupBy("cell").agg(*sums("moves_out", "moves_in"))
+
+    def walk(walkers: pa.Table, tile_links: pa.Table) -> pa.Table:
+        return _walk_within_tile(walkers, tile_links, follow)
+
+    state = cells.selectExpr("cell", "0D AS visits", "1D AS walkers")
+    while not state.where(F.col("walkers") > tolerance).isEmpty():
+        for _ in range(_SHUFFLES_PER_CHECKPOINT):
+            tiles = state.withColumn("tile", s2.parent("cell", tile_level)).groupBy("tile")
+            state = tiles.cogroup(links.groupBy("tile")).applyInArrow(
+                walk, "cell bigint, visits double, walkers double"
+            )
+        state = stored(state.groupBy("cell").agg(*sums("visits", "walkers")))
+    share = F.col("visits") / state.agg(F.sum("visits")).scalar()
+    return cells.join(state, "cell").select(
         s2.cell_id("cell").alias("cell_id"), "moves_out", "moves_in", share.alias("share")
     )
 
 
-def _blocked_graph(
-    driver_moves: DataFrame, follow: float, block_links: int
-) -> tuple[DataFrame, DataFrame]:
-    """The cells with their `block`, which is null without a move out, and the weighted links."""
-    links = cut_lineage(driver_moves.groupBy("from_cell", "to_cell").count())
-    blocks = links.count() // block_links + 1
-    ranged = links.repartitionByRange(blocks, "from_cell", "to_cell")
-    links = cut_lineage(ranged.withColumn("block", F.spark_partition_id()))
-    ends = """stack(2, from_cell, count, 0L, block, to_cell, 0L, count, NULL)
-              AS (cell, moves_out, moves_in, block)"""
-    cells = cut_lineage(
-        links.selectExpr(ends)
-        .groupBy("cell")
-        .agg(*sums("moves_out", "moves_in"), F.min("block").alias("block"))
-    )
-    starts = cells.selectExpr("cell AS from_cell", "moves_out", "block AS from_block")
-    weighted = (
-        links.join(starts, "from_cell")
-        .join(cells.selectExpr("cell AS to_cell", "block AS to_block"), "to_cell")
-        .selectExpr(
-            "from_cell",
-            "to_cell",
-            "block",
-            "to_block",
-            f"{follow}D * count / moves_out AS chance",
-            "block = from_block AND block <=> to_block AS is_inner",
-        )
-    )
-    return cells, cut_lineage(weighted)
+def tiled_links(driver_moves: DataFrame, tile_level: int = TILE_LEVEL) -> DataFrame:
+    """The `count` of moves between each two cells, with the `tile` in which they start."""
+    links = driver_moves.groupBy("from_cell", "to_cell").count()
+    return links.withColumn("tile", s2.parent("from_cell", tile_level))
 
 
-def _visits(cells: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """The expected `visits` of each cell that has a move out."""
-    inner = links.where("is_inner").select("block", "from_cell", "to_cell", "chance")
-    crossing = links.where("NOT is_inner AND to_block IS NOT NULL")
-    state = cells.where("block IS NOT NULL").selectExpr(
-        "block", "cell", "0D AS visits", "1D AS walkers"
-    )
-    while True:
-        blocks = state.groupBy("block").cogroup(inner.groupBy("block"))
-        walked = cut_lineage(blocks.applyInArrow(_walk_within_block, state.schema.toNullable()))
-        leaving = crossing.join(walked.selectExpr("cell AS from_cell", "walkers"), "from_cell")
-        state = (
-            walked.selectExpr("block", "cell", "visits", "0D AS walkers")
-            .union(leaving.selectExpr("to_block", "to_cell", "0D", "chance * walkers"))
-            .groupBy("block", "cell")
-            .agg(*sums("visits", "walkers"))
-        )
-        if state.where(F.col("walkers") > tolerance).isEmpty():
-            return walked
-
-
-def _walk_within_block(cells: pa.Table, links: pa.Table) -> pa.Table:
-    """Add the visits that the `walkers` make inside the block, and return them as `walkers`."""
-    cells = cells.sort_by("cell")
-    numbers, chance = cells["cell"].to_numpy(), links["chance"].to_numpy()
-    start, end = (np.searchsorted(numbers, links[n].to_numpy()) for n in ("from_cell", "to_cell"))
-    walking = passed = cells["walkers"].to_numpy()
+def _walk_within_tile(state: pa.Table, links: pa.Table, follow: float) -> pa.Table:
+    """Add the visits that the `walkers` make inside the tile, and return those that leave it."""
+    named = [state["cell"].to_numpy(), links["from_cell"].to_numpy(), links["to_cell"].to_numpy()]
+    cells = np.unique(np.concatenate(named))
+    own, start, end = (np.searchsorted(cells, some) for some in named)
+
+    def per_cell(places: np.ndarray, amounts) -> np.ndarray:
+        return np.bincount(places, np.asarray(amounts, float), len(cells)).astype(float)
+
+    is_inside = np.isin(cells, named[0])
+    chance = follow * links["count"].to_numpy() / per_cell(start, links["count"])[start]
+    visits, walking = per_cell(own, state["visits"]), per_cell(own, state["walkers"])
+    gone = np.zeros(len(cells))
     while walking.max() > _NEGLIGIBLE_WALKERS:
-        walking = np.bincount(end, walking[start] * chance, minlength=len(numbers))
-        passed = passed + walking
-    visits = cells["visits"].to_numpy() + passed
-    return pa.table({"block": cells["block"], "cell": numbers, "visits": visits, "walkers": passed})
+        visits += walking
+        arrived = per_cell(end, walking[start] * chance)
+        walking = arrived * is_inside
+        gone += arrived - walking
+    return pa.table({"cell": cells, "visits": visits, "walkers": gone})

@@ -9,8 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hailgrid.operators import decode, nearest, rebalancing, regions
-from hailgrid.operators.steady_state import steady_state
+from hailgrid.operators import decode, drivers, nearest, rebalancing, regions
+from hailgrid.operators.steady_state import steady_state, tiled_links
 from hailgrid.plans import reports
 from hailgrid.sources.dataset import Dataset
 from tests.support import plain, rows
@@ -81,8 +81,8 @@ def test_regions_reach_across_tiles_and_cube_faces(spark, tmp_path):
     assert_matches_statement(result, tmp_path, "shortage_regions")
 
 
-@pytest.mark.parametrize("limits", [{}, {"task_links": 5, "tile_level": 13}])
-def test_a_rebalancing_plan_is_feasible_and_moves_the_most(spark, tmp_path, limits):
+@pytest.mark.parametrize("tile_levels", [regions.TILE_LEVELS, (14, 13)])
+def test_a_rebalancing_plan_is_feasible_and_moves_the_most(spark, tmp_path, tile_levels):
     chance = random.Random(8)
     balances = {cell: chance.choice([-2, -1, 1, 2]) for cell in cells_around(CUBE_CORNER, 0.008)}
     spare = {cell: drivers for cell, drivers in balances.items() if drivers > 0}
@@ -92,7 +92,7 @@ def test_a_rebalancing_plan_is_feasible_and_moves_the_most(spark, tmp_path, limi
 
     cells = rebalancing.balances(Dataset(spark, tmp_path).usable_totals())
     given, received = Counter(), Counter()
-    for _, _, giver, receiver, drivers in tuples(rebalancing.best_plan(cells, **limits)):
+    for _, _, giver, receiver, drivers in tuples(rebalancing.best_plan(cells, tile_levels)):
         assert drivers > 0 and receiver in neighbours[giver]
         given[giver] += drivers
         received[receiver] += drivers
@@ -117,8 +117,14 @@ def test_rebalancing_reports_the_best_coverage_of_every_bucket(spark, request, t
     assert tuples(reports.driver_rebalancing_plan(spark, folder)) == expected
 
 
-@pytest.mark.parametrize("block_links", [60, 10_000])
-def test_the_steady_state_solves_the_walks_equations(spark, block_links):
+def test_the_steady_state_is_shared_among_many_groups(spark, large_tables):
+    located = decode.located(Dataset(spark, large_tables).decoded("driver"))
+    tiles = dict(tuples(tiled_links(drivers.moves(located)).groupBy("tile").count()))
+    assert max(tiles.values()) < sum(tiles.values()) / 2
+
+
+@pytest.mark.parametrize("tile_level", [13, 7])
+def test_the_steady_state_solves_the_walks_equations(spark, tile_level):
     chance = random.Random(9)
     starts = [chance.randrange(40) for _ in range(300)]
     moves = [(start, start + chance.choice([-2, -1, 1, 3])) for start in starts] + [(90, 91)]
@@ -133,7 +139,7 @@ def test_the_steady_state_solves_the_walks_equations(spark, block_links):
     first = plain.cell_number(*rows.HERE)
     real_moves = [(first + start, first + end) for start, end in moves]
     frame = rows.frame(spark, real_moves, "from_cell bigint, to_cell bigint")
-    assert tuples(steady_state(frame, block_links=block_links)) == [
+    assert tuples(steady_state(frame, tile_level=tile_level)) == [
         (plain.id_of(first + cell), counts[n].sum(), counts[:, n].sum(), pytest.approx(share, 1e-8))
         for n, (cell, share) in enumerate(zip(cells, shares))
     ]
