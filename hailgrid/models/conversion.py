@@ -27,10 +27,6 @@ FEATURES = ("has_offer", "offers", "best_eta")
 # Before any data is seen, a feature or a cell is expected to move the log odds by about this much.
 EXPECTED_EFFECT = 0.25
 
-# Longer lists and waits than these make no further difference to a passenger.
-_LONG_LIST = 10
-_LONG_WAIT_MINUTES = 60
-
 _PLACE = ["cell", "kind"]
 _EFFECT_SCHEMA = "cell bigint, kind string, effect double"
 
@@ -44,8 +40,8 @@ def with_features(opens: DataFrame) -> DataFrame:
         {
             # By far the strongest signal, scaled up so that the penalty hardly touches it.
             "has_offer": 10 * (count > 0).cast("double"),
-            "offers": F.log1p(F.least(count, F.lit(_LONG_LIST))),
-            "best_eta": F.log1p(F.least(minutes, F.lit(_LONG_WAIT_MINUTES))),
+            "offers": F.log1p(count),
+            "best_eta": F.log1p(minutes),
         }
     )
 

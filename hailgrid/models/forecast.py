@@ -2,10 +2,12 @@
 
 Demand comes in bursts, so an area's hourly means are noisy. Each is pulled towards the mean of the
 hours around it by the James-Stein rule: the more of the difference that day-to-day noise explains,
-the further. Given some weeks of history, a factor per weekday then scales the day.
+the further. A factor per weekday, trusted the more the longer the history, then scales the day.
 """
 
 import datetime
+from collections import defaultdict
+from statistics import fmean, pvariance
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +17,6 @@ from hailgrid.functions.columns import or_zero, sums
 
 AREA_LEVEL = 10
 
-# A weekday that has been seen less often cannot be told from a holiday or an outage.
-LEAST_WEEKS = 3
-
 # Smoothing weighs three hours 1:2:1, and so takes away this share of their noise's variance.
 _NOISE_IN_DETAIL = 3 / 8
 
@@ -62,15 +61,22 @@ def _mean_at(hours_later: int) -> Column:
 
 
 def _calendar(history: DataFrame) -> tuple[int, list[float]]:
-    """The number of days, and each weekday's demand relative to that of an average day."""
-    weekdays = (
-        history.groupBy(F.weekday("bucket_date").alias("weekday"))
-        .agg(*sums("demand"), F.count_distinct("bucket_date").alias("days"))
-        .collect()
-    )
-    days, demand = (sum(row[name] for row in weekdays) for name in ("days", "demand"))
+    """The number of days, and each weekday's demand relative to that of an average day.
+
+    A weekday that has been seen rarely cannot be told from a holiday or an outage. So each factor
+    is pulled towards 1 by as much of the weekdays' spread as the noise between weeks explains.
+    """
+    by_weekday = defaultdict(list)
+    for date, demand in history.groupBy("bucket_date").agg(*sums("demand")).collect():
+        by_weekday[date.weekday()].append(demand)
+    days = [demand for alike in by_weekday.values() for demand in alike]
     factors = [1.0] * 7
-    for row in weekdays:
-        if row.days >= LEAST_WEEKS and demand > 0:
-            factors[row.weekday] = max(row.demand / row.days, 0.0) / (demand / days)
-    return max(days, 1), factors
+    if sum(days) > 0 and (spread := pvariance(days)) > 0:
+        # One more degree of freedom takes all spread for noise, until repeated weekdays refute it.
+        within = sum(len(alike) * pvariance(alike) for alike in by_weekday.values())
+        noise = (within + spread) / (len(days) - len(by_weekday) + 1)
+        signal = max(spread - noise, 0)
+        for weekday, alike in by_weekday.items():
+            trust = signal / (signal + noise / len(alike))
+            factors[weekday] = max(1 + trust * (fmean(alike) / fmean(days) - 1), 0.0)
+    return max(len(days), 1), factors
