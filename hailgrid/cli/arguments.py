@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid.functions.clock import BUCKET_SECONDS
 from hailgrid.operators import decode, versions
 from hailgrid.options import EventRules, Feed, JobOptions, Pacing, Stores
-from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS, VERSION_COLUMNS
+from hailgrid.schemas import ARCHIVE_FOLDERS, CATALOG_PREFIX, EVENT_TYPES, STREAMS, VERSION_COLUMNS
 from hailgrid.session import build_session
+from hailgrid.sinks.archive import EVENTS_PER_FILE
 from hailgrid.sinks.version_table import VersionTable
 from hailgrid.sources import stores
-from hailgrid.sources.archive_tree import read_archive_tree
+from hailgrid.sources.archive_tree import read_archive_pieces, read_archive_tree
 from hailgrid.sources.feeds import read_messages
 from hailgrid.streaming import JOBS
-from hailgrid.streaming.base import FeedJob
+from hailgrid.streaming.base import FeedJob, WindowedJob
 
 
 def option(name: str, **details: object) -> Callable[[ArgumentParser], object]:
@@ -116,7 +117,7 @@ def add_streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--job", choices=JOBS, default=next(iter(JOBS)), metavar="JOB")
     parser.add_argument("--folder", required=True, help="where the job keeps progress and tables")
     parser.add_argument("--history", help="totals of earlier runs, which are only read")
-    parser.add_argument("--totals", help="where new versions go (default: FOLDER/totals)")
+    parser.add_argument("--totals", help="a path or table:NAME (default: FOLDER/totals)")
     add_ratios(parser)
     add_feeds(parser)
     archiving = parser.add_argument_group("archive")
@@ -124,8 +125,7 @@ def add_streaming(parser: ArgumentParser) -> None:
     archiving.add_argument(
         "--events-per-file",
         type=int,
-        default=Stores.events_per_file,
-        help="split larger files; 0 never splits (default: %(default)s)",
+        help=f"split larger files; 0 never splits (ride-events: {EVENTS_PER_FILE}, archive: 0)",
     )
     pacing = parser.add_argument_group("pacing")
     pacing.add_argument("--trigger-seconds", type=int, help="keep running, a batch this often")
@@ -133,17 +133,27 @@ def add_streaming(parser: ArgumentParser) -> None:
     pacing.add_argument(
         "--disorder-seconds",
         type=int,
-        default=Pacing.disorder_seconds,
-        help="how long a publish window waits for stragglers (default: %(default)s)",
+        help="a publish window is complete once all feeds are so far past its end",
+    )
+    pacing.add_argument(
+        "--end-of-input",
+        action="store_true",
+        help="the feeds hold all there is, so every publish window is complete",
     )
 
 
 def streaming_job(args: Namespace) -> FeedJob:
+    job, choices = JOBS[args.job], {}
     pacing = Pacing(args.files_per_batch, args.trigger_seconds, args.disorder_seconds)
-    options = job_options(args, pacing)
-    events_per_file = args.events_per_file or None
-    places = Stores(args.ratios, args.history, args.totals, args.archive_root, events_per_file)
-    return JOBS[args.job](session(args), options, args.folder, places)
+    options = job_options(args, pacing).reading(*job.streams)
+    places = Stores(args.ratios, args.history, args.totals, args.archive_root)
+    if issubclass(job, WindowedJob) and args.disorder_seconds is None and not args.end_of_input:
+        raise ValueError("say when windows are complete: --disorder-seconds or --end-of-input")
+    if args.events_per_file is not None:
+        if not hasattr(job, "events_per_file"):
+            raise ValueError(f"the job {args.job} writes no archive")
+        choices["events_per_file"] = args.events_per_file or None
+    return job(session(args), options, args.folder, places, **choices)
 
 
 add_ratios = option("--ratios", help="the ratio store; without it every ratio is 1")
@@ -176,16 +186,30 @@ def add_version_table(parser: ArgumentParser) -> None:
 
 
 def version_table(args: Namespace) -> VersionTable:
+    if args.totals.startswith(CATALOG_PREFIX):
+        raise ValueError("give a catalog table as --history, and export the corrections to it")
     spark = session(args)
     history = stores.read_versions(spark, args.history) if args.history else None
     return VersionTable(spark, args.totals, history)
 
 
-add_archive = option("--archive-root", required=True, help="a folder or URI, which is only read")
+def add_archive(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive-root", required=True, help="a folder or URI, which is only read")
+    parser.add_argument(
+        "--archive-dates",
+        nargs="+",
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="only the folders of these dates, to take a large archive in parts",
+    )
 
 
 def archive_files(args: Namespace) -> DataFrame:
-    return read_archive_tree(session(args), args.archive_root)
+    return read_archive_tree(session(args), args.archive_root, dates=args.archive_dates)
+
+
+def archive_pieces(args: Namespace) -> DataFrame:
+    return read_archive_pieces(session(args), args.archive_root, dates=args.archive_dates)
 
 
 def _per_stream(args: Namespace, setting: str) -> dict[str, str]:

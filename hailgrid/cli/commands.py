@@ -12,7 +12,7 @@ from hailgrid.cli.arguments import option
 from hailgrid.jobs import archive, feeds, learning, ratios, totals
 from hailgrid.operators import archive_upkeep, versions
 from hailgrid.operators.archive import open_files
-from hailgrid.sinks.table import Table, publish
+from hailgrid.sinks.table import publish
 from hailgrid.sinks.version_table import VersionTable
 
 # Each command with the functions that add its options to a parser.
@@ -30,7 +30,8 @@ def command(*option_groups: Callable) -> Callable:
 @command(given.add_streaming)
 def stream(args: Namespace) -> DataFrame:
     """Run a streaming job on the feeds. Running it again on the same folder resumes it."""
-    return given.streaming_job(args).run().result()
+    job = given.streaming_job(args)
+    return (job.run_to_end() if args.end_of_input else job.run()).result()
 
 
 @command(given.add_messages, given.add_ratios, given.add_output)
@@ -171,7 +172,7 @@ def forecast(args: Namespace) -> DataFrame:
 @command(given.add_archive, given.add_rules, given.add_ratios, given.add_output)
 def replay_archive(args: Namespace) -> DataFrame:
     """Rebuild the totals from an archive."""
-    files = given.archive_files(args)
+    files = given.archive_pieces(args)
     return archive.replay(files, given.ratio_store(args), args.output, given.rules(args))
 
 
@@ -219,10 +220,3 @@ def list_queries(args: Namespace) -> None:
     """List the ready-made queries."""
     for name, function in plans.catalogue().items():
         print(f"{name:30} {given.summary(function)}")
-
-
-@command(option("table"))
-def list_superseded(args: Namespace) -> None:
-    """List the paths in a table that later writes have replaced, in the order to expire them."""
-    for path in Table(given.session(args), args.table).superseded():
-        print(path)

@@ -15,6 +15,15 @@ from hailgrid.functions.columns import choose, with_computed
 
 FILE_NAME_PATTERN = r"([0-9]{2,9})\.json"
 
+# What the writer puts between the pieces of a large file: a comma in white space that no other
+# writer is likely to use. The file stays one JSON array, yet can be read piece by piece.
+PIECE_SEPARATOR = "\t \t,\n"
+
+# A model cannot name a folder if it is longer than this, or has a level that is empty, only dots,
+# like an escaped name or like an archive file, or holds a NUL.
+_LONGEST_MODEL_BYTES = 255
+_UNFIT_MODEL = rf"(^|/)((\.{{0,2}}|{FILE_NAME_PATTERN})(/|\z)|%~)|\x00"
+
 
 def folder_path(
     folders: Mapping[str, str], model: str = "vehicle_model", time: str = "bucket_start"
@@ -24,6 +33,14 @@ def folder_path(
     return F.concat_ws("/", choose("stream", folders), model_level, clock.bucket_path(time))
 
 
+def storable_folder_path(folders: Mapping[str, str]) -> Column:
+    """Like `folder_path`, but a model that cannot name a folder is given by its digest."""
+    model = F.nullif(F.col("vehicle_model"), F.lit(""))
+    is_unfit = (F.octet_length(model) > _LONGEST_MODEL_BYTES) | model.rlike(_UNFIT_MODEL)
+    level = F.when(is_unfit, F.concat(F.lit("sha256-"), F.sha2(model, 256))).otherwise(model)
+    return F.concat_ws("/", choose("stream", folders), level, clock.bucket_path("bucket_start"))
+
+
 def file_name(number: Column) -> Column:
     return F.format_string("%02d.json", number)
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.jobs.totals import write_totals
-from hailgrid.operators import archive, archive_upkeep, decode, repairs
+from hailgrid.functions import s2
+from hailgrid.jobs.totals import write_counts
+from hailgrid.operators import archive, archive_upkeep, counts, decode, repairs
 from hailgrid.options import EventRules
+from hailgrid.schemas import COUNTS, KEY
 from hailgrid.session import cached, cut_lineage
-from hailgrid.sinks.archive import EVENT_COLUMNS, ArchiveWriter, write_tree
+from hailgrid.sinks.archive import EVENT_COLUMNS, EVENTS_PER_FILE, ArchiveWriter, write_tree
 from hailgrid.sinks.table import Table, publish
 
 _MOVE_SCHEMA = "old_path string, new_path string, total_bytes bigint"
@@ -21,14 +23,13 @@ def replay(
     The files that could not be read are listed in `output`/skipped.
     """
     opened = archive.open_files(files, rules).withColumn("problem", archive.file_problem())
-    skipped = "if(problem IS NULL, NULL, struct(file_path, problem)) AS skipped"
-    elements = cut_lineage(
-        archive.described_elements(opened, rules)
-        .where("kind IS NOT NULL OR problem IS NOT NULL")
-        .selectExpr("bucket_start", "vehicle_model", "lat", "lng", "kind", skipped)
-    )
-    publish(elements.where("skipped IS NOT NULL").select("skipped.*"), f"{output}/skipped")
-    return write_totals(elements, ratio_store, f"{output}/totals")
+    elements = s2.with_cell(archive.described_elements(opened, rules))
+    key = F.when(decode.is_counted(), F.struct(*KEY)).alias("key")
+    skipped = F.expr("if(problem IS NULL, NULL, struct(file_path, problem)) AS skipped")
+    with cached(elements.groupBy(key, skipped).agg(*counts.kind_counts())) as tally:
+        publish(tally.where("skipped IS NOT NULL").select("skipped.*"), f"{output}/skipped")
+        keys = tally.where("key IS NOT NULL").select("key.*", *COUNTS)
+        return write_counts(keys, ratio_store, f"{output}/totals")
 
 
 def migrate(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
@@ -38,8 +39,8 @@ def migrate(files: DataFrame, output: str, rules: EventRules = EventRules()) ->
     follows that list and only writes the files that are still missing.
     """
     table = Table(files.sparkSession, f"{output}/moves", _MOVE_SCHEMA)
-    if not table.writes():
-        table.replace(archive_upkeep.migration_moves(files, rules))
+    if not table.has_applied("plan"):
+        table.replace(archive_upkeep.migration_moves(files, rules), "plan")
     moves = table.read()
     placed = files.join(moves, F.col("file_path") == F.col("old_path"), "left")
     moved = placed.withColumn("file_path", F.coalesce("new_path", "file_path"))
@@ -47,18 +48,31 @@ def migrate(files: DataFrame, output: str, rules: EventRules = EventRules()) ->
     return moves
 
 
-def refile(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:
+def refile(
+    files: DataFrame,
+    output: str,
+    rules: EventRules = EventRules(),
+    events_per_file: int | None = EVENTS_PER_FILE,
+) -> DataFrame:
     """Archive all events anew in `output`/tree, by their own model and bucket; list the files.
 
-    This mends misfiled events, and can change the window size of an archive. Running again on the
-    same folder resumes the work.
+    This mends misfiled events, and can change the window size of an archive. A flush that is
+    stored twice is taken once. `output`/skipped lists each file that is left out, and by its
+    `position` each element. Running again on the same folder resumes the work.
     """
-    tree, manifest = f"{output}/tree", f"{output}/manifest"
-    writer = ArchiveWriter(files.sparkSession, tree, manifest, rules.archive_folders)
-    decoded = decode.decode(archive.as_messages(archive.open_files(files, rules)), rules)
-    with cached(decode.archivable(decoded).select(*EVENT_COLUMNS)) as events:
-        writer.flush(events, number=0)
-    return writer.files()
+    spark, tree, manifest = files.sparkSession, f"{output}/tree", f"{output}/manifest"
+    writer = ArchiveWriter(spark, tree, manifest, events_per_file, rules.archive_folders)
+    packing = archive_upkeep.packing_list(archive.open_files(files, rules))
+    whole_files = packing.where("problem IS NOT NULL OR is_copy").selectExpr(
+        "file_path", "int(NULL) AS position", "coalesce(problem, 'copy') AS problem"
+    )
+    messages = archive.as_messages(archive_upkeep.kept_files(files, packing), rules)
+    needed = (*EVENT_COLUMNS, "file_path", "position", "outcome")
+    with cached(decode.decode(messages, rules).select(*needed)) as decoded:
+        elements = decoded.where("vehicle_model IS NULL").select("file_path", "position", "outcome")
+        publish(whole_files.union(elements), f"{output}/skipped")
+        writer.flush(decode.archivable(decoded), number=0)
+    return writer.files().drop("part", "group_events")
 
 
 def compact(files: DataFrame, output: str, rules: EventRules = EventRules()) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from hailgrid.operators import ratios, versions
 from hailgrid.schemas import RATIO_SCHEMA
-from hailgrid.session import cut_lineage
-from hailgrid.sinks.table import Table
+from hailgrid.sinks.table import Table, publish
 
 
 def update_store(
@@ -16,13 +15,12 @@ def update_store(
     The rule multiplies, so it must not run twice: an `update_id` that has been applied changes
     nothing. Returns each cell's old and new ratio.
     """
-    if not update_id:
-        raise ValueError("an update needs an id")
-    table = Table(stored_versions.sparkSession, output, RATIO_SCHEMA)
-    applied_as = table.number_of(update_id)
-    store = table.read(before=applied_as) if table.writes(before=applied_as) else first_ratios
-    changes = cut_lineage(ratios.ratio_update(versions.current_rows(stored_versions), store))
-    if applied_as is None:
-        new_ratios = changes.selectExpr("cell_id", "new_ratio AS ratio")
-        table.replace(ratios.upserted(store, new_ratios), label=update_id)
+    spark, path = stored_versions.sparkSession, f"{output}/_updates/{update_id}"
+    table = Table(spark, output, RATIO_SCHEMA)
+    if table.has_applied(update_id):
+        return spark.read.parquet(path)
+    store = first_ratios if table.read().isEmpty() else table.read()
+    changes = publish(ratios.ratio_update(versions.current_rows(stored_versions), store), path)
+    new_ratios = changes.selectExpr("cell_id", "new_ratio AS ratio")
+    table.replace(ratios.upserted(store, new_ratios), update_id)
     return changes

@@ -7,6 +7,7 @@ from hailgrid.functions.columns import or_zero
 from hailgrid.operators import counts, decode, versions
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.schemas import (
+    CATALOG_PREFIX,
     COUNTS,
     MEASURES,
     STORED_KEY,
@@ -14,7 +15,7 @@ from hailgrid.schemas import (
     VERSION_SCHEMA,
     WAREHOUSE_NAMES,
 )
-from hailgrid.session import cut_lineage
+from hailgrid.session import cached, cut_lineage
 from hailgrid.sinks.incremental import dates_of
 from hailgrid.sinks.table import Table, publish
 from hailgrid.sinks.version_table import VersionTable
@@ -23,7 +24,12 @@ from hailgrid.sources import stores
 
 def write_totals(described: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
     """Replace the table at `output` with one version per key of these events, and return it."""
-    totals = counts.demand_supply(counts.count_events(decode.counted(described)), ratio_store)
+    return write_counts(counts.count_events(decode.counted(described)), ratio_store, output)
+
+
+def write_counts(keys: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
+    """Like `write_totals`, for events that are already counted per key."""
+    totals = counts.demand_supply(keys, ratio_store)
     stamped = totals.withColumn("insertion_time", versions.insertion_time_after())
     return publish(stamped.selectExpr(*VERSION_COLUMNS), output)
 
@@ -31,7 +37,7 @@ def write_totals(described: DataFrame, ratio_store: DataFrame, output: str) -> D
 def backfill(decoded: DataFrame, ratio_store: DataFrame, output: str) -> DataFrame:
     """Write the versions that streaming these messages into a new table would have appended."""
     table = VersionTable(decoded.sparkSession, output)
-    if table.appended.writes():
+    if table.appended.numbers():
         raise ValueError(f"{output} already holds versions")
     table.append(with_ratio(counts.count_windows(decoded), ratio_store), number=0)
     return table.appended.read()
@@ -59,22 +65,17 @@ class KeyedTotals:
 
         Either way it returns the rows as that load left them, each with its `action`.
         """
-        if not load_id:
-            raise ValueError("a load needs an id")
-        added = cut_lineage(
-            counts.demand_supply(counts.count_events(decode.counted(decoded)), ratio_store)
-            .withColumn("added_events", counts.all_counts())
-            .withColumn("bucket_date", F.to_date("bucket_start"))
-        )
-        applied_as = self._table.number_of(load_id)
-        stored = self._table.read(applied_as, dates_of(added, "bucket_date"))
-        merged = cut_lineage(versions.added_to(added, stored))
-        if applied_as is None:
-            untouched = stored.join(merged, list(STORED_KEY), "left_anti")
-            rows = untouched.unionByName(merged.select(*stored.columns))
-            self._table.replace_partitions(rows, label=load_id)
-        action = "if(was_stored, 'update', 'insert') AS action"
-        return merged.selectExpr(*STORED_KEY, action, "added_events", *MEASURES)
+        path = f"{self._table.path}/_loads/{load_id}"
+        if self._table.has_applied(load_id):
+            return decoded.sparkSession.read.parquet(path)
+        counted = counts.demand_supply(counts.count_events(decode.counted(decoded)), ratio_store)
+        with cached(counted.withColumn("bucket_date", F.to_date("bucket_start"))) as added:
+            stored = versions.on_dates(self.read(), dates_of(added, "bucket_date"))
+            with cached(versions.merged_into(stored, added)) as merged:
+                shown = merged.select(*STORED_KEY, "action", "added_events", *MEASURES)
+                report = publish(shown.where("action IS NOT NULL"), path)
+                self._table.replace_partitions(merged, load_id)
+        return report
 
 
 def compact(stored_versions: DataFrame, output: str) -> DataFrame:
@@ -121,7 +122,7 @@ def export(stored_versions: DataFrame, name: str) -> DataFrame:
     spark = stored_versions.sparkSession
     missing = stored_versions.select(*VERSION_COLUMNS).distinct()
     if spark.catalog.tableExists(name):
-        exported = stores.read_versions(spark, stores.CATALOG_PREFIX + name)
+        exported = stores.read_versions(spark, CATALOG_PREFIX + name)
         missing = missing.subtract(exported.select(*VERSION_COLUMNS).distinct())
     missing = cut_lineage(missing)
     missing.withColumnsRenamed(WAREHOUSE_NAMES).write.mode("append").saveAsTable(name)

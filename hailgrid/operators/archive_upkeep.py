@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions import archive_paths, s2
 from hailgrid.functions.canonical_json import canonical_elements
 from hailgrid.operators import archive, counts, decode
-from hailgrid.operators.skew import join_skewed, with_sequence
+from hailgrid.operators.skew import broadcast_if_small, join_skewed, with_sequence
 from hailgrid.options import EventRules
 from hailgrid.schemas import COUNT_OF_KIND, COUNTS, KEY
 from hailgrid.session import cut_lineage
@@ -85,13 +85,17 @@ def packing_list(opened: DataFrame) -> DataFrame:
     return readable.unionByName(skipped).drop("digest", "file_number")
 
 
+def kept_files(files: DataFrame, packing: DataFrame) -> DataFrame:
+    """The files that the `packing_list` finds readable and no copy."""
+    left_out = packing.where("problem IS NOT NULL OR is_copy").select("file_path")
+    return files.join(broadcast_if_small(left_out), "file_path", "left_anti")
+
+
 def packed_elements(
     files: DataFrame, packing: DataFrame, rules: EventRules = EventRules()
 ) -> DataFrame:
     """One row per element of the files that the `packing_list` keeps."""
-    left_out = packing.where("problem IS NOT NULL OR is_copy").select("file_path")
-    kept = files.join(left_out, "file_path", "left_anti")
-    return archive_paths.with_path_parts(kept, rules.archive_folders).select(
+    return archive_paths.with_path_parts(kept_files(files, packing), rules.archive_folders).select(
         "stream",
         F.col("path_model").alias("vehicle_model"),
         F.col("path_time").alias("bucket_start"),

@@ -82,7 +82,9 @@ def position_faults(driver_events: DataFrame) -> DataFrame:
     """The located reports of known drivers whose position cannot be right, each once.
 
     The `fault` is "no_fix" at exactly (0, 0), "out_of_range" beyond the poles or the date line, or
-    "jump" if no vehicle could have come there from the driver's last report without either.
+    "jump". Of two successive reports that no vehicle could connect, the jump is the one in the
+    square degree where its driver reports less often. Where that does not decide, it is a report
+    that can be reached from neither of its neighbours.
     """
     fault = F.when(F.expr("lat = 0 AND lng = 0"), "no_fix").when(
         F.expr("abs(lat) > 90 OR abs(lng) > 180"), "out_of_range"
@@ -90,16 +92,34 @@ def position_faults(driver_events: DataFrame) -> DataFrame:
     report = ("message_id", "sender_id", "event_time", "lat", "lng")
     located = driver_events.where("sender_id IS NOT NULL AND lat IS NOT NULL")
     reports = cut_lineage(located.select(*report, fault.alias("fault")))
+    jumps = _jumps(reports.where("fault IS NULL").select(*report).distinct())
+    others = reports.where("fault IS NOT NULL").distinct()
+    return jumps.unionByName(others, allowMissingColumns=True)
 
+
+def _jumps(reports: DataFrame) -> DataFrame:
+    """Blame each impossible step on one of its ends, never on the good report beside a bad one."""
+    area = ["sender_id", "area"]
+    placed = reports.withColumn("area", F.array(F.floor("lat"), F.floor("lng")))
+    usual = placed.groupBy(*area).agg(F.count("*").alias("nearby"))
+    supported = join_skewed(placed, usual, area).drop("area")
     metres = metres_between(F.struct("lat", "lng"), F.col("previous"))
     reach = POSITION_TOLERANCE_METRES + TOP_SPEED_METRES_PER_SECOND * F.col("gap")
-    jumps = (
-        drivers.with_previous_report(reports.where("fault IS NULL").select(*report))
-        .where(metres > reach)
-        .select(*report, F.lit("jump").alias("fault"), metres.alias("jump_metres"))
+    steps = drivers.with_previous_report(supported).withColumn("metres", metres)
+    ends = """stack(2, message_id, event_time, lat, lng, nearby - previous.nearby,
+        previous.message_id, previous.event_time, previous.lat, previous.lng,
+        previous.nearby - nearby) AS (message_id, event_time, lat, lng, lead)"""
+    return (
+        steps.where(F.col("metres") > reach)
+        .selectExpr("sender_id", "metres", ends)
+        .groupBy(*reports.columns)
+        .agg(
+            F.min("metres").alias("jump_metres"),
+            F.expr("min(lead) < 0 OR count_if(lead = 0) = 2 AS is_to_blame"),
+        )
+        .where("is_to_blame")
+        .select(*reports.columns, F.lit("jump").alias("fault"), "jump_metres")
     )
-    others = reports.where("fault IS NOT NULL").distinct()
-    return jumps.unionByName(others, allowMissingColumns=True)
 
 
 def _with_offset(driver_events: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ SLOT_SCHEMA = (
     "sender_id bigint, slot bigint, cell bigint, first timestamp, last timestamp, "
     "reports bigint, free_reports bigint"
 )
+CONTACT_SCHEMA = (
+    "sender_id bigint, first_heard timestamp, last_heard timestamp, report struct<"
+    "event_time: timestamp, message_id: bigint, state: string, vehicle_model: string, cell: bigint>"
+)
 DROPOUT_SCHEMA = (
     "sender_id bigint, last_heard timestamp, state string, vehicle_model string, cell_id string"
 )
@@ -157,23 +161,35 @@ def idle_waits(events: DataFrame) -> DataFrame:
     )
 
 
-def trip_legs(events: DataFrame) -> DataFrame:
+def with_reported_trip(events: DataFrame) -> DataFrame:
+    """Add `trip_id`, the event's `body.currentTrip` if that is a 64-bit integer."""
+    trip = json_values.member(F.try_parse_json("payload"), "$.body.currentTrip")
+    trip_id = json_values.integer(F.col("trip"))
+    return with_computed(events.withColumn("trip", trip), {"trip_id": trip_id}).drop("trip")
+
+
+def trip_legs(events: DataFrame, position_faults: DataFrame) -> DataFrame:
     """One row per driver and `body.currentTrip`, with its first and last time and known cell.
 
-    Trip requests only name a pickup, so this is where the feeds tell of destinations.
+    Trip requests only name a pickup, so this is where the feeds tell of destinations. A clock that
+    is over a day from its publication gives no time and no cell, and a report among the
+    `position_faults` no cell. `implausible_reports` counts the deliveries of both.
     """
-    trip = json_values.member(F.try_parse_json("payload"), "$.body.currentTrip")
-    known = events.where("sender_id IS NOT NULL").withColumn("trip", trip)
-    on_trip = with_computed(known, {"trip_id": json_values.integer(F.col("trip"))})
-    stop = F.when(F.isnotnull("cell"), F.struct(*_ORDER, "cell"))
+    on_trip = with_reported_trip(events.where("sender_id IS NOT NULL")).where("trip_id > 0")
+    faults = position_faults.select("message_id", "fault")
+    is_timed = F.abs(clock.seconds_between("publish_time", "event_time")) <= clock.DAY_SECONDS
+    is_plausible = is_timed & F.isnull("fault")
+    time = F.when(is_timed, F.col("event_time"))
+    stop = F.when(is_plausible & F.isnotnull("cell"), F.struct(*_ORDER, "cell"))
     return (
-        s2.with_cell(on_trip.where("trip_id > 0"))
+        join_skewed(s2.with_cell(on_trip), faults, ["message_id"], "left")
         .groupBy("sender_id", "trip_id")
         .agg(
-            F.min("event_time").alias("first_report"),
-            F.max("event_time").alias("last_report"),
+            F.min(time).alias("first_report"),
+            F.max(time).alias("last_report"),
             s2.cell_id(F.min(stop)["cell"]).alias("from_cell"),
             s2.cell_id(F.max(stop)["cell"]).alias("to_cell"),
+            F.count_if(~is_plausible).alias("implausible_reports"),
         )
     )
 
@@ -229,26 +245,46 @@ def latest_state(events: DataFrame) -> DataFrame:
     )
 
 
-def dropouts(events: DataFrame) -> DataFrame:
-    """Each time that a driver on shift fell silent, with what they had reported last.
+def contacts(decoded: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Chain each driver's messages, of any payload, and `earlier` contacts until a silence.
 
-    Silence is measured in publish time. On a stream with a watermark on that, a dropout is emitted
-    as soon as the watermark shows that the silence has lasted.
+    Silence is measured in publish time. A contact has its latest event as `report`, if it has one,
+    and tells whether the driver `has_returned` since. Messages are first summed per time slot, so
+    a driver has at most 144 rows a day to sort.
     """
-    known = s2.with_cell(events.where("sender_id IS NOT NULL"))
-    contact = F.session_window("publish_time", f"{SILENCE_SECONDS} seconds")
     report = F.struct(*_ORDER, state().alias("state"), "vehicle_model", "cell")
+    heard = s2.with_cell(decoded.dropna(subset=["sender_id", "publish_time"])).select(
+        "sender_id",
+        F.col("publish_time").alias("first_heard"),
+        F.col("publish_time").alias("last_heard"),
+        F.when(F.isnotnull("event_time"), report).alias("report"),
+    )
+    merged = [F.expr(f"max({name}) AS {name}") for name in ("last_heard", "report")]
+    slots = (
+        heard.union(earlier)
+        .groupBy("sender_id", clock.time_slot("last_heard", SILENCE_SECONDS).alias("slot"))
+        .agg(F.min("first_heard").alias("first_heard"), *merged)
+    )
+    in_order = "OVER (PARTITION BY sender_id ORDER BY slot)"
+    goes_on = f"first_heard <= lag(last_heard) {in_order} + INTERVAL {SILENCE_SECONDS} SECONDS"
+    last_of_all = F.expr("max(last_heard) OVER (PARTITION BY sender_id)")
     return (
-        known.groupBy("sender_id", contact)
-        .agg(F.max("publish_time").alias("last_heard"), F.max(report).alias("last"))
-        .where("last.state != 'off'")
-        .select(
-            "sender_id",
-            "last_heard",
-            "last.state",
-            "last.vehicle_model",
-            s2.cell_id("last.cell").alias("cell_id"),
-        )
+        slots.selectExpr("*", f"if({goes_on}, NULL, first_heard) AS start")
+        .withColumn("first_heard", F.expr(f"max(start) {in_order}"))
+        .groupBy("sender_id", "first_heard")
+        .agg(*merged)
+        .withColumn("has_returned", F.col("last_heard") < last_of_all)
+    )
+
+
+def dropouts(ended_contacts: DataFrame) -> DataFrame:
+    """Those of the `contacts` that ended on shift, with what the driver had reported last."""
+    return ended_contacts.where("report.state != 'off'").select(
+        "sender_id",
+        "last_heard",
+        "report.state",
+        "report.vehicle_model",
+        s2.cell_id("report.cell").alias("cell_id"),
     )
 
 

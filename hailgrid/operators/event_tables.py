@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import archive_paths, clock, s2
 from hailgrid.functions.canonical_json import canonical_json
+from hailgrid.operators.skew import broadcast_if_small
 from hailgrid.options import EventRules
 
 
@@ -28,11 +29,19 @@ def typed_events(events: DataFrame) -> DataFrame:
     )
 
 
+def without_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message once. The repeated ids are found first, and only their payloads are shuffled."""
+    identity = ["stream", "message_id"]
+    repeated = broadcast_if_small(messages.groupBy(*identity).count().where("count > 1"))
+    once = messages.join(repeated, identity, "left_semi").distinct()
+    return messages.join(repeated, identity, "left_anti").union(once)
+
+
 def canonical_events(archivable: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
-    """Each message once, as the archive stores it and with the folder that it goes to."""
+    """Each event as the archive stores it, with the folder that its model and bucket name."""
     folder = archive_paths.folder_path(rules.archive_folders).alias("archive_folder")
-    messages = archivable.select("stream", "message_id", folder, "payload").distinct()
-    return messages.withColumn("event_json", canonical_json("payload")).drop("payload")
+    rendered = canonical_json("payload").alias("event_json")
+    return archivable.select("stream", "message_id", folder, rendered)
 
 
 def events_per_bucket(

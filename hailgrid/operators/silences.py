@@ -1,54 +1,71 @@
-"""Stretches in which one feed delivered nothing."""
+"""Stretches in which one feed delivered nothing.
+
+Time is cut into slots as long as the shortest silence, so none fits inside a slot. Silences are
+found from the slots alone, and single arrivals are read only in the two slots where one ends.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
+from hailgrid.functions.columns import or_zero, sum_if, sums
 from hailgrid.operators.skew import join_skewed
-from hailgrid.schemas import STREAMS
 
-ARRIVAL_SCHEMA = "stream string, publish_time timestamp, messages bigint"
+ARRIVAL_SCHEMA = "slot bigint, publish_time timestamp, messages bigint, slot_date date"
+SLOT_SCHEMA = "stream string, slot bigint, first timestamp, last timestamp, messages bigint"
+
+
+def arrivals(messages: DataFrame, longer_than: int) -> DataFrame:
+    """The number of `messages` per stream and publish time, with their `slot` and its date."""
+    slot = clock.time_slot("publish_time", longer_than)
+    times = messages.groupBy("stream", "publish_time").agg(F.count("*").alias("messages"))
+    return with_slot_date(times.withColumn("slot", slot).where("slot IS NOT NULL"), longer_than)
+
 
+def with_slot_date(rows: DataFrame, longer_than: int) -> DataFrame:
+    return rows.withColumn("slot_date", F.to_date(F.timestamp_seconds(F.col("slot") * longer_than)))
 
-def arrivals(messages: DataFrame) -> DataFrame:
-    """The number of `messages` per stream and publish time."""
-    return messages.groupBy("stream", "publish_time").agg(F.count("*").alias("messages"))
 
+def slots(arrived: DataFrame) -> DataFrame:
+    """The first and last of the `arrivals` per stream and slot, and the number of messages."""
+    ends = F.min("publish_time").alias("first"), F.max("publish_time").alias("last")
+    return arrived.groupBy("stream", "slot").agg(*ends, *sums("messages"))
 
-def silences(arrived: DataFrame, longer_than: int = 600) -> DataFrame:
-    """Gaps of more than `longer_than` seconds in `arrivals`, and what other feeds sent meanwhile.
 
-    Time is cut into slots of that length, so no silence fits inside one. Only each slot's first
-    and last arrival are sorted, and an arrival meets only the few silences that touch its slot.
+def silence_ends(slotted: DataFrame, longer_than: int) -> DataFrame:
+    """Two rows for each gap of over `longer_than` seconds in `slots`: for its start and its end.
+
+    Each has the end's `slot`, and the messages of all streams `before` that slot. The calendar
+    bounds the number of slots that are sorted.
     """
-    slotted = arrived.withColumn("slot", clock.time_slot("publish_time", longer_than))
-    own_time = F.when(F.col("stream") == F.col("silent"), F.col("time"))
-    spans = (
-        slotted.groupBy("stream", "slot")
-        .agg(F.array(F.min("publish_time"), F.max("publish_time")).alias("ends"))
-        .withColumn("time", F.explode("ends"))
-        .withColumn("silent", F.explode(F.lit(list(STREAMS))))
-        .groupBy("silent", "slot")
-        .agg(F.min(own_time).alias("first"), F.max(own_time).alias("last"))
+    merged = slotted.groupBy("stream", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *sums("messages")
     )
-    feed = Window.partitionBy("silent").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumns(
-        {
-            "earlier": F.max("last").over(feed.orderBy("slot")),
-            "later": F.min("first").over(feed.orderBy(F.desc("slot"))),
-        }
+    earlier_slots = Window.orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
+    counted = merged.withColumn("before", or_zero(F.sum("messages").over(earlier_slots)))
+    feed = Window.partitionBy("stream").orderBy("slot")
+    linked = counted.withColumn("start", F.lag(F.struct("last", "slot", "before")).over(feed))
+    length = F.unix_micros("first") - F.unix_micros("start.last")
+    return linked.where(length > longer_than * 1_000_000).selectExpr(
+        "stream",
+        "start.last AS silent_from",
+        "first AS silent_until",
+        "stack(2, -1, start.slot, start.before, 1, slot, before) AS (sign, slot, before)",
     )
-    touching = """inline(array(
-        struct(earlier AS silent_from, coalesce(first, later) AS silent_until),
-        struct(last AS silent_from, later AS silent_until)))"""
+
+
+def silences(ends: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each silence with its `other_messages`: all before its end, less those up to its start."""
+    silence = ["stream", "silent_from", "silent_until"]
+    is_before = F.expr("if(sign > 0, publish_time < silent_until, publish_time <= silent_from)")
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-    gaps = spans.selectExpr("silent", "slot", touching).where(length > longer_than * 1_000_000)
-    inside = "publish_time > silent_from AND publish_time < silent_until"
     return (
-        join_skewed(slotted, gaps, ["slot"])
-        .groupBy(F.col("silent").alias("stream"), "silent_from", "silent_until")
+        join_skewed(arrived.select("slot", "publish_time", "messages"), ends, ["slot"])
+        .groupBy(*silence, "sign", "before")
+        .agg(sum_if(is_before, "messages").alias("within"))
+        .groupBy(*silence)
         .agg(
             clock.floor_div(length, 1_000_000).alias("silent_seconds"),
-            F.expr(f"sum(if({inside}, messages, 0)) AS other_messages"),
+            F.expr("sum(sign * (before + within)) AS other_messages"),
         )
     )

@@ -55,20 +55,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def thinned_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All `rows` whose keys are `wanted`, and few others, without a shuffle of `rows`.
-
-    Each wanted key sets one bit in a table of at most `BROADCAST_ROWS` words. However many keys
-    there are, the table gets no larger; it only lets more of the other rows through.
-    """
-    key_hash = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(key_hash, 6), BROADCAST_ROWS), key_hash.bitwiseAND(63)
-    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
-    is_marked = (word == F.col("_word")) & (mark.bitwiseAND(F.col("_marks")) != 0)
-    return rows.join(F.broadcast(words), is_marked, "left_semi")
-
-
 def with_sequence(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, s2
-from hailgrid.functions.columns import finite, or_zero, with_computed
-from hailgrid.operators.counts import demand, with_demand_supply
+from hailgrid.functions.columns import finite, or_zero, sums, with_computed
+from hailgrid.operators.counts import all_counts, demand, with_demand_supply
 from hailgrid.operators.ratios import with_ratio
-from hailgrid.schemas import COUNTS, FREE, KEY, MEASURES, STORED_KEY, TRIPS, ZERO
+from hailgrid.schemas import COUNTS, FREE, KEY, MEASURES, STORED_KEY, TRIPS, VERSION_COLUMNS, ZERO
 
 VERSION_ORDER = ("insertion_time", *MEASURES)
 DEMAND_TOLERANCE = 1e-6
 
+# Beyond this many dates, testing for each one costs a scan more than it saves.
+_PUSHED_DATES = 64
+
 
 def current_rows(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each key's current row and its number of `stored_rows`.
@@ -32,6 +35,20 @@ def current_rows(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return grouped.select(*STORED_KEY, "newest.*", "stored_rows")
 
 
+def bucket_summary(versions: DataFrame) -> DataFrame:
+    """Per bucket label and model: all rows, the `updated` ones, and the current ones' sums."""
+    keys = versions.groupBy(*STORED_KEY).agg(
+        F.max(F.struct(*VERSION_ORDER)).alias("newest"),
+        F.count("*").alias("version_rows"),
+        F.count_if("updated").alias("appended_rows"),
+    )
+    return keys.groupBy("bucket_label", "vehicle_model").agg(
+        *sums("version_rows", "appended_rows"),
+        F.count("*").alias("cells"),
+        *(F.sum(value).alias(name) for name, value in _newest_measures().items()),
+    )
+
+
 def look_up(versions: DataFrame, cell: str | None = None, model: str | None = None) -> DataFrame:
     """The current rows, newest bucket first, of one `cell` (an id or a token) or `model` or all."""
     if cell is not None:
@@ -62,11 +79,22 @@ def label_date() -> Column:
 
 
 def on_dates(versions: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
-    """The rows of these bucket dates. A table that is split by `bucket_date` is pruned."""
+    """The rows of these bucket dates. The filter reaches partitions or Parquet's statistics."""
     if dict(versions.dtypes).get("bucket_date") == "date":
         return versions.where(F.col("bucket_date").isin(list(dates)))
-    labels = [date.strftime("%d-%m-%Y") for date in dates]
-    return versions.where(F.substring("bucket_label", 1, 10).isin(labels))
+    prefixes = [date.strftime("%d-%m-%Y") for date in dates]
+    if len(prefixes) > _PUSHED_DATES:
+        return versions.where(F.substring("bucket_label", 1, 10).isin(prefixes))
+    starts = (f"startswith(bucket_label, '{prefix}')" for prefix in prefixes)
+    return versions.where(" OR ".join(starts) or "false")
+
+
+def in_buckets(
+    versions: DataFrame, labels: Sequence[str] | None, dates: Sequence[datetime.date]
+) -> DataFrame:
+    """The versions of these bucket dates and, unless `labels` is None, of only those buckets."""
+    dated = on_dates(versions, dates).select(*VERSION_COLUMNS)
+    return dated if labels is None else dated.where(F.col("bucket_label").isin(list(labels)))
 
 
 def insertion_time_after(earlier: str | None = None) -> Column:
@@ -76,19 +104,22 @@ def insertion_time_after(earlier: str | None = None) -> Column:
 
 
 def added_to(increments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each row's counts to its key's row in `stored`, and derive demand and supply anew.
-
-    `was_stored` tells whether there was such a row.
-    """
-    merged = _with_stored(increments, stored).withColumns(
-        {
-            **{name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in COUNTS},
-            "insertion_time": insertion_time_after("stored.insertion_time"),
-            "was_stored": F.isnotnull("stored"),
-            "bucket_date": F.to_date("bucket_start"),
-        }
+    """Add each row's counts to its key's row in `stored`, and derive demand and supply anew."""
+    return _summed(_with_stored(increments, stored)).drop("stored")
+
+
+def merged_into(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """All keys of both, in one join. A key of `increments` has its `action` and `added_events`."""
+    before = stored.select(*STORED_KEY, F.struct(*VERSION_ORDER, "bucket_date").alias("stored"))
+    added = increments.withColumn("added_events", all_counts())
+    both = added.join(before, list(STORED_KEY), "full")
+    is_untouched = F.isnull("added_events")
+    values = (
+        F.when(is_untouched, F.col(f"stored.{name}")).otherwise(F.col(name)).alias(name)
+        for name in (*VERSION_ORDER, "bucket_date")
     )
-    return with_demand_supply(merged.drop("stored"))
+    action = F.when(~is_untouched, F.expr("if(stored IS NULL, 'insert', 'update')"))
+    return _summed(both).select(*STORED_KEY, *values, action.alias("action"), "added_events")
 
 
 def raised_to(least: DataFrame, stored: DataFrame) -> DataFrame:
@@ -156,6 +187,15 @@ def as_of(versions: DataFrame, moment: int) -> DataFrame:
     )
 
 
+def _summed(joined: DataFrame) -> DataFrame:
+    totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in COUNTS}
+    stamps = {
+        "insertion_time": insertion_time_after("stored.insertion_time"),
+        "bucket_date": F.to_date("bucket_start"),
+    }
+    return with_demand_supply(joined.withColumns(totals | stamps))
+
+
 def _with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select(*STORED_KEY, F.struct("insertion_time", *COUNTS).alias("stored"))
     return rows.join(before, list(STORED_KEY), "left")
@@ -169,13 +209,18 @@ def _typed_key() -> dict[str, Column]:
     }
 
 
-@cache
-def _usable_values() -> list[Column]:
+def _newest_measures() -> dict[str, Column]:
+    """The measures in the struct `newest`, with a null or non-finite one as 0."""
     measures = {name: F.col(f"newest.{name}") for name in MEASURES}
     measures["demand"] = finite(measures["demand"])
+    return {name: or_zero(value) for name, value in measures.items()}
+
+
+@cache
+def _usable_values() -> list[Column]:
     return [
         F.to_date("bucket_start").alias("bucket_date"),
         F.col("newest.insertion_time"),
         F.expr("first < newest.insertion_time AS revised"),
-        *(or_zero(value).alias(name) for name, value in measures.items()),
+        *(value.alias(name) for name, value in _newest_measures().items()),
     ]

@@ -6,10 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from hailgrid.functions.clock import BUCKET_SECONDS
-from hailgrid.schemas import ARCHIVE_FOLDERS, EVENT_TYPES, STREAMS
-
-# Some tens of megabytes: quick for one task to write, and small enough to be read whole.
-EVENTS_PER_FILE = 50_000
+from hailgrid.schemas import ARCHIVE_FOLDERS, CATALOG_PREFIX, EVENT_TYPES, STREAMS
 
 _FIXED_ZONE = re.compile(r"UTC|[+-](0\d|1[0-7]):[0-5]\d")
 
@@ -37,25 +34,31 @@ class Feed:
         if not self.source:
             raise ValueError(f"the {self.stream} feed needs a source")
 
+    @property
+    def has_files(self) -> bool:
+        return self.format not in ("kafka", "table")
+
 
 @dataclass(frozen=True)
 class Pacing:
     """How a streaming job takes in its feeds.
 
     By default it works off everything that has arrived, in one batch, and stops.
-    `files_per_batch` splits such a backlog; `trigger_seconds` keeps the job running. A publish
-    window counts as complete once the feeds are `disorder_seconds` past its end.
+    `files_per_batch` splits such a backlog; `trigger_seconds` keeps the job running.
+
+    `disorder_seconds` is the feeds' promise that no message is yet to come that is so much older
+    than their latest. Without it, a publish window is only complete when the input has ended.
     """
 
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
-    disorder_seconds: int = 60
+    disorder_seconds: int | None = None
 
     def __post_init__(self):
         for name in ("files_per_batch", "trigger_seconds"):
             if getattr(self, name) is not None:
                 _require_positive(name, getattr(self, name))
-        if self.disorder_seconds < 0:
+        if (self.disorder_seconds or 0) < 0:
             raise ValueError("disorder_seconds must not be negative")
 
     @property
@@ -103,13 +106,6 @@ class JobOptions:
         if not streams or len(set(streams)) < len(streams):
             raise ValueError("a job needs at least one source and takes at most one per stream")
 
-    @property
-    def is_single_batch(self) -> bool:
-        """Whether a streaming job takes all that has arrived in one batch and then stops."""
-        names = (name.lower() for feed in self.feeds for name in feed.reader_options)
-        has_rate_limit = any(name.endswith("pertrigger") for name in names)
-        return not (has_rate_limit or self.pacing.files_per_batch or self.pacing.runs_forever)
-
     def reading(self, *streams: str) -> "JobOptions":
         """The same options for exactly these streams, all of which must have a source."""
         feeds = {feed.stream: feed for feed in self.feeds}
@@ -124,20 +120,23 @@ class Stores:
 
     `ratios` is the ratio store and `history` a totals table from earlier runs; both are only read,
     and empty if not given. New versions go to `totals` and archive files below `archive_root`,
-    by default inside the job's own folder.
-
-    The archive gets a file per folder and publish window, or several if the window has more than
-    `events_per_file` for that folder. With None it is always one, which a single task must write.
+    by default inside the job's own folder. `totals` may be `table:<name>`, a table of the
+    session's catalog, which is then its own history.
     """
 
     ratios: str | None = None
     history: str | None = None
     totals: str | None = None
     archive_root: str | None = None
-    events_per_file: int | None = EVENTS_PER_FILE
 
     def __post_init__(self):
-        if self.events_per_file is not None:
-            _require_positive("events_per_file", self.events_per_file)
         if self.totals is not None and self.totals == self.history:
             raise ValueError("totals and history must be different tables")
+        if self.history and self.totals_table:
+            raise ValueError("totals in the catalog are their own history")
+
+    @property
+    def totals_table(self) -> str | None:
+        """The name of the totals if they are in the catalog."""
+        is_named = self.totals is not None and self.totals.startswith(CATALOG_PREFIX)
+        return self.totals.removeprefix(CATALOG_PREFIX) if is_named else None

@@ -8,7 +8,7 @@ from hailgrid.operators import archive, archive_upkeep
 from hailgrid.schemas import ARCHIVE_FOLDERS, DRIVER
 from hailgrid.session import scratch_path
 from hailgrid.sinks.version_table import VersionTable
-from hailgrid.sources.archive_tree import read_archive_tree
+from hailgrid.sources.archive_tree import read_archive_pieces
 from hailgrid.sources.dataset import Dataset
 
 
@@ -18,7 +18,7 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Both layouts are read. Only the stream comes from a path, so misfiled events count rightly.
     """
     data = Dataset(spark, data_dir)
-    files = read_archive_tree(spark, data.archive_tree())
+    files = read_archive_pieces(spark, data.archive_tree())
     totals = archive_jobs.replay(files, data.ratios(), scratch_path(spark, "replay"))
     return totals.drop("insertion_time")
 
@@ -29,7 +29,7 @@ def archive_driver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     It has the members that counting ignores, such as speed, current trip and profile checks.
     """
     root = Dataset(spark, data_dir).archive_tree()
-    return archive.driver_events(read_archive_tree(spark, root, ARCHIVE_FOLDERS[DRIVER]))
+    return archive.driver_events(read_archive_pieces(spark, root, ARCHIVE_FOLDERS[DRIVER]))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_refiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive anew with every event under its own model and bucket, and list the files.
 
-    A reader who opens one folder would otherwise miss the events that were filed elsewhere.
+    A reader who opens one folder would otherwise miss the events that were filed elsewhere. Files
+    that were stored twice are taken once, no new file has over 50,000 events, and whatever is left
+    out is listed in a table beside the new tree.
     """
     files = Dataset(spark, data_dir).archive_files()
     return archive_jobs.refile(files, scratch_path(spark, "refiled"))

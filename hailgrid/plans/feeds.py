@@ -65,7 +65,8 @@ def canonical_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal events get equal text, however their senders ordered or spaced them.
     """
-    return event_tables.canonical_events(decode.archivable(Dataset(spark, data_dir).decoded()))
+    messages = event_tables.without_redeliveries(Dataset(spark, data_dir).messages())
+    return event_tables.canonical_events(decode.archivable(decode.decode(messages)))
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.operators import decode, devices, drivers, nearest, passengers
+from hailgrid.operators import decode, devices, drivers, nearest, passengers, trips
 from hailgrid.operators.steady_state import steady_state
 from hailgrid.schemas import DRIVER, PASSENGER, TRIP
 from hailgrid.sources.dataset import Dataset
@@ -29,6 +29,27 @@ def distinct_passenger_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.head_count_demand(counted, data.ratios())
 
 
+def net_trip_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the trip requests that were cancelled back out of each key's demand.
+
+    A cancellation acts on its request's own bucket, however early, late or often it arrives.
+    """
+    data = Dataset(spark, data_dir)
+    counted = decode.counted(data.decoded(PASSENGER, TRIP))
+    return trips.net_demand(counted, data.trip_updates(), data.ratios())
+
+
+def trip_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every trip request to its end, and report outcomes and waits per cell, model and day.
+
+    A request is served, cancelled, expired or unresolved. Its wait runs until its first pickup, and
+    a served one is `tracked` if a driver has reported its trip.
+    """
+    data = Dataset(spark, data_dir)
+    requests = decode.counted(data.decoded(TRIP))
+    return trips.fulfilment(requests, data.trip_updates(), _driver_events(spark, data_dir))
+
+
 def passenger_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain each passenger's app opens into searches, and tell which ended in a trip.
 
@@ -103,9 +124,11 @@ def driver_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece together when and where each trip began and ended from its driver's reports.
 
     There is one row per driver and trip. Trip requests name only a pickup, so this is the one
-    source of destinations.
+    source of destinations. Reports with an impossible clock or position are left out of the ends,
+    and counted in `implausible_reports`.
     """
-    return drivers.trip_legs(_driver_events(spark, data_dir))
+    events = _driver_events(spark, data_dir)
+    return drivers.trip_legs(events, devices.position_faults(events))
 
 
 def driver_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +153,7 @@ def driver_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports with an impossible position, which put supply into the wrong cells.
 
     Each has one row with its fault: no fix, degrees out of range, or a jump that no vehicle could
-    have made.
+    have made. A jump is judged against both neighbours, so the good report after it is not listed.
     """
     return devices.position_faults(_driver_events(spark, data_dir))
 

@@ -1,11 +1,19 @@
 """Queries that run a streaming job to the end of the feeds and return what it has stored."""
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hailgrid.operators.archive import events_by_age
 from hailgrid.operators.version_audits import late_corrections
+from hailgrid.operators.versions import bucket_summary
 from hailgrid.options import Stores
-from hailgrid.schemas import MEASURES, STORED_KEY
+from hailgrid.schemas import CATALOG_PREFIX, MEASURES, STORED_KEY
 from hailgrid.session import scratch_path
+from hailgrid.sinks.archive import write_tree
+from hailgrid.sources import hadoop
+from hailgrid.sources.archive_tree import read_archive_pieces
 from hailgrid.sources.dataset import Dataset
 from hailgrid.streaming import recovery
 from hailgrid.streaming.alerts import ShortageAlertJob
@@ -50,18 +58,59 @@ def event_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one per stream, model, bucket and publish window, numbered after its folder's files.
     """
     data = Dataset(spark, data_dir)
-    return _run(ArchiveJob, data, archive_root=data.archive_tree()).result()
+    files = _run(ArchiveJob, data, archive_root=data.archive_tree()).result()
+    return files.drop("part", "group_events")
+
+
+def split_archive_stream(
+    spark: SparkSession, data_dir: str, events_per_file: int = 10
+) -> DataFrame:
+    """Stream the feeds into the existing archive in files of bounded size, and list them.
+
+    A busy folder's publish window gets consecutive file numbers, so no one task writes all of it.
+    `part` numbers the files of such a group, and `group_events` counts the events of them all.
+    """
+    data = Dataset(spark, data_dir)
+    job = _job(ArchiveJob, data, archive_root=data.archive_tree())
+    return replace(job, events_per_file=events_per_file).run_to_end().result()
+
+
+def object_store_archive(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the feeds into an archive on a store, and count its old and new events by reading it.
+
+    The stored archive is uploaded to the address `store` first. Without one, a folder is mounted as
+    a store that only the session's settings lead to. There is a row per stream, model and bucket.
+    """
+    data = Dataset(spark, data_dir)
+    store = store or hadoop.mounted(spark, scratch_path(spark, "store"))
+    write_tree(data.archive_files(), store)
+    added = _run(ArchiveJob, data, archive_root=store).result()
+    return events_by_age(read_archive_pieces(spark, store), added)
+
+
+def catalog_totals_stream(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Stream the feeds into a catalog table that starts as the stored totals, and sum it up.
+
+    `table` is a new name like `dataset.table`. The result is read from that name, as a dashboard
+    would: its rows and the sums of its current rows per bucket and model.
+    """
+    data = Dataset(spark, data_dir)
+    table = table or f"default.totals_{uuid.uuid4().hex}"
+    data.versions().write.option("path", scratch_path(spark, "catalog-totals")).saveAsTable(table)
+    return bucket_summary(_run(TotalsJob, data, totals=CATALOG_PREFIX + table).totals.read())
 
 
 def job_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job in the middle of a write, restart it, and account for its output.
 
     Per publish window it counts the versions, files and events that are stored at the end. Any
-    lost or doubled write would show as a difference from an uninterrupted run.
+    lost or doubled write would show as a difference from an uninterrupted run. The drill writes one
+    file per folder and window, so that the number of files can be checked as well.
     """
-    data = Dataset(spark, data_dir)
-    folder = scratch_path(spark, "restart-drill")
-    return recovery.ledger(recovery.run_with_restart(spark, data.options(), folder, _stores(data)))
+    job = replace(_job(RideEventsJob, Dataset(spark, data_dir)), events_per_file=None)
+    return recovery.ledger(recovery.run_with_restart(job))
 
 
 def late_bucket_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +141,7 @@ def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit what each publish window adds to each key, for consumers that keep their own totals.
 
-    A window comes out once the feeds are a minute past its end, so the last ones are still open.
+    No event is left out, so a key's increments sum to its totals.
     """
     return _run(WindowIncrementJob, Dataset(spark, data_dir)).result()
 
@@ -140,8 +189,8 @@ def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_driver_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each driver who has sent nothing for over ten minutes without going off shift.
 
-    A row has the time when they were last heard, and their state, model and cell then. Until it is
-    raised, the fleet map and dispatch still count on that driver.
+    A row has the time of their last message, readable or not, and the state, model and cell of
+    their last event. Until it is raised, the fleet map and dispatch still count on that driver.
     """
     return _run(DriverDropoutJob, Dataset(spark, data_dir)).result()
 
@@ -179,10 +228,9 @@ def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(job: type[FeedJob], data: Dataset, **other_stores: str) -> FeedJob:
-    folder = scratch_path(data.spark, job.name)
-    return job(data.spark, data.options(), folder, _stores(data, **other_stores)).run()
+    return _job(job, data, **other_stores).run_to_end()
 
 
-def _stores(data: Dataset, **other_stores: str) -> Stores:
-    """These queries promise exactly one archive file per folder and publish window."""
-    return Stores(ratios=data.path("cell_ratios"), events_per_file=None, **other_stores)
+def _job(job: type[FeedJob], data: Dataset, **other_stores: str) -> FeedJob:
+    stores = Stores(ratios=data.path("cell_ratios"), **other_stores)
+    return job(data.spark, data.options(), scratch_path(data.spark, job.name), stores)

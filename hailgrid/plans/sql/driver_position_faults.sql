@@ -1,19 +1,2 @@
--- uses: ride_events
-WITH reports AS (
-    SELECT DISTINCT message_id, sender_id, event_time, lat, lng,
-           CASE WHEN lat = 0 AND lng = 0 THEN 'no_fix'
-                WHEN abs(lat) > 90 OR abs(lng) > 180 THEN 'out_of_range' END AS fault
-    FROM ride_events
-    WHERE stream = 'driver' AND sender_id IS NOT NULL AND lat IS NOT NULL
-)
-SELECT * REPLACE ('jump' AS fault),
-       2 * 6371008.8 * asin(sqrt(
-           sin(radians(lat - lag(lat) OVER route) / 2) ** 2 + cos(radians(lat))
-           * cos(radians(lag(lat) OVER route)) * sin(radians(lng - lag(lng) OVER route) / 2) ** 2
-       )) AS jump_metres
-FROM reports
-WHERE fault IS NULL
-WINDOW route AS (PARTITION BY sender_id ORDER BY event_time, message_id)
-QUALIFY jump_metres > 1000 + 60 * date_diff('second', lag(event_time) OVER route, event_time)
-UNION ALL
-SELECT *, NULL FROM reports WHERE fault IS NOT NULL
+-- uses: position_faults
+FROM position_faults

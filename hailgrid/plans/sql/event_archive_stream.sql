@@ -1,20 +1,6 @@
--- uses: ride_events
-WITH flushes AS (
-    SELECT stream, vehicle_model, bucket_start, publish_window, count(*) AS event_count,
-           concat_ws('/', stream || '-events', nullif(vehicle_model, ''),
-                     strftime(bucket_start, '%Y/%m/%d/%H-%M-%S')) AS folder
-    FROM ride_events
-    WHERE vehicle_model IS NOT NULL
-    GROUP BY ALL
-), taken AS (
-    SELECT regexp_replace(file_path, '/\d{2,9}\.json$', '') AS folder,
-           max(regexp_extract(file_path, '/(\d{2,9})\.json$', 1)::BIGINT) AS highest
-    FROM archive_files
-    WHERE regexp_matches(file_path, '/\d{2,9}\.json$')
-    GROUP BY ALL
-)
+-- uses: new_groups
 SELECT stream, vehicle_model, bucket_start, publish_window,
-       printf('%s/%02d.json', folder, coalesce(highest, -1)
-              + row_number() OVER (PARTITION BY folder ORDER BY publish_window)) AS file_path,
-       event_count
-FROM flushes LEFT JOIN taken USING (folder)
+       printf('%s/%02d.json', folder,
+              highest + row_number() OVER (PARTITION BY folder ORDER BY publish_window)) AS file_path,
+       group_events AS event_count
+FROM new_groups

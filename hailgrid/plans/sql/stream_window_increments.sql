@@ -3,5 +3,4 @@ SELECT publish_window, cell_id, bucket_start, vehicle_model, sum(free)::BIGINT A
        sum(zero)::BIGINT AS app_open_count_zero_vehicles,
        sum(nonzero)::BIGINT AS app_open_count_nonzero_vehicles, sum(trip)::BIGINT AS trip_request_count
 FROM counted
-WHERE publish_window + INTERVAL 360 SECOND <= (SELECT max(publish_time) FROM decoded)
 GROUP BY ALL

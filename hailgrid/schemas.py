@@ -37,10 +37,17 @@ LOAD_SCHEMA = f"stream string, {MESSAGE_SCHEMA}"
 VERSION_COLUMNS = ("insertion_time", *STORED_KEY, *MEASURES)
 VERSION_SCHEMA = f"insertion_time bigint, {STORED_KEY_SCHEMA}, {MEASURES_SCHEMA}"
 
+# What marks the name of a table in the session's catalog, where a path could stand as well.
+CATALOG_PREFIX = "table:"
+
 # The names of the totals' columns in a warehouse table that dashboards query.
 WAREHOUSE_NAMES = {name: name.upper() for name in VERSION_COLUMNS} | {"bucket_label": "TIMESTAMP"}
 
 RATIO_SCHEMA = "entity_id bigint, cell_id string, ratio double"
+TRIP_UPDATE_SCHEMA = (
+    "message_id bigint, publish_time timestamp, request_id string, trip_id bigint, status string, "
+    "status_time timestamp"
+)
 ARCHIVE_SCHEMA = "file_path string, written_at timestamp, file_text string"
 
 

@@ -1,45 +1,49 @@
 """Writing the archive: numbered JSON array files by stream, vehicle model and bucket."""
 
-import json
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions import archive_paths, canonical_json
+from hailgrid.functions import archive_paths
 from hailgrid.functions.arrow_rows import map_rows
-from hailgrid.operators.skew import broadcast_if_small, join_skewed
-from hailgrid.options import EVENTS_PER_FILE
+from hailgrid.functions.canonical_json import canonical_json
+from hailgrid.operators.skew import join_skewed
 from hailgrid.schemas import ARCHIVE_FOLDERS
 from hailgrid.session import task_count
-from hailgrid.sinks.table import Table
-from hailgrid.sources.archive_tree import list_archive_tree
+from hailgrid.sinks.table import BatchTable
+from hailgrid.sources.archive_tree import read_archive_pieces
 from hailgrid.sources.file_tree import FileTree
 
 log = logging.getLogger(__name__)
 
+# Some tens of megabytes, which one task writes quickly.
+EVENTS_PER_FILE = 50_000
+
 GROUP = ("stream", "vehicle_model", "bucket_start", "publish_window")
 EVENT_COLUMNS = (*GROUP, "message_id", "payload")
 
 _MANIFEST_SCHEMA = (
     "stream string, vehicle_model string, bucket_start timestamp, publish_window timestamp, "
-    "shard bigint, file_path string, event_count bigint"
+    "part bigint, file_path string, group_events bigint, event_count bigint"
 )
 _EVENTS_PER_PIECE = 1024
 
 
 class ArchiveWriter:
-    """Adds one file per stream, model, bucket and publish window to the tree at `root`.
+    """Adds the events of each *group*, a stream, model, bucket and publish window, to `root`.
+
+    A group gets as few files as `events_per_file` allows, which tasks write side by side. With
+    None it gets exactly one, which a single task must write.
 
     File names are fixed in a manifest table before any file is written. A repeated flush or a
     retried task therefore uses the same names, and only writes the files that are still missing.
-    A group of more than `events_per_file` is split into shards that each get a file.
     """
 
     def __init__(
@@ -47,90 +51,103 @@ class ArchiveWriter:
         spark: SparkSession,
         root: str,
         manifest_path: str,
+        events_per_file: int | None,
         folders: Mapping[str, str] = ARCHIVE_FOLDERS,
-        events_per_file: int | None = EVENTS_PER_FILE,
     ):
+        if events_per_file is not None and events_per_file < 1:
+            raise ValueError("events_per_file must be a positive whole number")
         self.spark = spark
         self.root = root
-        self.events_per_file = events_per_file
-        self._folder = archive_paths.folder_path(folders)
-        self._manifest = Table(spark, manifest_path, _MANIFEST_SCHEMA)
+        self._most_events = events_per_file or 1 << 62
+        self._tree = FileTree(spark, root)
+        self._folder = archive_paths.storable_folder_path(folders)
+        self._manifest = BatchTable(spark, manifest_path, _MANIFEST_SCHEMA)
 
     def flush(self, events: DataFrame, number: int) -> None:
         """Archive decoded events that have a model. They are read more than once."""
-        sharded = self.with_shard(events)
-        self.reserve_names(sharded, number)
-        self.write_files(sharded, number)
-
-    def with_shard(self, events: DataFrame) -> DataFrame:
-        """Add the `shard` of its group that each event goes to, the same in every attempt."""
-        if self.events_per_file is None:
-            return events.withColumn("shard", F.lit(0).cast("bigint"))
-        shards = F.ceil(F.count("*") / self.events_per_file).alias("shards")
-        large = broadcast_if_small(events.groupBy(*GROUP).agg(shards).where("shards > 1"))
-        shard = F.expr("pmod(xxhash64(message_id), coalesce(shards, 1))")
-        return join_skewed(events, large, GROUP, "left").withColumn("shard", shard)
-
-    def reserve_names(self, sharded: DataFrame, number: int) -> None:
+        self.reserve_names(events, number)
+        self.write_files(events, number)
+
+    def reserve_names(self, events: DataFrame, number: int) -> None:
         """Number each folder's new files after those it holds. No other folder is listed."""
-        tree = FileTree(self.spark, self.root)
+        most = self._most_events
         files = (
-            sharded.groupBy(*GROUP, "shard")
-            .agg(F.count("*").alias("event_count"))
+            events.groupBy(*GROUP)
+            .agg(F.count("*").alias("group_events"))
+            .selectExpr("*", f"explode(sequence(1, (group_events - 1) DIV {most} + 1)) AS part")
+            .selectExpr("*", f"least({most}, group_events - (part - 1) * {most}) AS event_count")
             .withColumn("folder", self._folder)
             .repartition(task_count(self.spark), "folder")
         )
-        in_folder = Window.partitionBy("folder").orderBy("publish_window", "shard")
+        in_folder = Window.partitionBy("folder").orderBy("publish_window", "vehicle_model", "part")
         placed = files.withColumn("place", F.row_number().over(in_folder))
-        name = archive_paths.file_name(_highest_number(tree, "folder") + F.col("place"))
+        name = archive_paths.file_name(_highest_number(self._tree, "folder") + F.col("place"))
         named = placed.withColumn("file_path", F.concat_ws("/", "folder", name))
         self._manifest.append(named, number)
 
-    def write_files(self, sharded: DataFrame, number: int) -> None:
-        """Write those of the files reserved for these events that are missing.
+    def write_files(self, events: DataFrame, number: int) -> None:
+        """Write those of the files reserved for these events, whole groups, that are missing.
 
-        Events are rendered and joined into pieces before the shuffle, where a hot group is still
-        spread over all tasks. The pieces are then sorted behind their file's name, so a task only
-        streams bytes to each file and never holds one in memory.
+        Events are rendered before the shuffle, where a hot group is still spread over all tasks.
+        They are then sorted behind their file's name, so a task only streams bytes to each file.
         """
-        tree = FileTree(self.spark, self.root)
+        tree, reserved = self._tree, self._manifest.read_batches(number)
 
-        def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for file, group in groupby(rows, key=itemgetter(0)):
-                _, is_piece, path = next(group)
-                if is_piece:
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            written = 0
+            for file, group in groupby(_pieces(batches), key=itemgetter(0)):
+                _, is_events, path = next(group)
+                if is_events:
                     raise LookupError(f"no name is reserved for the events of {file}")
                 texts = map(itemgetter(2), group)
                 if first_piece := next(texts, None):
-                    yield (tree.create(path.decode(), _json_array(first_piece, texts)),)
+                    written += tree.create(path.decode(), _json_array(first_piece, texts))
+            yield pa.record_batch({"written": [written]})
 
-        file = F.concat_ws(" ", F.unix_seconds("publish_window"), "shard", "stream", self._folder)
-        payloads = sharded.select(file.alias("file"), "payload")
-        pieces = map_rows(payloads, _pieces, "file string, is_piece boolean, text string")
+        seconds = map(F.unix_seconds, ("bucket_start", "publish_window"))
+        file = F.concat_ws(" ", "stream", "part", *seconds, "vehicle_model")
+        rendered = self._with_part(events, reserved).withColumn("text", canonical_json("payload"))
         lines = (
-            pieces.union(self._manifest.read_write(number).select(file, F.lit(False), "file_path"))
+            rendered.select(file.alias("file"), F.lit(True).alias("is_event"), "text")
+            .union(reserved.select(file, F.lit(False), "file_path"))
             .repartition(task_count(self.spark), "file")
-            .sortWithinPartitions("file", "is_piece")
-            .selectExpr("file", "is_piece", "CAST(text AS binary)")
+            .sortWithinPartitions("file", "is_event")
         )
-        written = map_rows(lines, write, "is_new boolean").where("is_new").count()
-        log.info("added %d files to %s", written, self.root)
+        (written,) = lines.mapInArrow(write, "written bigint").agg(F.sum("written")).first()
+        log.info("added %d files to %s", written or 0, self.root)
 
     def files(self) -> DataFrame:
-        """The files of all flushes, each with its group and `event_count`."""
-        return self._manifest.read().drop("shard")
+        """The files of all flushes, each with its group, its `part` of it and its `event_count`."""
+        return self._manifest.read()
 
     def recount(self) -> DataFrame:
-        """The `stored_events` that each file holds, for a tree that only this writer has filled."""
-        tree = FileTree(self.spark, self.root)
+        """The `stored_events` that each JSON file holds, read back from the tree."""
+        pieces = read_archive_pieces(self.spark, self.root).where("endswith(file_path, '.json')")
+        stored_events = F.sum(F.json_array_length("file_text")).alias("stored_events")
+        return pieces.groupBy("file_path").agg(stored_events)
 
-        def count(files: Iterator[tuple]) -> Iterator[tuple]:
-            for (path,) in files:
-                # Each event has a line, and so has each of the two brackets.
-                yield path, sum(block.count(b"\n") for block in tree.blocks(path)) - 2
+    def _with_part(self, events: DataFrame, reserved: DataFrame) -> DataFrame:
+        """Add the `part` of its group that each event goes to, the same in every attempt.
 
-        files = list_archive_tree(self.spark, self.root).where("endswith(file_path, '.json')")
-        return map_rows(files, count, "file_path string, stored_events bigint")
+        A large group is hashed into slices of about one file's size, which are numbered side by
+        side. Only the slices' sizes are summed in one place.
+        """
+        whole = events.select(*EVENT_COLUMNS).withColumn("part", F.lit(1).cast("bigint"))
+        slices = f"group_events DIV {self._most_events} AS slices"
+        large = reserved.where("part = 2").selectExpr(*GROUP, slices)
+        if large.isEmpty():
+            return whole
+        marked = join_skewed(whole, large, GROUP, "left")
+        sliced = marked.where("slices IS NOT NULL").withColumns(
+            {"group": F.struct(*GROUP), "slice": F.expr("pmod(xxhash64(message_id), slices)")}
+        )
+        before = "sum(count) OVER (PARTITION BY group ORDER BY slice) - count AS before"
+        starts = sliced.groupBy("group", "slice").count().selectExpr("group", "slice", before)
+        place = "row_number() OVER (PARTITION BY group, slice ORDER BY message_id, payload)"
+        part = F.expr(f"(before + {place} - 1) DIV {self._most_events} + 1")
+        split = sliced.join(starts, ["group", "slice"]).withColumn("part", part)
+        small = marked.where("slices IS NULL")
+        return small.select(*whole.columns).union(split.select(*whole.columns))
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -153,7 +170,7 @@ def _highest_number(tree: FileTree, folder: str) -> Column:
     numbered = re.compile(rf"/{archive_paths.FILE_NAME_PATTERN}\Z")
 
     def highest_in(path: str) -> int:
-        names = (numbered.search(entry) for entry, _ in tree.entries(path))
+        names = map(numbered.search, tree.children(path))
         return max((int(name[1]) for name in names if name), default=-1)
 
     def look_up(folders: pa.Array) -> pa.Array:
@@ -164,18 +181,20 @@ def _highest_number(tree: FileTree, folder: str) -> Column:
     return F.arrow_udf(look_up, "bigint").asNondeterministic()(folder)
 
 
-def _pieces(payloads: Iterator[tuple]) -> Iterator[tuple]:
-    """Render payloads some at a time, and join those of one file with a line for each."""
-    while some := list(islice(payloads, _EVENTS_PER_PIECE)):
-        lines = defaultdict(list)
-        for file, payload in some:
-            lines[file].append(canonical_json.render(json.loads(payload)))
-        for file, texts in lines.items():
-            yield file, True, ",\n".join(texts)
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, bytes]]:
+    """(file, is_events, text) for a file's name, and for its lines, joined some at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _EVENTS_PER_PIECE):
+            some = pa.table(batch.slice(start, _EVENTS_PER_PIECE))
+            numbered = some.append_column("row", pa.array(range(len(some))))
+            runs = numbered.group_by(["file", "is_event"], use_threads=False)
+            runs = runs.aggregate([("row", "min"), ("text", "list")]).sort_by("row_min")
+            texts = pc.binary_join(runs["text_list"].cast(pa.list_(pa.binary())), b",\n")
+            yield from zip(*(c.to_pylist() for c in (runs["file"], runs["is_event"], texts)))
 
 
 def _json_array(first: bytes, others: Iterator[bytes]) -> Iterator[bytes]:
     yield b"[\n" + first
     for piece in others:
-        yield b",\n" + piece
+        yield archive_paths.PIECE_SEPARATOR.encode() + piece
     yield b"\n]\n"

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
-from hailgrid.operators.skew import thinned_to
 from hailgrid.session import cut_lineage
-from hailgrid.sinks.table import Table
+from hailgrid.sinks.table import BatchTable
 
 
 def dates_of(rows: DataFrame, column: str) -> list[datetime.date]:
@@ -22,7 +21,7 @@ def dates_of(rows: DataFrame, column: str) -> list[datetime.date]:
     return sorted(date for (date,) in rows.select(column).distinct().collect())
 
 
-class KeyedTable(Table):
+class KeyedTable(BatchTable):
     """A table whose rows are known by `key` and, if `date` names a column, split by it."""
 
     def __init__(
@@ -38,8 +37,9 @@ class KeyedTable(Table):
         self.date = date
 
     def read_matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """At least the earlier rows that share their date and the columns `on` with `rows`."""
-        return thinned_to(self.read(before, dates_of(rows, self.date)), rows, on)
+        """The earlier rows that share their date and the columns `on` with `rows`."""
+        earlier = self.read(before, dates_of(rows, self.date))
+        return earlier.join(rows.select(*on), list(on), "left_semi")
 
 
 class FirstSeenTable(KeyedTable):
@@ -47,17 +47,17 @@ class FirstSeenTable(KeyedTable):
 
     def add_new(self, rows: DataFrame, number: int) -> DataFrame:
         """Store and return those of `rows`, one per key, that no earlier batch has brought."""
-        if self.writes(before=number) and not self.has(number):
+        if self.numbers(before=number) and not self.has(number):
             rows = cut_lineage(rows)
-            rows = rows.join(self.read_matching(rows, self.key, number), self.key, "left_anti")
+            rows = rows.join(self.read(number, dates_of(rows, self.date)), self.key, "left_anti")
         self.append(rows, number)
-        return self.read_write(number)
+        return self.read_batches(number)
 
 
 class UpsertTable(KeyedTable):
     """Has one current row per key. A batch appends the rows that it changed, and the newest counts.
 
-    So `read_write` gives consumers the changes of one batch, and `current` the whole picture.
+    So `read_batches` gives consumers the changes of one batch, and `current` the whole picture.
     """
 
     def __init__(
@@ -76,13 +76,13 @@ class UpsertTable(KeyedTable):
 
     def current(self) -> DataFrame:
         """The newest row of every key."""
-        if self.last_number() <= 0:
-            return self.read(before=1).drop("batch")
+        if len(numbers := self.numbers()) <= 1:
+            return self.read_batches(*numbers).drop("batch")
         return self._newest(self.read())
 
     def running_sums(self, increments: DataFrame, summed: Sequence[str], number: int) -> DataFrame:
         """`increments`, one row per key, plus the `summed` columns stored before this batch."""
-        if not self.writes(before=number):
+        if not self.numbers(before=number):
             return increments
         increments = cut_lineage(increments)
         stored = self._newest(self.read_matching(increments, self.key, number))

@@ -1,18 +1,14 @@
-"""Parquet tables whose writes can fail or be repeated without harm.
+"""Output tables: folders of plain Parquet, written by Spark, that any Parquet reader can read.
 
-Spark's own save modes are unsafe for a job that may be restarted: `append` doubles a repeated
-batch, and `overwrite` deletes the old rows before the new ones exist. Here every write goes to a
-new folder, `write=<order>.<mode>.<number>.<label>.<random>`, and counts once Spark has put its
-`_SUCCESS` marker there. Nothing stored is renamed or deleted, so this also holds on object stores.
+Spark's `overwrite` would delete whatever a mistyped path holds, and before the new rows exist. Here
+nothing is deleted. Files that are replaced, or left by a failed write, move to `_replaced`, which
+readers skip like every name with a leading underscore.
 """
 
 import datetime
-import logging
 import re
 import uuid
-from collections.abc import Collection, Sequence
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,174 +17,166 @@ from hailgrid.operators.skew import gathered_by
 from hailgrid.schemas import empty
 from hailgrid.sources import hadoop
 
-log = logging.getLogger(__name__)
+_CHANGE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_BATCH = "batch_id="
 
-# A partition that more batches than this have added to is rewritten as one folder.
-MOST_FOLDERS = 64
 
-_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
-_LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_WRITE_FOLDER = re.compile(rf"write=(\d+)\.([a-z]+)\.(\d+)\.({_LABEL.pattern})\.[0-9a-f]+")
+def data_names(names: Iterable[str]) -> list[str]:
+    """Those of a folder's names that Spark gives to files and partitions."""
+    return [name for name in names if re.match(r"part-|[A-Za-z]\w*=", name)]
 
 
-class Write(NamedTuple):
-    """One finished write. `partitions` are its top folders, or "" for files that are in none."""
-
-    order: int
-    number: int
-    label: str
-    path: str
-    mode: str
-    partitions: frozenset[str]
-
-
-class Table:
-    """A table at `path` that takes one writer at a time and any number of readers.
-
-    A streaming job numbers its writes by batch. A write whose number and label are already there
-    is skipped, which makes a replayed batch harmless. Without a number, a write takes the next.
-    Rows are shuffled into their partitions, unless the caller has done so and turns `gather` off.
-    """
+class _ParquetFolder:
+    """Rows are shuffled into their partitions, unless the caller has and turns `gather` off."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str | None = None,
+        schema: str,
         partition_by: Sequence[str] = (),
         gather: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames() if schema else ["*"]
+        self.columns = StructType.fromDDL(schema).fieldNames()
         self.partition_by = tuple(partition_by)
         self.gather = gather
-        self._finished: dict[str, Write] = {}
-
-    def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
-        """Add `rows` to the table, and keep its partitions quick to read."""
-        self._write(rows, _APPEND, number, label)
-        folders = self._live_folders() if self.partition_by else {}
-        crowded = [paths for paths in folders.values() if len(paths) > MOST_FOLDERS]
-        if crowded:
-            merged = self._load([path for paths in crowded for path in paths])
-            self.replace_partitions(merged, self.last_number(), label="merged")
-
-    def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
-        """Make `rows` the whole table. Readers see the old rows until all new ones are there."""
-        self._write(rows, _REPLACE, number, label)
-
-    def replace_partitions(
-        self, rows: DataFrame, number: int | None = None, label: str = ""
-    ) -> None:
+
+    def _names(self, folder: str = "") -> list[str]:
+        return hadoop.child_names(self.spark, f"{self.path}/{folder}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by and self.gather:
+            rows = gathered_by(rows, self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).mode("append").parquet(f"{self.path}/{folder}")
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty(self.spark, self.schema)
+        reader = self.spark.read.option("basePath", self.path).schema(self.schema)
+        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).selectExpr(*self.columns)
+
+    def _move(self, source: str, target: str) -> None:
+        hadoop.move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
+
+    def _set_aside(self, names: Iterable[str]) -> None:
+        folder = f"_replaced/{uuid.uuid4().hex}"
+        for name in names:
+            self._move(name, f"{folder}/{name}")
+
+
+class Table(_ParquetFolder):
+    """A table that batch jobs replace, in whole or by partition. It takes one writer at a time.
+
+    New rows are staged in full before any stored file moves, and the next write completes a swap
+    that was interrupted. A change with an id is remembered, so that it can be made only once.
+    """
+
+    def read(self) -> DataFrame:
+        return self._load([""] if data_names(self._names()) else [])
+
+    def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Make `rows`, which may be derived from the table, its whole content."""
+        if change_id is None and not self._names():
+            self._write(rows, "")
+        else:
+            self._change(rows, "all", change_id or uuid.uuid4().hex)
+
+    def replace_partitions(self, rows: DataFrame, change_id: str) -> None:
         """Like `replace`, but only for the values of the first partition column in `rows`."""
-        self._write(rows, _REPLACE_PARTITIONS, number, label)
+        self._change(rows, "partitions", change_id)
+
+    def has_applied(self, change_id: str) -> bool:
+        if not _CHANGE_ID.fullmatch(change_id):
+            raise ValueError(f"an id takes letters, digits, _ and - only, not {change_id!r}")
+        self._swap_in_staged()
+        return change_id in self._names("_applied")
+
+    def _change(self, rows: DataFrame, scope: str, change_id: str) -> None:
+        if not self.has_applied(change_id):
+            self._write(rows, f"_staged/{scope}.{change_id}")
+            self._swap_in_staged()
+
+    def _swap_in_staged(self) -> None:
+        for name in self._names("_staged"):
+            staged, (scope, change_id) = f"_staged/{name}", name.split(".")
+            content = self._names(staged)
+            if "_SUCCESS" not in content:
+                self._set_aside([staged])
+                continue
+            if "_room_made" not in content:
+                stored = data_names(self._names())
+                self._set_aside(old for old in stored if scope == "all" or old in content)
+                hadoop.make_folder(self.spark, f"{self.path}/{staged}/_room_made")
+            for new in data_names(content):
+                self._move(f"{staged}/{new}", new)
+            self._move(staged, f"_applied/{change_id}")
+
+
+class BatchTable(_ParquetFolder):
+    """A table that a streaming job adds to: one folder `batch_id=N` per batch.
+
+    A batch that is already there is skipped, which makes a replay harmless.
+    """
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._finished: dict[int, list[str]] = {}
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        if not self.has(number):
+            folder = f"{_BATCH}{number}"
+            self._set_aside([folder] if self._names(folder) else [])
+            self._write(rows, folder)
+
+    def numbers(self, before: int | None = None) -> list[int]:
+        """The finished batches in order, or those `before` that one."""
+        for name in self._names():
+            number = int(name.removeprefix(_BATCH)) if name.startswith(_BATCH) else None
+            if number is not None and number not in self._finished:
+                if "_SUCCESS" in (content := self._names(name)):
+                    self._finished[number] = data_names(content)
+        return sorted(number for number in self._finished if before is None or number < before)
+
+    def has(self, number: int) -> bool:
+        return number in self._finished or number in self.numbers()
 
     def read(
         self, before: int | None = None, dates: Collection[datetime.date] | None = None
     ) -> DataFrame:
-        """The table as it is now, or as it was `before` the write of that number.
+        """The rows of all batches, or of those `before` that one.
 
         For a table that is split by date, `dates` limits which folders are even listed.
         """
-        folders = self._live_folders(before)
-        wanted = folders if dates is None else [f"{self.partition_by[0]}={date}" for date in dates]
-        return self._load([path for name in wanted for path in folders.get(name, ())])
-
-    def read_write(self, number: int) -> DataFrame:
-        """The rows of the unlabelled write with this number."""
-        return self._load([w.path for w in self.writes() if (w.number, w.label) == (number, "")])
-
-    def writes(self, before: int | None = None) -> list[Write]:
-        """The finished writes in order. Should two attempts at one have finished, one counts."""
-        self._finished = {
-            name: write
-            for name in hadoop.child_names(self.spark, self.path)
-            if (write := self._finished.get(name) or self._inspect(name))
-        }
-        distinct = {(write.number, write.label): write for write in sorted(self._finished.values())}
-        return [write for write in distinct.values() if before is None or write.number < before]
-
-    def has(self, number: int, label: str = "") -> bool:
-        return any((write.number, write.label) == (number, label) for write in self.writes())
-
-    def has_files(self) -> bool:
-        """False for a new table, and for a partitioned one without rows."""
-        return bool(self._live_folders())
-
-    def last_number(self) -> int:
-        """The number of the last write, or -1."""
-        return max((write.number for write in self.writes()), default=-1)
-
-    def number_of(self, label: str) -> int | None:
-        """The number of the last write under `label`, if there is one."""
-        return max((write.number for write in self.writes() if write.label == label), default=None)
-
-    def superseded(self) -> list[str]:
-        """The paths that neither a reader nor a repeat of the last write needs, oldest first.
-
-        They are for an operator to expire, in that order. Of a labelled write only the rows are
-        listed, because its marker is the record that it has been applied.
-        """
-        last = self.last_number()
-        needed = {*chain(*self._live_folders().values(), *self._live_folders(last).values())}
-        found = []
-        for write in self.writes(before=last):
-            spent = sorted(n for n in write.partitions if f"{write.path}/{n}" not in needed)
-            if len(spent) == len(write.partitions) and not write.label:
-                found.append(write.path)
-            else:
-                found.extend(f"{write.path}/{name or 'part-*'}" for name in spent)
-        return found
-
-    def _write(self, rows: DataFrame, mode: str, number: int | None, label: str) -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label takes letters, digits, _ and - only, not {label!r}")
-        done = {(write.number, write.label): write.order for write in self.writes()}
-        if number is None:
-            number = max(done)[0] + 1 if done else 0
-        elif (number, label) in done:
-            log.info("%s already holds write %d, which is skipped", self.path, number)
-            return
-        rows = rows.selectExpr(*self.columns)
-        if self.partition_by and self.gather:
-            rows = gathered_by(rows, self.partition_by)
-        order = max(done.values(), default=-1) + 1
-        folder = f"{self.path}/write={order}.{mode}.{number}.{label}.{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
-        log.info("wrote %s", folder)
-
-    def _inspect(self, name: str) -> Write | None:
-        match = _WRITE_FOLDER.fullmatch(name)
-        children = hadoop.child_names(self.spark, f"{self.path}/{name}") if match else []
-        if "_SUCCESS" not in children:
-            return None
-        order, mode, number, label = match.groups()
-        content = (child for child in children if "=" in child or child.startswith("part-"))
-        partitions = frozenset(child if "=" in child else "" for child in content)
-        return Write(int(order), int(number), label, f"{self.path}/{name}", mode, partitions)
-
-    def _live_folders(self, before: int | None = None) -> dict[str, list[str]]:
-        """For each partition, the folders that hold its rows."""
-        folders = {}
-        for write in self.writes(before):
-            if write.mode == _REPLACE:
-                folders.clear()
-            for name in write.partitions:
-                if write.mode == _REPLACE_PARTITIONS:
-                    folders.pop(name, None)
-                folders.setdefault(name, []).append(f"{write.path}/{name}")
-        return folders
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            return reader.parquet(*paths).drop("write")
-        if not paths:
-            return empty(self.spark, self.schema)
-        return reader.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
+        if dates is None:
+            return self.read_batches(*self.numbers(before))
+        return self._load(self._folders_of(dates, self.numbers(before)))
+
+    def read_batches(self, *numbers: int) -> DataFrame:
+        filled = (number for number in numbers if self.has(number) and self._finished[number])
+        return self._load([f"{_BATCH}{number}" for number in filled])
+
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """For a table in which each batch holds a whole state: the last one."""
+        return self.read_batches(*self.numbers(before)[-1:])
+
+    def dates(self, numbers: Iterable[int]) -> list[datetime.date]:
+        """For a table that is split by date: the dates of these finished batches, in order."""
+        names = {name for number in numbers for name in self._finished[number]}
+        return sorted(datetime.date.fromisoformat(name.partition("=")[2]) for name in names)
+
+    def set_aside(self, dates: Collection[datetime.date], numbers: Sequence[int]) -> None:
+        """Take the rows of these dates out of these finished batches."""
+        self._set_aside(self._folders_of(dates, numbers))
+        self._finished.clear()
+
+    def _folders_of(self, dates: Collection[datetime.date], numbers: Sequence[int]) -> list[str]:
+        wanted = {f"{self.partition_by[0]}={date}" for date in dates}
+        return [f"{_BATCH}{n}/{name}" for n in numbers for name in wanted & {*self._finished[n]}]
 
 
 def publish(

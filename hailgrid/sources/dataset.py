@@ -11,7 +11,10 @@ from hailgrid.sources import feeds, stores
 
 
 class Dataset:
-    """The Parquet tables `<stream>_messages`, `cell_ratios`, `count_versions`, `archive_files`."""
+    """The Parquet tables `<stream>_messages`, `trip_updates` and those of the three stores.
+
+    The stores are `cell_ratios`, `count_versions` and `archive_files`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
@@ -37,6 +40,9 @@ class Dataset:
     def versions(self) -> DataFrame:
         return stores.read_versions(self.spark, self.path("count_versions"))
 
+    def trip_updates(self) -> DataFrame:
+        return stores.read_trip_updates(self.spark, self.path("trip_updates"))
+
     def usable_totals(self) -> DataFrame:
         return versions.usable_rows(self.versions())
 

@@ -15,19 +15,24 @@ from hailgrid.sources import hadoop
 
 def read_messages(spark: SparkSession, feeds: Iterable[Feed]) -> DataFrame:
     """Everything that the feeds hold now."""
-    return spread(reduce(DataFrame.union, (_load(spark.read, feed, feed.source) for feed in feeds)))
+    return spread(reduce(DataFrame.union, (read_feed(spark, feed).drop("file") for feed in feeds)))
+
+
+def read_feed(spark: SparkSession, feed: Feed, files: list[str] | None = None) -> DataFrame:
+    """What one feed, or some `files` of it, hold now. Each message has its `file`, if any."""
+    return _load(spark.read, feed, files or feed.source)
 
 
 def stream_messages(
     spark: SparkSession, feeds: Iterable[Feed], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The feeds as an unbounded stream."""
+    """The feeds as an unbounded stream. Each message has its `file`, if any."""
 
     def load(feed: Feed) -> DataFrame:
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if feed.format not in ("kafka", "table") and hadoop.is_file(spark, feed.source):
+        if feed.has_files and hadoop.is_file(spark, feed.source):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = feed.source.rpartition("/")
             return _load(reader, feed, f"{folder}{slash}{{{name}}}")
@@ -56,10 +61,13 @@ def from_text_lines(lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("publish_time"),
         F.lit(None).cast("bigint").alias("sender_id"),
         F.make_valid_utf8("value").alias("payload"),
+        "_metadata",
     )
 
 
-def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, source: str) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, feed: Feed, source: str | list[str]
+) -> DataFrame:
     reader = reader.options(**feed.reader_options)
     if feed.format == "kafka":
         messages = from_kafka_records(reader.load(format="kafka", subscribe=source))
@@ -69,4 +77,5 @@ def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, source: str) -
         messages = checked(reader.table(source), MESSAGE_SCHEMA)
     else:
         messages = reader.load(source, feed.format, MESSAGE_SCHEMA)
-    return messages.selectExpr(f"'{feed.stream}' AS stream", *MESSAGE_COLUMNS)
+    file = "_metadata.file_path" if feed.has_files else "string(NULL)"
+    return messages.selectExpr(f"'{feed.stream}' AS stream", *MESSAGE_COLUMNS, f"{file} AS file")

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from hailgrid.sources import hadoop
 
 ESCAPE = "%~"
-LONGEST_NAME = 255
+_LONGEST_NAME = 255
 _BLOCK_BYTES = 1 << 16
 
 # File systems that rename a file in one step. On the others a rename is a second upload.
@@ -55,13 +55,18 @@ class FileTree:
         self._connected = self._connected or self._connect()
         return self._connected
 
-    def entries(self, folder: str | None, recursive: bool = False) -> Iterator[tuple[str, bool]]:
-        """Each path below `folder`, or for None below the root, and whether it is a file."""
-        location = self._base if folder is None else self._location(folder)
-        selector = fs.FileSelector(location, allow_not_found=True, recursive=recursive)
-        for entry in self._files.get_file_info(selector):
-            levels = entry.path[len(self._base) + 1 :].split("/")
-            yield "/".join(map(_unescaped, levels)), entry.is_file
+    def children(self, folder: str) -> list[str]:
+        """The paths directly below `folder`."""
+        return [path for path, _ in self._entries(folder)]
+
+    def folders(self, folder: str | None) -> list[str]:
+        """The folders directly below `folder`, or for None below the root."""
+        return [path for path, entry in self._entries(folder) if not entry.is_file]
+
+    def files(self, folder: str | None) -> list[tuple[str, int]]:
+        """The files at any depth below `folder`, or for None below the root, with their sizes."""
+        entries = self._entries(folder, recursive=True)
+        return [(path, entry.size) for path, entry in entries if entry.is_file]
 
     def exists(self, path: str) -> bool:
         return self._files.get_file_info(self._location(path)).type != fs.FileType.NotFound
@@ -101,6 +106,13 @@ class FileTree:
             self._upload(location, pieces)
         return True
 
+    def _entries(self, folder: str | None, recursive: bool = False) -> Iterator[tuple]:
+        location = self._base if folder is None else self._location(folder)
+        selector = fs.FileSelector(location, allow_not_found=True, recursive=recursive)
+        for entry in self._files.get_file_info(selector):
+            levels = entry.path[len(self._base) + 1 :].split("/")
+            yield "/".join(map(_unescaped, levels)), entry
+
     def _upload(self, location: str, pieces: Iterable[bytes]) -> None:
         stream = self._files.open_output_stream(location, None, _BLOCK_BYTES)
         try:
@@ -131,11 +143,6 @@ def connection(spark: SparkSession, root: str) -> tuple[Callable[[], fs.FileSyst
     return lambda: file_system, base
 
 
-def listed_path(path: str) -> str:
-    """The path under which a `FileTree` lists the file that was created as `path`."""
-    return "/".join(_unescaped(_escaped(level)) for level in path.split("/"))
-
-
 def _s3_options(spark: SparkSession, bucket: str) -> dict:
     """The session's credentials and endpoint. Those for the bucket come before the general ones."""
 
@@ -148,7 +155,7 @@ def _s3_options(spark: SparkSession, bucket: str) -> dict:
 
 
 def _digest_of_lines(pieces: Iterable[bytes]) -> int:
-    """A digest that neither the order of the lines nor the commas at their ends can change."""
+    """A digest that neither the order of the lines nor the separators at their ends can change."""
     total, rest = 0, b""
     for piece in pieces:
         *lines, rest = (rest + piece).split(b"\n")
@@ -157,13 +164,13 @@ def _digest_of_lines(pieces: Iterable[bytes]) -> int:
 
 
 def _digest_of_line(line: bytes) -> int:
-    return int.from_bytes(hashlib.sha256(line.removesuffix(b",")).digest())
+    return int.from_bytes(hashlib.sha256(line.rstrip(b", \t")).digest())
 
 
 def _escaped(level: str) -> str:
     if level in ("", ".", "..") or "\0" in level or level.startswith(ESCAPE):
         level = ESCAPE + quote(level, safe="")
-    if len(level.encode()) > LONGEST_NAME:
+    if len(level.encode()) > _LONGEST_NAME:
         level = f"sha256-{hashlib.sha256(level.encode()).hexdigest()}"
     return level
 

@@ -1,5 +1,6 @@
 """Looking at paths through the file systems and settings that the Spark session itself uses."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,36 @@ def content_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    path, file_system = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    path, file_system = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    origin = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if file_system.exists(path) or not file_system.rename(origin, path):
+        raise OSError(f"{source} cannot be moved to {target}")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` with the scheme of the session's default file system, unless it has one."""
+    path, file_system = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def mounted(spark: SparkSession, folder: str) -> str:
+    """Give `folder` an address in a file system of its own, known by this session's settings."""
+    name = f"store-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    path, file_system = _resolve(spark, folder)
+    target = file_system.makeQualified(path).toUri().toString()
+    spark.conf.set(f"fs.viewfs.mounttable.{name}.link./bucket", target)
+    return f"viewfs://{name}/bucket"
+
+
 def address(spark: SparkSession, location: str) -> str:
     """Where Spark would write `location`: with the default file system, and mounts followed."""
     path, file_system = _resolve(spark, location)
@@ -36,7 +67,10 @@ def address(spark: SparkSession, location: str) -> str:
     while not file_system.exists(path):
         missing_levels.insert(0, path.getName())
         path = path.getParent()
-    return "/".join([file_system.resolvePath(path).toString(), *missing_levels])
+    target = file_system.resolvePath(path).toString()
+    if target.startswith("viewfs:"):
+        raise ValueError(f"{location} is below no mount")
+    return "/".join([target, *missing_levels])
 
 
 def setting(spark: SparkSession, names: Iterable[str]) -> str | None:

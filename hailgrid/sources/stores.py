@@ -1,7 +1,7 @@
 """The stored tables, read with a check of their schema.
 
-A table is given by the path of plain Parquet files or of a job's output, or as `table:<name>` for
-one in the session's catalog, which reaches any warehouse that Spark is connected to.
+A table is given by the path of its Parquet files, or as `table:<name>` for one in the session's
+catalog, which reaches any warehouse that Spark is connected to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid.operators.skew import spread
 from hailgrid.schemas import (
     ARCHIVE_SCHEMA,
+    CATALOG_PREFIX,
     LOAD_SCHEMA,
     MESSAGE_COLUMNS,
     RATIO_SCHEMA,
+    TRIP_UPDATE_SCHEMA,
     VERSION_SCHEMA,
     WAREHOUSE_NAMES,
     checked,
     empty,
 )
-from hailgrid.sinks.table import Table
-
-CATALOG_PREFIX = "table:"
+from hailgrid.sources import hadoop
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +32,11 @@ def read_ratios(spark: SparkSession, path: str | None) -> DataFrame:
     return read_table(spark, path, RATIO_SCHEMA) if path else empty(spark, RATIO_SCHEMA)
 
 
+def read_trip_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The trip feed's follow-up messages: what became of each request."""
+    return read_table(spark, path, TRIP_UPDATE_SCHEMA)
+
+
 def read_load(spark: SparkSession, path: str) -> DataFrame:
     """A table of messages that each name their `stream`, in the form that the feeds are read in."""
     return spread(read_table(spark, path, LOAD_SCHEMA).select("stream", *MESSAGE_COLUMNS))
@@ -46,10 +51,10 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Any stored table, which must have the columns of the DDL `schema`."""
     if path.startswith(CATALOG_PREFIX):
         return checked(_with_own_names(spark.table(path.removeprefix(CATALOG_PREFIX))), schema)
-    table = Table(spark, path)
-    if not table.writes():
-        return checked(_with_own_names(spark.read.parquet(path)), schema)
-    return checked(table.read(), schema) if table.has_files() else empty(spark, schema)
+    if (names := hadoop.child_names(spark, path)) and all(name[0] in "._" for name in names):
+        # A partitioned table without rows has no file that could tell its columns.
+        return empty(spark, schema)
+    return checked(_with_own_names(spark.read.parquet(path)), schema)
 
 
 def _with_own_names(table: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class ShortageAlertJob(TotalsJob):
         super().flush(decoded, number)
         moment = F.struct(F.col("publish_window").alias("alert_window"), "demand", "supply")
         first_shortages = (
-            self.totals.appended.read_write(number)
+            self.totals.appended.read_batches(number)
             .where(self._is_short())
             .groupBy(*STORED_KEY, "bucket_date")
             .agg(F.min(moment).alias("first"))

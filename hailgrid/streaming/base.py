@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailgrid.functions import clock
 from hailgrid.operators import decode
 from hailgrid.operators.skew import spread
 from hailgrid.options import JobOptions, Stores
 from hailgrid.schemas import LOAD_SCHEMA, STREAMS, empty
 from hailgrid.session import configure
-from hailgrid.sinks.table import Table
-from hailgrid.sinks.window_buffer import EVERYTHING, WindowBuffer
+from hailgrid.sinks.incremental import UpsertTable
+from hailgrid.sinks.table import BatchTable
 from hailgrid.sources import hadoop
 from hailgrid.sources.feeds import stream_messages
 from hailgrid.sources.stores import read_ratios
+from hailgrid.streaming.progress import FeedProgress
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ class FeedJob(ABC):
     def __post_init__(self):
         configure(self.spark)
         self.options = self.options.reading(*self.streams)
+        self.input_ends = False
 
     def start(self) -> StreamingQuery:
         """Start the job from its recorded progress, and return without waiting."""
@@ -69,13 +70,26 @@ class FeedJob(ABC):
         return writer.trigger(availableNow=True).start()
 
     def run(self) -> Self:
-        """Start the job and wait for its end. A batch that fails raises here."""
+        """Start the job and wait until it stops. A batch that fails raises here.
+
+        More messages may come in a later run, so publish windows that can still grow stay open.
+        """
         query = self.start()
         query.awaitTermination()
         if query.lastProgress and not self.options.pacing.runs_forever:
             self.finish(query.lastProgress.batchId)
         return self
 
+    def run_to_end(self) -> Self:
+        """Like `run`, for feeds that hold all there is: every publish window is completed."""
+        if self.options.pacing.runs_forever:
+            raise ValueError("a job that keeps running has no end of its input")
+        self.input_ends = True
+        try:
+            return self.run()
+        finally:
+            self.input_ends = False
+
     def prepare(self) -> None:
         """Check and complete what is stored, before the first batch of a run."""
 
@@ -112,7 +126,7 @@ class FeedJob(ABC):
         settings = {
             "job": self.name,
             "sources": [(feed.format, feed.source) for feed in self.options.feeds],
-            "events_per_file": self.stores.events_per_file,
+            "totals_table": self.stores.totals_table,
             **asdict(self.options.rules),
             **{field.name: getattr(self, field.name) for field in own_fields},
         }
@@ -131,77 +145,91 @@ class FeedJob(ABC):
 
 
 class StatefulJob(FeedJob):
-    """A job whose `transform` aggregates in Spark's state store, and whose rows go to `table`."""
+    """A job whose `transform` aggregates in Spark's state store. Its changes go to `table`."""
 
     output_mode = "update"
 
     @property
     @abstractmethod
-    def table(self) -> Table:
+    def table(self) -> UpsertTable:
         """Where the job's rows are kept."""
 
-    @abstractmethod
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        """Store the rows that one batch emitted, reading them exactly once."""
-
-    def with_watermark(self, messages: DataFrame) -> DataFrame:
-        """`messages` with a watermark that trails their publish time by the allowed disorder."""
-        disorder = f"{self.options.pacing.disorder_seconds} seconds"
-        return messages.withWatermark("publish_time", disorder)
-
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # The state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write_changes(batch, number)
+            self.table.upsert(batch, number)
+
+    def result(self) -> DataFrame:
+        """The current row of every key."""
+        return self.table.current()
 
 
 class WindowedJob(FeedJob):
-    """A job that is handed whole publish windows, wherever Spark cuts its batches.
+    """A job that is handed whole publish windows in order, wherever batches and runs are cut.
 
-    Messages of windows that may still grow wait in a table. Unlike a watermark this never drops a
-    straggler, which simply makes a further flush of its window, and a job that stops at the end of
-    its backlog flushes the last windows too. Batch n is flush 2n, which leaves the odd numbers for
-    those final flushes.
+    Messages of windows that may still grow wait in a table until `progress` finds them complete.
+    A *straggler*, which comes later although the feeds had promised otherwise, is never dropped as
+    by a watermark: it makes a further flush of its window, and is also listed in `stragglers`.
     """
 
+    progress: FeedProgress
+
+    @cached_property
+    def stragglers(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("stragglers"), LOAD_SCHEMA)
+
     @cached_property
-    def waiting(self) -> WindowBuffer:
-        return WindowBuffer(self.spark, self.path("waiting"))
+    def _waiting(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("waiting"), f"{LOAD_SCHEMA}, second bigint")
+
+    @staticmethod
+    def flush_number(batch_number: int) -> int:
+        """The odd numbers are left for flushes at an end of the input, which follow no batch."""
+        return 2 * batch_number
 
     @abstractmethod
     def flush(self, decoded: DataFrame, number: int) -> None:
         """Store the decoded messages of some windows. It may be called again with the same."""
 
+    def check_stores(self) -> None:
+        """Refuse to start on stores that do not fit."""
+
     def prepare(self) -> None:
-        self._finish_final_flush()
+        path = self.path("cutoffs")
+        self.progress = FeedProgress(self.spark, path, self.options, self.input_ends)
+        self.check_stores()
+        self._finish_last_flush()
 
     def finish(self, reached_batch: int) -> None:
-        last_flush = self.waiting.cutoffs.last_number()
-        was_interrupted = last_flush > 2 * reached_batch
-        if not was_interrupted and self.waiting.cutoff() != EVERYTHING:
-            self.waiting.set_cutoff(EVERYTHING, last_flush + 1)
-            self._finish_final_flush()
+        last = max(self.progress.flushes(), default=-1)
+        was_interrupted = last > self.flush_number(reached_batch)
+        if self.input_ends and not was_interrupted and last % 2 == 0:
+            self.progress.advance_to_end(last + 1)
+            self._finish_last_flush()
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        number *= 2
-        self.waiting.set_cutoff(self._first_open_window(batch), number)
-        self.flush(self.decode(self.waiting.release(batch, number)), number)
-
-    def _first_open_window(self, batch: DataFrame) -> int:
-        """The slowest feed that delivered sets the pace, so a silent one holds nothing up."""
-        if self.options.is_single_batch:
-            return EVERYTHING
-        reached = batch.groupBy("stream").agg(F.max("publish_time").alias("time"))
-        complete = clock.plus_seconds(F.min("time"), -self.options.pacing.disorder_seconds)
-        window = clock.publish_window(complete, self.options.rules.window_seconds)
-        (second,) = reached.agg(F.unix_seconds(window)).first()
-        return self.waiting.cutoff() if second is None else second
-
-    def _finish_final_flush(self) -> None:
-        """Its cutoff is all that records a final flush, so this also completes a broken one."""
-        number = self.waiting.cutoffs.last_number()
-        if number > 0 and number % 2:
-            due = self.waiting.release(empty(self.spark, LOAD_SCHEMA), number)
-            self.flush(self.decode(due), number)
+        number = self.flush_number(number)
+        self.progress.advance(batch, number)
+        self.flush(self.decode(self._due(batch.drop("file"), number)), number)
+
+    def _due(self, batch: DataFrame, number: int) -> DataFrame:
+        """The new and the waiting messages that this flush takes. The others are stored, once."""
+        start, end = self.progress.cutoff(before=number), self.progress.cutoff(before=number + 1)
+        batch, second = batch.withColumn("second", F.unix_seconds("publish_time")), F.col("second")
+        if self.progress.has_brought(number, end=start):
+            log.warning("%s: messages have come after their window was complete", self.folder)
+            self.stragglers.append(batch.where(second < start), number)
+        if self.progress.has_brought(number, start=end):
+            self._waiting.append(batch.where(second >= end), number)
+        earlier = (n for n in self.progress.flushes() if n < number)
+        holding = [n for n in earlier if self.progress.has_brought(n, start, end)]
+        messages = batch.union(self._waiting.read_batches(*holding).where(second >= start))
+        return messages.where((second < end) | second.isNull()).drop("second")
+
+    def _finish_last_flush(self) -> None:
+        """Only its cutoff records a flush at the end of the input, so it may have to be redone."""
+        number = max(self.progress.flushes(), default=0)
+        if number % 2:
+            self.flush(self.decode(self._due(empty(self.spark, LOAD_SCHEMA), number)), number)

@@ -1,4 +1,4 @@
-"""Jobs that emit each row once and never revise it, at the price of leaving out stragglers."""
+"""Jobs that emit each row once and never revise it."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions import s2
 from hailgrid.functions.columns import or_zero, sum_if, sums
 from hailgrid.operators import counts, decode
 from hailgrid.schemas import (
@@ -15,20 +14,21 @@ from hailgrid.schemas import (
     KEY,
     KEY_SCHEMA,
     MEASURES_SCHEMA,
+    REPORT_KEY,
     REPORT_KEY_SCHEMA,
 )
 from hailgrid.session import cached
-from hailgrid.sinks.table import Table
-from hailgrid.streaming.base import StatefulJob, WindowedJob
+from hailgrid.sinks.table import BatchTable
+from hailgrid.streaming.base import WindowedJob
 
 
 @dataclass
 class ClosedBucketJob(WindowedJob):
     """Emits each key's demand and supply once, `close_after` seconds after its bucket starts.
 
-    The clock is the latest publish time of any message. A watermark on event time would not do,
-    since one device with a future clock would close every bucket. Events that were published after
-    their bucket closed, or that reach the job after it was emitted, are only counted as too late.
+    An event is on time if it was published before then, and a bucket is emitted once all feeds are
+    complete up to then. A watermark on event time would not do, since one device with a future
+    clock would close every bucket. A straggler can miss its bucket, but is kept in `stragglers`.
     """
 
     close_after: int = 900
@@ -36,79 +36,57 @@ class ClosedBucketJob(WindowedJob):
     name = "closed-buckets"
 
     @cached_property
-    def closed(self) -> Table:
-        return Table(self.spark, self.path("closed"), f"{REPORT_KEY_SCHEMA}, {MEASURES_SCHEMA}")
+    def closed(self) -> BatchTable:
+        schema = f"{REPORT_KEY_SCHEMA}, {MEASURES_SCHEMA}"
+        return BatchTable(self.spark, self.path("closed"), schema)
 
     @cached_property
-    def _open(self) -> Table:
-        return Table(self.spark, self.path("open"), f"{KEY_SCHEMA}, {COUNTS_SCHEMA}")
+    def _open(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("open"), f"{KEY_SCHEMA}, {COUNTS_SCHEMA}")
 
     @cached_property
-    def _clock(self) -> Table:
-        return Table(self.spark, self.path("clock"), "second bigint, too_late bigint")
+    def _too_late(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("too-late"), "events bigint")
 
     def flush(self, decoded: DataFrame, number: int) -> None:
-        second_before, too_late_before = self._clock_reading(before=number)
         closes_at = F.unix_seconds("bucket_start") + self.close_after
-        second = F.greatest(F.unix_seconds("publish_time"), F.lit(second_before))
-        # Messages that add to no open key are tallied together, under a null key.
-        open_key = F.when(decode.is_counted() & (second < closes_at), F.struct(*KEY))
-        tally = (
-            s2.with_cell(decoded)
-            .withColumn("kind", F.when(decode.is_counted(), F.col("kind")))
-            .groupBy(open_key.alias("key"))
-            .agg(F.max(second).alias("second"), *counts.kind_counts())
-        )
-        with cached(tally):
-            too_late = too_late_before + or_zero(sum_if(F.isnull("key"), counts.all_counts()))
-            reading = tally.agg(F.greatest(F.max("second"), F.lit(second_before)), too_late)
-            self._clock.replace(reading.toDF(*self._clock.columns), number)
-            is_closed = closes_at <= self._clock_reading(before=number + 1)[0]
-
-            added = tally.where("key IS NOT NULL").select("key.*", *COUNTS)
-            keys = added.union(self._open.read(before=number)).groupBy(*KEY).agg(*sums(*COUNTS))
+        was_closed = closes_at <= self.progress.clock(before=number)
+        is_closed = closes_at <= self.progress.clock(before=number + 1)
+        is_late = (F.unix_seconds("publish_time") >= closes_at).alias("is_late")
+        with cached(counts.count_events(decode.counted(decoded), is_late)) as tally:
+            late_events = sum_if(F.col("is_late"), counts.all_counts()).alias("events")
+            self._too_late.append(tally.agg(late_events), number)
+            added = tally.where(~F.col("is_late") & ~was_closed).select(*KEY, *COUNTS)
+            keys = added.union(self._open.read_last(number)).groupBy(*KEY).agg(*sums(*COUNTS))
             final = counts.demand_supply(keys.where(is_closed), self.ratio_store())
             self.closed.append(final, number)
-            self._open.replace(keys.where(~is_closed), number)
+            self._open.append(keys.where(~is_closed), number)
 
     def result(self) -> DataFrame:
         """The keys that have closed."""
         return self.closed.read()
 
     def too_late(self) -> int:
-        """The number of counted events that have come too late so far."""
-        return self._clock_reading()[1]
+        """The number of counted events so far that were published after their bucket closed."""
+        return self._too_late.read().agg(or_zero(F.sum("events"))).first()[0]
 
-    def _clock_reading(self, before: int | None = None) -> tuple[int, int]:
-        """The latest publish second and the events that were too late until then."""
-        return tuple(self._clock.read(before).first() or (0, 0))
 
-
-class WindowIncrementJob(StatefulJob):
+class WindowIncrementJob(WindowedJob):
     """Emits what each publish window adds to each key, for consumers that keep their own totals.
 
-    A window is emitted when the watermark on publish time passes its end, and its state is then
-    dropped. Messages that are more out of order than the pacing allows are left out.
+    A straggler is emitted as a further increment of its window, so increments sum to the totals.
     """
 
     name = "window-increments"
-    output_mode = "append"
 
     @cached_property
-    def table(self) -> Table:
+    def increments(self) -> BatchTable:
         schema = f"publish_window timestamp, {REPORT_KEY_SCHEMA}, {COUNTS_SCHEMA}"
-        return Table(self.spark, self.path("increments"), schema)
-
-    def transform(self, messages: DataFrame) -> DataFrame:
-        counted = decode.counted(self.decode(self.with_watermark(messages)))
-        window = F.window("publish_time", f"{self.options.rules.window_seconds} seconds")
-        return counts.count_events(counted, window).withColumns(
-            {"publish_window": F.col("window.start"), "cell_id": s2.cell_id("cell")}
-        )
+        return BatchTable(self.spark, self.path("increments"), schema)
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        self.table.append(changed, number)
+    def flush(self, decoded: DataFrame, number: int) -> None:
+        self.increments.append(counts.count_windows(decoded), number)
 
     def result(self) -> DataFrame:
-        """The four counts per key in each publish window that has ended."""
-        return self.table.read()
+        """The four counts per key in each publish window that is complete."""
+        return self.increments.read().groupBy("publish_window", *REPORT_KEY).agg(*sums(*COUNTS))

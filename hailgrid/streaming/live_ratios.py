@@ -1,5 +1,6 @@
 """The totals job with the nightly ratio update switched on."""
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,8 @@ from hailgrid.functions import clock
 from hailgrid.functions.columns import sums
 from hailgrid.operators import counts, ratios
 from hailgrid.schemas import COUNTS, NONZERO, RATIO_SCHEMA, REPORT_KEY, STORED_KEY, TRIPS
-from hailgrid.session import cut_lineage, side_by_side
-from hailgrid.sinks.incremental import dates_of
-from hailgrid.sinks.table import Table
+from hailgrid.session import cached
+from hailgrid.sinks.table import BatchTable, Table
 from hailgrid.streaming.ride_events import TotalsJob
 
 _DAY = ["cell_id", "publish_date"]
@@ -20,8 +20,9 @@ _DAY = ["cell_id", "publish_date"]
 class LiveRatioJob(TotalsJob):
     """Keeps the totals, and updates each cell's ratio at midnight from the publish day just ended.
 
-    Ratios are always derived from the given store and the daily counts, and never from their own
-    last value, so no restart can apply a day twice.
+    The ratios are stored once a day, as they stand at its start. A batch builds on these and reads
+    only the counts since, so it costs no more on the hundredth day than on the second, and no
+    restart can apply a day twice.
     """
 
     name = "live-ratios"
@@ -32,25 +33,32 @@ class LiveRatioJob(TotalsJob):
         return Table(self.spark, self.path("ratios"), RATIO_SCHEMA)
 
     @cached_property
-    def _conversions(self) -> Table:
+    def _mornings(self) -> BatchTable:
+        schema = f"{RATIO_SCHEMA}, publish_date date"
+        return BatchTable(self.spark, self.path("mornings"), schema, ["publish_date"])
+
+    @cached_property
+    def _conversions(self) -> BatchTable:
         schema = "cell_id string, publish_date date, trips bigint, nonzero_opens bigint"
-        return Table(self.spark, self.path("conversions"), schema, partition_by=["publish_date"])
+        return BatchTable(self.spark, self.path("conversions"), schema, ["publish_date"])
 
     def flush(self, decoded: DataFrame, number: int) -> None:
-        windows = counts.count_windows(decoded)
-        increments = cut_lineage(windows.withColumn("publish_date", F.to_date("publish_window")))
-        self._add_conversions(increments, number)
-        days = cut_lineage(self.daily_ratios())
-        rated = increments.join(days.selectExpr(*_DAY, "ratio_before AS ratio"), _DAY)
-        side_by_side(
-            self.spark,
-            lambda: self.totals.append(rated, number),
-            lambda: self.updated_ratios.replace(self._store_after(days), number),
-        )
+        windows = counts.count_windows(decoded.where("publish_time IS NOT NULL"))
+        with cached(windows.withColumn("publish_date", F.to_date("publish_window"))) as increments:
+            added = increments.selectExpr(*_DAY, f"{TRIPS} AS trips", f"{NONZERO} AS nonzero_opens")
+            self._conversions.append(_per_day(added), number)
+            since, store = self._last_morning(number)
+            dates = [d for d in self._conversions.dates(self._conversions.numbers()) if d >= since]
+            days = _ratio_path(self._conversions.read(dates=dates), store)
+            rated = increments.join(days.selectExpr(*_DAY, "ratio_before AS ratio"), _DAY)
+            self.totals.append(rated, number)
+        if dates and dates[-1] > since:
+            self._mornings.append(_store_on(dates[-1], days, store), number)
+            self.updated_ratios.replace(self._mornings.read_batches(number), f"flush-{number}")
 
     def daily_ratios(self) -> DataFrame:
         """Each cell's ratio during and after every publish date on which it had events."""
-        return ratios.with_ratio_path(self._conversions.read(), self.ratio_store(), "publish_date")
+        return _ratio_path(self._conversions.read(), self.ratio_store())
 
     def result(self) -> DataFrame:
         """Each key's totals, with the ratio of the last publish date that touched it."""
@@ -73,23 +81,32 @@ class LiveRatioJob(TotalsJob):
             "supply",
         )
 
-    def _add_conversions(self, increments: DataFrame, number: int) -> None:
-        added = increments.selectExpr(*_DAY, f"{TRIPS} AS trips", f"{NONZERO} AS nonzero_opens")
-        stored = self._conversions.read(number, dates_of(added, "publish_date"))
-        merged = added.union(stored).groupBy(*_DAY).agg(*sums("trips", "nonzero_opens"))
-        self._conversions.replace_partitions(merged, number)
-
-    def _store_after(self, days: DataFrame) -> DataFrame:
-        """The ratio store with the factors of all days but the one that is still running."""
-        is_over = F.col("publish_date") < days.agg(F.max("publish_date")).scalar()
-        ratio = F.when(is_over, F.col("ratio_after")).otherwise(F.col("ratio_before"))
-        changed = (
-            days.withColumn("ratio", ratio)
-            .groupBy("cell_id")
-            .agg(
-                F.max_by("ratio", "publish_date").alias("ratio"),
-                F.min_by("ratio_before", "publish_date").alias("first_ratio"),
-            )
-            .where("ratio != first_ratio")
+    def _last_morning(self, number: int) -> tuple[datetime.date, DataFrame]:
+        """The date and the ratios that this flush builds on. A straggler may force a new start."""
+        mornings = self._mornings.dates(self._mornings.numbers(before=number)[-1:])
+        touched = self._conversions.dates(self._conversions.numbers(before=number + 1)[-1:])
+        if mornings and all(date >= mornings[0] for date in touched):
+            return mornings[0], self._mornings.read_last(number).drop("publish_date")
+        return datetime.date.min, self.ratio_store()
+
+
+def _per_day(conversions: DataFrame) -> DataFrame:
+    return conversions.groupBy(*_DAY).agg(*sums("trips", "nonzero_opens"))
+
+
+def _ratio_path(conversions: DataFrame, store: DataFrame) -> DataFrame:
+    return ratios.with_ratio_path(_per_day(conversions), store, "publish_date")
+
+
+def _store_on(date: datetime.date, days: DataFrame, store: DataFrame) -> DataFrame:
+    """The ratio store at the start of `date`, after the factors of the `days` before it."""
+    changed = (
+        days.where(F.col("publish_date") < date)
+        .groupBy("cell_id")
+        .agg(
+            F.max_by("ratio_after", "publish_date").alias("ratio"),
+            F.min_by("ratio_before", "publish_date").alias("first_ratio"),
         )
-        return ratios.upserted(self.ratio_store(), changed)
+        .where("ratio != first_ratio")
+    )
+    return ratios.upserted(store, changed).withColumn("publish_date", F.lit(date))

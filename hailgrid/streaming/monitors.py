@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hailgrid.operators import decode, quality, silences, sketches
-from hailgrid.sinks.incremental import UpsertTable
-from hailgrid.sinks.table import Table
+from hailgrid.session import cached, stored
+from hailgrid.sinks.incremental import UpsertTable, dates_of
+from hailgrid.sinks.table import BatchTable, Table
 from hailgrid.streaming.base import FeedJob, StatefulJob
 
 
@@ -27,13 +28,6 @@ class OutcomeJob(StatefulJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return quality.outcome_counts(self.decode(messages))
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        self.table.upsert(changed, number)
-
-    def result(self) -> DataFrame:
-        """The number of messages per stream, publish window and outcome."""
-        return self.table.current()
-
 
 @dataclass
 class SilenceJob(FeedJob):
@@ -44,22 +38,30 @@ class SilenceJob(FeedJob):
     name = "silences"
 
     @cached_property
-    def _arrivals(self) -> Table:
-        return Table(self.spark, self.path("arrivals"), silences.ARRIVAL_SCHEMA)
+    def _arrivals(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("arrivals"), silences.ARRIVAL_SCHEMA, ["slot_date"])
+
+    @cached_property
+    def _slots(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("slots"), silences.SLOT_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.select("stream", "publish_time")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._arrivals.append(silences.arrivals(batch), number)
+        with cached(silences.arrivals(batch, self.longer_than)) as arrived:
+            self._arrivals.append(arrived, number)
+            self._slots.append(silences.slots(arrived), number)
 
     def result(self) -> DataFrame:
         """The silences as they stand; a message that comes out of order splits or ends one."""
-        return silences.silences(self._arrivals.read(), self.longer_than)
+        ends = stored(silences.silence_ends(self._slots.read(), self.longer_than))
+        dates = dates_of(silences.with_slot_date(ends, self.longer_than), "slot_date")
+        return silences.silences(ends, self._arrivals.read(dates=dates))
 
 
 @dataclass
-class BusiestCellJob(StatefulJob):
+class BusiestCellJob(FeedJob):
     """Tracks the cells that carry a large `share` of each feed, in a fixed amount of state."""
 
     share: float = 0.005
@@ -74,8 +76,8 @@ class BusiestCellJob(StatefulJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return sketches.busiest_cells(decode.located(self.decode(messages)), self.share)
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        self.table.replace(changed, number)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        self.table.replace(batch)
 
     def result(self) -> DataFrame:
         """The busiest cells of each stream, with estimated event counts."""

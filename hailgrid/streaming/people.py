@@ -9,64 +9,67 @@ from hailgrid.functions import clock
 from hailgrid.operators import decode, drivers, passengers
 from hailgrid.operators.skew import join_skewed
 from hailgrid.schemas import DRIVER, PASSENGER, TRIP
-from hailgrid.sinks.incremental import FirstSeenTable
-from hailgrid.sinks.table import Table
-from hailgrid.streaming.base import FeedJob, StatefulJob
+from hailgrid.session import cached
+from hailgrid.sinks.incremental import FirstSeenTable, UpsertTable
+from hailgrid.sinks.table import BatchTable, Table
+from hailgrid.streaming.base import FeedJob, StatefulJob, WindowedJob
 
 _EVENT = ("message_id", "sender_id", "event_time", "kind")
 _EVENT_SCHEMA = "message_id bigint, sender_id bigint, event_time timestamp, kind string"
 
 
 class DriverStateJob(StatefulJob):
-    """Keeps a table with one row per driver: the latest status and the last known cell."""
+    """Keeps each driver's latest status and last known cell.
+
+    A batch writes only the drivers that it changed. When a run ends, `fleet` gets one row each.
+    """
 
     name = "driver-state"
     streams = (DRIVER,)
 
     @cached_property
-    def table(self) -> Table:
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.path("changes"), drivers.STATE_SCHEMA, ["sender_id"])
+
+    @cached_property
+    def fleet(self) -> Table:
         return Table(self.spark, self.path("fleet"), drivers.STATE_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return drivers.latest_state(decode.events(self.decode(messages)))
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        row = F.struct(*self.table.columns)
-        stored = self.table.read(before=number).select("sender_id", row.alias("stored"))
-        both = changed.select("sender_id", row.alias("changed")).join(stored, "sender_id", "full")
-        fleet = both.select(F.coalesce("changed", "stored").alias("row")).select("row.*")
-        self.table.replace(fleet, number)
-
-    def result(self) -> DataFrame:
-        """One row per driver."""
-        return self.table.read()
+    def finish(self, reached_batch: int) -> None:
+        self.fleet.replace(self.result(), f"batches-{len(self.table.numbers())}")
 
 
-class DriverDropoutJob(StatefulJob):
+class DriverDropoutJob(WindowedJob):
     """Reports each driver who falls silent while on shift, so that dispatch stops offering them.
 
-    State is kept only for drivers in contact. Messages that are more out of order than the pacing
-    allows may come too late to prevent a report.
+    Any message counts as contact, while only events tell the driver's state. Nothing is remembered
+    of drivers who are not in contact.
     """
 
     name = "driver-dropouts"
     streams = (DRIVER,)
-    output_mode = "append"
 
     @cached_property
-    def table(self) -> Table:
-        return Table(self.spark, self.path("dropouts"), drivers.DROPOUT_SCHEMA)
+    def dropouts(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("dropouts"), drivers.DROPOUT_SCHEMA)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        with_sender = self.with_watermark(messages.where("sender_id IS NOT NULL"))
-        return drivers.dropouts(decode.events(self.decode(with_sender)))
+    @cached_property
+    def _in_contact(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("contacts"), drivers.CONTACT_SCHEMA)
 
-    def write_changes(self, changed: DataFrame, number: int) -> None:
-        self.table.append(changed, number)
+    def flush(self, decoded: DataFrame, number: int) -> None:
+        silent_since = self.progress.clock(before=number + 1) - drivers.SILENCE_SECONDS
+        is_over = F.col("has_returned") | (F.unix_seconds("last_heard") < silent_since)
+        with cached(drivers.contacts(decoded, self._in_contact.read_last(number))) as contacts:
+            self.dropouts.append(drivers.dropouts(contacts.where(is_over)), number)
+            self._in_contact.append(contacts.where(~is_over), number)
 
     def result(self) -> DataFrame:
         """One row per driver and silence."""
-        return self.table.read()
+        return self.dropouts.read()
 
 
 class DriverSessionJob(FeedJob):
@@ -85,8 +88,8 @@ class DriverSessionJob(FeedJob):
         return FirstSeenTable(self.spark, path, schema, ["message_id"], "event_date")
 
     @cached_property
-    def _slots(self) -> Table:
-        return Table(self.spark, self.path("slots"), drivers.SLOT_SCHEMA)
+    def _slots(self) -> BatchTable:
+        return BatchTable(self.spark, self.path("slots"), drivers.SLOT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         reports = drivers.shift_reports(decode.events(self.decode(batch)))
@@ -114,15 +117,15 @@ class OpenToTripJob(FeedJob):
         return FirstSeenTable(self.spark, path, schema, ["stream", "message_id"], "event_date")
 
     @cached_property
-    def _matches(self) -> Table:
+    def _matches(self) -> BatchTable:
         schema = f"{_EVENT_SCHEMA}, trip_message_id bigint, wait_seconds bigint"
-        return Table(self.spark, self.path("matches"), schema)
+        return BatchTable(self.spark, self.path("matches"), schema)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         known = decode.events(self.decode(batch)).where("sender_id IS NOT NULL")
         distinct = known.select("stream", *_EVENT).distinct()
         events = self._events.add_new(_with_event_date(distinct), number)
-        if self._events.writes(before=number):
+        if self._events.numbers(before=number):
             events = events.union(self._stored_near(events, before=number))
         opens, trips = (events.where(F.col("stream") == stream) for stream in self.streams)
         self._matches.append(passengers.with_next_trip(opens, trips), number)

@@ -1,43 +1,43 @@
 """A drill that shows on real feeds that the main job survives a stop in the middle of a write."""
 
-import pyarrow as pa
+from dataclasses import fields, replace
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
 from hailgrid.operators.counts import all_counts
 from hailgrid.operators.versions import increments_of
-from hailgrid.options import JobOptions, Stores
 from hailgrid.schemas import TRIP
-from hailgrid.sources.file_tree import listed_path
 from hailgrid.streaming.ride_events import RideEventsJob
 
 
 class _StoppingJob(RideEventsJob):
-    """Stops in its first flush, with the versions and one stream's files written."""
+    """Stops in one batch, with its versions and only one stream's files written."""
 
+    stop_batch = 0
     has_stopped = False
 
     def flush_archive(self, events: DataFrame, number: int) -> None:
-        sharded = self.archive.with_shard(events)
-        self.archive.reserve_names(sharded, number)
-        self.archive.write_files(sharded.where(F.col("stream") == TRIP), number)
+        if number != self.flush_number(self.stop_batch):
+            return super().flush_archive(events, number)
+        self.archive.reserve_names(events, number)
+        self.archive.write_files(events.where(F.col("stream") == TRIP), number)
         self.has_stopped = True
         raise InterruptedError("planned stop of the restart drill")
 
 
-def run_with_restart(
-    spark: SparkSession, options: JobOptions, folder: str, stores: Stores = Stores()
-) -> RideEventsJob:
-    """Run the main job, stop it before its first batch is recorded as done, and run it again."""
-    first_run = _StoppingJob(spark, options, folder, stores)
+def run_with_restart(job: RideEventsJob, stop_batch: int = 0) -> RideEventsJob:
+    """Run a job to its end, with a stop before the batch of this number is recorded as done."""
+    first_run = _StoppingJob(*(getattr(job, field.name) for field in fields(job)))
+    first_run.stop_batch = stop_batch
     try:
-        first_run.run()
+        first_run.run_to_end()
     except StreamingQueryException:
         if not first_run.has_stopped:
             raise
-    return RideEventsJob(spark, options, folder, stores).run()
+    return replace(job).run_to_end()
 
 
 def ledger(job: RideEventsJob) -> DataFrame:
@@ -48,9 +48,7 @@ def ledger(job: RideEventsJob) -> DataFrame:
     """
     added = increments_of(job.totals.appended.read())
     versions = added.select("publish_window", all_counts().alias("counted"))
-    as_listed = F.arrow_udf(_listed_paths, "string")
-    reserved = job.archive.files().withColumn("file_path", as_listed("file_path"))
-    files = job.archive.recount().join(reserved, "file_path", "left")
+    files = job.archive.recount().join(job.archive.files(), "file_path", "left")
     return (
         versions.unionByName(files, allowMissingColumns=True)
         .groupBy("publish_window")
@@ -61,7 +59,3 @@ def ledger(job: RideEventsJob) -> DataFrame:
             or_zero(F.sum("stored_events")).alias("archived_events"),
         )
     )
-
-
-def _listed_paths(paths: pa.Array) -> pa.Array:
-    return pa.array(map(listed_path, paths.to_pylist()), pa.string())

@@ -36,7 +36,7 @@ _EVENT_BUILDERS = {
 
 
 def tables(seed=7):
-    """The rows of all six tables."""
+    """The rows of all tables."""
     chance = random.Random(seed)
     sizes = {"driver": 900, "passenger": 500, "trip": 250}
     feeds = {f"{stream}_messages": _messages(chance, stream, sizes[stream]) for stream in STREAMS}
@@ -45,6 +45,7 @@ def tables(seed=7):
         "cell_ratios": _ratios(chance, cells),
         "count_versions": _versions(chance, cells),
         "archive_files": _archive(chance),
+        "trip_updates": _updates(chance),
     }
 
 
@@ -128,6 +129,18 @@ def _messages(chance, stream, count):
     return messages
 
 
+def _updates(chance):
+    statuses = ("assigned", "picked_up", "picked_up", "completed", "cancelled", "expired")
+    updates = []
+    for message_id in range(5000):
+        request = chance.choice([f"event-{chance.randrange(3000)}"] * 9 + [None, "", "0" * 8])
+        status = chance.choice([*statuses, None, "Cancelled", "picked_up "])
+        time = chance.choice([None, 0, *[START + chance.randrange(3 * 86_400) + 0.75] * 8])
+        row = message_id, START, request, chance.choice([None, *range(-1, 20)]), status, time
+        updates += [row] * chance.choice([1] * 15 + [2])
+    return updates
+
+
 def _other_forms(cell):
     token = f"{int(cell):016x}".rstrip("0")
     return [token, token.upper(), f" {cell}", f"0{cell}", str(int(cell) + 1), "", "9" * 20]

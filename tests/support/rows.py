@@ -15,6 +15,7 @@ from hailgrid.schemas import (
     MESSAGE_SCHEMA,
     RATIO_SCHEMA,
     STREAMS,
+    TRIP_UPDATE_SCHEMA,
     VERSION_SCHEMA,
 )
 from tests.support import plain
@@ -26,6 +27,7 @@ CELL = plain.cell_id(*HERE)
 
 TABLE_SCHEMAS = {
     **{f"{stream}_messages": MESSAGE_SCHEMA for stream in STREAMS},
+    "trip_updates": TRIP_UPDATE_SCHEMA,
     "cell_ratios": RATIO_SCHEMA,
     "count_versions": VERSION_SCHEMA,
     "archive_files": ARCHIVE_SCHEMA,
@@ -84,6 +86,11 @@ def message(message_id, event, published=T0 + 10, sender=1):
     return message_id, published, sender, payload
 
 
+def update(request_id, status, second=T0 + 60, trip_id=None):
+    """A follow-up message of the trip feed."""
+    return 1, T0 + 70, request_id, trip_id, status, second
+
+
 def version(inserted, counts, bucket=T0, cell=CELL, model="1"):
     """A row of the totals table from (free, zero, nonzero, trip), at a ratio of 1."""
     free, zero, _, trips = (count or 0 for count in counts)
@@ -91,11 +98,12 @@ def version(inserted, counts, bucket=T0, cell=CELL, model="1"):
 
 
 def one_of_each():
-    """All six tables, with a single sound row in each."""
+    """All tables, with a single sound row in each."""
     return {
         "driver_messages": [message(1, driver_event())],
         "passenger_messages": [message(1, passenger_event())],
         "trip_messages": [message(1, trip_event())],
+        "trip_updates": [update("a", "completed")],
         "cell_ratios": [(1, CELL, 0.5)],
         "count_versions": [version(1, (1, 20, 3, 4))],
         "archive_files": [
@@ -110,7 +118,7 @@ def arrow_table(rows, schema):
     for index, (name, kind) in enumerate(field.split() for field in schema.split(", ")):
         values = [row[index] for row in rows]
         if kind == "timestamp":
-            values = [round(second * 10**6) for second in values]
+            values = [second and round(second * 10**6) for second in values]
         columns[name] = pa.array(values, _ARROW_TYPES[kind])
     return pa.table(columns)
 
@@ -120,19 +128,23 @@ def frame(spark, rows, schema):
 
 
 def write_tables(folder, **tables):
-    """A folder with all six tables; those that are not given are empty."""
+    """A folder with all tables; those that are not given are empty."""
     for name in TABLE_SCHEMAS:
         add_file(folder, name, tables.get(name, []))
     return str(folder)
 
 
 def add_file(folder, name, rows):
+    add_table(folder, name, arrow_table(rows, TABLE_SCHEMAS[name]))
+
+
+def add_table(folder, name, content):
     """Add a file to a table. A stream takes a table's files in the order of their adding."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
     hidden = table / f".{number}.parquet"
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), hidden)
+    pq.write_table(content, hidden)
     os.utime(hidden, (T0 + number, T0 + number))
     hidden.rename(table / f"{number}.parquet")
 

@@ -1,3 +1,4 @@
+import datetime
 import json
 
 import pytest
@@ -5,11 +6,10 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from hailgrid.jobs import archive as archive_jobs
-from hailgrid.operators import decode
+from hailgrid.operators import archive, decode
 from hailgrid.schemas import ARCHIVE_SCHEMA, MESSAGE_SCHEMA
 from hailgrid.sinks.archive import ArchiveWriter, write_tree
-from hailgrid.sinks.table import Table
-from hailgrid.sources.archive_tree import read_archive_tree
+from hailgrid.sources.archive_tree import read_archive_pieces, read_archive_tree
 from hailgrid.sources.dataset import Dataset
 from hailgrid.sources.file_tree import FileTree
 from tests.support import rows
@@ -40,7 +40,7 @@ def test_replaying_what_was_archived_gives_the_totals_of_the_feeds(spark, tmp_pa
         for name, build in builders.items()
     }
     data = Dataset(spark, rows.write_tables(tmp_path, **feeds))
-    writer = ArchiveWriter(spark, f"file://{tmp_path}/archive", f"{tmp_path}/manifest")
+    writer = ArchiveWriter(spark, f"file://{tmp_path}/archive", f"{tmp_path}/manifest", None)
     writer.flush(decode.archivable(data.decoded()), 0)
     files = read_archive_tree(spark, writer.root)
     totals = archive_jobs.replay(files, data.ratios(), f"{tmp_path}/replay").drop("insertion_time")
@@ -52,7 +52,7 @@ def test_numbers_go_on_after_the_highest_and_a_repeated_flush_adds_nothing(spark
     stored = {f"{folder}/{name}": "kept" for name in ("07.json", "99.json", "500.json.tmp")}
     write_tree(files_frame(spark, stored), f"{tmp_path}/archive")
     events = trip_frame(spark, [message(1, trip_event(id="b"), T0 + 300), message(2, trip_event())])
-    writer = ArchiveWriter(spark, f"{tmp_path}/archive", f"{tmp_path}/manifest")
+    writer = ArchiveWriter(spark, f"{tmp_path}/archive", f"{tmp_path}/manifest", None)
     writer.flush(events, 0)
     writer.flush(events, 0)
     texts = rows.tree_texts(writer.root)
@@ -61,16 +61,15 @@ def test_numbers_go_on_after_the_highest_and_a_repeated_flush_adds_nothing(spark
     assert texts == stored
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_a_large_group_is_split_into_several_files(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("hailgrid.operators.skew.BROADCAST_ROWS", broadcast_rows)
-    messages = [message(n, trip_event(id=n, model=1 if n else 2)) for n in range(301)]
+def test_a_large_group_is_split_into_full_files_even_if_it_is_mostly_copies(spark, tmp_path):
+    ids = [*range(201), *[200] * 150]
+    messages = [message(n, trip_event(id=n, model=1 if n else 2)) for n in ids]
     writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", events_per_file=100)
     writer.flush(trip_frame(spark, messages), 0)
     files = {path: json.loads(text) for path, text in rows.tree_texts(writer.root).items()}
-    assert sorted(event["id"] for events in files.values() for event in events) == list(range(301))
+    assert sorted(event["id"] for events in files.values() for event in events) == ids
     sizes = sorted((path, len(events)) for path, events in files.items())
-    assert len(sizes) == 4
+    assert [size for _, size in sizes] == [100, 100, 100, 50, 1]
     assert tuples(writer.files().select("file_path", "event_count")) == sizes
     assert tuples(writer.recount()) == sizes
 
@@ -86,6 +85,7 @@ def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(
         def create(self, path, pieces):
             def cut_off():
                 yield b"["
+                (tmp_path / "died").touch()
                 raise ConnectionError("executor lost")
 
             self.files_begun += 1
@@ -93,30 +93,72 @@ def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(
             return super().create(path, cut_off() if dies else pieces)
 
     monkeypatch.setattr("hailgrid.sinks.archive.FileTree", DyingTree)
-    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest")
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", None)
     writer.flush(trip_frame(spark, [message(n, trip_event(model=n)) for n in range(20)]), 0)
-    texts = rows.tree_texts(writer.root)
-    files = {path: json.loads(text) for path, text in texts.items() if not path.endswith(".tmp")}
-    assert len(files) < len(texts)
+    files = {path: json.loads(text) for path, text in rows.tree_texts(writer.root).items()}
+    assert (tmp_path / "died").exists()
     assert files == {f"trip-events/{n}/{TIME}/00.json": [trip_event(model=n)] for n in range(20)}
 
 
 def test_events_without_a_reserved_name_fail_the_write(spark, tmp_path):
-    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest")
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", None)
     with pytest.raises(PythonException, match="no name is reserved"):
-        writer.write_files(writer.with_shard(trip_frame(spark, [message(1, trip_event())])), 0)
+        writer.write_files(trip_frame(spark, [message(1, trip_event())]), 0)
+
+
+def test_no_model_fails_the_archive_and_each_file_is_where_the_manifest_says(spark, tmp_path):
+    models = ["1", f"1/{TIME}/00.json", "ab/" * 1700, "x" * 256, "..", "a//b", "%~", "nul\0", "a/b"]
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", None)
+    writer.flush(trip_frame(spark, [message(1, trip_event(model=model)) for model in models]), 0)
+    files = {path: json.loads(text) for path, text in rows.tree_texts(writer.root).items()}
+    listed = tuples(writer.files().select("vehicle_model", "file_path"))
+    assert [model for model, _ in listed] == sorted(models)
+    assert files == {path: [trip_event(model=model)] for model, path in listed}
+
+
+def test_a_large_file_is_read_back_in_pieces_and_another_writers_whole(spark, tmp_path):
+    messages = [message(n, rows.driver_event(id=str(n), model="_hidden")) for n in range(3000)]
+    frame = rows.frame(spark, messages, MESSAGE_SCHEMA).selectExpr("'driver' AS stream", "*")
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", None)
+    writer.flush(decode.decode(frame), 0)
+    indented = json.dumps([rows.driver_event(id=str(n)) for n in range(9)], indent=4)
+    write_tree(files_frame(spark, {f"driver-events/1/{TIME}/00.json": indented}), writer.root)
+
+    pieces = read_archive_pieces(spark, writer.root, whole_file_bytes=1000)
+    assert max(len(json.loads(text)) for (text,) in tuples(pieces.select("file_text"))) <= 1024
+    assert tuples(archive.driver_events(pieces)["file_path", "position", "event_id"]) == sorted(
+        (path, position, event["id"])
+        for path, text in rows.tree_texts(writer.root).items()
+        for position, event in enumerate(json.loads(text))
+    )
+
+
+def test_hidden_models_are_read_in_both_layouts_and_date_by_date(spark, tmp_path):
+    models = ["1", "_a", ".b", "_c=d", "e=f", "a+b %20#?", "x:y"]
+    folders = [f"{m}/{TIME}" for m in models] + [f"{TIME}/{m}" for m in models]
+    today = {f"trip-events/{folder}/00.json": folder for folder in folders}
+    today[f"trip-events/1/{TIME}/01.json"] = ""
+    texts = today | {f"trip-events/1/{rows.time_path(T0 + 86_400)}/00.json": "tomorrow"}
+    root = f"{tmp_path}/odd root"
+    write_tree(files_frame(spark, texts), root)
+    for dates, expected in [(None, texts), ([datetime.date(2025, 3, 4)], today)]:
+        files = read_archive_tree(spark, root, dates=dates).select("file_path", "file_text")
+        assert tuples(files) == sorted(expected.items())
 
 
-def test_a_file_is_never_overwritten_and_never_lands_outside_the_root(spark, tmp_path):
-    tree = FileTree(spark, str(tmp_path / "root"))
-    assert tree.create("a/../../00.json", [b"[", b"]"])
-    assert not tree.create("a/../../00.json", [b"[]"])
-    for other_content in (b"[1]", b"{}", b""):
-        with pytest.raises(FileExistsError):
-            tree.create("a/../../00.json", [other_content])
-    assert tree.create(f"{'long' * 100}/00.json", [b"[]"])
-    assert [path.name for path in tmp_path.iterdir()] == ["root"]
-    assert ("a/../../00.json", True) in tree.entries("a", recursive=True)
+def test_refiling_takes_a_retried_flush_once_and_lists_what_it_leaves_out(spark, tmp_path):
+    folder = f"trip-events/1/{TIME}"
+    flush = json.dumps([trip_event(model=2), trip_event(model=None)])
+    texts = {f"{folder}/00.json": flush, f"{folder}/01.json": flush, f"{folder}/02.json": "[{"}
+    archive_jobs.refile(files_frame(spark, texts | {"notes.txt": flush}), str(tmp_path))
+    files = {path: json.loads(text) for path, text in rows.tree_texts(tmp_path / "tree").items()}
+    assert files == {f"trip-events/2/{TIME}/00.json": [trip_event(model=2)]}
+    assert tuples(spark.read.parquet(f"{tmp_path}/skipped")) == [
+        ("notes.txt", None, "stray"),
+        (f"{folder}/00.json", 1, "no_vehicle"),
+        (f"{folder}/01.json", None, "copy"),
+        (f"{folder}/02.json", None, "unreadable"),
+    ]
 
 
 def test_files_with_odd_paths_are_read_back_as_they_were_written(spark, tmp_path):
@@ -159,9 +201,9 @@ def test_packing_keeps_every_element_once_and_lists_what_it_skips(spark, tmp_pat
     }
     for _ in range(2):
         archive_jobs.compact(files_frame(spark, texts), str(tmp_path))
-    packed = Table(spark, f"{tmp_path}/elements").read().select("position", "element_json")
+    packed = spark.read.parquet(f"{tmp_path}/elements").select("position", "element_json")
     assert [json.loads(text) for _, text in tuples(packed)] == json.loads(flush)
-    assert tuples(Table(spark, f"{tmp_path}/skipped").read()) == [
+    assert tuples(spark.read.parquet(f"{tmp_path}/skipped")) == [
         ("notes.txt", "stray"),
         (f"trip-events/1/{TIME}/01.json", "unreadable"),
     ]

@@ -30,7 +30,15 @@ def test_loads_merge_in_pieces_and_only_once(spark, data, tmp_path):
     assert merged[0] == merged[2]
     columns = [*STORED_KEY, *COUNTS, "supply"]
     expected = run_sql(data.folder, statement("ride_events_job")).select(columns)
-    assert tuples(table.read().select(*columns)) == tuples(expected)
+    assert tuples(spark.read.parquet(str(tmp_path)).select(*columns)) == tuples(expected)
+
+
+def test_a_rerun_leaves_any_reader_the_same_ten_columns_and_rows(spark, data, tmp_path):
+    for _ in range(2):
+        written = totals.write_totals(data.decoded("trip"), data.ratios(), str(tmp_path))
+    seen = spark.read.parquet(str(tmp_path))
+    assert tuple(seen.columns) == VERSION_COLUMNS
+    assert seen.count() == written.select(*STORED_KEY).distinct().count()
 
 
 def test_compacting_keeps_every_current_row_and_then_removes_nothing(spark, data, tmp_path):

@@ -4,12 +4,13 @@ import pytest
 
 from hailgrid import cli
 from hailgrid.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, STREAMS
-from hailgrid.sinks.table import Table
 from hailgrid.sources.stores import read_ratios, read_versions
 from tests.support import rows
 from tests.support.compare import tuples
 from tests.support.rows import CELL, T0, message, passenger_event, trip_event
 
+COUNTING_COMMANDS = ["rebuild --output @/totals", "stream --job totals --end-of-input --folder @"]
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -37,7 +38,8 @@ def test_the_main_job_and_a_replay_take_the_same_rules(run, demand_in, tmp_path)
         "--ratios @/cell_ratios.parquet --archive-root @/raw --trip-folder bookings "
         "--trip-type booked --window-seconds 10 --epoch-zone +05:30"
     )
-    run(f"stream FEEDS --folder @/job --totals @/new --history @/count_versions.parquet {shared}")
+    tables = "--folder @/job --totals @/new --history @/count_versions.parquet"
+    run(f"stream FEEDS --end-of-input {tables} {shared}")
     run(f"replay-archive --output @/replay {shared}")
     assert demand_in("new") == [("04-03-2025 15:30:00", 1.0), ("04-03-2025 15:30:20", 0.5)]
     assert demand_in("replay/totals") == demand_in("new")
@@ -49,7 +51,7 @@ def test_the_main_job_and_a_replay_take_the_same_rules(run, demand_in, tmp_path)
 
 def test_the_upkeep_commands_work_on_what_the_main_job_wrote(spark, run, demand_in, tmp_path):
     label = rows.label(T0)
-    run("stream FEEDS --folder @/job --ratios @/cell_ratios.parquet")
+    run("stream FEEDS --end-of-input --folder @/job --ratios @/cell_ratios.parquet")
     run(
         "update-ratios --totals @/job/totals --ratios @/cell_ratios.parquet --output @/ratios "
         "--update-id first"
@@ -69,7 +71,7 @@ def test_mended_and_rerouted_messages_can_be_merged_as_loads(spark, run, demand_
     rows.add_file(tmp_path, "trip_messages", [message(3, json.dumps(json.dumps(trip_event())))])
     rows.add_file(tmp_path, "driver_messages", [message(1, trip_event())])
     run("quarantine-feeds FEEDS --output @/rejects")
-    assert Table(spark, f"{tmp_path}/rejects").read().count() == 3
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 3
     for command in ("mend-feeds", "reroute-feeds"):
         run(f"{command} FEEDS --output @/{command}")
         run(f"merge-load --load @/{command} --load-id {command} --output @/totals")
@@ -77,7 +79,7 @@ def test_mended_and_rerouted_messages_can_be_merged_as_loads(spark, run, demand_
 
 
 def test_lost_totals_are_recovered_from_the_archive_and_can_be_rewound(run, demand_in):
-    run("stream FEEDS --job archive --folder @/job")
+    run("stream FEEDS --end-of-input --job archive --folder @/job")
     run("recover-counts --archive-root @/job/archive --totals @/t --ratios @/cell_ratios.parquet")
     run("rewind-totals --totals @/t --moment 2025-03-04T15:30+05:30 --output @/before")
     run("rewind-totals --totals @/t --moment 2200-01-01 --output @/after")
@@ -89,11 +91,11 @@ def test_models_are_fitted_to_totals_with_any_bucket_length(spark, run, tmp_path
     run("fit-ratios --totals @/totals --window-seconds 10 --output @/fitted")
     assert tuples(read_ratios(spark, f"{tmp_path}/fitted").drop("entity_id")) == [(CELL, 0.5)]
     run("forecast --totals @/totals --window-seconds 10 --days 1 --output @/ahead")
-    busy_hours = Table(spark, f"{tmp_path}/ahead/forecast").read().where("forecast > 0")
+    busy_hours = spark.read.parquet(f"{tmp_path}/ahead/forecast").where("forecast > 0")
     assert tuples(busy_hours.drop("area_id")) == [(rows.at(T0 + 86_400), 2.0)]
 
 
-@pytest.mark.parametrize("command", ["rebuild --output @/totals", "stream --job totals --folder @"])
+@pytest.mark.parametrize("command", COUNTING_COMMANDS)
 @pytest.mark.parametrize("form", ["json", "text"])
 def test_feeds_may_be_json_messages_or_bare_payloads(run, demand_in, tmp_path, command, form):
     row = dict(zip(MESSAGE_COLUMNS, message(1, trip_event())))
@@ -102,7 +104,7 @@ def test_feeds_may_be_json_messages_or_bare_payloads(run, demand_in, tmp_path, c
     assert demand_in("totals") == [(rows.label(T0), 1.0)]
 
 
-@pytest.mark.parametrize("command", ["rebuild --output @/totals", "stream --job totals --folder @"])
+@pytest.mark.parametrize("command", COUNTING_COMMANDS)
 def test_a_feed_may_be_a_table_of_the_catalog(spark, run, demand_in, command):
     name = f"feed_to_{command.split()[0]}"
     rows.frame(spark, [message(1, trip_event())], MESSAGE_SCHEMA).write.saveAsTable(name)
@@ -142,6 +144,10 @@ def test_a_query_is_listed_and_can_be_stored(spark, run, tmp_path, capsys):
         ("FEEDS --window-seconds 2.5", "invalid int"),
         ("FEEDS --epoch-zone Atlantis", "epoch_zone"),
         ("FEEDS --trip-folder driver-events", "a different text"),
+        ("FEEDS", "say when windows are complete"),
+        ("FEEDS --end-of-input --trigger-seconds 5", "keeps running"),
+        ("FEEDS --job sliding --events-per-file 5", "writes no archive"),
+        ("FEEDS --totals table:t --history @/t", "their own history"),
         ("FEEDS --totals @/t --history @/t", "different tables"),
     ],
 )

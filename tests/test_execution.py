@@ -10,15 +10,17 @@ from hailgrid import session
 from hailgrid.operators import archive, counts, decode, versions
 from hailgrid.operators.ratios import with_ratio
 from hailgrid.plans import reports
-from hailgrid.schemas import MESSAGE_SCHEMA
-from hailgrid.sources.archive_tree import list_archive_tree
+from hailgrid.schemas import MESSAGE_SCHEMA, STORED_KEY_SCHEMA
+from hailgrid.sinks.version_table import VersionTable
+from hailgrid.sources.archive_tree import read_archive_tree
 from hailgrid.sources.dataset import Dataset
+from tests.support import rows
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(rows, mode="simple"):
-        rows.explain(mode)
+    def explained(frame, mode="simple"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -44,8 +46,8 @@ def test_the_generated_code_of_decoding_is_small_enough_for_the_jvm_to_compile(
 ):
     data = Dataset(spark.newSession(), sample_tables)
     data.spark.conf.set("spark.sql.adaptive.enabled", "false")
-    for rows in (decode.located(data.decoded()), archive.driver_events(data.archive_files())):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+    for frame in (decode.located(data.decoded()), archive.driver_events(data.archive_files())):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
         assert max(map(int, sizes)) < 8000
 
 
@@ -73,10 +75,19 @@ def test_a_hot_cell_is_split_when_the_ratio_store_is_too_large_to_broadcast(spar
     assert "skew=true" in plan_of(rated)
 
 
-def test_an_archive_is_not_broadcast_before_its_size_is_known(spark, tmp_path, plan_of):
-    files = list_archive_tree(spark, str(tmp_path))
-    stored_files = session.cut_lineage(files)
-    assert "Broadcast" not in plan_of(files.join(stored_files, "file_path", "left_anti"))
+@pytest.mark.parametrize("buckets, pushed", [(2, "In(bucket_label"), (200, "StringStartsWith(")])
+def test_a_batch_tells_the_scan_of_the_history_its_buckets(
+    spark, sample_tables, tmp_path, plan_of, buckets, pushed
+):
+    touched = [(rows.label(rows.T0 + 300 * n), rows.CELL, "1") for n in range(buckets)]
+    table = VersionTable(spark, str(tmp_path), Dataset(spark, sample_tables).versions())
+    plan = plan_of(table.stored_for(rows.frame(spark, touched, STORED_KEY_SCHEMA)), "formatted")
+    assert pushed in re.search("PushedFilters: .*", plan)[0]
+
+
+def test_archive_files_are_read_by_sparks_file_source(spark, one_row_tables, plan_of):
+    plan = plan_of(read_archive_tree(spark, Dataset(spark, one_row_tables).archive_tree()))
+    assert "FileScan binaryFile" in plan and "Arrow" not in plan
 
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from hailgrid import EventRules, Feed, JobOptions, Pacing, Stores
 from hailgrid.plans import live
-from hailgrid.schemas import MEASURES, STREAMS, SchemaMismatch
+from hailgrid.schemas import MEASURES, STREAMS, VERSION_COLUMNS, WAREHOUSE_NAMES, SchemaMismatch
+from hailgrid.sinks.version_table import VersionTable
 from hailgrid.streaming.closing import ClosedBucketJob, WindowIncrementJob
 from hailgrid.streaming.live_ratios import LiveRatioJob
 from hailgrid.streaming.ride_events import RideEventsJob, TotalsJob
@@ -34,9 +35,9 @@ def test_a_late_event_corrects_its_bucket_and_gets_the_next_file(spark, tmp_path
         count_versions=[rows.version(1, (9, 9, 9, 9)), rows.version(FAR_FUTURE, (1, 2, None, 0))],
     )
     stores = Stores(f"{tmp_path}/cell_ratios.parquet", f"{tmp_path}/count_versions.parquet")
-    RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run()
+    RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run_to_end()
     rows.add_file(tmp_path, "trip_messages", [message(2, trip_event(), published=T0 + 86_400)])
-    job = RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run()
+    job = RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run_to_end()
 
     assert tuples(job.totals.appended.read().select("insertion_time", *MEASURES)) == [
         (FAR_FUTURE + 1, 3, 3, 1, 1, 2.5, 3),
@@ -60,28 +61,32 @@ def test_a_late_event_corrects_its_bucket_and_gets_the_next_file(spark, tmp_path
     ]
 
 
-def test_a_running_job_writes_a_window_once_it_is_over(spark, tmp_path):
-    rows.write_tables(tmp_path)
-    options = rows.options(tmp_path, pacing=Pacing(trigger_seconds=1))
+def test_a_running_job_writes_a_window_once_the_slowest_feed_is_past_it(spark, tmp_path):
+    rows.write_tables(tmp_path, passenger_messages=[message(1, "", T0 + 9000)])
+    options = rows.options(tmp_path, pacing=Pacing(trigger_seconds=1, disorder_seconds=60))
     job = TotalsJob(spark, options, f"{tmp_path}/job")
     query, seen = job.start(), []
     try:
-        for published in (T0 + 10, T0 + 299, T0 + 360):
-            rows.add_file(tmp_path, "trip_messages", [message(published, trip_event(), published)])
+        for feed, published in [
+            ("trip_messages", T0 + 299),
+            ("trip_messages", T0 + 360),
+            ("driver_messages", T0 + 359),
+            ("driver_messages", T0 + 360),
+        ]:
+            rows.add_file(tmp_path, feed, [message(published, trip_event(), published)])
             query.processAllAvailable()
             seen.append(tuples(job.totals.appended.read().select("publish_window", "demand")))
     finally:
         query.stop()
-    assert seen == [[], [], [(at(T0), 2.0)]]
+    assert seen == [[], [], [], [(at(T0), 1.0)]]
 
 
-def test_a_run_without_new_messages_still_writes_the_windows_left_waiting(spark, tmp_path):
+def test_windows_stay_open_after_a_run_until_the_input_is_said_to_end(spark, tmp_path):
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
     job = TotalsJob(spark, options, f"{tmp_path}/job")
-    job.start().awaitTermination()
-    assert tuples(job.result()) == []
-    assert tuples(job.run().result().select("demand")) == [(1.0,)]
+    assert tuples(job.run().result()) == []
+    assert tuples(job.run_to_end().result().select("demand")) == [(1.0,)]
 
 
 def test_a_run_that_is_stopped_from_outside_writes_no_window_out_of_turn(spark, tmp_path):
@@ -97,8 +102,9 @@ def test_a_run_that_is_stopped_from_outside_writes_no_window_out_of_turn(spark,
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     rows.add_file(tmp_path, "trip_messages", [message(2, trip_event(), T0 + 400)])
     options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
-    assert tuples(StoppedJob(spark, options, f"{tmp_path}/job").run().result()) == []
-    versions = TotalsJob(spark, options, f"{tmp_path}/job").run().totals.appended.read()
+    stopped = StoppedJob(spark, options, f"{tmp_path}/job").run_to_end()
+    assert tuples(stopped.totals.appended.read()["publish_window", "demand"]) == [(at(T0), 1.0)]
+    versions = TotalsJob(spark, options, f"{tmp_path}/job").run_to_end().totals.appended.read()
     assert tuples(versions["publish_window", "demand"]) == [(at(T0), 1.0), (at(T0 + 300), 2.0)]
 
 
@@ -107,45 +113,45 @@ def test_a_history_with_another_schema_is_refused_before_any_write(spark, tmp_pa
     pq.write_table(pa.table({"insertion_time": ["yesterday"]}), tmp_path / "other.parquet")
     stores = Stores(history=f"{tmp_path}/other.parquet")
     with pytest.raises(SchemaMismatch):
-        RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run()
+        RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run_to_end()
     assert not (tmp_path / "job").exists()
 
 
 def test_totals_that_another_job_wrote_are_refused(spark, tmp_path):
     options = rows.options(rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())]))
     stores = Stores(totals=f"{tmp_path}/totals")
-    TotalsJob(spark, options, f"{tmp_path}/first", stores).run()
+    TotalsJob(spark, options, f"{tmp_path}/first", stores).run_to_end()
     with pytest.raises(ValueError, match="as history"):
-        TotalsJob(spark, options, f"{tmp_path}/second", stores).run()
-    second = TotalsJob(spark, options, f"{tmp_path}/second", Stores(history=stores.totals)).run()
-    assert tuples(second.result().select("demand")) == [(2.0,)]
+        TotalsJob(spark, options, f"{tmp_path}/second", stores).run_to_end()
+    second = TotalsJob(spark, options, f"{tmp_path}/second", Stores(history=stores.totals))
+    assert tuples(second.run_to_end().result().select("demand")) == [(2.0,)]
 
 
 def test_a_job_goes_on_after_its_totals_were_trimmed_but_not_with_other_totals(spark, tmp_path):
     trips = [message(n, trip_event(), T0 + 300 * n) for n in range(4)]
     rows.write_tables(tmp_path, trip_messages=trips[:3])
     options = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
-    job = TotalsJob(spark, options, f"{tmp_path}/job").run()
+    job = TotalsJob(spark, options, f"{tmp_path}/job").run_to_end()
     job.totals.trim(at(T0).date(), at(T0).date())
     rows.add_file(tmp_path, "trip_messages", trips[3:])
-    assert tuples(job.run().totals.read().select("demand")) == [(3.0,), (4.0,)]
+    assert tuples(job.run_to_end().totals.read().select("demand")) == [(3.0,), (4.0,)]
     with pytest.raises(ValueError, match="not the table"):
-        TotalsJob(spark, options, job.folder, Stores(totals=f"{tmp_path}/other")).run()
+        TotalsJob(spark, options, job.folder, Stores(totals=f"{tmp_path}/other")).run_to_end()
 
 
 def test_a_job_resumes_at_another_pace_but_not_with_other_settings(spark, tmp_path):
     rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())])
     options, folder = rows.options(tmp_path), f"{tmp_path}/job"
-    TotalsJob(spark, options, folder).run()
+    TotalsJob(spark, options, folder).run_to_end()
     for changed in (
         TotalsJob(spark, rows.options(tmp_path, rules=EventRules(window_seconds=10)), folder),
-        TotalsJob(spark, options, folder, Stores(events_per_file=5)),
+        TotalsJob(spark, options, folder, Stores(totals="table:another")),
         RideEventsJob(spark, options, folder),
     ):
         with pytest.raises(ValueError, match="other settings"):
-            changed.run()
-    slower = rows.options(tmp_path, pacing=Pacing(files_per_batch=1))
-    assert tuples(TotalsJob(spark, slower, folder).run().result().select("demand")) == [(1.0,)]
+            changed.run_to_end()
+    slower = TotalsJob(spark, rows.options(tmp_path, pacing=Pacing(files_per_batch=1)), folder)
+    assert tuples(slower.run_to_end().result().select("demand")) == [(1.0,)]
 
 
 def test_a_rate_limit_of_the_reader_does_not_split_a_window(spark, tmp_path):
@@ -153,7 +159,7 @@ def test_a_rate_limit_of_the_reader_does_not_split_a_window(spark, tmp_path):
     rows.add_file(tmp_path, "trip_messages", [message(2, trip_event())])
     limit = {"maxFilesPerTrigger": "1"}
     feeds = tuple(Feed(s, f"{tmp_path}/{s}_messages.parquet", "parquet", limit) for s in STREAMS)
-    job = TotalsJob(spark, JobOptions(feeds), f"{tmp_path}/job").run()
+    job = TotalsJob(spark, JobOptions(feeds), f"{tmp_path}/job").run_to_end()
     assert tuples(job.totals.read().select("demand")) == [(2.0,)]
 
 
@@ -163,9 +169,9 @@ def test_a_failed_write_stops_the_job_and_is_made_up_for(spark, tmp_path):
     stores = Stores(archive_root=f"{tmp_path}/archive")
     job = RideEventsJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores)
     with pytest.raises(StreamingQueryException):
-        job.run()
+        job.run_to_end()
     (tmp_path / "mount").mkdir()
-    assert tuples(job.run().result().select("demand")) == [(1.0,)]
+    assert tuples(job.run_to_end().result().select("demand")) == [(1.0,)]
     (path,) = rows.tree_texts(tmp_path / "mount")
     assert path == "trip-events/1/2025/03/04/10-00-00/00.json"
 
@@ -176,21 +182,42 @@ def test_the_restart_drill_accounts_for_files_of_any_model(spark, tmp_path):
     assert tuples(live.job_restart_ledger(spark, folder)) == [(at(T0), 3, 3, 3, 3)]
 
 
-def test_a_closed_bucket_is_never_emitted_again(spark, tmp_path):
+def test_a_catalog_table_gets_each_version_once_after_half_an_insert(spark, tmp_path, monkeypatch):
+    def fix_versions_and_insert_one(table, increments, number):
+        fix_versions(table, increments, number)
+        table.appended.read().select(*VERSION_COLUMNS).limit(1).write.insertInto(table.name)
+        raise ConnectionError("warehouse lost")
+
+    trips = [message(n, trip_event(), T0 + 300 * n) for n in range(3)]
+    options = rows.options(rows.write_tables(tmp_path, trip_messages=trips[:2]))
+    job = TotalsJob(spark, options, f"{tmp_path}/job", Stores(totals="table:live_totals"))
+    fix_versions = VersionTable.append
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(VersionTable, "append", fix_versions_and_insert_one)
+        job.run_to_end()
+    rows.add_file(tmp_path, "trip_messages", trips[2:])
+    job.run_to_end()
+    assert spark.table("live_totals").columns == list(WAREHOUSE_NAMES.values())
+    assert tuples(spark.table("live_totals").select("DEMAND")) == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_a_bucket_takes_every_event_on_time_and_is_never_emitted_again(spark, tmp_path):
     trips = [message(1, trip_event(), T0 + 899.9), message(2, trip_event(), T0 + 900)]
     options = rows.options(rows.write_tables(tmp_path, trip_messages=trips))
     job = ClosedBucketJob(spark, options, f"{tmp_path}/job").run()
-    assert (tuples(job.result().select("demand")), job.too_late()) == ([(1.0,)], 1)
-    rows.add_file(tmp_path, "trip_messages", [message(3, trip_event(), T0 + 5)])
-    assert (tuples(job.run().result().select("demand")), job.too_late()) == ([(1.0,)], 2)
+    for message_id in (3, 4):
+        rows.add_file(tmp_path, "trip_messages", [message(message_id, trip_event(), T0 + 5)])
+        assert (tuples(job.run_to_end().result().select("demand")), job.too_late()) == ([(2.0,)], 1)
+    assert tuples(job.stragglers.read().select("message_id")) == [(4,)]
 
 
-def test_window_increments_wait_for_the_watermark_across_a_restart(spark, tmp_path):
+def test_a_straggler_is_a_further_increment_of_its_window(spark, tmp_path):
     options = rows.options(rows.write_tables(tmp_path, trip_messages=[message(1, trip_event())]))
-    job = WindowIncrementJob(spark, options, f"{tmp_path}/job")
-    assert tuples(job.run().result()) == []
-    rows.add_file(tmp_path, "trip_messages", [message(2, trip_event()), message(3, "", T0 + 360)])
-    assert tuples(job.run().result()) == [(at(T0), CELL, at(T0), "1", 0, 0, 0, 2)]
+    job = WindowIncrementJob(spark, options, f"{tmp_path}/job").run_to_end()
+    rows.add_file(tmp_path, "trip_messages", [message(2, trip_event())])
+    key = (at(T0), CELL, at(T0), "1")
+    assert tuples(job.run_to_end().increments.read()) == [(*key, 0, 0, 0, 1)] * 2
+    assert tuples(job.result()) == [(*key, 0, 0, 0, 2)]
 
 
 def test_a_days_conversions_change_only_the_next_days_ratio(spark, tmp_path):
@@ -203,9 +230,11 @@ def test_a_days_conversions_change_only_the_next_days_ratio(spark, tmp_path):
         cell_ratios=[(1, CELL, 2.0), (2, "elsewhere", 3.0)],
     )
     stores = Stores(f"{tmp_path}/cell_ratios.parquet")
-    job = LiveRatioJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run()
+    job = LiveRatioJob(spark, rows.options(tmp_path), f"{tmp_path}/job", stores).run_to_end()
     assert tuples(job.updated_ratios.read()) == [(1, CELL, 2.0), (2, "elsewhere", 3.0)]
     rows.add_file(tmp_path, "passenger_messages", [message(5, passenger_event(tomorrow), tomorrow)])
-    assert tuples(job.run().updated_ratios.read()) == [(1, CELL, 0.5), (2, "elsewhere", 3.0)]
+    assert tuples(job.run_to_end().updated_ratios.read()) == [(1, CELL, 0.5), (2, "elsewhere", 3.0)]
     versions = job.totals.appended.read().select("publish_window", "demand")
     assert tuples(versions) == [(at(T0), 3.0), (at(tomorrow), 0.5)]
+    rows.add_file(tmp_path, "trip_messages", [message(2, trip_event())])
+    assert tuples(job.run_to_end().updated_ratios.read())[0] == (1, CELL, 1.0)

@@ -1,7 +1,6 @@
+"""Whatever happens to a write, a plain Parquet reader sees the right rows."""
+
 import datetime
-import glob
-import os
-import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.schemas import SchemaMismatch
 from hailgrid.sinks.incremental import FirstSeenTable, UpsertTable
-from hailgrid.sinks.table import Table, publish
+from hailgrid.sinks.table import BatchTable, Table, publish
+from hailgrid.sources import hadoop
 from hailgrid.sources.stores import read_table
 from tests.support import rows
 from tests.support.compare import tuples
@@ -24,75 +24,74 @@ def frame(spark):
     return lambda *values: rows.frame(spark, values, SCHEMA)
 
 
+@pytest.fixture
+def plainly_read(spark, tmp_path):
+    return lambda: tuples(spark.read.parquet(str(tmp_path)).drop("batch_id"))
+
+
+@pytest.fixture
+def batches(spark, tmp_path):
+    return BatchTable(spark, str(tmp_path), SCHEMA, partition_by=["day"])
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by=["day"])
+    return Table(spark, str(tmp_path), SCHEMA, partition_by=["day"])
+
 
+def test_a_repeated_batch_is_stored_once(batches, frame, plainly_read):
+    assert tuples(batches.read()) == []
+    for number, batch in [(0, [A]), (1, [B]), (1, [B]), (2, [])]:
+        batches.append(frame(*batch), number)
+    assert plainly_read() == tuples(batches.read()) == [A, B]
+    assert tuples(batches.read(before=1)) == [A]
+    assert tuples(batches.read(dates=[TUESDAY])) == tuples(batches.read_last(before=2)) == [B]
 
-def test_a_repeated_batch_is_stored_once(table, frame):
-    assert tuples(table.read()) == []
-    for number, row in [(0, A), (1, B), (1, B)]:
-        table.append(frame(row), number)
-    assert tuples(table.read()) == [A, B]
-    assert tuples(table.read(before=1)) == [A]
-    assert tuples(table.read(dates=[TUESDAY])) == tuples(table.read_write(1)) == [B]
+
+def test_a_batch_that_broke_off_while_committing_is_written_anew(batches, frame, plainly_read):
+    unmarked = frame(A).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("day").parquet(f"{batches.path}/batch_id=0")
+    assert not batches.has(0)
+    batches.append(frame(A, B), 0)
+    assert plainly_read() == [A, B]
 
 
-def test_a_failed_write_raises_and_leaves_the_old_rows(table, frame):
+def test_a_failed_write_raises_and_leaves_the_old_rows(table, frame, plainly_read):
     table.replace(frame(A))
     failing = frame(B, C).repartition(2).withColumn("amount", F.expr("1 div (amount - 3)"))
     with pytest.raises(PySparkException):
         table.replace(failing)
-    assert tuples(table.read()) == [A]
-
-
-def test_files_without_a_marker_do_not_count(table, frame, tmp_path):
-    unmarked = frame(A).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.partitionBy("day").parquet(str(tmp_path / "table" / "write=0.append.0..abc"))
-    assert not table.has(0)
-    table.append(frame(B), 0)
-    assert tuples(table.read()) == [B]
+    assert plainly_read() == [A]
 
 
-def test_replacing_partitions_keeps_the_others_and_deletes_nothing(spark, table, frame):
-    table.append(frame(A, B))
-    table.replace_partitions(frame(C))
-    assert tuples(table.read()) == tuples(read_table(spark, table.path, SCHEMA)) == [A, C]
-    assert table.superseded() == [], "a repeat of the last write would read the rows before it"
-    table.append(frame(A))
-    (superseded,) = table.superseded()
-    assert tuples(spark.read.parquet(superseded)) == [B[:2]]
+def test_replacing_partitions_keeps_the_others_and_deletes_nothing(
+    spark, table, frame, plainly_read, tmp_path
+):
+    table.replace(frame(A, B))
+    (tmp_path / "_notes.txt").write_text("kept")
+    table.replace_partitions(frame(C), "first")
+    table.replace_partitions(frame(B), "first")
+    assert plainly_read() == [A, C]
+    assert tuples(spark.read.parquet(f"{tmp_path}/_replaced/*")) == [B]
+    assert (tmp_path / "_notes.txt").exists()
 
 
 @pytest.mark.parametrize("partition_by", [[], ["day"]])
-def test_a_table_goes_on_unchanged_while_its_superseded_paths_expire(
-    spark, frame, tmp_path, partition_by
+def test_a_swap_that_stops_after_every_move_is_completed(
+    spark, frame, plainly_read, tmp_path, monkeypatch, partition_by
 ):
-    def reopened():
-        return Table(spark, str(tmp_path), SCHEMA, partition_by)
-
-    table = reopened()
-    table.append(frame(A), label="first-load")
-    for content in ([A, B], [], [B], [C]):
-        table.replace(frame(*content))
-    for pattern in table.superseded():
-        for path in glob.glob(pattern):
-            (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
-        assert (tuples(reopened().read(before=4)), tuples(reopened().read())) == ([B], [C])
-    assert [write.number for write in table.writes()] == [0, 3, 4]
-    assert (reopened().superseded(), reopened().number_of("first-load")) == ([], 0)
-    table.append(frame(A))
-    assert tuples(reopened().read()) == [A, C]
-
-
-def test_a_partition_that_many_batches_add_to_is_merged(table, frame, monkeypatch):
-    monkeypatch.setattr("hailgrid.sinks.table.MOST_FOLDERS", 2)
-    for number, batch in [(0, [A, B]), (1, [B]), (2, [B]), (2, [B])]:
-        table.append(frame(*batch), number)
-    table.append(frame(C), 2, label="correction")
-    assert tuples(table.read()) == [A, B, B, B, C]
-    assert len(table.read(dates=[TUESDAY]).inputFiles()) == 2
-    assert (tuples(table.read(before=2)), tuples(table.read_write(2))) == ([A, B, B], [B])
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    table, move = Table(spark, str(tmp_path), SCHEMA, partition_by), hadoop.move
+    table.replace(frame(A, B))
+    doubled = table.read().withColumn("amount", 2 * F.col("amount"))
+    monkeypatch.setattr(hadoop, "move", move_and_stop)
+    while not (tmp_path / "_applied" / "doubling").exists():
+        with pytest.raises(InterruptedError):
+            table.replace(doubled, "doubling")
+    assert plainly_read() == [("a", 2, MONDAY), ("b", 4, TUESDAY)]
 
 
 def test_a_store_may_be_a_table_of_the_catalog(spark, frame):
@@ -100,9 +99,9 @@ def test_a_store_may_be_a_table_of_the_catalog(spark, frame):
     assert tuples(read_table(spark, "table:amounts", SCHEMA)) == [A]
 
 
-def test_publishing_again_replaces_the_output(spark, frame, tmp_path):
+def test_publishing_again_replaces_the_output(spark, frame, plainly_read, tmp_path):
     publish(frame(A, B), str(tmp_path), ["day"])
-    assert tuples(publish(frame(C), str(tmp_path), ["day"])) == [C]
+    assert tuples(publish(frame(C), str(tmp_path), ["day"])) == plainly_read() == [C]
     publish(frame(), str(tmp_path), ["day"])
     assert tuples(read_table(spark, str(tmp_path), SCHEMA)) == []
 
@@ -113,16 +112,12 @@ def test_a_table_with_another_schema_is_refused(spark, frame, tmp_path):
         read_table(spark, str(tmp_path), "name string, amount double, owner string")
 
 
-def test_a_label_cannot_reach_outside_the_table(table, frame):
-    with pytest.raises(ValueError, match="label"):
-        table.append(frame(A), label="../elsewhere")
+def test_a_change_id_cannot_reach_outside_the_table(table, frame):
+    with pytest.raises(ValueError, match="an id takes"):
+        table.replace(frame(A), "../elsewhere")
 
 
-@pytest.mark.parametrize("broadcast_rows", [1, 100])
-def test_incremental_tables_with_any_limit_on_a_broadcast(
-    spark, frame, tmp_path, monkeypatch, broadcast_rows
-):
-    monkeypatch.setattr("hailgrid.operators.skew.BROADCAST_ROWS", broadcast_rows)
+def test_incremental_tables_take_a_repeated_batch_once(spark, frame, tmp_path):
     seen = FirstSeenTable(spark, str(tmp_path / "seen"), SCHEMA, ["name"], "day")
     sums = UpsertTable(spark, str(tmp_path / "sums"), SCHEMA, ["name"], "day")
     for number, batch, new in [(0, [A, B], [A, B]), (1, [B, C], [C]), (1, [B, C], [C])]:
