@@ -110,7 +110,7 @@ class SortedLists:
 
 
 def leading_rows(lists: SortedLists, weights: np.ndarray, k: int) -> np.ndarray:
-    """For each row of `weights`, the `k` rows of the lists that score most; the earlier in a tie."""
+    """For each row of `weights`, the `k` rows that score most, ties to the first."""
     leaders = np.empty((len(weights), k), np.intp)
     searching, contenders = np.arange(len(weights)), np.arange(lists.size)
     round_number = 0

@@ -45,7 +45,7 @@ def test_a_run_whose_home_is_taken_moves_behind_the_run_before_it():
 
 @pytest.mark.parametrize("fingerprint_bits", [3, 60])
 def test_odd_rows_and_colliding_fingerprints(spark, fingerprint_bits):
-    variants = ["a b", "a \t\n b", "a\x0bb", " a b", "A b", "a b", *["hot"] * 40]
+    variants = ["a b", "a \t\n b", "a\x0bb", " a b", "A b", "a\u00a0b", *["hot"] * 40]
     rows = [*support.odd_rows(), *enumerate(variants, start=100), (100, "other"), (None, "hot")]
     result = copy_groups(support.documents(spark, rows), fingerprint_bits)
     assert tuples(result) == brute_force(rows)

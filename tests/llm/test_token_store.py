@@ -24,7 +24,7 @@ def expected_rows(rows, end_id=0):
 
 def test_odd_rows_come_back_in_order_and_one_by_one(spark, tmp_path):
     rows = support.odd_rows()
-    write(spark, rows, tmp_path, shard_text_bytes=100_000)
+    write(spark, rows, tmp_path, shard_text_bytes=40_000)
     # What a lost task might leave behind, made up for the test.
     (tmp_path / "shard-lost.bin").write_bytes(b"cut off")
     store, expected = TokenStore(spark, str(tmp_path)), expected_rows(rows)
