@@ -1,24 +1,27 @@
-"""Byte-level byte-pair encoding and decoding in Spark's higher-order functions, without Python.
+"""Byte-level byte-pair encoding and decoding in Spark's higher-order functions.
 
-Spark searches a map entry by entry, so each large map here is an array of small ones, chosen by the
-CRC-32 of the key.
+Every merge is made by a fold over a word's bytes, with the ranks in a literal map. Spark searches a
+map entry by entry, so that one is an array of small maps, chosen by the CRC-32 of the key. Python
+only cuts texts into words, and fills in those that have been folded already.
 """
 
 import base64
 import json
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.documents import id_and_text
-from hailgrid.session import stored, task_count
-
-# The pattern that cuts a text into the words that byte-level vocabularies encode one by one.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from hailgrid.llm.arrays import as_lists, list_lengths
+from hailgrid.llm.documents import id_and_text, text_batches, utf8_texts
+from hailgrid.llm.tokenizer_file import END_MARK
+from hailgrid.llm.word_splitter import WordSplitter
+from hailgrid.session import settings, stored, task_count
 
 # The lexicon goes to every task. It has at most this many words, of at most this many bytes.
 LEXICON_WORDS = 1 << 19
@@ -26,24 +29,28 @@ _LEXICON_WORD_BYTES = 32
 
 _ENTRIES_PER_MAP = 4
 
+# Spark bars subqueries from lambdas for the sake of correlated ones. A constant one is safe.
+_CONSTANT_TABLES_IN_LAMBDAS = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+}
+
 
 class BytePairCodec:
     """Encodes by a trained vocabulary in which a token's id is the rank of the merge that makes it.
 
-    Character classes in `pattern` follow the Unicode version of the cluster's JVM.
+    Each match of `word_splitter.SPLIT_PATTERN`, a *word*, is encoded on its own.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
-        self.pattern = pattern
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
+    def from_rank_file(cls, path: str) -> Self:
         """Read a file with a token in base 64 and its rank on each line."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, docs: DataFrame, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
         """For each row, repeated or not, its `doc_id` and the `token_ids` of its whole text.
@@ -51,98 +58,74 @@ class BytePairCodec:
         A null or empty text has no ids, strings of special tokens are ordinary text, and an empty
         table gives no rows.
 
-        The corpus's most frequent distinct words are encoded once, into a lexicon of bounded size.
-        Any other word is encoded where it stands, in the same way, so no text or id is shuffled.
+        The corpus's most frequent distinct words are folded once, into a lexicon of bounded size.
+        Any other word is folded where it stands, so no text or id is shuffled.
         """
-        words = F.regexp_extract_all("text", F.lit(f"(?U){self.pattern}"), 0)
-        split = id_and_text(docs).select("doc_id", words.alias("words"))
-        frequent, count = _frequent_words(split, lexicon_words)
-        maps = count // _ENTRIES_PER_MAP + 1
-        with_lexicon = split.withColumn("lexicon", self._lexicon(frequent, maps).scalar())
+        texts = id_and_text(docs)
+        lexicon = self.encode_words(_frequent_words(texts, lexicon_words)).toArrow()
 
-        def ids_of(word: Column) -> Column:
-            return F.coalesce(_looked_up(F.col("lexicon"), maps, word), self.encode_word(word))
+        def ids_of_text(maps: Column) -> Column:
+            parts = F.transform("parts", lambda p: F.concat(p["ids"], _folded(p["word"], maps)))
+            return F.flatten(parts)
 
-        token_ids = F.flatten(F.transform("words", ids_of))
-        return with_lexicon.select("doc_id", token_ids.alias("token_ids"))
+        parted = _with_known_words_encoded(texts, lexicon)
+        return _with_column(parted, "token_ids", self._rank_maps(), ids_of_text).drop("parts")
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word: its bytes, folded by merging the pair of the lowest rank each step.
-
-        A step merges every occurrence of its pair, from the left. So even a word of megabytes takes
-        no more steps than there are ranks. Pieces are written in hexadecimal, since many are not
-        valid UTF-8.
-        """
-        rank_of = self._rank_lookup()
-
-        def merge_best(pieces: Column) -> Column:
-            following = F.slice(pieces, 2, F.size(pieces))
-            pairs = F.zip_with(pieces, following, lambda left, right: F.concat(left, right))
-            best = _let(F.transform(pairs, rank_of), lambda r: F.array_position(r, F.array_min(r)))
-            return _let(
-                best.cast("int"),
-                lambda at: F.when(at.isNull(), _state(pieces, is_final=True)).otherwise(
-                    _state(_merged(pieces, pieces[at - 1], pieces[at]))
-                ),
-            )
-
-        return F.aggregate(
-            F.array_repeat(F.lit(0), F.least(F.octet_length(word) - 1, F.lit(len(self.ranks)))),
-            _state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0)),
-            lambda now, _: F.when(now["is_final"], now).otherwise(merge_best(now["pieces"])),
-            lambda final: F.transform(final["pieces"], rank_of),
-        )
+    def encode_words(self, words: DataFrame) -> DataFrame:
+        """Add the `ids` of each binary `word`."""
+        return _with_column(words, "ids", self._rank_maps(), lambda m: _folded(F.col("word"), m))
 
-    def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that the ids stand for. An id outside the vocabulary is an error."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add the bytes that the `token_ids` stand for as `decoded`. An unknown id is an error."""
         tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        by_id = [tokens.get(rank) for rank in range(max(tokens) + 1)]
-        # Only strings can be joined in linear time. The casts leave the bytes as they are.
-        pieces = _literal(by_id, "array<binary>").cast("array<string>")
+        by_id = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
 
-        def piece_of(token_id: Column) -> Column:
-            unknown = F.raise_error(F.format_string("no token has the id %s", token_id))
-            return F.coalesce(F.get(pieces, token_id), unknown)
+        def joined(pieces: Column) -> Column:
+            def piece_of(token_id: Column) -> Column:
+                unknown = F.raise_error(F.format_string("no token has the id %s", token_id))
+                return F.coalesce(F.get(pieces, token_id), unknown)
 
-        return F.array_join(F.transform(token_ids, piece_of), "").cast("binary")
+            return F.array_join(F.transform("token_ids", piece_of), "").cast("binary")
+
+        # Only strings can be joined in linear time. The casts leave the bytes as they are.
+        return _with_column(encoded, "decoded", by_id.cast("array<string>"), joined)
 
-    def _rank_lookup(self) -> Callable[[Column], Column]:
+    def _rank_maps(self) -> Column:
+        """Tokens are written in hexadecimal, since many are not valid UTF-8."""
         maps = [{} for _ in range(len(self.ranks) // _ENTRIES_PER_MAP)]
         for token, rank in self.ranks.items():
             key = token.hex().upper()
             maps[zlib.crc32(key.encode()) % len(maps)][key] = rank
-        literal = _literal(maps, "array<map<string, int>>")
-        return lambda piece: _looked_up(literal, len(maps), piece)
-
-    def _lexicon(self, words: DataFrame, maps: int) -> DataFrame:
-        """One value that holds the ids of all `words`, in so many maps."""
-        spark = words.sparkSession
-        entry = F.struct("word", self.encode_word(F.col("word")).alias("ids")).alias("entry")
-        slot = (F.crc32("word") % maps).alias("id")
-        encoded = stored(words.repartition(task_count(spark)).select(slot, entry))
-        filled = encoded.groupBy("id").agg(F.collect_list("entry").alias("entries"))
-        slots = spark.range(maps).join(filled, "id", "left")
-        in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-        as_maps = F.transform(in_order, lambda slot: F.map_from_entries(slot["entries"]))
-        return slots.agg(as_maps.alias("lexicon"))
-
-
-def _frequent_words(split: DataFrame, most: int) -> tuple[DataFrame, int]:
-    """At most so many of the most frequent distinct words, and how many they are."""
-    # Frequency on a logarithmic scale, whose few hundred levels can be collected.
-    frequency = F.floor(8 * F.log2(F.count("*"))).alias("level")
-    words = split.select(F.explode_outer("words").alias("word"))
-    counted = words.groupBy("word").agg(frequency)
-    repeated = stored(counted.where("level > 0")).where(
-        F.octet_length("word") <= _LEXICON_WORD_BYTES
+        return _literal(maps, "array<map<string, int>>")
+
+
+def _folded(word: Column, rank_maps: Column) -> Column:
+    """The ids of one word: its bytes, folded by merging the pair of the lowest rank in each step.
+
+    A step merges every occurrence of its pair, from the left. So even a word of megabytes takes no
+    more steps than there are ranks.
+    """
+
+    def rank_of(piece: Column) -> Column:
+        return F.get(rank_maps, (F.crc32(piece) % F.size(rank_maps)).cast("int"))[piece]
+
+    def merge_best(pieces: Column) -> Column:
+        following = F.slice(pieces, 2, F.size(pieces))
+        pairs = F.zip_with(pieces, following, lambda left, right: F.concat(left, right))
+        best = _let(F.transform(pairs, rank_of), lambda r: F.array_position(r, F.array_min(r)))
+        return _let(
+            best.cast("int"),
+            lambda at: F.when(at.isNull(), _state(pieces, is_final=True)).otherwise(
+                _state(_merged(pieces, pieces[at - 1], pieces[at]))
+            ),
+        )
+
+    return F.aggregate(
+        F.array_repeat(F.lit(0), F.octet_length(word) - 1),
+        _state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0)),
+        lambda now, _: F.when(now["is_final"], now).otherwise(merge_best(now["pieces"])),
+        lambda final: F.transform(final["pieces"], rank_of),
     )
-    count, taken = 0, []
-    for level, size in sorted(repeated.groupBy("level").count().collect(), reverse=True):
-        if count + size > most:
-            break
-        count += size
-        taken.append(level)
-    return repeated.where(F.col("level").isin(taken)).select("word"), count
 
 
 def _state(pieces: Column, is_final: bool = False) -> Column:
@@ -159,8 +142,62 @@ def _merged(pieces: Column, left: Column, right: Column) -> Column:
     return F.split(F.trim(F.replace(joined, F.lit("  "), space)), " ")
 
 
-def _looked_up(maps: Column, count: int, key: Column) -> Column:
-    return F.get(maps, (F.crc32(key) % count).cast("int"))[key]
+def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
+    """At most so many distinct words: the most frequent of those that occur twice."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _split(batches):
+            counts = np.bincount(words.indices.to_numpy())
+            yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "count": counts})
+
+    # Frequency on a logarithmic scale, whose few hundred levels can be collected.
+    frequency = F.floor(8 * F.log2(F.sum("count"))).alias("level")
+    counted = texts.select("text").mapInArrow(count_words, "word binary, count bigint")
+    short = counted.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
+    repeated = stored(short.groupBy("word").agg(frequency).where("level > 0"))
+    room, taken = most, []
+    for level, size in sorted(repeated.groupBy("level").count().collect(), reverse=True):
+        if (room := room - size) >= 0:
+            taken.append(level)
+    frequent = repeated.where(F.col("level").isin(taken)).select("word")
+    return frequent.repartition(task_count(texts.sparkSession))
+
+
+def _with_known_words_encoded(texts: DataFrame, lexicon: pa.Table) -> DataFrame:
+    """Each text as `parts`: the `ids` of some words of the lexicon, and one `word` that it lacks.
+
+    The word of a text's last part is empty.
+    """
+    shared, lacking, end = texts.sparkSession.sparkContext.broadcast(lexicon), -1, -2
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ids = shared.value["word"].to_numpy(), shared.value["ids"].combine_chunks()
+        row_of = dict(zip(known, range(len(known))))
+        row_of[END_MARK] = end
+        for batch, words in _split(batches):
+            distinct, order = words.dictionary.to_numpy(False), words.indices.to_numpy()
+            rows = np.array([row_of.get(word, lacking) for word in distinct]).take(order)
+            found, stops = ids.take(rows[rows >= 0]), np.flatnonzero(rows < 0)
+            ids_before = np.append(0, np.cumsum(list_lengths(found)))[stops - range(len(stops))]
+            is_last = rows[stops] == end
+            fields = {
+                "ids": as_lists(found.flatten(), np.diff(ids_before, prepend=0)),
+                "word": pa.array(np.where(is_last, b"", distinct[order[stops]]), pa.binary()),
+            }
+            sizes = np.diff(np.flatnonzero(is_last), prepend=-1)
+            parts = as_lists(pa.record_batch(fields).to_struct_array(), sizes)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "parts": parts})
+
+    schema = "doc_id bigint, parts array<struct<ids: array<int>, word: binary>>"
+    return texts.mapInArrow(look_up, schema)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Small batches, each with the words of its texts. A mark follows the last word of each."""
+    splitter = WordSplitter()
+    for batch in text_batches(batches):
+        stream = END_MARK.join([*utf8_texts(batch), b""])
+        yield batch, pa.chunked_array(splitter.words(stream)).combine_chunks()
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -168,6 +205,19 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _with_column(
+    rows: DataFrame, name: str, literal: Column, value: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the column `value(literal)`, for a literal of megabytes.
+
+    Spark would spell it out in every description of the plan that it keeps and logs. As the value
+    of a one-row table it is still a constant to the tasks, but is never printed.
+    """
+    constant = rows.sparkSession.sql("VALUES (0)").select(literal.alias("literal")).scalar()
+    with settings(rows.sparkSession, _CONSTANT_TABLES_IN_LAMBDAS):
+        return rows.withColumn(name, _let(constant, value))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` mentions it."""
     return F.transform(F.array(value), body)[0]

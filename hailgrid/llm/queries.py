@@ -80,11 +80,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = byte_pair_codec()
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return codec.encode(read_documents(spark, folder)).select(
+    return codec.decode(codec.encode(read_documents(spark, folder))).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

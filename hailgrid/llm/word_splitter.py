@@ -1,10 +1,10 @@
 """The split pattern of byte-level tokenizers, compiled into a deterministic transducer.
 
-The pattern (`bpe.SPLIT_PATTERN`) cuts a text into contractions, runs of letters, of digits or of
-other signs, each with one optional space before it, and runs of white space. Here every character
-is a map from states to states. Maps compose, so a parallel prefix scan over ever larger chunks
-gives the state before each character without a loop over the characters, as in Mytkowicz,
-Musuvathi and Schulte, "Data-parallel finite-state machines" (2014).
+The pattern cuts a text into contractions, runs of letters, of digits or of other signs, each with
+one optional space before it, and runs of white space. Here every character is a map from states to
+states. Maps compose, so a parallel prefix scan over ever larger chunks gives the state before each
+character without a loop over the characters, as in Mytkowicz, Musuvathi and Schulte, "Data-parallel
+finite-state machines" (2014).
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import pre_tokenizers
 
+# The pattern whose matches the transducer finds.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Classes of characters. A mark is a byte that is not UTF-8, and always a word of its own.
 _CLASSES = range(11)
 _MARK, _SPACE, _BLANK, _DIGIT, _SIGN, _QUOTE, _LETTER, _S_T_M_D, _R_V, _L, _E = _CLASSES

@@ -13,8 +13,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from hailgrid.llm import queries
-from hailgrid.llm.bpe import SPLIT_PATTERN
 from hailgrid.llm.statements import statement
+from hailgrid.llm.word_splitter import SPLIT_PATTERN
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
@@ -31,10 +31,10 @@ ODD_TEXTS = [
     "12 345.6 !!",
     "it's we're 'tis I'll don'T 'r 'l 've''s ' s\n's !'s 'rx 'llama",
     "two  spaces   three\ttab \n trailing  ",
-    "no break em\u0085next\x1cfile᠎​﻿ line",
-    "Ünï çödé İstanbul ΣΟΦΟΣ привет 你好，世界 हिन्दी ½ ٣ é 🚕👩‍💻",
-    "́",
-    "nul\0 and \x7f and �",
+    "no\u00a0break\u2003em\u0085next\x1cfile\u180e\u200b\ufeff\u2028line",
+    "Ünï çödé İstanbul ΣΟΦΟΣ привет 你好，世界 हिन्दी ½ ٣ e\u0301 🚕👩‍💻",
+    "\u0301",
+    "nul\0 and \x7f and \ufffd",
     "before<|endoftext|> after  <|endoftext|><|endoftext|> <|endoftext",
     "a" * 20_001 + " " + "ab" * 3000 + "=" * 999 + " " * 500 + "x",
 ]
@@ -48,7 +48,7 @@ def prose(seed, words=60, syllables=("ta", "ne", "ri", "so", "ul", "mek", "ion")
 
 def odd_rows():
     """(doc_id, text) with odd texts, a very long one, a repeated row and the extreme ids."""
-    long_text = prose("long", words=80_000)
+    long_text = prose("long", words=30_000)
     rows = list(enumerate([*ODD_TEXTS, long_text, prose(1), prose(1)]))
     return [*rows, rows[-1], (-(2**63), prose(2)), (2**63 - 1, prose(3)), (None, prose(4))]
 

@@ -20,16 +20,21 @@ def sha256(text):
 def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, name, lexicon_words):
     codec, rows = BytePairCodec.from_rank_file(queries.tokenizer_path(name)), support.odd_rows()
     encoded = codec.encode(support.documents(spark, rows), lexicon_words)
-    result = tuples(encoded.withColumn("decoded", codec.decode("token_ids")))
+    result = tuples(codec.decode(encoded))
     encode = support.rank_encoding(name).encode_ordinary
     assert result == support.in_order((n, encode(t or ""), (t or "").encode()) for n, t in rows)
 
 
 def test_every_token_is_merged_back_into_itself(spark):
     codec = queries.byte_pair_codec()
-    tokens = spark.createDataFrame(list(codec.ranks.items()), "token binary, rank int")
-    encoded = tokens.select("rank", codec.encode_word(F.col("token")).alias("ids"))
-    assert all(ids == [rank] for rank, ids in tuples(encoded))
+    tokens = spark.createDataFrame(list(codec.ranks.items()), "word binary, rank int")
+    assert all(ids == [rank] for _, rank, ids in tuples(codec.encode_words(tokens)))
+
+
+def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark, capsys):
+    codec = queries.byte_pair_codec()
+    codec.decode(codec.encode(support.documents(spark, [(1, "a a a")]))).explain()
+    assert len(capsys.readouterr().out) < 20_000
 
 
 def test_an_empty_table(spark):
@@ -39,7 +44,7 @@ def test_an_empty_table(spark):
 def test_an_unknown_id_and_an_incomplete_vocabulary_are_refused(spark):
     codec = BytePairCodec({bytes([byte]): byte for byte in range(256)})
     with pytest.raises(PySparkException, match="no token has the id 256"):
-        spark.range(1).select(codec.decode(F.lit([1, 256]))).collect()
+        codec.decode(spark.range(1).withColumn("token_ids", F.lit([1, 256]))).collect()
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec({b"a": 0})
 

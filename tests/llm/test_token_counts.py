@@ -7,10 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hailgrid.llm import queries
-from hailgrid.llm.bpe import SPLIT_PATTERN
 from hailgrid.llm.token_counts import MergeTransducer, TokenCounter, count_tokens
 from hailgrid.llm.tokenizer_file import END_MARK, merge_ranks
-from hailgrid.llm.word_splitter import WordSplitter
+from hailgrid.llm.word_splitter import SPLIT_PATTERN, WordSplitter
 from tests.llm import support
 from tests.support.compare import tuples
 
