@@ -55,11 +55,11 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Each row's `token_ids`, and the digest of what they decode to. A null text has no ids."""
     configure(spark)
     codec = queries.byte_pair_codec()
-    return codec.encode(docs).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "decoded_sha256": F.sha2(codec.decode("token_ids"), 256),
-        }
+    return codec.decode(codec.encode(docs)).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
