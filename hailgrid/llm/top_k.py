@@ -22,7 +22,7 @@ BLOCK_ROWS = 8192
 # This many queries are searched together, so that their bounds stay in the processor's cache.
 _STRIP_QUERIES = 64
 
-# The first round reads a quarter of each list, and each later one all but a fifth of what is left.
+# The first step reads a quarter of each list, and each later one all but a fifth of what is left.
 _FIRST_UNREAD, _LATER_UNREAD = 0.75, 0.2
 
 _BIGINT = np.iinfo(np.int64)
@@ -80,7 +80,7 @@ def top_k(
 
 
 class SortedLists:
-    """One list per dimension, sorted by value and read in rounds from both ends inwards.
+    """One list per dimension, sorted by value and read step by step from both ends inwards.
 
     A positive weight is served by the top of a list and a negative one by its bottom, so all
     queries share one reading. `depth` is how far it has come from each end.
@@ -92,13 +92,13 @@ class SortedLists:
         self._values = np.take_along_axis(vectors, self._rows, axis=0)
         self._known = np.zeros_like(vectors)
         self._is_read = np.zeros(vectors.shape, bool)
-        self._rounds = []
+        self._steps = []
 
-    def ranges(self, round_number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest value that each component can have after this round."""
-        while len(self._rounds) <= round_number:
-            self._read_on(_FIRST_UNREAD * _LATER_UNREAD ** len(self._rounds))
-        return self._rounds[round_number]
+    def ranges(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest value that each component can have after this step."""
+        while len(self._steps) <= step:
+            self._read_on(_FIRST_UNREAD * _LATER_UNREAD ** len(self._steps))
+        return self._steps[step]
 
     def _read_on(self, unread_share: float) -> None:
         before, self.depth = self.depth, ceil((self.size - int(self.size * unread_share)) / 2)
@@ -106,16 +106,16 @@ class SortedLists:
         np.put_along_axis(self._known, self._rows[entries], self._values[entries], axis=0)
         np.put_along_axis(self._is_read, self._rows[entries], True, axis=0)
         last_read = self._values[self.depth - 1], self._values[self.size - self.depth]
-        self._rounds.append(tuple(np.where(self._is_read, self._known, end) for end in last_read))
+        self._steps.append(tuple(np.where(self._is_read, self._known, end) for end in last_read))
 
 
 def leading_rows(lists: SortedLists, weights: np.ndarray, k: int) -> np.ndarray:
     """For each row of `weights`, the `k` rows that score most, ties to the first."""
     leaders = np.empty((len(weights), k), np.intp)
     searching, contenders = np.arange(len(weights)), np.arange(lists.size)
-    round_number = 0
+    step = 0
     while len(searching):
-        least, greatest = (ends[contenders] for ends in lists.ranges(round_number))
+        least, greatest = (ends[contenders] for ends in lists.ranges(step))
         # Bounds are scaled so that the row number, which breaks ties, fits below their unit.
         scaled = weights[searching] * lists.size
         middle = scaled @ (greatest + least).T - contenders
@@ -127,7 +127,7 @@ def leading_rows(lists: SortedLists, weights: np.ndarray, k: int) -> np.ndarray:
         leaders[searching[is_settled]] = settled_rows.reshape(-1, k)
         searching = searching[~is_settled]
         contenders = contenders[can_qualify[~is_settled].any(axis=0)]
-        round_number += 1
+        step += 1
     return leaders
 
 
