@@ -63,8 +63,8 @@ def _mean_at(hours_later: int) -> Column:
 def _calendar(history: DataFrame) -> tuple[int, list[float]]:
     """The number of days, and each weekday's demand relative to that of an average day.
 
-    A weekday that has been seen rarely cannot be told from a holiday or an outage. So each factor
-    is pulled towards 1 by as much of the weekdays' spread as the noise between weeks explains.
+    A weekday that has been seen once cannot be told from a holiday or an outage. So its factor
+    moves away from 1 with each repeat, and the faster the less its days differ between weeks.
     """
     by_weekday = defaultdict(list)
     for date, demand in history.groupBy("bucket_date").agg(*sums("demand")).collect():
@@ -77,6 +77,7 @@ def _calendar(history: DataFrame) -> tuple[int, list[float]]:
         noise = (within + spread) / (len(days) - len(by_weekday) + 1)
         signal = max(spread - noise, 0)
         for weekday, alike in by_weekday.items():
-            trust = signal / (signal + noise / len(alike))
+            evidence = signal * (len(alike) - 1)
+            trust = evidence / (evidence + noise)
             factors[weekday] = max(1 + trust * (fmean(alike) / fmean(days) - 1), 0.0)
     return max(len(days), 1), factors
