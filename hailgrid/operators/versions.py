@@ -92,9 +92,12 @@ def on_dates(versions: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
 def in_buckets(
     versions: DataFrame, labels: Sequence[str] | None, dates: Sequence[datetime.date]
 ) -> DataFrame:
-    """The versions of these bucket dates and, unless `labels` is None, of only those buckets."""
+    """The versions of these bucket dates and, if `labels` are given, of only those buckets."""
     dated = on_dates(versions, dates).select(*VERSION_COLUMNS)
-    return dated if labels is None else dated.where(F.col("bucket_label").isin(list(labels)))
+    if not labels:
+        return dated
+    # As one text, since a call into the JVM for each label would take longer than the scan.
+    return dated.where(f"bucket_label IN ({', '.join(map(repr, labels))})")
 
 
 def insertion_time_after(earlier: str | None = None) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import or_zero
+from hailgrid.operators.skew import broadcast_if_small
 from hailgrid.session import cut_lineage
 from hailgrid.sinks.table import BatchTable
 
@@ -39,7 +40,7 @@ class KeyedTable(BatchTable):
     def read_matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The earlier rows that share their date and the columns `on` with `rows`."""
         earlier = self.read(before, dates_of(rows, self.date))
-        return earlier.join(rows.select(*on), list(on), "left_semi")
+        return earlier.join(broadcast_if_small(rows.select(*on)), list(on), "left_semi")
 
 
 class FirstSeenTable(KeyedTable):
@@ -49,7 +50,7 @@ class FirstSeenTable(KeyedTable):
         """Store and return those of `rows`, one per key, that no earlier batch has brought."""
         if self.numbers(before=number) and not self.has(number):
             rows = cut_lineage(rows)
-            rows = rows.join(self.read(number, dates_of(rows, self.date)), self.key, "left_anti")
+            rows = rows.join(self.read_matching(rows, self.key, number), self.key, "left_anti")
         self.append(rows, number)
         return self.read_batches(number)
 

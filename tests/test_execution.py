@@ -75,7 +75,7 @@ def test_a_hot_cell_is_split_when_the_ratio_store_is_too_large_to_broadcast(spar
     assert "skew=true" in plan_of(rated)
 
 
-@pytest.mark.parametrize("buckets, pushed", [(2, "In(bucket_label"), (200, "StringStartsWith(")])
+@pytest.mark.parametrize("buckets, pushed", [(99, "In(bucket_label"), (2000, "StringStartsWith(")])
 def test_a_batch_tells_the_scan_of_the_history_its_buckets(
     spark, sample_tables, tmp_path, plan_of, buckets, pushed
 ):
