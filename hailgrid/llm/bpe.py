@@ -1,13 +1,12 @@
 """Byte-level byte-pair encoding and decoding in Spark's higher-order functions.
 
 Every merge is made by a fold over a word's bytes, with the ranks in a literal map. Spark searches a
-map entry by entry, so that one is an array of small maps, chosen by the CRC-32 of the key. Python
+map entry by entry, so that one is an array of small maps, chosen by a hash of the pair. Python
 only cuts texts into words, and fills in those that have been folded already.
 """
 
 import base64
 import json
-import zlib
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from typing import Self
@@ -27,7 +26,8 @@ from hailgrid.session import settings, stored, task_count
 LEXICON_WORDS = 1 << 19
 _LEXICON_WORD_BYTES = 32
 
-_ENTRIES_PER_MAP = 4
+# Up to this many pieces, merging one pair a step is quicker than looking for further ones.
+_SHORT_WORD = 32
 
 # Spark bars subqueries from lambdas for the sake of correlated ones. A constant one is safe.
 _CONSTANT_TABLES_IN_LAMBDAS = {
@@ -45,6 +45,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
+        self._size = max(ranks.values()) + 1
 
     @classmethod
     def from_rank_file(cls, path: str) -> Self:
@@ -65,20 +66,23 @@ class BytePairCodec:
         lexicon = self.encode_words(_frequent_words(texts, lexicon_words)).toArrow()
 
         def ids_of_text(maps: Column) -> Column:
-            parts = F.transform("parts", lambda p: F.concat(p["ids"], _folded(p["word"], maps)))
-            return F.flatten(parts)
+            def ids_of(part: Column) -> Column:
+                return F.concat(part["ids"], self._folded(part["word"], maps))
+
+            return F.flatten(F.transform("parts", ids_of))
 
         parted = _with_known_words_encoded(texts, lexicon)
         return _with_column(parted, "token_ids", self._rank_maps(), ids_of_text).drop("parts")
 
     def encode_words(self, words: DataFrame) -> DataFrame:
         """Add the `ids` of each binary `word`."""
-        return _with_column(words, "ids", self._rank_maps(), lambda m: _folded(F.col("word"), m))
+        word = F.col("word")
+        return _with_column(words, "ids", self._rank_maps(), lambda maps: self._folded(word, maps))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the bytes that the `token_ids` stand for as `decoded`. An unknown id is an error."""
         tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        by_id = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
+        by_id = _literal([tokens.get(rank) for rank in range(self._size)], "array<binary>")
 
         def joined(pieces: Column) -> Column:
             def piece_of(token_id: Column) -> Column:
@@ -91,55 +95,68 @@ class BytePairCodec:
         return _with_column(encoded, "decoded", by_id.cast("array<string>"), joined)
 
     def _rank_maps(self) -> Column:
-        """Tokens are written in hexadecimal, since many are not valid UTF-8."""
-        maps = [{} for _ in range(len(self.ranks) // _ENTRIES_PER_MAP)]
+        """For each pair of tokens that spell a token together, its rank by the left one's id."""
+        maps = [([], []) for _ in range(self._size)]
         for token, rank in self.ranks.items():
-            key = token.hex().upper()
-            maps[zlib.crc32(key.encode()) % len(maps)][key] = rank
-        return _literal(maps, "array<map<string, int>>")
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    lefts, ranks = maps[self._map_of(left, right)]
+                    lefts.append(left)
+                    ranks.append(rank)
+        listed = _literal(maps, "array<array<array<int>>>")
+        return F.transform(listed, lambda lists: F.map_from_arrays(lists[0], lists[1]))
 
+    def _map_of(self, left, right):
+        """Which of the maps holds a pair of ids. Works on numbers and on columns alike."""
+        return (left * 257 + right) % self._size
 
-def _folded(word: Column, rank_maps: Column) -> Column:
-    """The ids of one word: its bytes, folded by merging the pair of the lowest rank in each step.
+    def _folded(self, word: Column, rank_maps: Column) -> Column:
+        """The ids of one word: those of its bytes, with the pair of least rank merged each step."""
 
-    A step merges every occurrence of its pair, from the left. So even a word of megabytes takes no
-    more steps than there are ranks.
-    """
+        def rank_of(left: Column, right: Column) -> Column:
+            return F.get(rank_maps, self._map_of(left, right))[left]
 
-    def rank_of(piece: Column) -> Column:
-        return F.get(rank_maps, (F.crc32(piece) % F.size(rank_maps)).cast("int"))[piece]
-
-    def merge_best(pieces: Column) -> Column:
-        following = F.slice(pieces, 2, F.size(pieces))
-        pairs = F.zip_with(pieces, following, lambda left, right: F.concat(left, right))
-        best = _let(F.transform(pairs, rank_of), lambda r: F.array_position(r, F.array_min(r)))
-        return _let(
-            best.cast("int"),
-            lambda at: F.when(at.isNull(), _state(pieces, is_final=True)).otherwise(
-                _state(_merged(pieces, pieces[at - 1], pieces[at]))
-            ),
-        )
-
-    return F.aggregate(
-        F.array_repeat(F.lit(0), F.octet_length(word) - 1),
-        _state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0)),
-        lambda now, _: F.when(now["is_final"], now).otherwise(merge_best(now["pieces"])),
-        lambda final: F.transform(final["pieces"], rank_of),
-    )
+        def merge_best(ids: Column, ranks: Column) -> Column:
+            return _let(
+                F.array_min(ranks),
+                lambda best: F.when(best.isNull(), _state(ids, is_final=True)).otherwise(
+                    _state(_merged(ids, ranks, best))
+                ),
+            )
+
+        def step(now: Column, _: Column) -> Column:
+            ids = now["ids"]
+            ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank_of)
+            return F.when(now["is_final"], now).otherwise(_let(ranks, lambda r: merge_best(ids, r)))
 
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        characters = F.array_remove(F.split(F.decode(word, "ISO-8859-1"), ""), "")
+        first_ids = F.transform(characters, lambda character: F.get(byte_ids, F.ascii(character)))
+        return _let(first_ids, lambda ids: F.aggregate(ids, _state(ids), step)["ids"])
 
-def _state(pieces: Column, is_final: bool = False) -> Column:
-    return F.struct(pieces.cast("array<string>").alias("pieces"), F.lit(is_final).alias("is_final"))
 
+def _state(ids: Column, is_final: bool = False) -> Column:
+    return F.struct(ids.cast("array<int>").alias("ids"), F.lit(is_final).alias("is_final"))
 
-def _merged(pieces: Column, left: Column, right: Column) -> Column:
-    """`pieces` with each `left` that is followed by `right` joined to it, never overlapping."""
-    space = F.lit(" ")
-    # With a space of its own on both sides, a piece only matches as a whole.
-    spelled = F.concat(space, F.array_join(pieces, "  "), space)
-    apart = F.concat(space, left, space, space, right, space)
-    joined = F.replace(spelled, apart, F.concat(space, left, right, space))
-    return F.split(F.trim(F.replace(joined, F.lit("  "), space)), " ")
+
+def _merged(ids: Column, ranks: Column, best: Column) -> Column:
+    """`ids` with the first pair whose rank is `best` replaced by that id.
+
+    In a long word the later such pairs, which would be next, are merged as well. So even a word of
+    megabytes takes no more steps than there are ranks.
+    """
+    place = F.array_position(ranks, best).cast("int")
+    before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
+    # Replacing in a text goes from the left and never overlaps, just as merging does.
+    marks = F.array_join(F.transform(ranks, lambda r: F.when(r == best, "x").otherwise(".")), "")
+    for pair in ("xx", "x."):
+        marks = F.replace(marks, F.lit(pair), F.lit("m-"))
+    every_pair = F.zip_with(
+        ids, F.split(marks, ""), lambda own, mark: F.when(mark == "m", best).when(mark == ".", own)
+    )
+    first_pair = F.concat(before, F.array(best), after)
+    return F.when(F.size(ids) <= _SHORT_WORD, first_pair).otherwise(F.array_compact(every_pair))
 
 
 def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
