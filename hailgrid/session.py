@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     # The cache's encodings cannot shrink payloads, but they would hash every one to find out.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch for Python exists several times over outside the heap, so long texts need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Shrinks a busy sender's rows to a few sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass": (
