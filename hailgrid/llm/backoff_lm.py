@@ -33,6 +33,9 @@ BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 PARTITION_NGRAMS = 1 << 20
 
+# Nearly all counts travel back in a byte. This value says that the count is in a second list.
+_LARGE_COUNT = 127
+
 # Each order's shuffle files are removed before the next order starts.
 _ONE_SHUFFLE_AT_A_TIME = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -149,10 +152,15 @@ def _joined_to_counts(ngrams: DataFrame) -> DataFrame:
         wanted = flattened(rows["ngrams"])
         table_ngrams, table_counts = summed_by_key(wanted, flattened(rows["counts"]))
         counts = table_counts[np.searchsorted(table_ngrams, wanted)]
-        answers = as_lists(counts, list_lengths(rows["ngrams"]))
-        return rows.select(["part", "block"]).append_column("counts", answers)
+        sizes, is_large = list_lengths(rows["ngrams"]), counts >= _LARGE_COUNT
+        large_sizes = np.add.reduceat(is_large, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return (
+            rows.select(["part", "block"])
+            .append_column("counts", as_lists(counts.clip(max=_LARGE_COUNT).astype(np.int8), sizes))
+            .append_column("large_counts", as_lists(counts[is_large], large_sizes))
+        )
 
-    schema = "part bigint, block bigint, counts array<bigint>"
+    schema = "part bigint, block bigint, counts array<tinyint>, large_counts array<bigint>"
     return ngrams.groupBy("part").applyInArrow(join, schema)
 
 
@@ -166,7 +174,8 @@ def _block_scores(
     for size, (ends, hashes) in zip(range(1, order + 1), _ngrams(block)):
         # Parts are ranges, so in their order the counts line up with the sorted distinct n-grams.
         parts = counts.filter(pc.equal(counts["size"], size)).sort_by("part")
-        in_corpus = flattened(parts["counts"])
+        in_corpus = flattened(parts["counts"]).astype(np.int64)
+        in_corpus[in_corpus == _LARGE_COUNT] = flattened(parts["large_counts"])
         ngrams = np.unique(hashes, return_inverse=True)[1]
         _, uses, in_own_text = np.unique(
             owners[ends] * len(in_corpus) + ngrams, return_inverse=True, return_counts=True
