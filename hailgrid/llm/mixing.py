@@ -12,12 +12,14 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hailgrid.functions.columns import sums
 from hailgrid.llm.documents import WORD_PATTERN, whole_text, without_repeated_rows
 from hailgrid.operators.skew import broadcast_if_small, join_skewed
 from hailgrid.session import stored
 
 # The order of an epoch is cut into 2**12 slices, so that no task sums up a whole large source.
 _SLICE_BITS = 12
+_SLICE = ["path", "epoch", "slice"]
 
 # Weights are summed as decimals, so that the order of addition cannot move a token.
 _WEIGHT_TYPE = "decimal(24, 12)"
@@ -91,17 +93,10 @@ def draw(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = None) -> D
         .withColumn("place", F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id"))
         .withColumn("slice", F.shiftright("place", 64 - _SLICE_BITS))
     )
-    slice_key = ["path", "epoch", "slice"]
-    in_epoch = Window.partitionBy("path", "epoch").orderBy("slice")
-    in_slice = Window.partitionBy(*slice_key).orderBy("place", "doc_id", "n_tokens")
-    slices = (
-        uses.groupBy(*slice_key)
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select(*slice_key, _sum_before("n_tokens", in_epoch).alias("slice_offset"))
-    )
+    in_slice = Window.partitionBy(*_SLICE).orderBy("place", "doc_id", "n_tokens")
     offset = F.expr("epoch * supply + slice_offset") + _sum_before("n_tokens", in_slice)
     return (
-        uses.join(slices, slice_key)
+        uses.join(_slice_offsets(uses), _SLICE)
         .select("doc_id", "path", "epoch", "n_tokens", offset.alias("token_offset"), "budget")
         .where("token_offset < budget")
     )
@@ -142,6 +137,19 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     return budgets
 
 
+def _slice_offsets(uses: DataFrame) -> DataFrame:
+    """The tokens of an epoch before each slice: in its band of slices, and in earlier bands."""
+    band = ["path", "epoch", "band"]
+    banded = uses.withColumn("band", F.shiftright("slice", _SLICE_BITS // 2))
+    in_epoch = Window.partitionBy("path", "epoch").orderBy("band")
+    in_band = Window.partitionBy(*band).orderBy("slice")
+    bands = banded.groupBy(*band).agg(*sums("n_tokens"))
+    band_offsets = bands.select(*band, _sum_before("n_tokens", in_epoch).alias("band_offset"))
+    slices = banded.groupBy(*band, "slice").agg(*sums("n_tokens")).join(band_offsets, band)
+    offset = F.col("band_offset") + _sum_before("n_tokens", in_band)
+    return slices.select(*_SLICE, offset.alias("slice_offset"))
+
+
 def _shared_out(nodes: DataFrame, weight: Column, capacity: Column) -> DataFrame:
     """Share each `parent`'s `total` by weight, with no child above its capacity.
 
