@@ -13,11 +13,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import as_lists, list_lengths
 from hailgrid.llm.documents import id_and_text, text_batches, utf8_texts
+from hailgrid.llm.long_words import LongWordCutter
 from hailgrid.llm.tokenizer_file import END_MARK
 from hailgrid.llm.word_splitter import WordSplitter
 from hailgrid.session import settings, stored, task_count
@@ -60,10 +62,12 @@ class BytePairCodec:
         table gives no rows.
 
         The corpus's most frequent distinct words are folded once, into a lexicon of bounded size.
-        Any other word is folded where it stands, so no text or id is shuffled.
+        Any other word is folded where it stands, so no text or id is shuffled. A very long word is
+        folded in parts that no token can join.
         """
         texts = id_and_text(docs)
-        lexicon = self.encode_words(_frequent_words(texts, lexicon_words)).toArrow()
+        cutter = docs.sparkSession.sparkContext.broadcast(LongWordCutter(self.ranks))
+        lexicon = self.encode_words(_frequent_words(texts, cutter, lexicon_words)).toArrow()
 
         def ids_of_text(maps: Column) -> Column:
             def ids_of(part: Column) -> Column:
@@ -71,7 +75,7 @@ class BytePairCodec:
 
             return F.flatten(F.transform("parts", ids_of))
 
-        parted = _with_known_words_encoded(texts, lexicon)
+        parted = _with_known_words_encoded(texts, cutter, lexicon)
         return _with_column(parted, "token_ids", self._rank_maps(), ids_of_text).drop("parts")
 
     def encode_words(self, words: DataFrame) -> DataFrame:
@@ -159,11 +163,11 @@ def _merged(ids: Column, ranks: Column, best: Column) -> Column:
     return F.when(F.size(ids) <= _SHORT_WORD, first_pair).otherwise(F.array_compact(every_pair))
 
 
-def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, cutter: Broadcast, most: int) -> DataFrame:
     """At most so many distinct words: the most frequent of those that occur twice."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _split(batches):
+        for _, words in _split(batches, cutter.value):
             counts = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "count": counts})
 
@@ -180,7 +184,7 @@ def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
     return frequent.repartition(task_count(texts.sparkSession))
 
 
-def _with_known_words_encoded(texts: DataFrame, lexicon: pa.Table) -> DataFrame:
+def _with_known_words_encoded(texts: DataFrame, cutter: Broadcast, lexicon: pa.Table) -> DataFrame:
     """Each text as `parts`: the `ids` of some words of the lexicon, and one `word` that it lacks.
 
     The word of a text's last part is empty.
@@ -191,7 +195,7 @@ def _with_known_words_encoded(texts: DataFrame, lexicon: pa.Table) -> DataFrame:
         known, ids = shared.value["word"].to_numpy(), shared.value["ids"].combine_chunks()
         row_of = dict(zip(known, range(len(known))))
         row_of[END_MARK] = end
-        for batch, words in _split(batches):
+        for batch, words in _split(batches, cutter.value):
             distinct, order = words.dictionary.to_numpy(False), words.indices.to_numpy()
             rows = np.array([row_of.get(word, lacking) for word in distinct]).take(order)
             found, stops = ids.take(rows[rows >= 0]), np.flatnonzero(rows < 0)
@@ -209,12 +213,14 @@ def _with_known_words_encoded(texts: DataFrame, lexicon: pa.Table) -> DataFrame:
     return texts.mapInArrow(look_up, schema)
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def _split(
+    batches: Iterator[pa.RecordBatch], cutter: LongWordCutter
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Small batches, each with the words of its texts. A mark follows the last word of each."""
     splitter = WordSplitter()
     for batch in text_batches(batches):
         stream = END_MARK.join([*utf8_texts(batch), b""])
-        yield batch, pa.chunked_array(splitter.words(stream)).combine_chunks()
+        yield batch, cutter.cut(pa.chunked_array(splitter.words(stream)).combine_chunks())
 
 
 def _literal(value: list, data_type: str) -> Column:

@@ -1,11 +1,17 @@
 import hashlib
+import random
+import string
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hailgrid.llm import queries
 from hailgrid.llm.bpe import BytePairCodec
+from hailgrid.llm.long_words import LongWordCutter
 from tests.llm import support
 from tests.support.compare import tuples
 
@@ -31,6 +37,28 @@ def test_every_token_is_merged_back_into_itself(spark):
     assert all(ids == [rank] for _, rank, ids in tuples(codec.encode_words(tokens)))
 
 
+def test_huge_words_of_varied_letters_encode_as_in_tiktoken(spark):
+    alphabets = (string.ascii_lowercase, string.ascii_letters, map(chr, range(0x4E00, 0x5E00)))
+    words = ["".join(random.Random(0).choices([*letters], k=100_000)) for letters in alphabets]
+    rows = list(enumerate([*words, f"before {words[0]} between {words[0]} after"]))
+    encoded = queries.byte_pair_codec().encode(support.documents(spark, rows))
+    assert tuples(encoded) == [(n, support.rank_encoding().encode_ordinary(t)) for n, t in rows]
+
+
+@pytest.fixture(scope="module")
+def cutter():
+    return LongWordCutter(queries.byte_pair_codec().ranks)
+
+
+@settings(deadline=None)
+@given(st.text("aeinqstxzAQé的世") | st.text("=-.!*") | st.text("0129"))
+def test_a_word_is_only_cut_between_its_tokens(cutter, word):
+    encoding, parts = support.rank_encoding(), list(cutter.parts(word.encode()))
+    tokens = encoding.decode_tokens_bytes(encoding.encode_ordinary(word))
+    assert b"".join(parts) == word.encode()
+    assert set(accumulate(map(len, parts))) <= set(accumulate(map(len, tokens)))
+
+
 def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark, capsys):
     codec = queries.byte_pair_codec()
     codec.decode(codec.encode(support.documents(spark, [(1, "a a a")]))).explain()
