@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # Some tens of megabytes, which one task writes quickly.
 EVENTS_PER_FILE = 50_000
 
+# A writing task gets about this much text, which it can sort in memory.
+BYTES_PER_TASK = 64 << 20
+
 GROUP = ("stream", "vehicle_model", "bucket_start", "publish_window")
 EVENT_COLUMNS = (*GROUP, "message_id", "payload")
 
@@ -110,7 +113,7 @@ class ArchiveWriter:
         lines = (
             rendered.select(file.alias("file"), F.lit(True).alias("is_event"), "text")
             .union(reserved.select(file, F.lit(False), "file_path"))
-            .repartition(task_count(self.spark), "file")
+            .repartition(self._writing_tasks(events), "file")
             .sortWithinPartitions("file", "is_event")
         )
         (written,) = lines.mapInArrow(write, "written bigint").agg(F.sum("written")).first()
@@ -126,6 +129,11 @@ class ArchiveWriter:
         stored_events = F.sum(F.json_array_length("file_text")).alias("stored_events")
         return pieces.groupBy("file_path").agg(stored_events)
 
+    def _writing_tasks(self, events: DataFrame) -> int:
+        """A larger flush gets more tasks, not larger ones."""
+        (size,) = events.agg(F.sum(F.octet_length("payload"))).first()
+        return max(task_count(self.spark), (size or 0) // BYTES_PER_TASK + 1)
+
     def _with_part(self, events: DataFrame, reserved: DataFrame) -> DataFrame:
         """Add the `part` of its group that each event goes to, the same in every attempt.
 

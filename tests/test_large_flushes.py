@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from hailgrid import session
 from hailgrid.plans import live
 from hailgrid.sinks.archive import ArchiveWriter
+from hailgrid.sources.file_tree import FileTree
 from tests.support import rows
 from tests.support.compare import tuples
 from tests.support.rows import T0, at, message, trip_event
@@ -59,3 +61,19 @@ def test_only_the_staged_table_is_removed_however_its_use_ends(spark, tmp_path,
 def test_a_restarted_job_keeps_its_payloads_packed_in_both_runs(spark, long_events, held_shares):
     assert tuples(live.job_restart_ledger(spark, long_events)) == [(at(T0), 1, EVENTS, 1, EVENTS)]
     assert len(held_shares) == 2 and max(held_shares) < 0.1
+
+
+def test_the_main_job_shares_much_text_among_more_writing_tasks(spark, tmp_path, monkeypatch):
+    class NotingTree(FileTree):
+        def create(self, path, pieces):
+            with open(tmp_path / f"task-{TaskContext.get().partitionId()}", "a") as paths:
+                print(path, file=paths)
+            return super().create(path, pieces)
+
+    monkeypatch.setattr("hailgrid.sinks.archive.FileTree", NotingTree)
+    monkeypatch.setattr("hailgrid.sinks.archive.BYTES_PER_TASK", 10 * len(NOTE), raising=False)
+    messages = [message(n, trip_event(model=n, note=NOTE)) for n in range(EVENTS)]
+    totals = live.ride_events_job(spark, rows.write_tables(tmp_path, trip_messages=messages))
+    assert tuples(totals.select("trip_request_count")) == [(1,)] * EVENTS
+    files = [len(task.read_text().splitlines()) for task in tmp_path.glob("task-*")]
+    assert sum(files) == EVENTS and max(files) <= 20
