@@ -8,7 +8,7 @@ from hailgrid.jobs.totals import write_counts
 from hailgrid.operators import archive, archive_upkeep, counts, decode, repairs
 from hailgrid.options import EventRules
 from hailgrid.schemas import COUNTS, KEY
-from hailgrid.session import cached, cut_lineage
+from hailgrid.session import cached, cut_lineage, staged
 from hailgrid.sinks.archive import EVENT_COLUMNS, EVENTS_PER_FILE, ArchiveWriter, write_tree
 from hailgrid.sinks.table import Table, publish
 
@@ -68,7 +68,7 @@ def refile(
     )
     messages = archive.as_messages(archive_upkeep.kept_files(files, packing), rules)
     needed = (*EVENT_COLUMNS, "file_path", "position", "outcome")
-    with cached(decode.decode(messages, rules).select(*needed)) as decoded:
+    with staged(decode.decode(messages, rules).select(*needed)) as decoded:
         elements = decoded.where("vehicle_model IS NULL").select("file_path", "position", "outcome")
         publish(whole_files.union(elements), f"{output}/skipped")
         writer.flush(decode.archivable(decoded), number=0)

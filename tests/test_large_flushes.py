@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from hailgrid import session
-from hailgrid.plans import live
+from hailgrid.plans import archive, live
 from hailgrid.sinks.archive import ArchiveWriter
 from hailgrid.sources.file_tree import FileTree
 from tests.support import rows
@@ -77,3 +77,15 @@ def test_the_main_job_shares_much_text_among_more_writing_tasks(spark, tmp_path,
     assert tuples(totals.select("trip_request_count")) == [(1,)] * EVENTS
     files = [len(task.read_text().splitlines()) for task in tmp_path.glob("task-*")]
     assert sum(files) == EVENTS and max(files) <= 20
+
+
+def test_the_archive_job_keeps_its_payloads_packed(spark, long_events, held_shares):
+    files = live.event_archive_stream(spark, long_events)
+    assert tuples(files.select("file_path", "event_count")) == [(f"{FOLDER}/01.json", EVENTS)]
+    assert max(held_shares) < 0.1
+
+
+def test_refiling_keeps_its_payloads_packed(spark, long_events, held_shares):
+    files = archive.archive_refiling(spark, long_events)
+    assert tuples(files.select("file_path", "event_count")) == [(f"{FOLDER}/00.json", EVENTS)]
+    assert max(held_shares) < 0.1
