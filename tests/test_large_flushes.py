@@ -89,3 +89,9 @@ def test_refiling_keeps_its_payloads_packed(spark, long_events, held_shares):
     files = archive.archive_refiling(spark, long_events)
     assert tuples(files.select("file_path", "event_count")) == [(f"{FOLDER}/00.json", EVENTS)]
     assert max(held_shares) < 0.1
+
+
+def test_archiving_to_a_store_keeps_its_payloads_packed(spark, long_events, held_shares):
+    counted = live.object_store_archive(spark, long_events)
+    assert tuples(counted) == [("trip", "1", at(T0), 1, EVENTS, 1, EVENTS)]
+    assert max(held_shares) < 0.1
