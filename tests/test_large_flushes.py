@@ -95,3 +95,9 @@ def test_archiving_to_a_store_keeps_its_payloads_packed(spark, long_events, held
     counted = live.object_store_archive(spark, long_events)
     assert tuples(counted) == [("trip", "1", at(T0), 1, EVENTS, 1, EVENTS)]
     assert max(held_shares) < 0.1
+
+
+def test_splitting_a_group_keeps_its_payloads_packed(spark, long_events, held_shares):
+    files = live.split_archive_stream(spark, long_events).select("file_path", "event_count")
+    assert tuples(files) == [(f"{FOLDER}/{n:02}.json", 10 if n < 21 else 5) for n in range(1, 22)]
+    assert max(held_shares) < 0.1
