@@ -116,6 +116,16 @@ def test_no_model_fails_the_archive_and_each_file_is_where_the_manifest_says(spa
     assert files == {path: [trip_event(model=model)] for model, path in listed}
 
 
+def test_a_file_outside_both_layouts_counts_only_if_new_and_for_its_own_stream(spark):
+    text = json.dumps([trip_event(), trip_event(), rows.driver_event()])
+    earlier = [f"trip-events/1/{TIME}/00.json", f"trip-events/{TIME}/1/00.json"]
+    new = [f"trip-events/1/{TIME}/01.json", f"trip-events/{TIME}/01.json", "elsewhere/01.json"]
+    strays = [f"trip-events/{TIME}/00.json", "elsewhere/00.json"]
+    files = files_frame(spark, dict.fromkeys([*earlier, *new, *strays], text))
+    added = rows.frame(spark, [(path, "trip") for path in new], "file_path string, stream string")
+    assert tuples(archive.events_by_age(files, added)) == [("trip", "1", rows.at(T0), 2, 4, 3, 6)]
+
+
 def test_a_large_file_is_read_back_in_pieces_and_another_writers_whole(spark, tmp_path):
     messages = [message(n, rows.driver_event(id=str(n), model="_hidden")) for n in range(3000)]
     frame = rows.frame(spark, messages, MESSAGE_SCHEMA).selectExpr("'driver' AS stream", "*")

@@ -44,6 +44,13 @@ def held_shares(monkeypatch):
     return shares
 
 
+def shuffled_bytes(plan):
+    """The unpacked size of all that a plan without adaptive execution has shuffled."""
+    children = plan.children()
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
 def test_only_the_staged_table_is_removed_however_its_use_ends(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "staged-earlier").mkdir()
@@ -97,6 +104,17 @@ def test_archiving_to_a_store_keeps_its_payloads_packed(spark, long_events, held
     assert max(held_shares) < 0.1
 
 
+def test_reading_a_store_back_shuffles_counts_and_no_texts(spark, long_events):
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session.settings(spark, shuffling):
+        counted = live.object_store_archive(spark, long_events)
+        assert [row[3:] for row in counted.collect()] == [(1, EVENTS, 1, EVENTS)]
+    assert 0 < shuffled_bytes(counted._jdf.queryExecution().executedPlan()) < len(NOTE)
+
+
 def test_splitting_a_group_keeps_its_payloads_packed(spark, long_events, held_shares):
     files = live.split_archive_stream(spark, long_events).select("file_path", "event_count")
     assert tuples(files) == [(f"{FOLDER}/{n:02}.json", 10 if n < 21 else 5) for n in range(1, 22)]
