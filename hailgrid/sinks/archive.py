@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions import archive_paths
 from hailgrid.functions.arrow_rows import map_rows
 from hailgrid.functions.canonical_json import canonical_json
-from hailgrid.operators.skew import join_skewed
+from hailgrid.operators.skew import broadcast_if_small, join_skewed
 from hailgrid.schemas import ARCHIVE_FOLDERS
 from hailgrid.session import task_count
 from hailgrid.sinks.table import BatchTable
@@ -26,9 +26,12 @@ log = logging.getLogger(__name__)
 # Some tens of megabytes, which one task writes quickly.
 EVENTS_PER_FILE = 50_000
 
-# A writing task gets about this much text, which it can sort in memory.
+# A task that numbers or writes events gets about this much text, which it can sort in memory.
 BYTES_PER_TASK = 64 << 20
 
+# Groups are not cut finer than this for numbering, so that the list of all slices stays short.
+EVENTS_PER_SLICE = 1024
+
 GROUP = ("stream", "vehicle_model", "bucket_start", "publish_window")
 EVENT_COLUMNS = (*GROUP, "message_id", "payload")
 
@@ -109,11 +112,13 @@ class ArchiveWriter:
 
         seconds = map(F.unix_seconds, ("bucket_start", "publish_window"))
         file = F.concat_ws(" ", "stream", "part", *seconds, "vehicle_model")
-        rendered = self._with_part(events, reserved).withColumn("text", canonical_json("payload"))
+        tasks = self._tasks_for(events)
+        parted = self._with_part(events, reserved, tasks)
+        rendered = parted.withColumn("text", canonical_json("payload"))
         lines = (
             rendered.select(file.alias("file"), F.lit(True).alias("is_event"), "text")
             .union(reserved.select(file, F.lit(False), "file_path"))
-            .repartition(self._writing_tasks(events), "file")
+            .repartition(tasks, "file")
             .sortWithinPartitions("file", "is_event")
         )
         (written,) = lines.mapInArrow(write, "written bigint").agg(F.sum("written")).first()
@@ -129,33 +134,37 @@ class ArchiveWriter:
         stored_events = F.sum(F.json_array_length("file_text")).alias("stored_events")
         return pieces.groupBy("file_path").agg(stored_events)
 
-    def _writing_tasks(self, events: DataFrame) -> int:
+    def _tasks_for(self, events: DataFrame) -> int:
         """A larger flush gets more tasks, not larger ones."""
         (size,) = events.agg(F.sum(F.octet_length("payload"))).first()
         return max(task_count(self.spark), (size or 0) // BYTES_PER_TASK + 1)
 
-    def _with_part(self, events: DataFrame, reserved: DataFrame) -> DataFrame:
+    def _with_part(self, events: DataFrame, reserved: DataFrame, tasks: int) -> DataFrame:
         """Add the `part` of its group that each event goes to, the same in every attempt.
 
-        A large group is hashed into slices of about one file's size, which are numbered side by
-        side. Only the slices' sizes are summed in one place.
+        A large group is hashed into slices, which are numbered side by side. Only the slices' sizes
+        are summed in one place. Payloads are shuffled once for this, over as many `tasks`.
         """
         whole = events.select(*EVENT_COLUMNS).withColumn("part", F.lit(1).cast("bigint"))
-        slices = f"group_events DIV {self._most_events} AS slices"
-        large = reserved.where("part = 2").selectExpr(*GROUP, slices)
-        if large.isEmpty():
+        split_groups = reserved.where("part = 2")
+        if split_groups.isEmpty():
             return whole
-        marked = join_skewed(whole, large, GROUP, "left")
-        sliced = marked.where("slices IS NOT NULL").withColumns(
-            {"group": F.struct(*GROUP), "slice": F.expr("pmod(xxhash64(message_id), slices)")}
-        )
-        before = "sum(count) OVER (PARTITION BY group ORDER BY slice) - count AS before"
-        starts = sliced.groupBy("group", "slice").count().selectExpr("group", "slice", before)
-        place = "row_number() OVER (PARTITION BY group, slice ORDER BY message_id, payload)"
-        part = F.expr(f"(before + {place} - 1) DIV {self._most_events} + 1")
-        split = sliced.join(starts, ["group", "slice"]).withColumn("part", part)
-        small = marked.where("slices IS NULL")
-        return small.select(*whole.columns).union(split.select(*whole.columns))
+        slice_events = max(self._most_events, EVENTS_PER_SLICE)
+        slices = f"group_events DIV {slice_events} AS slices"
+        large = split_groups.where(f"group_events > {slice_events}").selectExpr(*GROUP, slices)
+        marked = join_skewed(whole, broadcast_if_small(large), GROUP, "left")
+        sliced = marked.withColumn("slice", F.expr("pmod(xxhash64(message_id), slices)"))
+        key, is_large = (*GROUP, "slice"), F.isnotnull("slices")
+
+        before = F.sum("count").over(Window.partitionBy(*GROUP).orderBy("slice")) - F.col("count")
+        starts = sliced.where(is_large).groupBy(*key).count().select(*key, before.alias("before"))
+        # Where a file holds a whole slice, only the large groups have a second file.
+        may_split = is_large | F.lit(self._most_events < slice_events)
+        started = join_skewed(sliced.where(may_split), broadcast_if_small(starts), key, "left")
+        place = F.row_number().over(Window.partitionBy(*key).orderBy("message_id", "payload"))
+        part = F.expr(f"(coalesce(before, 0) + place - 1) DIV {self._most_events} + 1")
+        split = started.repartition(tasks, *key).withColumn("place", place).withColumn("part", part)
+        return sliced.where(~may_split).select(*whole.columns).union(split.select(*whole.columns))
 
 
 def write_tree(files: DataFrame, root: str) -> int:

@@ -8,7 +8,8 @@ from pyspark.errors import PythonException
 from hailgrid.jobs import archive as archive_jobs
 from hailgrid.operators import archive, decode
 from hailgrid.schemas import ARCHIVE_SCHEMA, MESSAGE_SCHEMA
-from hailgrid.sinks.archive import ArchiveWriter, write_tree
+from hailgrid.session import staged
+from hailgrid.sinks.archive import EVENT_COLUMNS, ArchiveWriter, write_tree
 from hailgrid.sources.archive_tree import read_archive_pieces, read_archive_tree
 from hailgrid.sources.dataset import Dataset
 from hailgrid.sources.file_tree import FileTree
@@ -28,6 +29,11 @@ def trip_frame(spark, messages):
     return decode.archivable(decode.decode(frame))
 
 
+def stored_ids(root):
+    texts = rows.tree_texts(root).items()
+    return {path: sorted(event["id"] for event in json.loads(text)) for path, text in texts}
+
+
 def test_replaying_what_was_archived_gives_the_totals_of_the_feeds(spark, tmp_path):
     builders = {
         "driver_messages": rows.driver_event,
@@ -74,6 +80,26 @@ def test_a_large_group_is_split_into_full_files_even_if_it_is_mostly_copies(spar
     assert tuples(writer.recount()) == sizes
 
 
+@pytest.mark.parametrize("events_per_file", [4, 10])
+def test_sliced_groups_fill_the_same_files_with_any_number_of_tasks(
+    spark, tmp_path, monkeypatch, events_per_file
+):
+    monkeypatch.setattr("hailgrid.sinks.archive.EVENTS_PER_SLICE", 8, raising=False)
+    ids = [*range(50), *[49] * 12]
+    events = trip_frame(spark, [message(n, trip_event(id=n, model=min(n // 7, 1))) for n in ids])
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", events_per_file)
+    other = ArchiveWriter(spark, f"{tmp_path}/other", f"{tmp_path}/manifest", events_per_file)
+    with staged(events.select(*EVENT_COLUMNS)) as events:
+        writer.flush(events, 0)
+        monkeypatch.setattr("hailgrid.sinks.archive.task_count", lambda _: 7)
+        other.flush(events, 0)
+    files = stored_ids(writer.root)
+    assert stored_ids(other.root) == files
+    assert sorted(n for held in files.values() for n in held) == ids
+    sizes = sorted((path, len(held)) for path, held in files.items())
+    assert tuples(writer.files().select("file_path", "event_count")) == sizes
+
+
 def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(
     spark, tmp_path, monkeypatch
 ):

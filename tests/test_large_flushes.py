@@ -1,14 +1,17 @@
 """A flush of much text is neither held unpacked nor left to a fixed number of tasks."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from hailgrid import session
 from hailgrid.plans import archive, live
-from hailgrid.sinks.archive import ArchiveWriter
+from hailgrid.sinks.archive import EVENT_COLUMNS, ArchiveWriter
+from hailgrid.sources.dataset import Dataset
 from hailgrid.sources.file_tree import FileTree
 from tests.support import rows
 from tests.support.compare import tuples
@@ -119,3 +122,25 @@ def test_splitting_a_group_keeps_its_payloads_packed(spark, long_events, held_sh
     files = live.split_archive_stream(spark, long_events).select("file_path", "event_count")
     assert tuples(files) == [(f"{FOLDER}/{n:02}.json", 10 if n < 21 else 5) for n in range(1, 22)]
     assert max(held_shares) < 0.1
+
+
+def test_split_groups_of_much_text_are_numbered_by_more_tasks(spark, tmp_path, monkeypatch):
+    def id_and_task(_):
+        return F.to_json(F.struct("message_id", F.spark_partition_id().alias("task")))
+
+    monkeypatch.setattr("hailgrid.sinks.archive.canonical_json", id_and_task)
+    monkeypatch.setattr("hailgrid.sinks.archive.BYTES_PER_TASK", 20 * len(NOTE))
+    monkeypatch.setattr("hailgrid.sinks.archive.EVENTS_PER_SLICE", 20, raising=False)
+    group_sizes = [EVENTS, 41, 21, 20, *[15] * 10, 10, 1]
+    models = [model for model, size in enumerate(group_sizes) for _ in range(size)]
+    messages = [message(n, trip_event(model=model, note=NOTE)) for n, model in enumerate(models)]
+    data = Dataset(spark, rows.write_tables(tmp_path, trip_messages=messages))
+    writer = ArchiveWriter(spark, f"{tmp_path}/tree", f"{tmp_path}/manifest", events_per_file=10)
+    with session.staged(data.decoded().select(*EVENT_COLUMNS)) as events:
+        writer.flush(events, 0)
+    files = {path: json.loads(text) for path, text in rows.tree_texts(writer.root).items()}
+    sizes = sorted((path, len(lines)) for path, lines in files.items())
+    assert sizes == tuples(writer.files().select("file_path", "event_count"))
+    written = [line for lines in files.values() for line in lines]
+    assert sorted(line["message_id"] for line in written) == list(range(len(models)))
+    assert max(Counter(line["task"] for line in written).values()) < len(models) / 4
